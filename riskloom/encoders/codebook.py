@@ -6,6 +6,7 @@ relatives would gather them all in one process and ship them with every task.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,21 @@ from riskloom.functions.sql import literal, quote
 from riskloom.operators.joins import FIELD_BYTES, ROW_BYTES, Lookup, join_lookups
 from riskloom.operators.reshape import COLUMN_NAME
 
+# About 150 short values. Searching that many costs less than copying a wide row through a join.
+INLINE_LIMIT_BYTES = 8 * 1024
+
 
 @dataclass(eq=False, kw_only=True)
 class Codebook(Stage):
     """Looks up the code of each value and stores it in `{column}{suffix}`.
 
+    A column's measured size decides how: a handful of entries become a literal map, more are broadcast, and
+    those too large for that are joined by a salted shuffle.
+
     Attributes:
         entries: Rows of `column_name`, `value` (as text) and `code`.
         defaults: For each column to encode, the code of a value without an entry.
-        n_bytes: For each column, the measured size of its entries, which decides how they are joined.
+        n_bytes: For each column, the size of its entries.
         suffix: Appended to a column's name; if empty, the codes replace the column.
         null_as: The text under which null is looked up. Without it, null takes the default.
     """
@@ -38,19 +45,32 @@ class Codebook(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         keys, lookups, outputs = {}, [], {name: quote(name) for name in dataset.columns}
         for index, (column, default) in enumerate(self.defaults.items()):
-            key, found = f"_value_{index}", f"_code_{index}"
-            keys[key] = f"coalesce(CAST({quote(column)} AS STRING), {literal(self.null_as)})"
-            entries = self.entries.where(f"{COLUMN_NAME} = {literal(column)}")
-            table = entries.selectExpr(f"value AS {key}", f"code AS {found}")
-            lookups.append(Lookup(table, key, self.n_bytes[column]))
+            value = f"coalesce(CAST({quote(column)} AS STRING), {literal(self.null_as)})"
+            if column in self._literal_maps:
+                found = f"try_element_at({self._literal_maps[column]}, {value})"
+            else:
+                key, found = f"_value_{index}", f"_code_{index}"
+                keys[key] = value
+                entries = self.entries.where(f"{COLUMN_NAME} = {literal(column)}")
+                table = entries.selectExpr(f"value AS {key}", f"code AS {found}")
+                lookups.append(Lookup(table, key, self.n_bytes[column]))
             output = column + self.suffix
             outputs[output] = f"coalesce({self._code_from(found)}, {literal(default)}) AS {quote(output)}"
         return join_lookups(with_expressions(dataset, keys), lookups).selectExpr(*outputs.values())
 
     def _code_from(self, found: str) -> str:
-        """Return the SQL for a row's code, given the column that holds its entry's `code`."""
+        """Return the SQL for a row's code, given the SQL for its entry's `code`."""
         return found
 
+    @cached_property
+    def _literal_maps(self) -> dict[str, str]:
+        """SQL maps from value to code, for the columns within `INLINE_LIMIT_BYTES`."""
+        small = [column for column, size in self.n_bytes.items() if size <= INLINE_LIMIT_BYTES]
+        pairs: dict[str, list[str]] = {}
+        for row in self.entries.where(F.col(COLUMN_NAME).isin(small) & F.col("value").isNotNull()).collect():
+            pairs.setdefault(row[COLUMN_NAME], []).append(f"{literal(row['value'])}, {literal(row['code'])}")
+        return {column: f"map({', '.join(items)})" for column, items in pairs.items()}
+
 
 def entry_bytes(code_fields: int = 1) -> Column:
     """An aggregate for the size that a column's entries would have as a broadcast table."""

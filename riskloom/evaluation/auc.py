@@ -3,16 +3,18 @@
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql import literal, quote
+from riskloom.operators.cohorts import union_all
 from riskloom.operators.joins import Lookup, join_lookups
 from riskloom.operators.reshape import COLUMN_NAME, NUM_VALUE, melt, stack
 from riskloom.runtime import materialize
 from riskloom.schema import FOLD, OUTCOME, PROB
 
+# With 128 or more groups of sketches in a task, Spark would give up hashing and sort all the rows.
+_SKETCH_BATCH = 120
+
 
 def roc_auc(scored: DataFrame, score: str = PROB, by: Sequence[str] = ()) -> DataFrame:
     """Return the exact `auc` of each `by` group, with its `n_positive` and `n_negative`.
@@ -44,20 +46,9 @@ def approx_roc_auc_by_column(table: DataFrame, columns: Sequence[str], max_error
     off by at most 2/k, however tied or skewed the column is.
     """
     k = math.ceil(2 / max_error)
-    ranks = F.lit((np.arange(k) + 0.5) / k)
-    classes = [(column, outcome) for column in columns for outcome in (1, 0)]
-    totals = []
-    for index, (column, outcome) in enumerate(classes):
-        values = F.expr(f"IF({OUTCOME} = {outcome}, CAST({quote(column)} AS DOUBLE), NULL)")
-        totals.append(F.count(values).alias(f"_count_{index}"))
-        totals.append(F.percentile_approx(values, ranks, 2 * k).alias(f"_quantiles_{index}"))
-    series = {
-        COLUMN_NAME: ("STRING", [literal(column) for column, _ in classes]),
-        OUTCOME: ("INT", [literal(outcome) for _, outcome in classes]),
-        "n_rows": ("BIGINT", [f"_count_{index}" for index in range(len(classes))]),
-        "quantiles": ("ARRAY<DOUBLE>", [f"_quantiles_{index}" for index in range(len(classes))]),
-    }
-    points = stack(table.agg(F.count("*"), *totals), [], series).withColumn("point", F.explode_outer("quantiles"))
+    batches = [columns[start : start + _SKETCH_BATCH] for start in range(0, len(columns), _SKETCH_BATCH)]
+    quantiles = union_all(_class_quantiles(table, batch, k) for batch in batches)
+    points = quantiles.withColumn("point", F.explode_outer("quantiles"))
     # Weighting each quantile by its class's size leaves the AUC as it is, and carries the size along k times.
     tallies = points.groupBy(COLUMN_NAME, "point").agg(
         F.sum(F.col(OUTCOME) * F.col("n_rows")).alias("n_positive"),
@@ -85,6 +76,26 @@ def with_fold_auc(scored: DataFrame) -> DataFrame:
     return with_auc.select(*scored.columns, "fold_auc", "mean_auc")
 
 
+def _class_quantiles(table: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """Return `n_rows` and k `quantiles` of the non-null values, for every column and both outcomes."""
+    ranks = f"array({', '.join(f'{(index + 0.5) / k}D' for index in range(k))})"
+    totals = [
+        F.expr(f"{aggregate} FILTER (WHERE {OUTCOME} = {outcome}) AS {name}_{outcome}")
+        for outcome in (0, 1)
+        for name, aggregate in (
+            ("n_rows", f"count({NUM_VALUE})"),
+            ("quantiles", f"percentile_approx({NUM_VALUE}, {ranks}, {2 * k})"),
+        )
+    ]
+    sketched = melt(table, numbers=columns, keep=[OUTCOME]).groupBy(COLUMN_NAME).agg(*totals)
+    series = {
+        OUTCOME: ("INT", ["0", "1"]),
+        "n_rows": ("BIGINT", ["n_rows_0", "n_rows_1"]),
+        "quantiles": ("ARRAY<DOUBLE>", ["quantiles_0", "quantiles_1"]),
+    }
+    return stack(sketched, [COLUMN_NAME], series)
+
+
 def _with_tied_wins(tallies: DataFrame) -> DataFrame:
     """Add `wins`, the pairs won among equal scores. It is a double, as pair counts can overflow a long."""
     return tallies.withColumn("wins", 0.5 * F.col("n_positive") * F.col("n_negative"))

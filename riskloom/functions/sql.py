@@ -4,6 +4,7 @@ Operators that touch hundreds of columns write their expressions as SQL: one str
 JVM, where the same expression built from `Column` objects costs dozens.
 """
 
+import math
 import re
 
 Scalar = str | int | float | None
@@ -16,7 +17,7 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: Scalar) -> str:
+def literal(value: Scalar | list[Scalar]) -> str:
     """Return `value` as a literal.
 
     Unusual text is spelled in hexadecimal, so that neither the parser's escaping rules nor its `${...}`
@@ -24,8 +25,10 @@ def literal(value: Scalar) -> str:
     """
     if value is None:
         return "NULL"
+    if isinstance(value, list):
+        return f"array({', '.join(map(literal, value))})"
     if isinstance(value, float):
-        return f"CAST('{value!r}' AS DOUBLE)"
+        return f"{value!r}D" if math.isfinite(value) else f"CAST('{value!r}' AS DOUBLE)"
     if isinstance(value, int):
         return str(value)
     if _NEEDS_NO_ESCAPING.fullmatch(value):

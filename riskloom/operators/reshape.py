@@ -18,10 +18,19 @@ DISPLAY_NAME = "display_name"
 def stack(
     table: DataFrame, keep: Sequence[str], series: Mapping[str, tuple[str, Sequence[str]]]
 ) -> DataFrame:
-    """Turn each row into n rows. `series` gives each new column its SQL type and its n SQL expressions."""
-    arrays = ", ".join(_typed_array(sql_type, expressions) for sql_type, expressions in series.values())
-    names = ", ".join(map(quote, series))
-    return table.selectExpr(*map(quote, keep), f"inline(arrays_zip({arrays})) AS ({names})")
+    """Turn each row into n rows. `series` gives each new column its SQL type and its n SQL expressions.
+
+    Each series is first packed into one array. That leaves few enough columns for whole-stage code
+    generation, however wide the table is, and then no cell needs an object of its own.
+    """
+    kept = [quote(name) for name in keep]
+    (n_items,) = {len(expressions) for _, expressions in series.values()}
+    indices = f"CAST(array({', '.join(map(str, range(n_items)))}) AS ARRAY<INT>)"
+    return (
+        table.selectExpr(*kept, *(f"{_typed_array(*each)} AS {quote(name)}" for name, each in series.items()))
+        .selectExpr("*", f"explode({indices}) AS _index")
+        .selectExpr(*kept, *(f"{quote(name)}[_index] AS {quote(name)}" for name in series))
+    )
 
 
 def melt(

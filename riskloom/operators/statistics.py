@@ -11,7 +11,7 @@ UNDEFINED_AGE = 9999
 _SUMMARIES = {
     "mean": "avg({0})",
     # Merging partial moments can leave a residue near 1e-15, so equal values are given an exact 0.
-    "std": "IF(count({0}) > 1 AND min({0}) = max({0}), 0D, stddev_samp({0}))",
+    "std": "stddev_samp({0}) * IF(min({0}) = max({0}), 0, 1)",
     "min": "min({0})",
     "max": "max({0})",
 }

@@ -2,18 +2,17 @@
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.encoders.columns import MissingFiller, RangeScaler
 from riskloom.encoders.frequency import FrequencyEncoder
 from riskloom.encoders.indicators import LowCardinalityEncoder
 from riskloom.encoders.label import LabelEncoder
-from riskloom.encoders.sparse import SparseVectorizer, sparse_parts
+from riskloom.encoders.sparse import SparseVectorizer
 from riskloom.functions.sql import quote
 from riskloom.operators.cohorts import of_cohorts
 from riskloom.operators.reshape import TEXT_VALUE, features_to_long
 from riskloom.plans.rfm import UNKNOWN_CATEGORY
-from riskloom.schema import KEY, PROFILE_CATEGORIES, TRAIN_A, VECTOR
+from riskloom.schema import KEY, PROFILE_CATEGORIES, TRAIN_A
 from riskloom.sources.tables import PROFILES, read_table
 
 
@@ -46,7 +45,7 @@ def one_hot_low_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile as a sparse vector, in which numbers pass through and text becomes indicators."""
     profiles = read_table(spark, data_dir, PROFILES)
-    return SparseVectorizer().fit(profiles).transform(profiles).select(KEY, *sparse_parts(F.col(VECTOR)))
+    return SparseVectorizer().fit(profiles).with_parts(profiles).select(KEY, "width", "positions", "entries")
 
 
 def _learned_on_training(
