@@ -16,6 +16,8 @@ from riskloom.operators.pruning import prune_columns
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.schema import VECTOR
 
+_FLOAT_LIMIT = 3e38
+
 
 @dataclass(eq=False)
 class ColumnPruner(Encoder):
@@ -102,14 +104,16 @@ class DenseVectors(Stage):
     """Gathers `columns` into the `features` vector.
 
     Values are cut to single precision. That hides the last bits of a sum, which vary with the order of its
-    rows and would otherwise change the trees from one run to the next.
+    rows and would otherwise change the trees from one run to the next. What single precision cannot hold,
+    such as infinity, counts as missing.
     """
 
     columns: Sequence[str]
     missing: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        values = [f"CAST(coalesce({quote(name)}, {literal(self.missing)}) AS FLOAT)" for name in self.columns]
+        usable = f"CAST(IF(abs({{0}}) < {_FLOAT_LIMIT}, {{0}}, {literal(self.missing)}) AS FLOAT)"
+        values = [usable.format(quote(name)) for name in self.columns]
         return dataset.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import INTEGER, STRING, feature_columns, kind_of
+from riskloom.functions.columns import FLOAT, INTEGER, STRING, feature_columns, kind_of
 from riskloom.functions.sql import literal, quote
-from riskloom.operators.reshape import COLUMN_NAME, NUM_VALUE, TEXT_VALUE, melt, stack
+from riskloom.operators.reshape import COLUMN_NAME, NUM_VALUE, TEXT_VALUE, stack
 
 YEAR_FLOOR = 2000
 POOLED_SCOPE = "pooled"
@@ -111,11 +111,15 @@ def _sketch(name: str) -> str:
 
 
 def _cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Melt `columns`. Long integers also travel as text, as a double cannot tell the largest ones apart."""
-    types = {field.name: field.dataType for field in table.schema}
-    numbers = [name for name in columns if kind_of(types[name]) != STRING]
-    texts = [name for name in columns if name not in numbers or types[name].simpleString() == "bigint"]
-    return melt(table, numbers=numbers, texts=texts, keep=keep)
+    """Melt `columns` by their types. An integer too large for a double to hold exactly also travels as text."""
+    kinds = {field.name: kind_of(field.dataType) for field in table.schema}
+    as_text = {STRING: "{0}", FLOAT: "NULL", INTEGER: "IF({0} BETWEEN -{1} AND {1}, NULL, {0})"}
+    series = {
+        COLUMN_NAME: ("STRING", [literal(name) for name in columns]),
+        NUM_VALUE: ("DOUBLE", ["NULL" if kinds[name] == STRING else quote(name) for name in columns]),
+        TEXT_VALUE: ("STRING", [as_text[kinds[name]].format(quote(name), 2**53) for name in columns]),
+    }
+    return stack(table, keep, series)
 
 
 def _is_filled() -> Column:

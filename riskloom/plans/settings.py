@@ -20,6 +20,7 @@ class Settings:
         main: The classifier on profile and log counts, also used for pseudo-labelling.
         shallow: The classifier on recency, frequency and amount features.
         transfer: The regressor that is fitted on scene A and scores scene B.
+        clip_transfer: Whether its estimates are clipped to [0, 1] before they are written.
         least_squares: A plain baseline for comparisons.
         long_logistic: A long, heavily sampled classifier for comparisons.
         confidence: Which scores are accepted as pseudo-labels.
@@ -34,6 +35,7 @@ class Settings:
     main: Boosting = Boosting(n_trees=150, depth=5, rate=0.05, sample=0.8)
     shallow: Boosting = Boosting(n_trees=100, depth=3, rate=0.05)
     transfer: Boosting = Boosting(n_trees=150, depth=3, rate=0.1, loss="squared", seed=2018)
+    clip_transfer: bool = False
     least_squares: Boosting = Boosting(n_trees=100, depth=3, rate=0.1, loss="squared")
     long_logistic: Boosting = Boosting(n_trees=500, depth=5, rate=0.05, sample=0.7)
     confidence: Confidence = Confidence()

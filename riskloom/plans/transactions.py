@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -94,10 +95,14 @@ def bad_recording_times(transactions: DataFrame) -> DataFrame:
     return aggregate_features(transactions.where(f"{RECORDING_TIME} IS NULL OR {is_zero}"), counts)
 
 
-def cost_per_occasion(transactions: DataFrame) -> DataFrame:
-    """Return `n_occasions`, a person's distinct shopping instants, and their mean cost `cost_each_time`."""
+def cost_per_occasion(transactions: DataFrame, occasion: str = EVENT_TIME) -> DataFrame:
+    """Return `n_occasions` and their mean cost `cost_each_time`, for persons with a dated transaction.
+
+    An occasion is a distinct instant, or with `occasion="event_date"` a distinct day.
+    """
     rows = with_event_time(without_resent(transactions), TRANSACTION_TIME)
-    costs = aggregate_features(rows, [OCCASIONS, DATED_COST, COST_PER_OCCASION])
+    occasions = replace(OCCASIONS, expression=f"count(DISTINCT {occasion})")
+    costs = aggregate_features(rows, [occasions, DATED_COST, COST_PER_OCCASION])
     return costs.where(F.col(OCCASIONS.name) > 0).drop(DATED_COST.name)
 
 

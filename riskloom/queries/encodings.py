@@ -37,9 +37,10 @@ def one_hot_low_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the indicators for profile columns with fewer than ten values are set for each person."""
     profiles = read_table(spark, data_dir, PROFILES)
     indicators = LowCardinalityEncoder(threshold=10).fit(profiles)
-    hits = [f"IF({quote(each.name)} = 1, {index}, -1)" for index, each in enumerate(indicators.categories)]
-    positions = f"array_remove(CAST(array({', '.join(hits)}) AS ARRAY<INT>), -1)"
-    return indicators.transform(profiles).selectExpr(KEY, f"{len(hits)} AS width", f"{positions} AS positions")
+    names = [quote(category.name) for category in indicators.categories]
+    hits = f"transform(CAST(array({', '.join(names)}) AS ARRAY<INT>), (hit, index) -> IF(hit = 1, index, -1))"
+    encoded = indicators.transform(profiles)
+    return encoded.selectExpr(KEY, f"{len(names)} AS width", f"array_remove({hits}, -1) AS positions")
 
 
 def sparse_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:

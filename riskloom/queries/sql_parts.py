@@ -24,8 +24,9 @@ def union_all(selects: Iterable[str]) -> str:
 
 
 def without_nan(table: str, columns: Iterable[str]) -> str:
-    """`table` with null for NaN."""
-    return f"(SELECT * REPLACE ({listed(f'if(isnan({c}), NULL, {c}) AS {c}' for c in columns)}) FROM {table})"
+    """`table` with null for NaN, found by its spelling because `isnan` misses some in Parquet files."""
+    replaced = (f"if({column}::VARCHAR LIKE '%nan', NULL, {column}) AS {column}" for column in columns)
+    return f"(SELECT * REPLACE ({listed(replaced)}) FROM {table})"
 
 
 def of_cohorts(table: str, *cohorts: str) -> str:

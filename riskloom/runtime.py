@@ -21,6 +21,8 @@ def build_session() -> SparkSession:
         SparkSession.builder.appName("riskloom")
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # HotSpot never compiles a longer method, and wide tables easily generate one.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
 

@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def by_key(table: DataFrame, *columns: str, key: str = "person_id") -> dict:
     return values
 
 
+def plan_of(table: DataFrame) -> str:
+    """Return the physical plan as `explain("formatted")` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def pairwise_auc(scores_and_outcomes: list[tuple[float | None, int | None]]) -> float | None:
     """Compute the AUC from its definition, by comparing every pair."""
     scored = [row for row in scores_and_outcomes if row[0] is not None and not math.isnan(row[0])]
