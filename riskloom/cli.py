@@ -5,14 +5,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.plans import comparison, deliveries, experiments, feature_tables, rfm, scoring, validation
+from riskloom.plans import deliveries, experiments, feature_tables, rfm, scoring, serving, validation
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.runtime import build_session
 from riskloom.schema import COHORT, FOLD, INQUIRY_SCHEMA, PROFILE_SCHEMA, SCENES, TRANSACTION_SCHEMA
 from riskloom.sources.csv_inputs import load_cohort_inputs, load_fold_inputs
+from riskloom.sources.predictions import write_predictions
 from riskloom.sources.tables import Tables, read_parquet, read_tables
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import jobs
@@ -71,9 +73,16 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
     experiments.transfer_experiment(_tables(spark, options), _settings(options)).show()
 
 
-def _fit_profile_model(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fit and save the model with which a stream of profiles is scored."""
-    comparison.fit_profile_model(_tables(spark, options), _settings(options)).save(options.output)
+def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the main classifier and save it."""
+    fit = serving.fit_profile_model if options.profile_only else serving.fit_full_model
+    fit(_tables(spark, options), _settings(options)).save(options.output)
+
+
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score every profile of a delivery with a saved model."""
+    scores = serving.apply_full_model(PipelineModel.load(options.model), _tables(spark, options), options.as_of)
+    write_predictions(scores, options.output, "all")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,8 +143,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command("experiment", _experiment, inputs, learning)
 
-    fit = command("fit-profile-model", _fit_profile_model, inputs, learning)
+    fit = command("fit", _fit, inputs, learning)
     fit.add_argument("output", help="a new folder for the model")
+    fit.add_argument("--profile-only", action="store_true", help="use no logs, so that it can score a stream")
+
+    apply = command("apply", _apply, inputs, anchor)
+    apply.add_argument("model", help="the folder of a model that was fitted on profiles and logs")
+    apply.add_argument("output", help="the folder for predict_result_all")
 
     merge = command("merge", _merge)
     merge.add_argument("delivery", help="a Parquet file or folder of transactions")
@@ -147,5 +161,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("output", help="the folder for the table and the stream's checkpoint")
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
-    stream.add_argument("--model", help="the folder of a saved model, for profile-scores")
+    stream.add_argument("--model", help="for profile-scores: the folder of a profile-only model")
     return parser

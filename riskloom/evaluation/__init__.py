@@ -1 +1 @@
-"""ROC AUC, fold assignment and cross-validation."""
+"""ROC AUC, fold assignment, cross-validation and monitoring reports."""

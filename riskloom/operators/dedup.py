@@ -1,7 +1,8 @@
 """Distinct rows and distinct persons."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +25,9 @@ def dedup_ignoring(rows: DataFrame, ignored: Iterable[str]) -> DataFrame:
     return rows.drop(*ignored).distinct()
 
 
-def dedup_stream_ignoring(rows: DataFrame, ignored: Iterable[str]) -> DataFrame:
+def dedup_stream_ignoring(rows: DataFrame, ignored: Iterable[str] = ()) -> DataFrame:
     """`dedup_ignoring` for a stream, which has to remember every row: it keeps a SHA-256 digest of each."""
-    compared = rows.drop(*ignored)
+    compared = _without_nearby_copies(rows.drop(*ignored))
     # Adding 0 turns -0.0 into 0.0, which are equal but would be spelled differently.
     values = [
         (F.col(quote(name)) + 0).alias(name) if type_name in ("float", "double") else F.col(quote(name))
@@ -40,3 +41,16 @@ def distinct_entities(logs: Mapping[str, DataFrame], key: str = KEY) -> DataFram
     """List every key found in any log once, with a flag `in_{name}` per log. One shuffle serves all logs."""
     sightings = union_all(log.select(key, F.lit(name).alias("log")) for name, log in logs.items())
     return sightings.groupBy(key).agg(*(F.bool_or(F.col("log") == name).alias(f"in_{name}") for name in logs))
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch.
+
+    A stream's `dropDuplicates` combines nothing before its shuffle, so a flood of one row would all land in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

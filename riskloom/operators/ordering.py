@@ -1,6 +1,6 @@
 """Numbering rows in a global order without sending them through one task."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize
@@ -8,7 +8,7 @@ from riskloom.runtime import materialize
 POSITION = "position"
 
 
-def with_position(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
+def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     """Add each row's 0-based `position` in ascending `order`, and return the number of rows too.
 
     A distributed sort leaves consecutive ranges in consecutive partitions. Rows are numbered within their
@@ -25,3 +25,12 @@ def with_position(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
     by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
     position = F.expr(f"_serial + array({by_part})[_part]")
     return ordered.withColumn(POSITION, position).drop(*numbering), n_rows
+
+
+def with_tile(rows: DataFrame, name: str, n_tiles: int, *order: Column | str) -> DataFrame:
+    """Add what `ntile(n_tiles)` over `order` would, without its single-task window."""
+    numbered, n_rows = with_position(rows, *order)
+    size, remainder = divmod(n_rows, n_tiles)
+    starts = [index * size + min(index, remainder) for index in range(n_tiles)]
+    tile = sum((F.col(POSITION) >= start).cast("int") for start in starts)
+    return numbered.withColumn(name, tile).drop(POSITION)

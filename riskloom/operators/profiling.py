@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import FLOAT, INTEGER, STRING, feature_columns, kind_of
 from riskloom.functions.sql import literal, quote
+from riskloom.operators.cohorts import union_all
 from riskloom.operators.reshape import COLUMN_NAME, NUM_VALUE, TEXT_VALUE, stack
 
 YEAR_FLOOR = 2000
@@ -55,16 +56,22 @@ def column_roles(table: DataFrame) -> DataFrame:
     )
 
 
-def describe_columns(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def describe_columns(table: DataFrame, by: str, expected: Sequence[str] = ()) -> DataFrame:
     """Account exactly for every column within each `by` group, to reconcile a load with its sender.
 
-    Columns: `by`, `column_name`, `n_rows`, `n_filled`, `n_distinct`, then `n_chars` for text and `min_value`
-    and `max_value` for numbers.
+    The `expected` groups appear even without rows. Columns: `by`, `column_name`, `n_rows`, `n_filled`,
+    `n_distinct`, then `n_chars` for text and `min_value` and `max_value` for numbers.
     """
-    columns = [name for name in table.columns if name not in by]
-    values = _cells(table, columns, by).groupBy(*by, COLUMN_NAME, NUM_VALUE, TEXT_VALUE).count()
+    columns = [name for name in table.columns if name != by]
+    counts = _cells(table, columns, [by]).groupBy(by, COLUMN_NAME, NUM_VALUE, TEXT_VALUE).count()
+    zero_counts = (
+        table.sparkSession.range(1, numPartitions=1)
+        .selectExpr(f"explode({literal(list(expected))}) AS {quote(by)}")
+        .selectExpr("*", f"explode({literal(columns)}) AS {COLUMN_NAME}", "0L AS count")
+    )
+    values = union_all([counts, zero_counts])
     n_chars = F.coalesce(F.sum(F.col("count") * F.length(TEXT_VALUE)), F.lit(0))
-    return values.groupBy(*by, COLUMN_NAME).agg(
+    return values.groupBy(by, COLUMN_NAME).agg(
         F.sum("count").alias("n_rows"),
         F.sum(F.when(_is_filled(), F.col("count")).otherwise(0)).alias("n_filled"),
         F.count_if(_is_filled()).alias("n_distinct"),

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import NUMERIC, STRING, feature_columns
 from riskloom.functions.sql import literal, quote
@@ -48,12 +49,17 @@ def melt(
 def features_to_long(table: DataFrame, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Return one row per person and feature, a fixed schema for tables whose columns depend on the data."""
     columns = feature_columns(table)
-    metadata = {field.name: field.metadata for field in table.schema}
-    names = [literal(metadata[column].get(DISPLAY_NAME, column)) for column in columns]
+    names = [literal(name) for name in display_names(table.schema, columns)]
     values = _value_series(columns, feature_columns(table, *NUMERIC), feature_columns(table, STRING))
     return stack(table, keep, {"feature": ("STRING", names)} | values)
 
 
+def display_names(schema: StructType, columns: Sequence[str]) -> list[str]:
+    """Return the readable names of `columns`."""
+    names = {field.name: field.metadata.get(DISPLAY_NAME, field.name) for field in schema}
+    return [names[column] for column in columns]
+
+
 def pack_columns(table: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Replace numeric `columns` with one array of their values, placed where the first of them was."""
     packed = f"{_typed_array('DOUBLE', [quote(column) for column in columns])} AS {quote(name)}"

@@ -116,15 +116,13 @@ def backtest_totals(
     The log is first reduced to one row per person and month. Only those rows, a few dozen per person at most,
     are repeated for each anchor, so more anchors never mean another pass over the log.
     """
-    monthly = rows.groupBy(KEY, F.trunc(EVENT_DATE, "month").alias("month")).agg(
-        F.sum(column).alias("total"), F.count(column).alias("times"), F.min(EVENT_DATE).alias("first_date")
-    )
-    # Filtering on an aggregate keeps the condition above the scan, where it would parse each time again.
     earliest = F.add_months(F.trunc(F.lit(min(anchors)), "month"), -max(months))
-    in_reach = monthly.where(F.col("first_date").between(earliest, F.lit(max(anchors))))
+    in_reach = F.col(EVENT_DATE).between(earliest, F.lit(max(anchors)))
+    month = F.when(in_reach, F.trunc(EVENT_DATE, "month")).alias("month")
+    monthly = rows.groupBy(KEY, month).agg(F.sum(column).alias("total"), F.count(column).alias("times"))
     history = (
         spine.select(KEY)
-        .join(in_reach, KEY, "left")
+        .join(monthly, KEY, "left")
         .withColumn("as_of", F.explode(F.lit(sorted(set(anchors)))))
         .withColumn(MONTH_AGE, months_before(F.col("as_of"), F.col("month")))
     )

@@ -1,20 +1,21 @@
-"""Ranking quality, folds and validation runs."""
+"""Ranking quality, drift, folds and validation runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.evaluation import auc
 from riskloom.evaluation.folds import with_contiguous_folds, with_random_folds
+from riskloom.evaluation.monitoring import column_drift, gains_table
 from riskloom.functions.columns import NUMERIC, feature_columns
-from riskloom.models.learners import logistic_regression
-from riskloom.models.preparation import coded, scaled
+from riskloom.models.learners import factorization_machine, logistic_regression
+from riskloom.models.preparation import coded, scaled, sparse_indicators
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.joins import attach_labels
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.plans import experiments, validation
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.runtime import scratch_folder
-from riskloom.schema import FOLD, KEY, OUTCOME, PROB, SIDE
+from riskloom.schema import COHORT, FOLD, KEY, OUTCOME, PROB, SCENE_A, SIDE
 from riskloom.sources.tables import FOLD_MEMBERS, PROFILES, TARGETS, read_table, read_tables
 
 # Profile ratios that rise with risk, and so are the yardstick that a model has to beat.
@@ -42,6 +43,16 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.approx_roc_auc_by_column(profiles, feature_columns(profiles, *NUMERIC))
 
 
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bad risks each tenth of the persons holds when they are ranked by the ratio `var9`."""
+    return gains_table(_profiles_with_outcome(spark, data_dir).withColumnRenamed("var9", PROB))
+
+
+def scene_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How differently each profile column is distributed in scene B than in scene A, where the models learn."""
+    return column_drift(read_table(spark, data_dir, PROFILES), is_new=~F.col(COHORT).isin(*SCENE_A))
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who have a label row, in five folds of consecutive keys."""
     return with_contiguous_folds(read_table(spark, data_dir, TARGETS).select(KEY))
@@ -66,6 +77,17 @@ def cross_validate_logistic_boosting(
     return experiments.cross_validate_contiguous(tables, learner, scaled(), settings.n_folds)
 
 
+def cross_validate_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores and AUC of a logistic regression on scaled features."""
+    return experiments.cross_validate_contiguous(read_tables(spark, data_dir), logistic_regression(), scaled())
+
+
+def cross_validate_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores and AUC of a factorization machine on sparse vectors."""
+    tables = read_tables(spark, data_dir)
+    return experiments.cross_validate_contiguous(tables, factorization_machine(), sparse_indicators())
+
+
 def cross_validate_with_auxiliary(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in `evaluation` that fit no model."""
 
-from riskloom.queries.sql_parts import PROFILES, cells
+from riskloom.queries.sql_parts import PROFILE_CELLS, PROFILES, cells
 
 
 def _rank_sum_auc(scored: str, group: str, name: str) -> str:
@@ -32,4 +32,34 @@ ROC_AUC_BY_FOLD_SQL = f"""
     SELECT *, avg(fold_auc) OVER () AS mean_auc FROM ({_rank_sum_auc("scored", "fold", "fold_auc")})
 """
 
+SCORE_GAINS_SQL = f"""
+    SELECT band, min(var9) AS min_score, max(var9) AS max_score, count(*) AS n_persons,
+           sum(outcome)::BIGINT AS n_bad, n_bad / n_persons AS bad_rate,
+           sum(n_bad) OVER (ORDER BY band) / nullif(sum(n_bad) OVER (), 0) AS bad_declined,
+           sum(n_persons - n_bad) OVER (ORDER BY band) / nullif(sum(n_persons - n_bad) OVER (), 0) AS good_declined
+    FROM (
+        SELECT var9, outcome, ntile(10) OVER (ORDER BY var9 DESC, person_id)::INT AS band
+        FROM {PROFILES} JOIN person_targets USING (person_id) WHERE var9 IS NOT NULL AND outcome IN (0, 1))
+    GROUP BY band
+"""
+
+SCENE_DRIFT_SQL = f"""
+    WITH scored AS (
+        SELECT column_name, num_value AS score, text_value, (cohort NOT IN ('train_A', 'test_A'))::INT AS outcome,
+               (num_value IS NOT NULL OR text_value IS NOT NULL)::INT AS filled
+        FROM {PROFILE_CELLS}),
+    shares AS (
+        SELECT column_name,
+               sum(outcome) / nullif(sum(sum(outcome)) OVER (PARTITION BY column_name), 0)
+                   - sum(1 - outcome) / nullif(sum(sum(1 - outcome)) OVER (PARTITION BY column_name), 0) AS gap
+        FROM scored WHERE text_value IS NOT NULL GROUP BY column_name, text_value)
+    SELECT column_name, filled_share_old, filled_share_new, coalesce(variation, abs(2 * auc - 1)) AS distance
+    FROM (
+        SELECT column_name, avg(filled) FILTER (outcome = 0) AS filled_share_old,
+               avg(filled) FILTER (outcome = 1) AS filled_share_new
+        FROM scored GROUP BY column_name)
+    JOIN ({_rank_sum_auc("scored", "column_name", "auc")}) USING (column_name)
+    LEFT JOIN (SELECT column_name, sum(abs(gap)) / 2 AS variation FROM shares GROUP BY ALL) USING (column_name)
+"""
+
 KFOLD_ASSIGN_SQL = "SELECT person_id, ntile(5) OVER (ORDER BY person_id)::INT AS fold FROM person_targets"

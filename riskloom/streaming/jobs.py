@@ -82,5 +82,5 @@ def _cost_features(rows: DataFrame) -> DataFrame:
     instants = with_event_time(rows, TRANSACTION_TIME).select(KEY, F.col(EVENT_TIME).alias("new_occasion"))
     occasions = Aggregate(transactions.OCCASIONS.name, "count(new_occasion)")
     features = [*transactions.COST_TOTALS, transactions.COST_PER_OCCASION, transactions.DATED_COST, occasions]
-    totals = aggregate_features(union_all([purchases, instants.dropDuplicates()]), features)
+    totals = aggregate_features(union_all([purchases, dedup_stream_ignoring(instants)]), features)
     return totals.drop(transactions.DATED_COST.name, occasions.name)

@@ -6,7 +6,7 @@ import pytest
 
 from riskloom import cli
 from riskloom.sources.csv_inputs import COHORTS_BY_KIND, cohort_input_path, fold_input_path
-from riskloom.sources.predictions import read_scene_predictions
+from riskloom.sources.predictions import read_predictions, read_scene_predictions
 from tests.support import by_key, run_sql
 
 QUICK = ["--trees", "2", "--max-passes", "1"]
@@ -73,10 +73,16 @@ def test_merge(small_dir, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["Merged may.", "may was already merged."]
 
 
+def test_fit_a_model_and_apply_it_to_a_delivery(spark, small_dir, delivery, tmp_path):
+    cli.main(["fit", small_dir, str(tmp_path / "model"), "--parquet", *QUICK])
+    cli.main(["apply", delivery, str(tmp_path / "model"), str(tmp_path)])
+    assert read_predictions(spark, str(tmp_path), "all").dropna().count() == 200
+
+
 def test_fit_a_model_and_score_a_stream(spark, small_dir, tmp_path):
     model, inbox, output = (str(tmp_path / name) for name in ("model", "inbox", "output"))
     spark.read.parquet(f"{small_dir}/person_profiles.parquet").write.parquet(inbox)
-    cli.main(["fit-profile-model", small_dir, model, "--parquet", *QUICK])
+    cli.main(["fit", small_dir, model, "--parquet", "--profile-only", *QUICK])
     cli.main(["stream", "profile-scores", inbox, output, "--model", model])
     assert spark.read.parquet(f"{output}/table").dropna().count() == 200
     with pytest.raises(SystemExit):

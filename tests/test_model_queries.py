@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import feature_columns
-from riskloom.plans import augmentation, comparison, scoring, validation
+from riskloom.plans import augmentation, comparison, scoring, serving, validation
 from riskloom.plans.feature_tables import features_like, full_features
 from riskloom.plans.inquiries import inquiry_columns
 from riskloom.queries import evaluation, models
@@ -83,6 +83,21 @@ def test_features_can_be_rebuilt_for_a_few_persons_without_relearning(spark, sma
     assert by_key(rebuilt, *features) == {key: pytest.approx(values) for key, values in expected.items()}
 
 
+def test_a_saved_model_scores_new_persons_as_the_fitted_one_does(spark, medium_dir, tables, quick):
+    model = serving.fit_full_model(tables, quick)
+    everyone = by_key(serving.apply_full_model(model, tables), "prob")
+    saved = by_key(scoring_queries.score_with_saved_model(spark, medium_dir, settings=quick), "prob")
+    assert len(saved) == 300
+    assert saved.items() <= everyone.items()
+
+
+def test_the_most_important_feature_is_a_risk_ratio(spark, medium_dir, quick):
+    shares = by_key(scoring_queries.feature_importance(spark, medium_dir, settings=quick), "importance", key="feature")
+    assert sum(shares.values()) == pytest.approx(1)
+    assert max(shares, key=shares.get) in evaluation.RISK_RATIOS
+    assert {"cost", "month1", "var_04__n1"} <= shares.keys()
+
+
 def test_self_training_labels_risky_persons_high(spark, medium_dir, tables, quick):
     labels = scoring_queries.self_train(spark, medium_dir, settings=quick)
     table = labels.join(tables.profiles.select("person_id", "cohort", "var7"), "person_id").toPandas()
@@ -158,6 +173,13 @@ def test_cross_validation_over_contiguous_folds(spark, medium_dir, quick, query)
     _assert_fold_aucs(scores)
 
 
+@pytest.mark.parametrize(
+    "query", [evaluation.cross_validate_logistic_regression, evaluation.cross_validate_factorization_machine]
+)
+def test_cross_validation_of_the_models_without_trees(spark, medium_dir, query):
+    _assert_fold_aucs(query(spark, medium_dir))
+
+
 def test_auxiliary_rows_are_never_validated_and_the_curve_ends_at_the_same_auc(spark, medium_dir, quick):
     scores = evaluation.cross_validate_with_auxiliary(spark, medium_dir, settings=quick)
     assert_matches_sql(scores.select("person_id", "outcome"), f"FROM {LABELLED}", medium_dir)

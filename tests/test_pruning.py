@@ -69,8 +69,9 @@ def test_integers_are_categories_only_without_nulls(table):
     assert roles["all_null"] == ("float", False, False)
 
 
-def test_description_tells_the_largest_integers_apart(table):
-    assert by_key(describe_columns(table), "n_distinct", key="column_name")["neighbouring_longs"] == 2
+def test_description_is_exact_for_the_largest_integers_and_covers_empty_groups(table):
+    described = describe_columns(table, "cohort", ["train_A", "test_B"]).where("column_name = 'neighbouring_longs'")
+    assert by_key(described, "n_rows", "n_distinct", key="cohort") == {"train_A": (10, 2), "test_B": (0, 0)}
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])

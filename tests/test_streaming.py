@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskloom.plans.comparison import fit_profile_model
+from riskloom.plans.serving import fit_profile_model
 from riskloom.schema import INQUIRY_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import jobs
@@ -48,7 +48,8 @@ def test_a_copy_is_dropped_however_late_it_arrives(spark, deliver, purchases):
 def test_costs_count_copies_and_occasions_once_across_batches(deliver, purchases):
     job = jobs.cost_features_job()
     deliver(job, purchases((1, "2017-05-03", 10.0, "a"), (2, None, 5.0, "a")))
-    table = deliver(job, purchases((1, "2017-05-03", 10.0, "b"), (1, "2017/5/3 0:00", 2.0, "a"), (1, "2014-1-1", 6.0, "a")))
+    copy, same_instant = (1, "2017-05-03", 10.0, "b"), (1, "2017/5/3 0:00", 2.0, "a")
+    table = deliver(job, purchases(copy, copy, same_instant, (1, "2014-1-1", 6.0, "a")))
     assert by_key(table, "cost", "cost_times", "cost_each_time") == {1: (18, 3, 9), 2: (5, 1, None)}
 
 
