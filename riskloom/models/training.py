@@ -15,7 +15,7 @@ from riskloom.runtime import materialize
 from riskloom.schema import COHORT, KEY, LABEL, OUTCOME, PROB, TRAIN_A, VECTOR, WEIGHT
 
 # Below the first size a task costs more to schedule than to run; above the second it strains its memory.
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 2_000
 MAX_ROWS_PER_TASK = 500_000
 
 
