@@ -97,7 +97,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     columns, make_job = STREAMS[options.job]
     schema = StructType([*columns, StructField(COHORT, StringType())])
     stream = read_stream(spark, options.inbox, schema)
-    make_job(options).start(stream, options.output, options.interval).awaitTermination()
+    make_job(options).start(stream, options.output, options.interval, options.state_partitions).awaitTermination()
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -161,5 +161,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("output", help="the folder for the table and the stream's checkpoint")
     stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
+    stream.add_argument("--state-partitions", type=int, help="how many parts the state has, fixed by the first run")
     stream.add_argument("--model", help="for profile-scores: the folder of a profile-only model")
     return parser

@@ -3,14 +3,11 @@
 None sets a watermark: copies and late rows turn up months afterwards, and must still be counted correctly.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.aggregation import Aggregate, aggregate_features
 from riskloom.operators.cohorts import union_all
@@ -20,26 +17,7 @@ from riskloom.operators.trailing import count_by_month_span
 from riskloom.plans import transactions
 from riskloom.plans.settings import ANCHOR_DATE
 from riskloom.schema import INQUIRY_DATE, KEY, PROB, RECORDING_TIME, TRANSACTION_TIME
-from riskloom.streaming.sinks import AppendSink, UpsertSink
-
-
-@dataclass(frozen=True)
-class StreamingJob:
-    """A transformation of a stream, and the keys by which its rows are upserted; without keys they are added."""
-
-    transform: Callable[[DataFrame], DataFrame]
-    keys: Sequence[str] = ()
-
-    def start(self, stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-        """Start or resume keeping the table in `folder` current. Without `interval`, catch up and stop."""
-        return self._sink(stream.sparkSession, folder).start(self.transform(stream), interval)
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Return the table in `folder` as of its last completed batch."""
-        return self._sink(spark, folder).read()
-
-    def _sink(self, spark: SparkSession, folder: str) -> AppendSink | UpsertSink:
-        return UpsertSink(spark, folder, self.keys) if self.keys else AppendSink(spark, folder)
+from riskloom.streaming.runner import StreamingJob
 
 
 def distinct_transactions_job() -> StreamingJob:

@@ -1,27 +1,12 @@
-"""Stored tables that a stream keeps current, exactly once across failures and restarts.
+"""Stored tables that a stream keeps current, exactly once across failures and restarts."""
 
-A sink owns a folder, with the stream's progress in `checkpoint/` and the rows in `table/`. Starting a sink on
-the same folder again resumes where it stopped.
-"""
-
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.schema import KEY
 from riskloom.sources.upserts import UpsertTable
 
-# No row is ever too late, so state is never expired. It is kept on disk, and only its changes are uploaded.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class AppendSink:
@@ -30,51 +15,30 @@ class AppendSink:
     spark: SparkSession
     folder: str
 
-    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process new rows every `interval`, such as "1 minute"; without one, catch up and then stop."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/table")
-        return _start(self.spark, writer, self.folder, interval)
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """Return a writer that appends `rows`."""
+        return rows.writeStream.format("parquet").option("path", self.folder)
 
     def read(self) -> DataFrame:
         """Return the rows of all completed batches."""
-        return self.spark.read.parquet(f"{self.folder}/table")
+        return self.spark.read.parquet(self.folder)
 
 
 @dataclass(frozen=True)
 class UpsertSink:
     """A table of one row per key, into which a streaming aggregation writes the keys that changed."""
 
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str] = (KEY,)
+    table: UpsertTable
 
-    def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process new rows every `interval`, such as "1 minute"; without one, catch up and then stop."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(self._write_batch)
-        return _start(self.spark, writer, self.folder, interval)
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """Return a writer that upserts `rows`."""
+        return rows.writeStream.outputMode("update").foreachBatch(self._write_batch)
 
     def read(self) -> DataFrame:
         """Return each key's row as of the last completed batch."""
-        return self._table.read()
-
-    @property
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/table", self.keys)
+        return self.table.read()
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        if not self._table.upsert(changed, f"batch-{batch_id}"):
+        if not self.table.upsert(changed, f"batch-{batch_id}"):
             # A batch that is replayed after its rows were stored must still run, to commit its state.
             changed.write.format("noop").mode("append").save()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a stream with `STATE_SETTINGS`, unless the session has its own, and leave the session as it was."""
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    try:
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

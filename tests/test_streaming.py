@@ -10,7 +10,7 @@ from riskloom.plans.serving import fit_profile_model
 from riskloom.schema import INQUIRY_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import jobs
-from riskloom.streaming.sinks import STATE_SETTINGS
+from riskloom.streaming.runner import STATE_DEFAULTS
 from riskloom.streaming.sources import read_stream
 from tests.support import by_key
 
@@ -22,7 +22,7 @@ def deliver(spark, tmp_path):
     def run(job, rows):
         rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
         stream = read_stream(spark, str(tmp_path / "inbox"), rows.schema, files_per_batch=1)
-        job.start(stream, str(tmp_path / "output")).awaitTermination()
+        job.start(stream, str(tmp_path / "output"), state_partitions=2).awaitTermination()
         return job.read(spark, str(tmp_path / "output"))
 
     return run
@@ -42,7 +42,8 @@ def test_a_copy_is_dropped_however_late_it_arrives(spark, deliver, purchases):
     deliver(job, purchases((1, "2014-01-01", 0.0, "a"), (2, None, None, "a"), (3, "2017-05-03", 1.0, "a")))
     table = deliver(job, purchases((1, "2014-01-01", -0.0, "b"), (2, None, math.nan, "b"), (3, "2017/5/3", 1.0, "a")))
     assert by_key(table.groupBy("person_id").count(), "count") == {1: 1, 2: 1, 3: 2}
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_costs_count_copies_and_occasions_once_across_batches(deliver, purchases):
