@@ -112,7 +112,7 @@ class DenseVectors(Stage):
     missing: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        usable = f"CAST(IF(abs({{0}}) < {_FLOAT_LIMIT}, {{0}}, {literal(self.missing)}) AS FLOAT)"
+        usable = f"CAST(IF(abs(double({{0}})) < {_FLOAT_LIMIT}, {{0}}, {literal(self.missing)}) AS FLOAT)"
         values = [usable.format(quote(name)) for name in self.columns]
         return dataset.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
 

@@ -12,7 +12,7 @@ from riskloom.functions.columns import FLOAT, INTEGER, feature_columns
 from riskloom.functions.sql import Scalar, quote
 from riskloom.operators.categories import Category
 from riskloom.operators.profiling import approx_cardinality
-from riskloom.operators.reshape import COLUMN_NAME, melt
+from riskloom.operators.reshape import COLUMN_NAME, DISPLAY_NAME, melt
 
 
 @dataclass(eq=False)
@@ -54,7 +54,8 @@ class Indicators(Stage):
         outputs = {name: [] if name in self.values else [quote(name)] for name in dataset.columns}
         for category in self.categories:
             indicator = F.expr(f"CAST({category.condition} AS INT)")
-            outputs[category.column].append(indicator.alias(category.name, metadata=category.metadata))
+            metadata = {DISPLAY_NAME: category.display_name}
+            outputs[category.column].append(indicator.alias(category.name, metadata=metadata))
         return dataset.select(*(column for columns in outputs.values() for column in columns))
 
 

@@ -44,11 +44,15 @@ class Category(NamedTuple):
         """SQL that is true for rows holding this value, and false for all others."""
         return f"{quote(self.column)} <=> {literal(self.value)}"
 
+    @property
+    def display_name(self) -> str:
+        """The column and the verbatim value."""
+        return f"{self.column}__{self.value}"
+
     @property
     def metadata(self) -> dict[str, Scalar]:
         """Column metadata that keeps the verbatim value with the column built from it."""
-        display_name = f"{self.column}__{self.value}"
-        return {DISPLAY_NAME: display_name, "category_column": self.column, "category_value": self.value}
+        return {DISPLAY_NAME: self.display_name, "category_column": self.column, "category_value": self.value}
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,8 @@ def nan_to_null(table: DataFrame) -> DataFrame:
 def fill_missing(table: DataFrame, number: int = MISSING_NUMBER, text: str = MISSING_TEXT) -> DataFrame:
     """Replace every missing feature value with a sentinel. Labels and other bookkeeping stay as they are."""
     numbers = dict.fromkeys(feature_columns(table, *NUMERIC), number)
-    texts = dict.fromkeys(feature_columns(table, STRING), text)
+    types = dict(table.dtypes)
+    texts = {name: text for name in feature_columns(table) if types[name] == STRING}
     return _fill(table, numbers | texts)
 
 

@@ -1,6 +1,6 @@
-"""Candidate models that are fitted without a common hold-out set and then score every profile.
+"""Candidate models, compared on one hold-out set.
 
-Each function takes the input tables and returns their profiles with a `prob`. `score_with_holdout` hides the
+Each function takes the input tables and returns a `prob` for every profile. `score_with_holdout` hides the
 held-out labels from it, which makes the results of different candidates comparable.
 """
 

@@ -4,12 +4,10 @@ import math
 import random
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.schema import COHORTS, INQUIRY_SCHEMA, PROFILE_SCHEMA, TARGET_SCHEMA, TRANSACTION_SCHEMA
+from riskloom.schema import COHORTS, INQUIRY_SCHEMA, PROFILE_SCHEMA, TRANSACTION_SCHEMA
+from tests.support import write_tables
 
 CODES = ["C2", "c2", "C3", "T1", "C60", "C60 ", "C31", "a4", "A4", "R0", "PL1", "ＰＬ１", "10", "2", "02"]
 NULL_LOOKALIKES = [None, "", " ", "na", "-1", "0", "null", "None", "NaN", "\\N"]
@@ -60,16 +58,7 @@ def write_awkward_tables(folder: Path) -> None:
         for fold in (1, 2, 3, 4)
     ]
 
-    cohort = pa.field("cohort", pa.string())
-    member_schema = pa.schema({"person_id": pa.int64(), "fold": pa.int32(), "side": pa.string()})
-    for name, rows, schema in (
-        ("person_profiles", profiles, to_arrow_schema(PROFILE_SCHEMA).append(cohort)),
-        ("shop_transactions", transactions, to_arrow_schema(TRANSACTION_SCHEMA).append(cohort)),
-        ("credit_inquiries", inquiries, to_arrow_schema(INQUIRY_SCHEMA).append(cohort)),
-        ("person_targets", targets, to_arrow_schema(TARGET_SCHEMA)),
-        ("fold_members", members, member_schema),
-    ):
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    write_tables(folder, PROFILE_SCHEMA, profiles, transactions, inquiries, targets, members)
 
 
 def _row(draw: random.Random, schema: StructType, key: int, choices: dict[str, list]) -> dict:

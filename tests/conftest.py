@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.sources.tables import Tables, read_tables
 from tests.awkward import write_awkward_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.planted import write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +19,6 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Many tests build the same features, and can share their generated code.
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -76,8 +73,16 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def tables(spark, medium_dir) -> Tables:
-    return read_tables(spark, medium_dir)
+def planted_dir(tmp_path_factory) -> str:
+    """Narrow tables with odd rows and a known signal, for models to find."""
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def tables(spark, planted_dir) -> Tables:
+    return read_tables(spark, planted_dir)
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,26 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskloom.schema import INQUIRY_SCHEMA, TARGET_SCHEMA, TRANSACTION_SCHEMA
 
 TABLE_NAMES = ("person_profiles", "shop_transactions", "credit_inquiries", "person_targets", "fold_members")
 
 
+def write_tables(folder: Path, profile_schema: StructType, *tables: list[dict]) -> None:
+    """Write the rows of the five input tables, given in the order of `TABLE_NAMES`."""
+    cohort = pa.field("cohort", pa.string())
+    schemas = [to_arrow_schema(each).append(cohort) for each in (profile_schema, TRANSACTION_SCHEMA, INQUIRY_SCHEMA)]
+    schemas.append(to_arrow_schema(TARGET_SCHEMA))
+    schemas.append(pa.schema({"person_id": pa.int64(), "fold": pa.int32(), "side": pa.string()}))
+    for name, rows, schema in zip(TABLE_NAMES, tables, schemas, strict=True):
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -52,17 +52,22 @@ def _assert_fold_aucs(scores):
     ],
 )
 def test_candidates_score_everyone_and_rank_held_out_risks(
-    spark, medium_dir, quick, query, is_boosted, is_probability
+    spark, planted_dir, quick, query, is_boosted, is_probability
 ):
-    scores = query(spark, medium_dir, settings=quick) if is_boosted else query(spark, medium_dir)
-    assert_matches_sql(scores.drop("prob"), EVERYONE, medium_dir)
+    scores = query(spark, planted_dir, settings=quick) if is_boosted else query(spark, planted_dir)
+    assert_matches_sql(scores.drop("prob"), EVERYONE, planted_dir)
     table = scores.toPandas()
     assert table.prob.between(*((0, 1) if is_probability else (-10, 10))).all()
     assert _auc(table[table.held_out]) >= 0.65
 
 
-def test_held_out_outcomes_affect_no_score(spark, medium_dir, tables, quick):
-    held_out = comparison.held_out_persons(tables, read_table(spark, medium_dir, FOLD_MEMBERS))
+def test_the_main_model_ranks_held_out_risks_of_the_sample_tables(spark, medium_dir, quick):
+    table = models.boosted_classifier(spark, medium_dir, settings=quick).toPandas()
+    assert _auc(table[table.held_out]) >= 0.65
+
+
+def test_held_out_outcomes_affect_no_score(spark, planted_dir, tables, quick):
+    held_out = comparison.held_out_persons(tables, read_table(spark, planted_dir, FOLD_MEMBERS))
     is_held_out = F.col("person_id").isin([row.person_id for row in held_out.collect()])
     flipped = F.when(is_held_out, 1 - F.col("outcome")).otherwise(F.col("outcome"))
     score = partial(comparison.categorical_regressor, settings=quick)
@@ -83,23 +88,23 @@ def test_features_can_be_rebuilt_for_a_few_persons_without_relearning(spark, sma
     assert by_key(rebuilt, *features) == {key: pytest.approx(values) for key, values in expected.items()}
 
 
-def test_a_saved_model_scores_new_persons_as_the_fitted_one_does(spark, medium_dir, tables, quick):
+def test_a_saved_model_scores_new_persons_as_the_fitted_one_does(spark, planted_dir, tables, quick):
     model = serving.fit_full_model(tables, quick)
     everyone = by_key(serving.apply_full_model(model, tables), "prob")
-    saved = by_key(scoring_queries.score_with_saved_model(spark, medium_dir, settings=quick), "prob")
+    saved = by_key(scoring_queries.score_with_saved_model(spark, planted_dir, settings=quick), "prob")
     assert len(saved) == 300
     assert saved.items() <= everyone.items()
 
 
-def test_the_most_important_feature_is_a_risk_ratio(spark, medium_dir, quick):
-    shares = by_key(scoring_queries.feature_importance(spark, medium_dir, settings=quick), "importance", key="feature")
+def test_the_most_important_feature_is_a_risk_ratio(spark, planted_dir, quick):
+    shares = by_key(scoring_queries.feature_importance(spark, planted_dir, settings=quick), "importance", key="feature")
     assert sum(shares.values()) == pytest.approx(1)
     assert max(shares, key=shares.get) in evaluation.RISK_RATIOS
     assert {"cost", "month1", "var_04__n1"} <= shares.keys()
 
 
-def test_self_training_labels_risky_persons_high(spark, medium_dir, tables, quick):
-    labels = scoring_queries.self_train(spark, medium_dir, settings=quick)
+def test_self_training_labels_risky_persons_high(spark, planted_dir, tables, quick):
+    labels = scoring_queries.self_train(spark, planted_dir, settings=quick)
     table = labels.join(tables.profiles.select("person_id", "cohort", "var7"), "person_id").toPandas()
     assert table.cohort.tolist() == ["train_B"] * 500
     assert (table.accepted_pass.isna() == table.soft_label.isna()).all()
@@ -118,14 +123,14 @@ def test_scene_b_trains_at_half_weight_and_without_inquiry_features(tables, quic
     assert augmented.train.where(any_inquiry_feature.isNull() != (F.col("cohort") == "train_B")).isEmpty()
 
 
-def test_the_augmented_set_holds_all_of_scene_a(spark, medium_dir, quick):
+def test_the_augmented_set_holds_all_of_scene_a(spark, planted_dir, quick):
     expected = f"""
         SELECT person_id, p.cohort, outcome::DOUBLE AS train_label, (0 * outcome + 1)::DOUBLE AS weight,
                (SELECT count(*) FROM credit_inquiries i WHERE i.person_id = p.person_id) AS query_times
         FROM person_profiles p LEFT JOIN {LABELLED} USING (person_id)
         WHERE outcome IS NOT NULL OR p.cohort = 'test_A'"""
-    rows = scoring_queries.augmented_training_set(spark, medium_dir, settings=quick)
-    assert_matches_sql(rows.where("cohort != 'train_B'"), expected, medium_dir)
+    rows = scoring_queries.augmented_training_set(spark, planted_dir, settings=quick)
+    assert_matches_sql(rows.where("cohort != 'train_B'"), expected, planted_dir)
     assert set(by_key(rows.where("cohort = 'train_B'"), "query_times").values()) == {None}
 
 
@@ -166,26 +171,26 @@ def test_awkward_tables_are_scored(spark, awkward_dir, quick, query, cohort):
 
 
 @pytest.mark.parametrize("query", [evaluation.cross_validate, evaluation.cross_validate_logistic_boosting])
-def test_cross_validation_over_contiguous_folds(spark, medium_dir, quick, query):
-    scores = query(spark, medium_dir, settings=quick)
+def test_cross_validation_over_contiguous_folds(spark, planted_dir, quick, query):
+    scores = query(spark, planted_dir, settings=quick)
     folds = f"SELECT person_id, ntile(5) OVER (ORDER BY person_id)::INT AS fold, outcome FROM {LABELLED}"
-    assert_matches_sql(scores.select("person_id", "fold", "outcome"), folds, medium_dir)
+    assert_matches_sql(scores.select("person_id", "fold", "outcome"), folds, planted_dir)
     _assert_fold_aucs(scores)
 
 
 @pytest.mark.parametrize(
     "query", [evaluation.cross_validate_logistic_regression, evaluation.cross_validate_factorization_machine]
 )
-def test_cross_validation_of_the_models_without_trees(spark, medium_dir, query):
-    _assert_fold_aucs(query(spark, medium_dir))
+def test_cross_validation_of_the_models_without_trees(spark, planted_dir, query):
+    _assert_fold_aucs(query(spark, planted_dir))
 
 
-def test_auxiliary_rows_are_never_validated_and_the_curve_ends_at_the_same_auc(spark, medium_dir, quick):
-    scores = evaluation.cross_validate_with_auxiliary(spark, medium_dir, settings=quick)
-    assert_matches_sql(scores.select("person_id", "outcome"), f"FROM {LABELLED}", medium_dir)
+def test_auxiliary_rows_are_never_validated_and_the_curve_ends_at_the_same_auc(spark, planted_dir, quick):
+    scores = evaluation.cross_validate_with_auxiliary(spark, planted_dir, settings=quick)
+    assert_matches_sql(scores.select("person_id", "outcome"), f"FROM {LABELLED}", planted_dir)
     _assert_fold_aucs(scores)
 
-    curves = evaluation.boosting_auc_curve(spark, medium_dir, settings=quick).toPandas()
+    curves = evaluation.boosting_auc_curve(spark, planted_dir, settings=quick).toPandas()
     aucs = curves.set_index(["variant", "boost_round"]).mean_auc
     assert sorted(aucs.index) == [(variant, n) for variant in ("with_B", "without_B") for n in range(1, 6)]
     assert aucs["with_B", 5] == pytest.approx(scores.first().mean_auc)
@@ -193,24 +198,24 @@ def test_auxiliary_rows_are_never_validated_and_the_curve_ends_at_the_same_auc(s
     assert curves.curve_mean.tolist() == pytest.approx(curves.groupby("variant").mean_auc.transform("mean").tolist())
 
 
-def test_transfer_experiment_counts_the_key_in_each_block(spark, medium_dir, tables, quick):
-    (report,) = evaluation.transfer_experiment(spark, medium_dir, settings=quick).collect()
+def test_transfer_experiment_counts_the_key_in_each_block(spark, planted_dir, tables, quick):
+    (report,) = evaluation.transfer_experiment(spark, planted_dir, settings=quick).collect()
     n_features = len(feature_columns(full_features(tables.of_cohorts("train_A"))))
     assert report.profile_columns + report.transaction_columns + report.inquiry_columns == n_features + 3
     assert report.cv_auc >= 0.65
 
 
-def test_holdout_auc_is_that_of_the_held_out_rows(spark, medium_dir):
-    table = evaluation.holdout_validate(spark, medium_dir).toPandas()
+def test_holdout_auc_is_that_of_the_held_out_rows(spark, planted_dir):
+    table = evaluation.holdout_validate(spark, planted_dir).toPandas()
     assert table.held_out.sum() == pytest.approx(0.35 * len(table), abs=2 * len(table) ** 0.5)
     assert table.auc.unique() == pytest.approx([_auc(table[table.held_out])])
     assert table.auc[0] >= 0.65
 
 
-def test_baseline_on_ready_made_folds(spark, medium_dir, quick):
-    scores = evaluation.validate_predefined_folds_baseline(spark, medium_dir, settings=quick)
+def test_baseline_on_ready_made_folds(spark, planted_dir, quick):
+    scores = evaluation.validate_predefined_folds_baseline(spark, planted_dir, settings=quick)
     tested = f"SELECT fold, person_id, outcome FROM fold_members JOIN {LABELLED} USING (person_id) WHERE side = 'test'"
-    assert_matches_sql(scores.select("fold", "person_id", "outcome"), tested, medium_dir)
+    assert_matches_sql(scores.select("fold", "person_id", "outcome"), tested, planted_dir)
     _assert_fold_aucs(scores)
 
 
