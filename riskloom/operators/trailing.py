@@ -27,7 +27,8 @@ class Horizons:
     """Builds trailing features over rows that have a `month_from_now` age.
 
     Horizon m holds the rows aged at most m months, which includes the anchor's month and anything later.
-    With `exclude_future` it holds only the m whole months before the anchor's month.
+    With `exclude_future` it holds only the m whole months before the anchor's month. Those horizons that
+    are among `recent_months` are compared with the longer ones.
     """
 
     months: Sequence[int] = HORIZON_MONTHS
@@ -61,7 +62,7 @@ class Horizons:
             )
             for recent in self.recent_months
             for longer in self.months
-            if longer > recent
+            if longer > recent and recent in self.months
         ]
 
     def _per_horizon(self, stem: str, function: str, column: str) -> list[Aggregate]:

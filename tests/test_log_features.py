@@ -101,6 +101,12 @@ def test_horizons_can_leave_out_the_future(purchases, persons):
     assert by_key(table, "total_pay_last_2_month") == {101: 60, 102: 0, 103: 0, 104: 0}
 
 
+def test_momentum_compares_only_horizons_that_were_chosen(purchases):
+    table = aggregate_features(transactions.aged(purchases), transactions.trailing_spend(Horizons(months=[1, 6])))
+    ratios = [name for name in table.columns if "divide" in name]
+    assert ratios == ["mean_pay_times_last_1divide_6_month", "mean_pay_last_1divide_6_month"]
+
+
 def test_backtest_sees_only_what_lies_before_each_anchor(purchases, persons):
     anchors = [date(2017, 3, 1), date(2017, 4, 1), date(2017, 6, 1)]
     table = backtest_totals(transactions.aged(purchases), persons, anchors, "pay", "v_6")
