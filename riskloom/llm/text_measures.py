@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from riskloom.llm.expressions import indices, let
 
 REPEAT_WINDOW = 3
-_WHITE = r"\x20\x09-\x0D"
 
 
 @dataclass(frozen=True)
@@ -25,11 +24,16 @@ class Measures:
 
 def words_of(text: Column) -> Column:
     """Return the runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(text, f"[{_WHITE}]"), "")
+    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
+
+
+def _with_plain_spaces(text: Column) -> Column:
+    """Turn the rare kinds of white space into spaces, which can then be handled without a regular expression."""
+    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_WHITE}]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
 def _count_of(character_class: str) -> Callable[[Column], Column]:
@@ -80,7 +84,7 @@ def _n_repeat_words(words: Column) -> Column:
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": lambda text: F.size(words_of(text)),
-    "word_chars": lambda text: F.length(text) - _count_of(_WHITE)(text),
+    "word_chars": lambda text: F.length(F.replace(_with_plain_spaces(text), F.lit(" "))),
     "n_symbols": _count_of("#*$%&|<>"),
     "n_letters": lambda text: F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")),
     "n_capitals": _count_of(r"\p{Lu}"),
