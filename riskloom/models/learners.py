@@ -1,12 +1,16 @@
-"""The learners that the jobs use, all from `pyspark.ml`."""
+"""The learners that the jobs use."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.ml import Predictor
+from pyspark.ml import Estimator, Predictor
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import FMRegressor, GBTRegressor
 
+from riskloom.models.boosting import PipelinedBooster
+
+MAX_TRIAL_RATE = 0.5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -20,6 +24,8 @@ class Boosting:
         loss: `logistic` gives probabilities; `squared` gives an unclipped estimate of the label.
         min_leaf_rows: The fewest rows that a leaf may hold.
         seed: Fixes the sampling.
+        trees_per_pass: If given, `PipelinedBooster` starts this many trees in each pass over the rows, which needs
+            the logistic loss. Otherwise `pyspark.ml` grows one level of one tree per pass.
     """
 
     n_trees: int
@@ -29,9 +35,23 @@ class Boosting:
     loss: Literal["logistic", "squared"] = "logistic"
     min_leaf_rows: int = 20
     seed: int = 0
+    trees_per_pass: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.trees_per_pass and self.loss != "logistic":
+            raise ValueError("Only the logistic loss can grow several trees per pass.")
+
+    def with_trees(self, n_trees: int) -> "Boosting":
+        """Return settings for a trial run with `n_trees` trees, whose larger steps make up for their number."""
+        share = n_trees / self.n_trees
+        per_pass = self.trees_per_pass and max(1, round(self.trees_per_pass * min(share, 1)))
+        rate = max(self.rate, min(self.rate / share, MAX_TRIAL_RATE))
+        return replace(self, n_trees=n_trees, rate=rate, trees_per_pass=per_pass)
 
-    def learner(self) -> Predictor:
+    def learner(self) -> Estimator:
         """Return an estimator with these settings."""
+        if self.trees_per_pass:
+            return PipelinedBooster(**{name: value for name, value in vars(self).items() if name != "loss"})
         estimator = GBTClassifier if self.loss == "logistic" else GBTRegressor
         return estimator(
             lossType=self.loss,

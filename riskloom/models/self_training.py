@@ -1,14 +1,16 @@
 """Pseudo-labelling: a model labels the rows it is sure about, and is then refitted with them."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Predictor
+from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models.training import fit_model
-from riskloom.runtime import materialize
+from riskloom.runtime import scratch_folder, stored_once
 from riskloom.schema import ACCEPTED_PASS, KEY, LABEL, PROB, VECTOR
 
 SOFT_LABEL = "soft_label"
@@ -39,22 +41,35 @@ class PseudoLabels(NamedTuple):
 
 
 def pseudo_label(
-    known: DataFrame, unknown: DataFrame, learner: Predictor, confidence: Confidence, max_passes: int
+    known: DataFrame,
+    unknown: DataFrame,
+    learner: Estimator,
+    confidence: Confidence,
+    max_passes: int,
+    run_folder: str | None = None,
 ) -> PseudoLabels:
     """Move confidently scored rows of `unknown` into the training set, pass by pass.
 
     Both tables hold the key and `features`, and `known` a `train_label`. Each pass fits `learner` on all that
     is labelled so far and scores only the rows still waiting. An accepted row keeps its score as its label
     for good. The passes end at `max_passes`, or when no row is accepted or left.
+
+    Every pass is stored. A call with the same rows and `run_folder` as an earlier one takes over its finished
+    passes, so a folder must serve one learner and confidence only.
     """
+    spark = known.sparkSession
     training = known.select(KEY, VECTOR, LABEL, F.lit(None).cast("int").alias(ACCEPTED_PASS))
     waiting = unknown.select(KEY, VECTOR)
+    folder = f"{run_folder}/{_fingerprint(training, waiting)}" if run_folder else scratch_folder(spark, "passes")
     n_waiting, passes_run = waiting.count(), 0
 
+    def judge(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+        scored = fit_model(examples, learner).transform(candidates)
+        return scored.select(KEY, VECTOR, confidence.soft_label(F.col(PROB)).alias(LABEL))
+
     while n_waiting > 0 and passes_run < max_passes:
         passes_run += 1
-        scored = fit_model(training, learner).transform(waiting)
-        judged = materialize(scored.select(KEY, VECTOR, confidence.soft_label(F.col(PROB)).alias(LABEL)))
+        judged = stored_once(spark, f"{folder}/pass-{passes_run}", partial(judge, training, waiting))
         newly_accepted = judged.where(F.col(LABEL).isNotNull())
         n_accepted = newly_accepted.count()
         if n_accepted == 0:
@@ -65,3 +80,9 @@ def pseudo_label(
 
     accepted = training.where(F.col(ACCEPTED_PASS).isNotNull())
     return PseudoLabels(accepted.select(KEY, ACCEPTED_PASS, F.col(LABEL).alias(SOFT_LABEL)), passes_run)
+
+
+def _fingerprint(known: DataFrame, unknown: DataFrame) -> str:
+    rows = known.unionByName(unknown, allowMissingColumns=True)
+    (digest,) = rows.agg(F.hex(F.bit_xor(F.xxhash64(KEY, vector_to_array(F.col(VECTOR)), LABEL)))).first()
+    return f"rows-{digest}"

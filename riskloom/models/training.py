@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, PredictionModel, Predictor
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,8 +14,8 @@ from riskloom.models.preparation import Preparation
 from riskloom.runtime import materialize
 from riskloom.schema import COHORT, KEY, LABEL, OUTCOME, PROB, TRAIN_A, VECTOR, WEIGHT
 
-# Below the first size a task costs more to schedule than to run; above the second it strains its memory.
-MIN_ROWS_PER_TASK = 2_000
+# One more task costs a pass about as much as this many more rows in every task.
+TASK_COST_IN_ROWS = 400
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -40,7 +40,7 @@ def labelled(table: DataFrame) -> DataFrame:
     return table.where(F.col(LABEL).isNotNull())
 
 
-def fit_model(table: DataFrame, learner: Predictor, preparation: Preparation = ()) -> PipelineModel:
+def fit_model(table: DataFrame, learner: Estimator, preparation: Preparation = ()) -> PipelineModel:
     """Fit `preparation` and then `learner` on the rows of `table` that have a `train_label`.
 
     Without a preparation, `table` must already hold the `features` vector. Rows are weighted by `weight` if
@@ -58,7 +58,7 @@ def fit_model(table: DataFrame, learner: Predictor, preparation: Preparation = (
     return PipelineModel([*prepared.stages, fitted, ScoreColumn()])
 
 
-def fitted_learner(model: PipelineModel) -> PredictionModel:
+def fitted_learner(model: PipelineModel) -> Model:
     """Return the learner's own model inside a result of `fit_model`."""
     return model.stages[-2]
 
@@ -80,10 +80,8 @@ def _examples(rows: DataFrame, needs_classes: bool) -> DataFrame:
 def _laid_out(examples: DataFrame, n_rows: int) -> DataFrame:
     """Store examples in evenly sized partitions, in an order that depends only on their keys.
 
-    A learner passes over them hundreds of times, and samples by position: this keeps each pass cheap, and
-    makes a fit repeat exactly, whatever the layout of the input and whichever executors are lost.
+    A learner passes over them many times, and may sample by position. The number of partitions follows from the
+    number of rows alone, so a fit repeats exactly on any cluster, whatever the layout of the input.
     """
-    n_cores = examples.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(n_cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_partitions = max(2, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return materialize(examples.repartition(n_partitions, KEY).sortWithinPartitions(KEY, LABEL).drop(KEY))
+    n_partitions = math.ceil(max(2, math.sqrt(n_rows / TASK_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
+    return materialize(examples.repartition(n_partitions, KEY).sortWithinPartitions(KEY, LABEL))

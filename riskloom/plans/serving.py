@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.encoders.base import Stage
 from riskloom.encoders.columns import ColumnPruner, DenseVectors
+from riskloom.models.boosting import BoostedTrees
 from riskloom.models.preparation import coded
 from riskloom.models.training import fit_model, fitted_learner, labelled, with_true_labels
 from riskloom.operators.joins import attach_labels
@@ -55,8 +56,9 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Return each `feature` of a result of `fit_full_model` with its `importance`, its share of all split gain."""
     (vectors,) = (stage for stage in model.stages if isinstance(stage, DenseVectors))
     names = display_names(_layout_of(model), vectors.columns)
-    shares = fitted_learner(model).featureImportances.toArray().tolist()
-    return spark.createDataFrame(zip(names, shares, strict=True), "feature string, importance double")
+    trees = fitted_learner(model)
+    shares = trees.importances(len(names)) if isinstance(trees, BoostedTrees) else trees.featureImportances.toArray()
+    return spark.createDataFrame(zip(names, shares.tolist(), strict=True), "feature string, importance double")
 
 
 def _layout_of(model: PipelineModel) -> StructType:

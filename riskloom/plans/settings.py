@@ -1,6 +1,6 @@
 """Everything about the jobs that a team may want to tune, with the production values as defaults."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
 
@@ -20,11 +20,15 @@ class Settings:
         main: The classifier on profile and log counts, also used for pseudo-labelling.
         shallow: The classifier on recency, frequency and amount features.
         transfer: The regressor that is fitted on scene A and scores scene B.
+        transfer_categories: The columns that it treats as unordered categories. By default these are the profile's
+            text columns and its integer columns without nulls.
         clip_transfer: Whether its estimates are clipped to [0, 1] before they are written.
         least_squares: A plain baseline for comparisons.
         long_logistic: A long, heavily sampled classifier for comparisons.
         confidence: Which scores are accepted as pseudo-labels.
         max_passes: The most models that pseudo-labelling may fit.
+        run_folder: A shared folder for its finished passes, from which a stopped run resumes if it is started again
+            with the same inputs. By default every run starts afresh.
         auxiliary_weight: The weight of a pseudo-labelled person in the final fit.
         blend_weights: The share of each scene-A model in the blended score.
         n_folds: The number of folds in cross-validation.
@@ -32,14 +36,16 @@ class Settings:
     """
 
     as_of: date = ANCHOR_DATE
-    main: Boosting = Boosting(n_trees=150, depth=5, rate=0.05, sample=0.8)
+    main: Boosting = Boosting(n_trees=150, depth=5, rate=0.05, sample=0.8, trees_per_pass=8)
     shallow: Boosting = Boosting(n_trees=100, depth=3, rate=0.05)
     transfer: Boosting = Boosting(n_trees=150, depth=3, rate=0.1, loss="squared", seed=2018)
+    transfer_categories: Sequence[str] | None = None
     clip_transfer: bool = False
     least_squares: Boosting = Boosting(n_trees=100, depth=3, rate=0.1, loss="squared")
-    long_logistic: Boosting = Boosting(n_trees=500, depth=5, rate=0.05, sample=0.7)
+    long_logistic: Boosting = Boosting(n_trees=500, depth=5, rate=0.05, sample=0.7, trees_per_pass=8)
     confidence: Confidence = Confidence()
     max_passes: int = 10
+    run_folder: str | None = None
     auxiliary_weight: float = AUXILIARY_WEIGHT
     blend_weights: Mapping[str, float] = field(
         default_factory=lambda: {"base": 0.2, "augmented": 0.3, "rfm": 0.5}
@@ -51,7 +57,7 @@ class Settings:
         """Give every boosted model `n_trees` trees, for quick trial runs."""
         values = {each.name: getattr(self, each.name) for each in fields(self)}
         boosted = {name: value for name, value in values.items() if isinstance(value, Boosting)}
-        return replace(self, **{name: replace(value, n_trees=n_trees) for name, value in boosted.items()})
+        return replace(self, **{name: value.with_trees(n_trees) for name, value in boosted.items()})
 
 
 DEFAULTS = Settings()

@@ -1,19 +1,30 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.sources.filesystem import create_file, list_names
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+_has_package: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
+
 
 def build_session() -> SparkSession:
     """Return the session for command-line runs. Master, memory and partitions come from `spark-submit`."""
@@ -55,6 +66,29 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the table that an earlier call finished writing to `folder`, or else compute and write it first."""
+    if not list_names(spark, f"{folder}/finished"):
+        attempt = uuid.uuid4().hex
+        compute().write.parquet(f"{folder}/{attempt}")
+        create_file(spark, f"{folder}/finished/{attempt}")
+    return spark.read.parquet(f"{folder}/{list_names(spark, f'{folder}/finished')[0]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, through an archive in the shared folder."""
+    with _shipping:
+        if spark.sparkContext in _has_package:
+            return
+        archive = io.BytesIO()
+        with resources.as_file(resources.files(__package__)) as root, zipfile.ZipFile(archive, "w") as files:
+            for source in root.rglob("*.py"):
+                files.writestr(Path(__package__, source.relative_to(root)).as_posix(), source.read_bytes())
+        path = scratch_folder(spark, __package__) + ".zip"
+        spark.sparkContext.addPyFile(create_file(spark, path, archive.getvalue()))
+        _has_package.add(spark.sparkContext)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs from separate threads and return their results in order.
 

@@ -18,7 +18,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it already exists."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at `path`."""
     file_system, location = hadoop_path(spark, path)
-    file_system.create(location, False).close()
+    return file_system.exists(location)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
+    """Write a small file, failing if it already exists, and return its full address."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location, False)
+    stream.write(content)
+    stream.close()
+    return file_system.makeQualified(location).toString()

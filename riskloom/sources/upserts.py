@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.schema import KEY
-from riskloom.sources.filesystem import create_marker, list_names
+from riskloom.sources.filesystem import create_file, list_names
 
 _VERSION = "_version"
 _SNAPSHOT = ""
@@ -67,7 +67,7 @@ class UpsertTable:
         version = len(self._commits())
         data_folder = f"{version:010d}-{uuid.uuid4().hex}"
         rows.withColumn(_VERSION, F.lit(version)).write.parquet(f"{self.folder}/data/{data_folder}")
-        create_marker(self.spark, f"{self.folder}/commits/{data_folder}.{quote(change_id, safe='')}")
+        create_file(self.spark, f"{self.folder}/commits/{data_folder}.{quote(change_id, safe='')}")
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split(".", 1) for name in list_names(self.spark, f"{self.folder}/commits"))
