@@ -1,5 +1,6 @@
 """Stages that choose, fill, scale and assemble feature columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.encoders.base import Encoder, Stage
-from riskloom.functions.columns import NUMERIC, feature_columns, with_expressions
+from riskloom.functions.columns import FLOAT, NUMERIC, feature_columns, with_expressions
 from riskloom.functions.sql import literal, quote
+from riskloom.operators.aggregation import IS_SUM
 from riskloom.operators.missing import MISSING_NUMBER, MISSING_TEXT, fill_missing
 from riskloom.operators.profiling import column_stats
 from riskloom.operators.pruning import prune_columns
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.schema import VECTOR
 
-_FLOAT_LIMIT = 3e38
+# Multiplying by this and taking the excess off again clears the last 23 of a double's 53 bits.
+_SPLITTER = 2.0**23 + 1
+_INFINITY = literal(math.inf)
 
 
 @dataclass(eq=False)
@@ -39,6 +43,19 @@ class ColumnSelector(Stage):
         return dataset.drop(*set(feature_columns(dataset)).difference(self.kept))
 
 
+@dataclass(eq=False)
+class SumRounder(Stage):
+    """Rounds the features that were summed over rows to about nine digits, and leaves all other values exact.
+
+    The last bits of a sum vary with the order of its rows, and would change the trees from one run to the next.
+    """
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        sums = [name for name in feature_columns(dataset, FLOAT) if dataset.schema[name].metadata.get(IS_SUM)]
+        rounded = "nanvl({0} * {1} - ({0} * {1} - {0}), {0})"
+        return with_expressions(dataset, {name: rounded.format(quote(name), literal(_SPLITTER)) for name in sums})
+
+
 @dataclass(eq=False)
 class MissingFiller(Stage):
     """Replaces missing feature values with sentinels."""
@@ -72,16 +89,20 @@ class MissingFlags(Stage):
 
 @dataclass(eq=False)
 class RangeScaler(Encoder):
-    """Learns the range of every numeric feature."""
+    """Learns the range of every numeric feature's finite values."""
 
     def _fit(self, dataset: DataFrame) -> "RangeScaling":
-        stats = column_stats(dataset).select(COLUMN_NAME, "min_value", "max_value").dropna()
+        finite = dataset.selectExpr(*(f"{_finite(name)} AS {quote(name)}" for name in feature_columns(dataset, *NUMERIC)))
+        stats = column_stats(finite).select(COLUMN_NAME, "min_value", "max_value").fillna(0)
         return RangeScaling({name: (low, high) for name, low, high in stats.collect()})
 
 
 @dataclass(eq=False)
 class RangeScaling(Stage):
-    """Maps each column's learned range onto [0, 1]. A constant column becomes 0, and null stays null."""
+    """Maps each column's learned range onto [0, 1].
+
+    A constant column becomes 0, an infinite value becomes the nearer end, and null stays null.
+    """
 
     ranges: Mapping[str, Sequence[float]]
 
@@ -101,23 +122,23 @@ class DenseVectorizer(Encoder):
 
 @dataclass(eq=False)
 class DenseVectors(Stage):
-    """Gathers `columns` into the `features` vector.
-
-    Values are cut to single precision. That hides the last bits of a sum, which vary with the order of its
-    rows and would otherwise change the trees from one run to the next. What single precision cannot hold,
-    such as infinity, counts as missing.
-    """
+    """Gathers `columns` into the `features` vector. An infinite value counts as missing."""
 
     columns: Sequence[str]
     missing: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        usable = f"CAST(IF(abs(double({{0}})) < {_FLOAT_LIMIT}, {{0}}, {literal(self.missing)}) AS FLOAT)"
-        values = [usable.format(quote(name)) for name in self.columns]
+        values = [_finite(name, self.missing) for name in self.columns]
         return dataset.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
 
 
+def _finite(name: str, otherwise: float | None = None) -> str:
+    return f"IF(abs(double({quote(name)})) < {_INFINITY}, double({quote(name)}), {literal(otherwise)})"
+
+
 def _scaled(name: str, low: float, high: float) -> str:
-    if low == high:
-        return f"IF({quote(name)} IS NULL, NULL, 0D)"
-    return f"({quote(name)} - {literal(low)}) / {literal(high - low)}"
+    # Halving everything first keeps the width of a huge range finite.
+    unit = 1.0 if math.isfinite(high - low) else 0.5
+    share = f"({quote(name)} * {literal(unit)} - {literal(low * unit)}) / {literal(high * unit - low * unit)}"
+    inside = share if low < high else f"IF({quote(name)} IS NULL, NULL, 0D)"
+    return f"CASE double({quote(name)}) WHEN {_INFINITY} THEN 1D WHEN -{_INFINITY} THEN 0D ELSE {inside} END"

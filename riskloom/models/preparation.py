@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.sql import DataFrame
 
-from riskloom.encoders.columns import DenseVectorizer, MissingFiller, MissingFlagger, RangeScaler
+from riskloom.encoders.columns import DenseVectorizer, MissingFiller, MissingFlagger, RangeScaler, SumRounder
 from riskloom.encoders.label import LabelEncoder
 from riskloom.encoders.sparse import SparseVectorizer
 from riskloom.encoders.target import OutOfFoldTargetEncoder
@@ -14,33 +14,31 @@ from riskloom.functions.columns import feature_columns
 Preparation = Sequence[Estimator | Transformer]
 
 BELOW_ALL_VALUES = -1e30
-# A factorization machine sends all its weights to every executor; with 10 factors this is 23 MB of them.
-MAX_SPARSE_WIDTH = 2**18
 
 
 def coded() -> Preparation:
     """Text becomes integer codes, and missing numbers become -1."""
-    return [LabelEncoder(), DenseVectorizer()]
+    return [SumRounder(), LabelEncoder(), DenseVectorizer()]
 
 
 def scaled() -> Preparation:
     """As `coded`, and then every feature is scaled by its range among the fitted rows."""
-    return [LabelEncoder(), MissingFiller(), RangeScaler(), DenseVectorizer()]
+    return [SumRounder(), LabelEncoder(), MissingFiller(), RangeScaler(), DenseVectorizer()]
 
 
 def missing_aware() -> Preparation:
     """For all-numeric tables in which -1 is a real value: gaps are flagged and sorted below everything."""
-    return [MissingFlagger(), DenseVectorizer(missing=BELOW_ALL_VALUES)]
+    return [SumRounder(), MissingFlagger(), DenseVectorizer(missing=BELOW_ALL_VALUES)]
 
 
 def target_coded(categories: Sequence[str]) -> Preparation:
     """`categories` are unordered and encoded by other persons' labels; missing numbers become -1."""
-    return [OutOfFoldTargetEncoder(categories), DenseVectorizer()]
+    return [SumRounder(), OutOfFoldTargetEncoder(categories), DenseVectorizer()]
 
 
 def sparse_indicators() -> Preparation:
     """Numbers are scaled by their range, text becomes indicators, and missing values have no entry."""
-    return [RangeScaler(), SparseVectorizer(max_width=MAX_SPARSE_WIDTH)]
+    return [SumRounder(), RangeScaler(), SparseVectorizer()]
 
 
 def vectorize(table: DataFrame, preparation: Preparation) -> DataFrame:

@@ -4,6 +4,7 @@ However many features are asked for, the log is scanned once and shuffled once.
 before the shuffle, so even a person who holds a third of the log sends one row per task.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.sql import Scalar, literal, quote
 from riskloom.schema import KEY
 
+# Column metadata that marks a feature whose last bits depend on the order in which its rows were added up.
+IS_SUM = "is_sum"
+
+_ADDS_ROWS = re.compile(r"\b(?:sum|avg|mean|stddev\w*|var(?:iance|_pop|_samp))\(", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Aggregate:
@@ -36,22 +42,31 @@ Feature = Aggregate | Derived
 
 
 def aggregate_features(
-    rows: DataFrame, features: Sequence[Feature], spine: DataFrame | None = None, key: str = KEY
+    rows: DataFrame, features: Sequence[Feature], spine: DataFrame | None = None, keys: Sequence[str] = (KEY,)
 ) -> DataFrame:
     """Compute `features` for every key in `rows`, or for exactly the rows of `spine` if one is given.
 
-    The result has the key, the other columns of the spine, and then the features in the order given.
+    The result has the keys, the other columns of the spine, and then the features in the order given.
     """
-    aggregates = [feature for feature in features if isinstance(feature, Aggregate)]
-    totals = [F.expr(_aliased(aggregate)) for aggregate in aggregates]
-    table = rows.groupBy(key).agg(*totals) if totals else rows.select(key).distinct()
-    carried = [quote(key)]
+    return complete_features(raw_aggregates(rows, features, keys), features, spine, keys)
+
+
+def raw_aggregates(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str] = (KEY,)) -> DataFrame:
+    """Compute only the aggregates among `features`, without their defaults. This is what a stream keeps as state."""
+    totals = [F.expr(f"{each.expression} AS {quote(each.name)}") for each in features if isinstance(each, Aggregate)]
+    return rows.groupBy(*keys).agg(*totals) if totals else rows.select(*keys).distinct()
+
+
+def complete_features(
+    totals: DataFrame, features: Sequence[Feature], spine: DataFrame | None = None, keys: Sequence[str] = (KEY,)
+) -> DataFrame:
+    """Turn `raw_aggregates` into the result of `aggregate_features`."""
+    table, carried = totals, list(map(quote, keys))
     if spine is not None:
-        table = spine.join(table, key, "left")
-        carried += [quote(name) for name in spine.columns if name != key]
-    filled = table.select(*carried, *map(_with_default, aggregates))
-    outputs = [_aliased(each) if isinstance(each, Derived) else quote(each.name) for each in features]
-    return filled.selectExpr(*carried, *outputs)
+        table = spine.join(totals, list(keys), "left")
+        carried += [quote(name) for name in spine.columns if name not in keys]
+    filled = table.select(*carried, *(_with_default(each) for each in features if isinstance(each, Aggregate)))
+    return filled.select(*carried, *(_derived(each) if isinstance(each, Derived) else quote(each.name) for each in features))
 
 
 def names_of(features: Sequence[Feature]) -> list[str]:
@@ -59,11 +74,12 @@ def names_of(features: Sequence[Feature]) -> list[str]:
     return [feature.name for feature in features]
 
 
-def _aliased(feature: Feature) -> str:
-    return f"{feature.expression} AS {quote(feature.name)}"
+def _derived(feature: Derived) -> Column:
+    return F.expr(feature.expression).alias(feature.name, metadata={IS_SUM: True})
 
 
 def _with_default(aggregate: Aggregate) -> Column:
     name = quote(aggregate.name)
     filled = F.expr(f"coalesce({name}, {literal(aggregate.default)}) AS {name}")
-    return filled.alias(aggregate.name, metadata=dict(aggregate.metadata)) if aggregate.metadata else filled
+    metadata = dict(aggregate.metadata) | ({IS_SUM: True} if _ADDS_ROWS.search(aggregate.expression) else {})
+    return filled.alias(aggregate.name, metadata=metadata) if metadata else filled
