@@ -1,20 +1,25 @@
 """Category values, and one count column for each of them."""
 
 import hashlib
+import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import Scalar, literal, quote
 from riskloom.operators.aggregation import Aggregate
-from riskloom.operators.reshape import COLUMN_NAME, DISPLAY_NAME, TEXT_VALUE, melt, stack
+from riskloom.operators.joins import Lookup, join_lookups
+from riskloom.operators.reshape import COLUMN_NAME, DISPLAY_NAME, TEXT_VALUE, melt
+from riskloom.runtime import materialize
 from riskloom.schema import KEY
 
-MAX_WIDE_COLUMNS = 10_000
+# A vocabulary travels in rows of about this many values.
+PAGE_VALUES = 1000
 
 _MAX_NAME_PART = 32
 _PLAIN_VALUE = re.compile(rf"[A-Z0-9]{{1,{_MAX_NAME_PART}}}")
@@ -61,21 +66,14 @@ def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return cells.groupBy(*by, COLUMN_NAME, F.col(TEXT_VALUE).alias("value")).agg(F.count("*").alias("n_rows"))
 
 
-def find_categories(
-    rows: DataFrame, columns: Sequence[str], min_rows: int = 1, max_width: int = MAX_WIDE_COLUMNS
-) -> list[Category]:
-    """List, in order, the non-null values of `columns` that occur in at least `min_rows` rows.
+def find_categories(rows: DataFrame, columns: Sequence[str], min_rows: int = 1) -> list[Category]:
+    """List, in order, the non-null values of `columns` that occur in at least `min_rows` rows, to become columns."""
+    return listed_categories(value_counts(rows, columns).where(F.col("n_rows") >= min_rows))
 
-    Each is meant to become a column, so more than `max_width` of them is an error, never a silent cut.
-    """
-    counts = value_counts(rows, columns).where(F.col("value").isNotNull() & (F.col("n_rows") >= min_rows))
-    found = counts.select(COLUMN_NAME, "value").orderBy(COLUMN_NAME, "value").take(max_width + 1)
-    if len(found) > max_width:
-        raise ValueError(
-            f"{', '.join(columns)} hold over {max_width} values, too many for one column each. "
-            "Use value_counts(rows, columns, by=[key]) for the same counts in long form."
-        )
-    return [Category(*row) for row in found]
+
+def listed_categories(values: DataFrame) -> list[Category]:
+    """List, in order, the rows of `column_name` and `value` whose value is not null."""
+    return sorted(Category(*row) for row in values.select(COLUMN_NAME, "value").dropna().collect())
 
 
 def category_counts(categories: Sequence[Category]) -> list[Aggregate]:
@@ -95,12 +93,53 @@ def categories_in(schema: StructType) -> list[Category]:
     ]
 
 
-def category_counts_to_long(counts: DataFrame, key: str = KEY) -> DataFrame:
-    """Turn wide category counts into rows of key, `column_name`, `category` and `n_rows`, zeros included."""
-    categories = categories_in(counts.schema)
-    series = {
-        COLUMN_NAME: ("STRING", [literal(category.column) for category in categories]),
-        "category": ("STRING", [literal(category.value) for category in categories]),
-        "n_rows": ("BIGINT", [quote(category.name) for category in categories]),
-    }
-    return stack(counts, [key], series)
+@dataclass(frozen=True)
+class CategoryCounts:
+    """Every person's number of rows for every non-null value of some columns, for a vocabulary of any size.
+
+    Attributes:
+        persons: The keys to report.
+        counts: The counts that are not zero, as key, `column_name`, `value` and `n_rows`.
+        vocabulary: The distinct `column_name` and `value` of all counts.
+    """
+
+    persons: DataFrame
+    counts: DataFrame
+    vocabulary: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str], persons: DataFrame | None = None) -> "CategoryCounts":
+        """Count in one scan of `rows`, for `persons` or else for everyone who has a row."""
+        counts = materialize(value_counts(rows, columns, by=[KEY]))
+        vocabulary = materialize(counts.select(COLUMN_NAME, "value").dropna().distinct())
+        return cls(counts.select(KEY).distinct() if persons is None else persons.select(KEY), counts.dropna(), vocabulary)
+
+    def wide(self) -> DataFrame:
+        """Return one zero-filled row per person, with a column for each value, named as `Category` does."""
+
+        def count_of(category: Category) -> Column:
+            entry = f"named_struct('{COLUMN_NAME}', {literal(category.column)}, 'value', {literal(category.value)})"
+            return F.expr(f"coalesce(own[{entry}], 0)").alias(category.name, metadata=category.metadata)
+
+        rows = self.persons.join(self._own_counts(), KEY, "left")
+        return rows.select(KEY, *map(count_of, listed_categories(self.vocabulary)))
+
+    def long(self) -> DataFrame:
+        """Return the cells of `wide` as key, `column_name`, `category` and `n_rows`.
+
+        The vocabulary stays on the executors, in pages. A person meets each page in one row, and the zeros are
+        made only after the last shuffle.
+        """
+        n_pages = max(1, math.ceil(self.vocabulary.count() / PAGE_VALUES))
+        page = F.pmod(F.hash(COLUMN_NAME, "value"), F.lit(n_pages)).alias("page")
+        pages = self.vocabulary.groupBy(page).agg(F.collect_list(F.struct(COLUMN_NAME, "value")).alias("entries"))
+        rows = self.persons.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+        rows = rows.join(self._own_counts(page), [KEY, "page"], "left")
+        rows = join_lookups(rows, [Lookup(pages, "page", Lookup.measured(self.vocabulary).n_bytes)], "inner")
+        return rows.select(KEY, "own", F.explode("entries").alias("entry")).selectExpr(
+            KEY, f"entry.{COLUMN_NAME}", "entry.value AS category", "coalesce(own[entry], 0) AS n_rows"
+        )
+
+    def _own_counts(self, *by: Column) -> DataFrame:
+        entries = F.collect_list(F.struct(F.struct(COLUMN_NAME, "value"), "n_rows"))
+        return self.counts.groupBy(KEY, *by).agg(F.map_from_entries(entries).alias("own"))

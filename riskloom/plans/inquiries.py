@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.encoders.frequency import frequency_columns
 from riskloom.operators.aggregation import Aggregate, Feature, aggregate_features, names_of
-from riskloom.operators.categories import Category, categories_in, category_counts, find_categories
+from riskloom.operators.categories import Category, CategoryCounts, categories_in, category_counts, find_categories
 from riskloom.operators.event_time import with_ages, with_event_time
 from riskloom.operators.pruning import mostly_zero, named, prune_columns
 from riskloom.operators.statistics import count_where, means, recency_stats
@@ -47,10 +47,9 @@ def aged(inquiries: DataFrame, as_of: date = ANCHOR_DATE) -> DataFrame:
     return with_ages(with_event_time(inquiries, INQUIRY_DATE), as_of)
 
 
-def all_category_counts(inquiries: DataFrame, persons: DataFrame) -> DataFrame:
-    """Return one wide row per row of `persons`, counting their inquiries for every category in the log."""
-    counts = category_counts(find_categories(inquiries, INQUIRY_CATEGORIES))
-    return aggregate_features(inquiries, counts, spine=persons.select(KEY))
+def all_category_counts(inquiries: DataFrame, persons: DataFrame) -> CategoryCounts:
+    """Count the inquiries about each of `persons` for every category in the log."""
+    return CategoryCounts.of(inquiries, INQUIRY_CATEGORIES, persons)
 
 
 def inquiry_block(

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from riskloom.encoders.frequency import frequency_columns
 from riskloom.operators.aggregation import Aggregate, Derived, Feature, aggregate_features
-from riskloom.operators.categories import Category, category_counts, find_categories
+from riskloom.operators.categories import Category, CategoryCounts, category_counts, listed_categories
 from riskloom.operators.dedup import dedup_ignoring
 from riskloom.operators.event_time import EVENT_TIME, with_ages, with_event_time
 from riskloom.operators.pruning import mostly_zero, prune_columns
+from riskloom.operators.reshape import TEXT_VALUE, melt
 from riskloom.operators.statistics import count_where, means, recency_stats, summary_stats
 from riskloom.operators.trailing import Horizons
 from riskloom.plans.settings import ANCHOR_DATE
@@ -21,6 +22,7 @@ from riskloom.runtime import materialize
 from riskloom.schema import (
     AMOUNT,
     CHANNEL,
+    KEY,
     PAYMENT,
     QUANTITY,
     RECORDING_TIME,
@@ -106,10 +108,9 @@ def cost_per_occasion(transactions: DataFrame, occasion: str = EVENT_TIME) -> Da
     return costs.where(F.col(OCCASIONS.name) > 0).drop(DATED_COST.name)
 
 
-def all_category_counts(transactions: DataFrame) -> DataFrame:
-    """Return one wide row per person, counting their distinct transactions for every counted category."""
-    categories = find_categories(transactions, COUNTED_CATEGORIES)
-    return aggregate_features(without_resent(transactions), category_counts(categories))
+def all_category_counts(transactions: DataFrame) -> CategoryCounts:
+    """Count each person's distinct transactions for every counted category."""
+    return CategoryCounts.of(without_resent(transactions), COUNTED_CATEGORIES)
 
 
 def transaction_block(transactions: DataFrame, min_share: float = MIN_NONZERO_SHARE) -> DataFrame:
@@ -117,11 +118,12 @@ def transaction_block(transactions: DataFrame, min_share: float = MIN_NONZERO_SH
 
     Features that are non-zero for less than `min_share` of those persons are dropped. A category needs at
     least as many rows as persons to survive, so rarer ones are never built: however many values the log
-    holds, a column has at most `rows per person / min_share` candidates.
+    holds, a column has at most `rows per person / min_share` candidates. The log is scanned twice.
     """
-    shoppers = materialize(_shoppers(transactions))
-    min_rows = max(1, math.floor(min_share * shoppers.count()))
-    candidates = find_categories(transactions, COUNTED_CATEGORIES, min_rows)
+    survey = materialize(_survey(transactions))
+    shoppers = survey.where(F.col(OCCASIONS.name) > 0).select(KEY, OCCASIONS.name)
+    frequent = survey.where(F.col(KEY).isNull() & (F.col("n_rows") >= math.floor(min_share * shoppers.count())))
+    candidates = listed_categories(melt(frequent, texts=COUNTED_CATEGORIES).withColumnRenamed(TEXT_VALUE, "value"))
     block = materialize(_costs_and_counts(transactions, shoppers, candidates))
     return prune_columns(block, mostly_zero(min_share)).table
 
@@ -132,6 +134,16 @@ def transaction_block_for(transactions: DataFrame, categories: Sequence[Category
     return _costs_and_counts(transactions, _shoppers(transactions), own)
 
 
+def _survey(transactions: DataFrame) -> DataFrame:
+    """Count in one scan each person's occasions and, in rows without a key, the `n_rows` of each category."""
+    groups = [[KEY, EVENT_TIME], *([name] for name in COUNTED_CATEGORIES)]
+    timed = with_event_time(transactions, TRANSACTION_TIME)
+    counts = timed.groupingSets(groups, KEY, EVENT_TIME, *COUNTED_CATEGORIES).agg(F.count("*").alias("n_rows"))
+    return counts.groupBy(KEY, *COUNTED_CATEGORIES).agg(
+        F.count(EVENT_TIME).alias(OCCASIONS.name), F.sum("n_rows").alias("n_rows")
+    )
+
+
 def _shoppers(transactions: DataFrame) -> DataFrame:
     """Count occasions. Copies do not change them, so this shuffles two columns of the raw log."""
     occasions = aggregate_features(with_event_time(transactions, TRANSACTION_TIME), [OCCASIONS])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from riskloom.encoders.frequency import with_own_frequencies
 from riskloom.operators.aggregation import Feature, aggregate_features
-from riskloom.operators.categories import category_counts_to_long
 from riskloom.operators.event_time import DAY_AGE, EVENT_DATE, MONTH_AGE, with_calendar_fields
 from riskloom.operators.reshape import NUM_VALUE, features_to_long
 from riskloom.plans import inquiries
@@ -48,8 +47,7 @@ def sliding_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inquiry_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profiled person's inquiries for every value of the five category columns."""
-    counts = inquiries.all_category_counts(_log(spark, data_dir), _persons(spark, data_dir))
-    return category_counts_to_long(counts)
+    return inquiries.all_category_counts(_log(spark, data_dir), _persons(spark, data_dir)).long()
 
 
 def inquiry_features(spark: SparkSession, data_dir: str) -> DataFrame:

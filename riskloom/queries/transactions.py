@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.encoders.frequency import with_own_frequencies
 from riskloom.operators.aggregation import Feature, aggregate_features, names_of
-from riskloom.operators.categories import category_counts_to_long
 from riskloom.operators.event_time import DAY_AGE, EVENT_DATE, EVENT_TIME, MONTH_AGE, with_calendar_fields
 from riskloom.operators.reshape import TEXT_VALUE, features_to_long
 from riskloom.operators.trailing import Horizons, backtest_totals, month_starts
@@ -62,7 +61,7 @@ def payment_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's distinct transactions per channel, kind of goods, way of paying and state."""
-    return category_counts_to_long(transactions.all_category_counts(_log(spark, data_dir)))
+    return transactions.all_category_counts(_log(spark, data_dir)).long()
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
