@@ -53,7 +53,7 @@ class Codebook(Stage):
                 keys[key] = value
                 entries = self.entries.where(f"{COLUMN_NAME} = {literal(column)}")
                 table = entries.selectExpr(f"value AS {key}", f"code AS {found}")
-                lookups.append(Lookup(table, key, self.n_bytes[column]))
+                lookups.append(Lookup(table, key, self.n_bytes[column], self._hot_entries(table, found)))
             output = column + self.suffix
             outputs[output] = f"coalesce({self._code_from(found)}, {literal(default)}) AS {quote(output)}"
         return join_lookups(with_expressions(dataset, keys), lookups).selectExpr(*outputs.values())
@@ -62,6 +62,10 @@ class Codebook(Stage):
         """Return the SQL for a row's code, given the SQL for its entry's `code`."""
         return found
 
+    def _hot_entries(self, entries: DataFrame, code: str) -> DataFrame | None:
+        """Return those of a column's entries that many rows will look up, if their codes tell."""
+        return None
+
     @cached_property
     def _literal_maps(self) -> dict[str, str]:
         """SQL maps from value to code, for the columns within `INLINE_LIMIT_BYTES`."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.encoders.base import Encoder
 from riskloom.encoders.codebook import Codebook, entry_bytes, measure_columns
 from riskloom.operators.categories import value_counts
+from riskloom.operators.joins import HOT_KEY_SHARE
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.runtime import materialize
 
@@ -29,7 +30,7 @@ class FrequencyEncoder(Encoder):
         counts = materialize(value_counts(dataset, self.columns))
         sizes = measure_columns(counts, self.columns, n_bytes=entry_bytes(), n_rows=F.sum("n_rows"))
         share = F.col("n_rows") / max([1, *sizes["n_rows"].values()])
-        return Codebook(
+        return FrequencyCodebook(
             entries=counts.select(COLUMN_NAME, "value", share.alias("code")),
             defaults=dict.fromkeys(self.columns, 0.0),
             n_bytes=sizes["n_bytes"],
@@ -38,6 +39,14 @@ class FrequencyEncoder(Encoder):
         )
 
 
+@dataclass(eq=False, kw_only=True)
+class FrequencyCodebook(Codebook):
+    """A codebook of shares. Those name its hot values, null included, so that even a stream can salt them."""
+
+    def _hot_entries(self, entries: DataFrame, code: str) -> DataFrame:
+        return entries.where(F.col(code) > HOT_KEY_SHARE)
+
+
 def with_own_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `{column}_float`, the frequency of each row's value among `rows` themselves."""
     return FrequencyEncoder(columns).fit(rows).transform(rows)

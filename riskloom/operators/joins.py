@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +46,15 @@ def label_coverage(profiles: DataFrame, targets: DataFrame, key: str = KEY) -> D
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most a few rows per value of `key`, and its measured size."""
+    """A table with at most a few rows per value of `key`, and its measured size.
+
+    `hot_keys` holds the keys that many rows are known to have. It serves streams, which cannot be searched for them.
+    """
 
     table: DataFrame
     key: str
     n_bytes: int
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def measured(cls, table: DataFrame, key: str = KEY) -> "Lookup":
@@ -63,15 +68,16 @@ class Lookup:
 def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left") -> DataFrame:
     """Join each lookup to `rows` as a `left`, `inner` or `left_semi` join, however skewed `rows` is.
 
-    A lookup within the broadcast limit is broadcast, and `rows` stay where they are. A larger one is joined
-    by a shuffle in which the hot keys of `rows` are spread over many tasks. A stream is not searched for hot
-    keys, since its batches are bounded by the source.
+    The smallest lookups are broadcast, as long as together they stay within the broadcast limit. Any other is
+    joined by a shuffle in which the hot keys of `rows` are spread over many tasks.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    shuffled = [lookup.key for lookup in lookups if lookup.n_bytes > limit]
-    hot_hashes = _hot_key_hashes(rows, shuffled) if shuffled and not rows.isStreaming else {}
-    for lookup in lookups:
-        if lookup.n_bytes <= limit:
+    by_size = sorted(range(len(lookups)), key=lambda index: lookups[index].n_bytes)
+    totals = accumulate(lookups[index].n_bytes for index in by_size)
+    shuffled = {index: lookups[index] for index, total in zip(by_size, totals, strict=True) if total > limit}
+    hot_hashes = _hot_key_hashes(rows, list(shuffled.values())) if shuffled else {}
+    for index, lookup in enumerate(lookups):
+        if index not in shuffled:
             rows = rows.join(F.broadcast(lookup.table), lookup.key, how)
         elif hot_hashes.get(lookup.key):
             rows = _salted_join(rows, lookup, hot_hashes[lookup.key], how)
@@ -91,9 +97,12 @@ def keep_members(rows: DataFrame, members: DataFrame, key: str = KEY) -> DataFra
     return join_lookups(rows, [Lookup.measured(members.select(key), key)], "left_semi")
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[str, list[int]]:
     """Find a bounded superset of each key column's hot values, as hashes, in one pass over those columns."""
-    hashes = rows.select(*(F.xxhash64(key).alias(key) for key in dict.fromkeys(keys)))
+    if rows.isStreaming:
+        known = {each.key: each.hot_keys.select(F.xxhash64(each.key)) for each in lookups if each.hot_keys is not None}
+        return {key: [row[0] for row in hashes.collect()] for key, hashes in known.items()}
+    hashes = rows.select(*(F.xxhash64(key).alias(key) for key in dict.fromkeys(each.key for each in lookups)))
     return dict(zip(hashes.columns, hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first(), strict=True))
 
 

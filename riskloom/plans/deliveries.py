@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import attach_blocks
 from riskloom.operators.moments import MOMENTS, merge_moments, moments_by_person, statistics_of
+from riskloom.runtime import materialize
 from riskloom.schema import AMOUNT, KEY
 from riskloom.sources.upserts import UpsertTable
 
@@ -12,10 +13,12 @@ from riskloom.sources.upserts import UpsertTable
 def merge_delivery(table: UpsertTable, transactions: DataFrame, delivery_id: str) -> bool:
     """Merge a delivery of transactions into `table`, unless it was merged before. Tell whether it was new.
 
-    Earlier deliveries are never read again, and only the persons in this one are written.
+    Earlier deliveries are never read again, and only the persons in this one are looked up and written.
     """
-    incoming = moments_by_person(transactions, AMOUNT)
-    stored = table.read() if table.change_ids() else incoming.where(F.lit(False))
+    if table.has_change(delivery_id):
+        return False
+    incoming = materialize(moments_by_person(transactions, AMOUNT))
+    stored = table.read(among=incoming) if table.latest_change() else incoming.where(F.lit(False))
     previous = F.col("previous")
     merged = attach_blocks(incoming, stored.select(KEY, F.col(MOMENTS).alias("previous"))).select(
         KEY,
@@ -30,7 +33,7 @@ def amount_statistics(table: UpsertTable) -> DataFrame:
     """Read each person's statistics, and whether the latest delivery `inserted`, `updated` or `kept` them."""
     stored = table.read()
     statistics = statistics_of(F.col(MOMENTS))
-    in_latest = F.col("last_delivery") == table.change_ids()[-1]
+    in_latest = F.col("last_delivery") == table.latest_change()
     return stored.select(
         KEY,
         F.col(MOMENTS)["n"].alias("n_values"),

@@ -1,6 +1,7 @@
 """Idempotent upserts on plain Parquet."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,15 +10,15 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import keep_members
 from riskloom.schema import KEY
-from riskloom.sources.filesystem import create_file, list_names
+from riskloom.sources.filesystem import create_file, exists, list_names
 
 _VERSION = "_version"
-_SNAPSHOT = ""
 
 
 class _Commit(NamedTuple):
-    """A finished folder under `data/`, and the change it holds. A snapshot has an empty change id."""
+    """A finished folder under `data/`, and the latest change that it holds."""
 
     data_folder: str
     change_id: str
@@ -27,9 +28,10 @@ class _Commit(NamedTuple):
 class UpsertTable:
     """A keyed table with one writer, to which each named change is applied at most once.
 
-    An upsert writes only the changed rows, to a new folder under `data/`, and then a marker under `commits/`.
-    Readers see marked folders only and take each key's newest row, so a failed write leaves no trace in the
-    table. Every `compact_every` changes a snapshot is written, after which older data is no longer read.
+    An upsert writes only the changed rows, to a new folder under `data/`, and then a marker under `commits/{epoch}/`.
+    Readers see marked folders only and take each key's newest row, so a failed write leaves no trace in the table.
+    After `compact_every` changes, a snapshot opens the next epoch, and each change of the closed one leaves a marker
+    of its own under `changes/`. Only the newest epoch is ever listed or read, however long the history is.
     """
 
     spark: SparkSession
@@ -37,44 +39,66 @@ class UpsertTable:
     keys: Sequence[str] = (KEY,)
     compact_every: int = 32
 
-    def change_ids(self) -> list[str]:
-        """List the changes applied so far, oldest first."""
-        return [commit.change_id for commit in self._commits() if commit.change_id != _SNAPSHOT]
+    def latest_change(self) -> str | None:
+        """Return the id of the last change applied, if there is one."""
+        _, commits = self._newest_epoch()
+        return commits[-1].change_id if commits else None
+
+    def has_change(self, change_id: str) -> bool:
+        """Tell whether a change has been applied."""
+        _, commits = self._newest_epoch()
+        return any(commit.change_id == change_id for commit in commits) or exists(self.spark, self._receipt(change_id))
 
     def upsert(self, rows: DataFrame, change_id: str) -> bool:
         """Store `rows`, one per key, unless this change was applied before. Tell whether they were stored."""
         if not change_id:
             raise ValueError("A change needs a non-empty id.")
-        if change_id in self.change_ids():
+        if self.has_change(change_id):
             return False
-        self._commit(rows, change_id)
-        if len(self._current_commits()) > self.compact_every:
-            self._commit(self.read(), _SNAPSHOT)
+        epoch, commits = self._newest_epoch()
+        self._commit(rows, epoch, len(commits), change_id)
+        if len(commits) >= self.compact_every:
+            for receipt in (self._receipt(commit.change_id) for commit in commits):
+                if not exists(self.spark, receipt):
+                    create_file(self.spark, receipt)
+            self._commit(self.read(), epoch + 1, 0, change_id)
         return True
 
-    def read(self) -> DataFrame:
-        """Return the newest row of every key."""
-        folders = [f"{self.folder}/data/{commit.data_folder}" for commit in self._current_commits()]
-        if not folders:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """Return the newest row of every key, or only where the first key column has a value that `among` holds.
+
+        The other rows are then dropped before versions are compared, which is what needs a shuffle and a sort.
+        """
+        _, commits = self._newest_epoch()
+        if not commits:
             raise FileNotFoundError(f"Nothing has been stored in {self.folder} yet.")
-        rows = self.spark.read.parquet(*folders)
-        if len(folders) > 1:
+        rows = self.spark.read.parquet(*(f"{self.folder}/data/{commit.data_folder}" for commit in commits))
+        if among is not None:
+            rows = keep_members(rows, among, self.keys[0])
+        if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.drop(_VERSION, "_age")
 
-    def _commit(self, rows: DataFrame, change_id: str) -> None:
-        version = len(self._commits())
-        data_folder = f"{version:010d}-{uuid.uuid4().hex}"
+    def _commit(self, rows: DataFrame, epoch: int, version: int, change_id: str) -> None:
+        data_folder = f"{epoch:010d}-{version:06d}-{uuid.uuid4().hex}"
         rows.withColumn(_VERSION, F.lit(version)).write.parquet(f"{self.folder}/data/{data_folder}")
-        create_file(self.spark, f"{self.folder}/commits/{data_folder}.{quote(change_id, safe='')}")
+        create_file(self.spark, f"{self.folder}/commits/{epoch}/{data_folder}.{quote(change_id, safe='')}")
+
+    def _receipt(self, change_id: str) -> str:
+        return f"{self.folder}/changes/id-{quote(change_id, safe='')}"
+
+    def _newest_epoch(self) -> tuple[int, list[_Commit]]:
+        """Find the last epoch by doubling and bisecting, and list its commits. A crash may have left it empty."""
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 1) for name in list_names(self.spark, f"{self.folder}/commits"))
-        return [_Commit(data_folder, unquote(change_id)) for data_folder, change_id in markers]
+        def is_missing(epoch: int) -> bool:
+            return not exists(self.spark, f"{self.folder}/commits/{epoch}")
 
-    def _current_commits(self) -> list[_Commit]:
-        """Return the last snapshot, if there is one, and the changes after it."""
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.change_id == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        for epoch in reversed(range(bisect_left(range(beyond), True, beyond // 2, key=is_missing))):
+            markers = [name.split(".", 1) for name in list_names(self.spark, f"{self.folder}/commits/{epoch}")]
+            if markers:
+                return epoch, [_Commit(data_folder, unquote(change_id)) for data_folder, change_id in markers]
+        return 0, []

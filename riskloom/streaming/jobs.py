@@ -45,9 +45,12 @@ def inquiry_spans_job() -> StreamingJob:
 
 
 def profile_scoring_job(model_folder: str) -> StreamingJob:
-    """Append the `prob` that a saved model gives each arriving profile."""
+    """Store the `prob` that a saved model gives each arriving profile.
+
+    Each batch is scored as an ordinary table, so that its hot categories are found and salted.
+    """
     model = PipelineModel.load(model_folder)
-    return StreamingJob(lambda profiles: model.transform(profiles).select(KEY, PROB))
+    return StreamingJob(lambda rows: rows, [KEY], finish=lambda batch: model.transform(batch).select(KEY, PROB))
 
 
 def _unseen_transactions(rows: DataFrame) -> DataFrame:

@@ -24,26 +24,33 @@ STATE_DEFAULTS = {
 class StreamingJob:
     """A transformation of a stream, and the keys by which its rows are upserted; without keys they are appended.
 
-    A job owns a folder, with its progress in `checkpoint/` and its rows in `table/`.
+    A job owns a folder, with its progress in `checkpoint/` and its rows in `table/`. With keys it may have a
+    `finish`, as `UpsertSink` describes.
     """
 
-    transform: Callable[[DataFrame], DataFrame]
+    transform: Callable[..., DataFrame]
     keys: Sequence[str] = ()
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def start(
-        self, stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+        self,
+        stream: DataFrame | Sequence[DataFrame],
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start keeping the table in `folder` current, or resume where an earlier run on it stopped.
 
         Args:
-            stream: The input rows.
+            stream: The input rows, or one stream for each argument of `transform`.
             folder: The job's folder.
             interval: How often to look for rows, such as "1 minute". Without it the job catches up and stops.
             state_partitions: How many parts the state has; by default `spark.sql.shuffle.partitions`. The first
                 run fixes this for good, and every batch pays for every part, however empty.
         """
-        spark = stream.sparkSession
-        writer = self._sink(spark, folder).writer(self.transform(stream))
+        streams = [stream] if isinstance(stream, DataFrame) else stream
+        spark = streams[0].sparkSession
+        writer = self._sink(spark, folder).writer(self.transform(*streams))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
         if state_partitions:
@@ -51,13 +58,19 @@ class StreamingJob:
         with _session_settings(spark, settings):
             return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
+    def seed(self, rows: DataFrame, folder: str) -> None:
+        """Fill a keyed table before the first run. Once it holds anything, this does nothing."""
+        table = UpsertTable(rows.sparkSession, f"{folder}/table", self.keys)
+        if table.latest_change() is None:
+            table.upsert(rows, "seed")
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Return the table in `folder` as of its last completed batch."""
         return self._sink(spark, folder).read()
 
     def _sink(self, spark: SparkSession, folder: str) -> AppendSink | UpsertSink:
         table = f"{folder}/table"
-        return UpsertSink(UpsertTable(spark, table, self.keys)) if self.keys else AppendSink(spark, table)
+        return UpsertSink(UpsertTable(spark, table, self.keys), self.finish) if self.keys else AppendSink(spark, table)
 
 
 @contextmanager

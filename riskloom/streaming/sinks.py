@@ -1,10 +1,12 @@
 """Stored tables that a stream keeps current, exactly once across failures and restarts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom.runtime import materialize
 from riskloom.sources.upserts import UpsertTable
 
 
@@ -26,9 +28,13 @@ class AppendSink:
 
 @dataclass(frozen=True)
 class UpsertSink:
-    """A table of one row per key, into which a streaming aggregation writes the keys that changed."""
+    """A table of one row per key, into which a stream writes the keys that changed.
+
+    `finish` turns a batch into the rows to store. It gets an ordinary table, so it can do all that a batch job can.
+    """
 
     table: UpsertTable
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """Return a writer that upserts `rows`."""
@@ -39,6 +45,8 @@ class UpsertSink:
         return self.table.read()
 
     def _write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        if not self.table.upsert(changed, f"batch-{batch_id}"):
+        if self.finish:
+            self.table.upsert(self.finish(materialize(changed)), f"batch-{batch_id}")
+        elif not self.table.upsert(changed, f"batch-{batch_id}"):
             # A batch that is replayed after its rows were stored must still run, to commit its state.
             changed.write.format("noop").mode("append").save()
