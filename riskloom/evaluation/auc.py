@@ -33,9 +33,18 @@ def roc_auc(scored: DataFrame, score: str = PROB, by: Sequence[str] = ()) -> Dat
     return _with_auc(_sum_in_order(range_totals, by, "_range"))
 
 
+def judged_rows(table: DataFrame) -> DataFrame:
+    """Keep the rows with outcome 0 or 1, before they are repeated for each of many scores.
+
+    One row of nulls is added, which keeps every score in the report even if no row is left.
+    """
+    blank = table.sparkSession.range(1, numPartitions=1).select(F.lit(None).alias(OUTCOME))
+    return union_all([table.where(F.col(OUTCOME).isin(0, 1)), blank])
+
+
 def roc_auc_by_column(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return `roc_auc` for each of several numeric columns taken as a score, by `column_name`."""
-    return roc_auc(melt(table, numbers=columns, keep=[OUTCOME]), NUM_VALUE, by=[COLUMN_NAME])
+    return roc_auc(melt(judged_rows(table), numbers=columns, keep=[OUTCOME]), NUM_VALUE, by=[COLUMN_NAME])
 
 
 def approx_roc_auc_by_column(table: DataFrame, columns: Sequence[str], max_error: float = 0.004) -> DataFrame:
@@ -47,7 +56,7 @@ def approx_roc_auc_by_column(table: DataFrame, columns: Sequence[str], max_error
     """
     k = math.ceil(2 / max_error)
     batches = [columns[start : start + _SKETCH_BATCH] for start in range(0, len(columns), _SKETCH_BATCH)]
-    quantiles = union_all(_class_quantiles(table, batch, k) for batch in batches)
+    quantiles = union_all(_class_quantiles(judged_rows(table), batch, k) for batch in batches)
     points = quantiles.withColumn("point", F.explode_outer("quantiles"))
     # Weighting each quantile by its class's size leaves the AUC as it is, and carries the size along k times.
     tallies = points.groupBy(COLUMN_NAME, "point").agg(

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import clock_text, days_before, months_before, parse_time
@@ -19,7 +19,7 @@ def with_event_time(rows: DataFrame, text_column: str) -> DataFrame:
     return timed.withColumn(EVENT_DATE, F.col(EVENT_TIME).cast("date"))
 
 
-def with_ages(rows: DataFrame, as_of: date) -> DataFrame:
+def with_ages(rows: DataFrame, as_of: date | Column) -> DataFrame:
     """Add how many calendar months and days `event_date` lies before `as_of`."""
     anchor, day = F.lit(as_of), F.col(EVENT_DATE)
     return rows.withColumns({MONTH_AGE: months_before(anchor, day), DAY_AGE: days_before(anchor, day)})

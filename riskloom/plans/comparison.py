@@ -19,7 +19,7 @@ from riskloom.operators.joins import attach_blocks, attach_labels
 from riskloom.plans.augmentation import SELF_TRAINING_POOL, fit_augmented_model
 from riskloom.plans.feature_tables import features_like, full_features, outcomes, shared_features
 from riskloom.plans.inquiries import inquiry_columns
-from riskloom.plans.rfm import rfm_features_of_everyone
+from riskloom.plans.rfm import learn_frequencies, rfm_features_of_everyone
 from riskloom.plans.scoring import fit_transfer_model
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.runtime import materialize
@@ -35,9 +35,13 @@ def held_out_persons(tables: Tables, members: DataFrame, fold: int = 1) -> DataF
 
 
 def score_with_holdout(tables: Tables, held_out: DataFrame, score: Callable[[Tables], DataFrame]) -> DataFrame:
-    """Run `score` without the labels of `held_out`, and put `held_out` and `outcome` before its columns."""
-    scores = score(replace(tables, targets=tables.targets.join(held_out, KEY, "left_anti")))
+    """Run `score` without the outcomes of `held_out`, and put `held_out` and `outcome` before its columns.
+
+    Their label rows stay, with a null outcome, because some features depend on who has such a row.
+    """
     flags = held_out.withColumn(HELD_OUT, F.lit(True))
+    visible = F.when(F.col(HELD_OUT).isNull(), F.col(OUTCOME)).alias(OUTCOME)
+    scores = score(replace(tables, targets=attach_blocks(outcomes(tables), flags).select(KEY, visible)))
     flagged = attach_labels(attach_blocks(scores, flags), outcomes(tables)).fillna(False, [HELD_OUT])
     return flagged.select(KEY, HELD_OUT, OUTCOME, *scores.drop(KEY).columns)
 
@@ -49,7 +53,7 @@ def main_classifier(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
 
 def shallow_classifier(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Shallow boosted trees on recency, frequency and amount features, whose gaps stay visible."""
-    table = materialize(rfm_features_of_everyone(tables, settings.as_of))
+    table = materialize(rfm_features_of_everyone(tables, learn_frequencies(tables), settings.as_of))
     return _fit_and_score(table, settings.shallow.learner(), missing_aware())
 
 

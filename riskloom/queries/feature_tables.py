@@ -1,9 +1,11 @@
-"""The models' feature tables, with one row per person and feature."""
+"""The models' feature tables, with one row per person and feature, and their history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.reshape import TEXT_VALUE, features_to_long
+from riskloom.operators.trailing import month_starts
 from riskloom.plans import feature_tables, rfm
+from riskloom.plans.settings import ANCHOR_DATE
 from riskloom.schema import COHORT, KEY, OUTCOME
 from riskloom.sources.tables import read_tables
 
@@ -24,3 +26,8 @@ def rfm_transfer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recency, frequency and amount features that scenes A and B share."""
     table = rfm.rfm_transfer_feature_table(read_tables(spark, data_dir))
     return features_to_long(table, _PERSON).drop(TEXT_VALUE)
+
+
+def rfm_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scene A's wide recency, frequency and amount rows at four quarterly anchors, each without later events."""
+    return rfm.rfm_backtest(read_tables(spark, data_dir), month_starts(ANCHOR_DATE, 10)[::3])
