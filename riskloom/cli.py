@@ -4,16 +4,19 @@ import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskloom.plans import deliveries, experiments, feature_tables, rfm, scoring, serving, validation
+from riskloom.models.learners import logistic_regression
+from riskloom.plans import audit, deliveries, experiments, feature_tables, rfm, scoring, selection, serving, validation
+from riskloom.plans.rescoring import RfmModel, rescoring_job
 from riskloom.plans.settings import DEFAULTS, Settings
-from riskloom.runtime import build_session
+from riskloom.runtime import build_session, materialize
 from riskloom.schema import COHORT, FOLD, INQUIRY_SCHEMA, PROFILE_SCHEMA, SCENES, TRANSACTION_SCHEMA
-from riskloom.sources.csv_inputs import load_cohort_inputs, load_fold_inputs
+from riskloom.sources.csv_inputs import Layout, load_cohort_inputs, load_fold_inputs
 from riskloom.sources.predictions import write_predictions
 from riskloom.sources.tables import Tables, read_parquet, read_tables
 from riskloom.sources.upserts import UpsertTable
@@ -47,8 +50,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train all models and write a prediction file per scene."""
-    scenes = [options.scene] if options.scene else SCENES
-    scoring.score_scenes(_tables(spark, options), options.output, _settings(options), scenes)
+    tables, settings = _tables(spark, options), _settings(options)
+    if options.rfm_only:
+        scoring.score_scenes_by_rfm(tables, options.output, settings)
+    else:
+        scoring.score_scenes(tables, options.output, settings, [options.scene] if options.scene else SCENES)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store and count the rows that the features would skip, repeat or misplace."""
+    _show(audit.audit_delivery(_tables(spark, options), options.output, options.as_of))
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,13 +70,29 @@ def _features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate on ready-made folds, write a prediction file per fold and print the AUCs."""
-    folds, settings = load_fold_inputs(spark, options.folds), _settings(options)
+    folds, settings = load_fold_inputs(spark, options.folds, _layout(options)), _settings(options)
     if options.input:
         scores = validation.validate_with_auxiliary(folds, _tables(spark, options), options.output, settings)
     else:
         scores = validation.validate_baseline(folds, options.output, settings)
-    per_fold = scores.select(FOLD, "fold_auc", "mean_auc").distinct().orderBy(FOLD)
-    per_fold.show(per_fold.count())
+    _show(scores.select(FOLD, "fold_auc", "mean_auc"))
+
+
+def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate learners on the same folds, print their AUCs, and score test_A with the best."""
+    scores = selection.select_best_model(_tables(spark, options), options.learners, _settings(options))
+    write_predictions(scores.where(f"{FOLD} IS NULL"), options.output, "A")
+    _show(scores.where(f"{FOLD} IS NOT NULL").select("learner", "mean_auc", "chosen"))
+
+
+def _holdout(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the AUC of a scaled logistic regression on a random hold-out set."""
+    _show(experiments.holdout_validate(_tables(spark, options), logistic_regression(), options.share).select("auc"))
+
+
+def _curve(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the cross-validated AUC after each tree, with and without scene B."""
+    _show(experiments.auc_curves(_tables(spark, options), _settings(options)))
 
 
 def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,9 +101,8 @@ def _experiment(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fit the main classifier and save it."""
-    fit = serving.fit_profile_model if options.profile_only else serving.fit_full_model
-    fit(_tables(spark, options), _settings(options)).save(options.output)
+    """Fit a classifier and save it."""
+    options.fit(_tables(spark, options), _settings(options)).save(options.output)
 
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,17 +121,39 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     columns, make_job = STREAMS[options.job]
-    schema = StructType([*columns, StructField(COHORT, StringType())])
-    stream = read_stream(spark, options.inbox, schema)
+    stream = _inbox(spark, options.inbox, columns)
     make_job(options).start(stream, options.output, options.interval, options.state_partitions).awaitTermination()
 
 
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep every profile's score current from the transactions and inquiries that arrive in two folders."""
+    job = rescoring_job(RfmModel.load(options.model), read_parquet(spark, options.profiles), options.output, options.as_of)
+    logs = [_inbox(spark, options.transactions, TRANSACTION_SCHEMA), _inbox(spark, options.inquiries, INQUIRY_SCHEMA)]
+    job.start(logs, options.output, options.interval, options.state_partitions).awaitTermination()
+
+
+def _inbox(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    return read_stream(spark, folder, StructType([*columns, StructField(COHORT, StringType())]))
+
+
+def _show(report: DataFrame) -> None:
+    rows = materialize(report.distinct())
+    rows.orderBy(rows.columns).show(rows.count(), truncate=False)
+
+
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    return read_tables(spark, options.input) if options.parquet else load_cohort_inputs(spark, options.input)
+    if options.parquet:
+        return read_tables(spark, options.input)
+    return load_cohort_inputs(spark, options.input, _layout(options))
+
+
+def _layout(options: argparse.Namespace) -> Layout:
+    return Layout.from_json(options.layout.read_text("utf-8")) if options.layout else Layout()
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = replace(DEFAULTS, as_of=options.as_of, max_passes=options.max_passes)
+    names = ("as_of", "max_passes", "run_folder", "transfer_categories")
+    settings = replace(DEFAULTS, **{name: getattr(options, name) for name in names})
     return settings.with_trees(options.trees) if options.trees else settings
 
 
@@ -115,8 +163,16 @@ def _parser() -> argparse.ArgumentParser:
     learning = argparse.ArgumentParser(add_help=False, parents=[anchor])
     learning.add_argument("--trees", type=int, help="give every model this many trees, for a trial run")
     learning.add_argument("--max-passes", type=int, default=DEFAULTS.max_passes, help="of pseudo-labelling")
+    learning.add_argument("--run-folder", help="a shared folder from which stopped pseudo-labelling resumes")
+    learning.add_argument(
+        "--categories", dest="transfer_categories", nargs="*", help="the unordered columns of scene B's model"
+    )
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--parquet", action="store_true", help="the input holds Parquet tables, not CSV")
+    layout.add_argument("--layout", type=Path, help="a JSON file with the CSV files' own names and schemas")
+    streaming = argparse.ArgumentParser(add_help=False, parents=[anchor])
+    streaming.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
+    streaming.add_argument("--state-partitions", type=int, help="how many parts the state has, fixed by the first run")
     inputs = argparse.ArgumentParser(add_help=False, parents=[layout])
     inputs.add_argument("input", help="the folder of the main inputs")
 
@@ -130,7 +186,11 @@ def _parser() -> argparse.ArgumentParser:
 
     score = command("score", _score, inputs, learning)
     score.add_argument("output", help="the folder for the prediction files")
-    score.add_argument("--scene", choices=SCENES, help="score this scene only")
+    shortcut = score.add_mutually_exclusive_group()
+    shortcut.add_argument("--scene", choices=SCENES, help="score this scene only")
+    shortcut.add_argument("--rfm-only", action="store_true", help="score scene A by the RFM model alone")
+
+    command("audit", _audit, inputs, anchor).add_argument("output", help="a new folder for the faulty rows")
 
     features = command("features", _features, inputs, anchor)
     features.add_argument("output", help="a new folder for the table")
@@ -141,11 +201,24 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("output", help="the folder for the prediction files")
     validate.add_argument("--input", help="the main inputs, for their train_B; without it the baseline runs")
 
+    compare = command("cross-validate", _cross_validate, inputs, learning)
+    compare.add_argument("output", help="the folder for predict_result_A")
+    compare.add_argument("--learners", nargs="+", default=(), help="such as boosted_classifier; by default all four")
+
+    holdout = command("holdout", _holdout, inputs)
+    holdout.add_argument("--share", type=float, default=DEFAULTS.holdout_share, help="of the persons to hold out")
+
+    command("curve", _curve, inputs, learning)
     command("experiment", _experiment, inputs, learning)
 
     fit = command("fit", _fit, inputs, learning)
     fit.add_argument("output", help="a new folder for the model")
-    fit.add_argument("--profile-only", action="store_true", help="use no logs, so that it can score a stream")
+    fit.set_defaults(fit=serving.fit_full_model)
+    for flag, other_fit, purpose in (
+        ("--profile-only", serving.fit_profile_model, "use no logs, so that it can score a stream of profiles"),
+        ("--rfm", RfmModel.fit, "fit the RFM model, which the command rescore needs"),
+    ):
+        fit.add_argument(flag, dest="fit", action="store_const", const=other_fit, help=purpose)
 
     apply = command("apply", _apply, inputs, anchor)
     apply.add_argument("model", help="the folder of a model that was fitted on profiles and logs")
@@ -156,11 +229,16 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("output", help="the folder of the statistics table")
     merge.add_argument("--id", required=True, help="names the delivery, so that it is merged only once")
 
-    stream = command("stream", _stream, anchor)
+    stream = command("stream", _stream, streaming)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder in which files arrive")
     stream.add_argument("output", help="the folder for the table and the stream's checkpoint")
-    stream.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
-    stream.add_argument("--state-partitions", type=int, help="how many parts the state has, fixed by the first run")
     stream.add_argument("--model", help="for profile-scores: the folder of a profile-only model")
+
+    rescore = command("rescore", _rescore, streaming)
+    rescore.add_argument("model", help="the folder of a model that was fitted with --rfm")
+    rescore.add_argument("profiles", help="a Parquet file or folder of profiles")
+    rescore.add_argument("transactions", help="the folder in which transactions arrive")
+    rescore.add_argument("inquiries", help="the folder in which inquiries arrive")
+    rescore.add_argument("output", help="the folder for the scores and the stream's checkpoint")
     return parser

@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
 from riskloom.operators.cohorts import union_all
+from riskloom.operators.joins import Lookup, join_lookups
+from riskloom.runtime import materialize
 from riskloom.schema import KEY
 
 _LOSSLESS_JSON = {
@@ -28,13 +30,31 @@ def dedup_ignoring(rows: DataFrame, ignored: Iterable[str]) -> DataFrame:
 def dedup_stream_ignoring(rows: DataFrame, ignored: Iterable[str] = ()) -> DataFrame:
     """`dedup_ignoring` for a stream, which has to remember every row: it keeps a SHA-256 digest of each."""
     compared = _without_nearby_copies(rows.drop(*ignored))
+    return compared.withColumn("_digest", row_digest(compared)).dropDuplicates(["_digest"]).drop("_digest")
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """Return a SHA-256 digest of all columns of `rows`, which is equal exactly for equal rows."""
     # Adding 0 turns -0.0 into 0.0, which are equal but would be spelled differently.
     values = [
         (F.col(quote(name)) + 0).alias(name) if type_name in ("float", "double") else F.col(quote(name))
-        for name, type_name in compared.dtypes
+        for name, type_name in rows.dtypes
     ]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), _LOSSLESS_JSON), 256))
-    return compared.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _LOSSLESS_JSON), 256))
+
+
+def flag_repeats(rows: DataFrame, flag: str, ignored: Iterable[str] = ()) -> DataFrame:
+    """Add the column `flag`, true for all but one of each set of rows that are equal apart from `ignored`.
+
+    A window would put all copies of a row in one task. Here they are combined before the shuffle, and only the
+    sets with copies are joined back.
+    """
+    marks = {"_digest": row_digest(rows.drop(*ignored)), "_serial": F.monotonically_increasing_id()}
+    marked = materialize(rows.withColumns(marks))
+    sets = marked.groupBy("_digest").agg(F.min("_serial").alias("_first"), F.count("*").alias("_size"))
+    firsts = Lookup.measured(materialize(sets.where("_size > 1").drop("_size")), "_digest")
+    is_repeat = F.coalesce(F.col("_serial") > F.col("_first"), F.lit(False))
+    return join_lookups(marked, [firsts]).select(*map(quote, rows.columns), is_repeat.alias(flag))
 
 
 def distinct_entities(logs: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Ranking quality, drift, folds and validation runs."""
+"""Ranking quality, drift, audits, folds and validation runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.evaluation import auc
+from riskloom.evaluation.blend_weights import rank_blend_weights
 from riskloom.evaluation.folds import with_contiguous_folds, with_random_folds
 from riskloom.evaluation.monitoring import column_drift, gains_table
 from riskloom.functions.columns import NUMERIC, feature_columns
@@ -12,7 +13,7 @@ from riskloom.models.preparation import coded, scaled, sparse_indicators
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.joins import attach_labels
 from riskloom.operators.reshape import COLUMN_NAME
-from riskloom.plans import experiments, validation
+from riskloom.plans import audit, experiments, selection, validation
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.runtime import scratch_folder
 from riskloom.schema import COHORT, FOLD, KEY, OUTCOME, PROB, SCENE_A, SIDE
@@ -53,6 +54,22 @@ def scene_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_drift(read_table(spark, data_dir, PROFILES), is_new=~F.col(COHORT).isin(*SCENE_A))
 
 
+def audit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each table the features would skip, repeat or misplace. Those rows are stored as well."""
+    return audit.audit_delivery(read_tables(spark, data_dir), scratch_folder(spark, "audit"))
+
+
+def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC and rank of every blend in tenths, with the three risk ratios standing in for the models' scores."""
+    scores = dict(zip(DEFAULTS.blend_weights, RISK_RATIOS, strict=True))
+    return rank_blend_weights(_profiles_with_outcome(spark, data_dir), scores)
+
+
+def select_best_model(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Out-of-fold scores of four learners on the same folds, and the best one's scores of scene A's test persons."""
+    return selection.select_best_model(read_tables(spark, data_dir), settings=settings)
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who have a label row, in five folds of consecutive keys."""
     return with_contiguous_folds(read_table(spark, data_dir, TARGETS).select(KEY))
