@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import ODD, KeyIndex, bucket_of, mix, owners_of, portions, sums_between
-from riskloom.llm.batches import BATCH_BYTES, TEXT, annotate, as_bytes, share, ship_package, text_or_empty
+from riskloom.llm.batches import BATCH_BYTES, TEXT, annotate, as_bytes, share, text_or_empty
 from riskloom.llm.words import SPACE, code_points, folding_table, major_categories
 from riskloom.operators.joins import Lookup, join_lookups
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, ship_package
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)

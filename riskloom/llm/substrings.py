@@ -25,8 +25,9 @@ from pyspark.sql.types import StructType
 from riskloom.functions.sql import quote
 from riskloom.llm import exchange
 from riskloom.llm.arrays import ODD, KeyIndex, bucket_of, covered, mix, offsets_of, starts_run, sums_between
-from riskloom.llm.batches import ID, TEXT, as_bytes, columns_except, ship_package, valid_text
+from riskloom.llm.batches import ID, TEXT, as_bytes, columns_except, valid_text
 from riskloom.llm.words import Words
+from riskloom.runtime import ship_package
 
 CHUNK_BYTES = 4 << 20
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.arrays import Ragged, offsets_of, portions
-from riskloom.llm.batches import BATCH_BYTES, ID, TEXT, as_bytes, share, ship_package, text_or_empty
+from riskloom.llm.batches import BATCH_BYTES, ID, TEXT, as_bytes, share, text_or_empty
 from riskloom.llm.grammar import Grammar, compress
 from riskloom.llm.tokenizing import FragmentEncoder
+from riskloom.runtime import ship_package
 
 _GRAMMAR_ARRAYS = ("lefts", "rights", "lengths", "sequence")
 _SHARD_SCHEMA = pa.schema(

@@ -15,20 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, portions
-from riskloom.llm.batches import (
-    BATCH_BYTES,
-    TEXT,
-    as_bytes,
-    columns_except,
-    in_batches,
-    share,
-    ship_package,
-    text_or_empty,
-)
+from riskloom.llm.batches import BATCH_BYTES, TEXT, as_bytes, columns_except, in_batches, share, text_or_empty
 from riskloom.llm.minhash import shingle_sets
 from riskloom.llm.toxicity_features import FEATURES, Lexicon, text_terms, toxicity_features
 from riskloom.llm.words import folded_words
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, ship_package
 
 N_FOLDS = 5
 CALIBRATION_FOLD = 0
