@@ -135,4 +135,4 @@ def _is_filled() -> Column:
 
 def _declared_kind(table: DataFrame) -> Column:
     pairs = ", ".join(f"{literal(field.name)}, '{kind_of(field.dataType)}'" for field in table.schema)
-    return F.expr(f"map({pairs})[{COLUMN_NAME}]")
+    return F.expr(f"CAST(map({pairs}) AS MAP<STRING, STRING>)[{COLUMN_NAME}]")

@@ -1,12 +1,15 @@
 """Every subcommand, from its arguments to its output."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from riskloom import cli
+from riskloom.schema import PROFILE_SCHEMA
 from riskloom.sources.csv_inputs import COHORTS_BY_KIND, cohort_input_path, fold_input_path
 from riskloom.sources.predictions import read_predictions, read_scene_predictions
+from riskloom.sources.upserts import UpsertTable
 from tests.support import by_key, run_sql
 
 QUICK = ["--trees", "2", "--max-passes", "1"]
@@ -84,6 +87,40 @@ def test_fit_a_model_and_score_a_stream(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/person_profiles.parquet").write.parquet(inbox)
     cli.main(["fit", small_dir, model, "--parquet", "--profile-only", *QUICK])
     cli.main(["stream", "profile-scores", inbox, output, "--model", model])
-    assert spark.read.parquet(f"{output}/table").dropna().count() == 200
+    assert UpsertTable(spark, f"{output}/table").read().dropna().count() == 200
     with pytest.raises(SystemExit):
         cli.main(["stream", "profile-scores", inbox, output])
+
+
+def test_score_a_delivery_with_its_own_names_width_and_categories(spark, small_dir, tmp_path):
+    names = {"behavior": "people", "consumer": "baskets", "inquiry": "requests", "target": "labels"}
+    sources = SOURCES | {"behavior": "(SELECT *, var19 AS var121 FROM person_profiles)"}
+    for kind, cohorts in COHORTS_BY_KIND.items():
+        for cohort in cohorts:
+            rows = run_sql(f"SELECT * EXCLUDE (cohort) FROM {sources[kind]} WHERE cohort = '{cohort}'", small_dir)
+            rows.to_pandas(integer_object_nulls=True).to_csv(tmp_path / f"{names[kind]}.{cohort}.txt", index=False)
+    layout = {
+        "cohort_files": {kind: name + ".{cohort}.txt" for kind, name in names.items()},
+        "schemas": {"behavior": f"{PROFILE_SCHEMA.toDDL()}, var121 int"},
+    }
+    (tmp_path / "layout.json").write_text(json.dumps(layout))
+    options = ["--layout", str(tmp_path / "layout.json"), "--rfm-only", *QUICK, "--categories", "var1", "var3"]
+    cli.main(["score", str(tmp_path), str(tmp_path), *options])
+    assert read_scene_predictions(spark, str(tmp_path)).dropna().count() == 50
+
+
+def test_audit(small_dir, tmp_path, capsys):
+    cli.main(["audit", small_dir, str(tmp_path), "--parquet"])
+    assert "wrong_cohort" in capsys.readouterr().out
+
+
+def test_cross_validate(spark, small_dir, tmp_path, capsys):
+    cli.main(["cross-validate", small_dir, str(tmp_path), "--parquet", *QUICK, "--learners", "least_squares_boosting"])
+    assert "least_squares_boosting" in capsys.readouterr().out
+    assert read_predictions(spark, str(tmp_path), "A").dropna().count() == 30
+
+
+@pytest.mark.parametrize(("command", "options", "column"), [("holdout", [], "auc"), ("curve", QUICK, "boost_round")])
+def test_checks_that_only_print(planted_dir, capsys, command, options, column):
+    cli.main([command, planted_dir, "--parquet", *options])
+    assert column in capsys.readouterr().out

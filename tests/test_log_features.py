@@ -1,12 +1,13 @@
 """Per-person features of both logs, against values worked out by hand."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.aggregation import aggregate_features
-from riskloom.operators.categories import Category, categories_in, category_counts, find_categories
+from riskloom.operators.categories import Category, CategoryCounts, categories_in, category_counts, find_categories
 from riskloom.operators.trailing import Horizons, backtest_totals, sliding_month_counts
 from riskloom.plans import inquiries, transactions
 from riskloom.schema import INQUIRY_SCHEMA, TRANSACTION_SCHEMA
@@ -145,6 +146,18 @@ def test_every_value_gets_a_column_of_its_own_that_remembers_it(spark, tmp_path)
     assert categories_in(stored.schema) == [Category("code", text) for text in sorted(set(TEXTS) - {None})]
 
 
-def test_too_many_categories_for_a_wide_table_is_an_error(spark):
-    with pytest.raises(ValueError, match="long form"):
-        find_categories(spark.range(11), ["id"], max_width=10)
+def test_counts_are_complete_for_a_large_vocabulary(spark, as_if_large):
+    log = spark.range(20_002).selectExpr("id % 3 AS person_id", "string(id % 10001) AS code")
+    counts = CategoryCounts.of(log, ["code"], spark.range(4).toDF("person_id")).long().collect()
+    expected = Counter((number % 3, str(number % 10_001)) for number in range(20_002))
+    assert len({(row.person_id, row.category) for row in counts}) == len(counts) == 4 * 10_001
+    assert all(row.n_rows == expected[row.person_id, row.category] for row in counts)
+
+
+def test_wide_and_long_counts_agree(spark):
+    log = spark.createDataFrame([*((1, text) for text in TEXTS), (2, None)], "person_id long, code string")
+    counts = CategoryCounts.of(log, ["code"])
+    wide = counts.wide()
+    cells = {(row[0], *each, n) for row in wide.collect() for each, n in zip(categories_in(wide.schema), row[1:])}
+    assert len({name.lower() for name in wide.columns}) == len(TEXTS)
+    assert cells == set(map(tuple, counts.long().collect()))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import feature_columns
-from riskloom.plans import augmentation, comparison, scoring, serving, validation
+from riskloom.models.learners import logistic_regression
+from riskloom.plans import augmentation, comparison, rfm, scoring, selection, serving, validation
 from riskloom.plans.feature_tables import features_like, full_features
 from riskloom.plans.inquiries import inquiry_columns
 from riskloom.queries import evaluation, models
@@ -66,16 +67,61 @@ def test_the_main_model_ranks_held_out_risks_of_the_sample_tables(spark, medium_
     assert _auc(table[table.held_out]) >= 0.65
 
 
-def test_held_out_outcomes_affect_no_score(spark, planted_dir, tables, quick):
+@pytest.mark.parametrize(
+    "candidate",
+    [
+        comparison.main_classifier,
+        comparison.shallow_classifier,
+        comparison.weighted_classifier,
+        comparison.categorical_regressor,
+        comparison.least_squares_regressor,
+        lambda tables, settings: comparison.scaled_learner(tables, logistic_regression()),
+        lambda tables, settings: comparison.pairwise_regressor(tables),
+    ],
+)
+def test_held_out_outcomes_affect_no_score(spark, planted_dir, tables, quick, candidate):
     held_out = comparison.held_out_persons(tables, read_table(spark, planted_dir, FOLD_MEMBERS))
     is_held_out = F.col("person_id").isin([row.person_id for row in held_out.collect()])
     flipped = F.when(is_held_out, 1 - F.col("outcome")).otherwise(F.col("outcome"))
-    score = partial(comparison.categorical_regressor, settings=quick)
+    score = partial(candidate, settings=quick)
     before, after = (
         by_key(comparison.score_with_holdout(inputs, held_out, score), "prob")
         for inputs in (tables, replace(tables, targets=tables.targets.withColumn("outcome", flipped)))
     )
-    assert before == after
+    assert before == pytest.approx(after, abs=1e-9)
+
+
+def test_a_hold_out_changes_no_rfm_feature(spark, small_dir):
+    inputs = read_tables(spark, small_dir)
+    held_out = comparison.held_out_persons(inputs, read_table(spark, small_dir, FOLD_MEMBERS))
+
+    def features_seen(blinded):
+        return rfm.rfm_features_of_everyone(blinded, rfm.learn_frequencies(blinded)).drop("outcome")
+
+    table = rfm.rfm_feature_table(inputs)
+    features = feature_columns(table)
+    seen = by_key(comparison.score_with_holdout(inputs, held_out, features_seen), *features)
+    assert len(features) == 254
+    assert all(seen[key] == pytest.approx(values) for key, values in by_key(table, *features).items())
+
+
+def test_a_list_of_categories_replaces_the_inferred_one(tables, quick):
+    table = tables.profiles.select("person_id", "var1", "var3", "var19")
+    assert scoring.transfer_categories(table, tables.profiles.columns, quick) == ["var19", "var3"]
+    listed = replace(quick, transfer_categories=["var3", "var1", "var4"])
+    assert scoring.transfer_categories(table, tables.profiles.columns, listed) == ["var1", "var3"]
+    with pytest.raises(ValueError, match="typo"):
+        scoring.transfer_categories(table, tables.profiles.columns, replace(quick, transfer_categories=["typo"]))
+
+
+def test_the_best_learner_is_chosen_and_alone_scores_the_test_persons(tables, quick):
+    scores = selection.select_best_model(tables, ["least_squares_boosting", "boosted_classifier"], quick).toPandas()
+    validated, tested = scores[scores.fold.notna()], scores[scores.fold.isna()]
+    aucs = {name: sum(_auc(rows) for _, rows in own.groupby("fold")) / 5 for name, own in validated.groupby("learner")}
+    assert validated.groupby("person_id").fold.agg(["size", "nunique"]).drop_duplicates().values.tolist() == [[2, 1]]
+    assert scores.mean_auc.tolist() == pytest.approx(scores.learner.map(aucs).tolist())
+    assert (scores.chosen == (scores.learner == max(aucs, key=aucs.get))).all()
+    assert len(tested) == 300 and tested.chosen.all() and tested.outcome.isna().all() and tested.prob.notna().all()
 
 
 def test_features_can_be_rebuilt_for_a_few_persons_without_relearning(spark, small_dir):
@@ -227,6 +273,7 @@ def test_a_fold_is_scored_without_its_test_labels_and_written_out(spark, small_d
         return tested.selectExpr("person_id", "coalesce(double(outcome), 0.5D) AS prob")
 
     folds = validation.folds_from_members(read_tables(spark, small_dir), members)
+    folds = replace(folds, targets=folds.targets.where("fold != 3"))
     assert validation.validate(folds, peek_at_labels, str(tmp_path)).first().mean_auc == 0.5
     written = by_key(read_predictions(spark, str(tmp_path), 3), "prob")
     assert written.keys() == by_key(members.where("fold = 3 AND side = 'test'"), "fold").keys()

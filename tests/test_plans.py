@@ -23,7 +23,7 @@ def _count(operator, plan):
         (transactions.trailing_spend_features, 2, 2),
         (transactions.numeric_stats, 2, 2),
         (transactions.trailing_spend_backtest, 2, 3),
-        (inquiries.inquiry_category_counts, 2, 2),
+        (inquiries.inquiry_category_counts, 1, 5),
         (inquiries.inquiry_mean_frequency, 2, 2),
         (profiles.infer_column_roles, 1, 1),
     ],

@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import LongType, StringType, StructType
 
 from riskloom.plans.deliveries import amount_statistics, merge_delivery
-from riskloom.sources import csv_inputs
+from riskloom.sources import csv_inputs, upserts
+from riskloom.sources.csv_inputs import Layout
 from riskloom.sources.predictions import read_predictions, write_predictions
 from riskloom.sources.upserts import UpsertTable
 from tests.awkward import TEXTS
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 NOTES = StructType().add("person_id", LongType()).add("note", StringType())
 JOB_FAILURES = (Py4JJavaError, PySparkException)
@@ -52,7 +53,7 @@ def test_cohorts_come_from_paths_and_types_are_inferred_only_without_a_schema(sp
             path = csv_inputs.cohort_input_path(folder, kind, cohort)
             _write_csv(f"{path}/part-0.csv" if key % 2 else path, [NOTES.names, (key, "02")])
 
-    tables = csv_inputs.read_cohort_inputs(spark, folder, schemas={"behavior": NOTES})
+    tables = csv_inputs.read_cohort_inputs(spark, folder, Layout(schemas={"behavior": NOTES}))
 
     assert by_key(tables.profiles, "cohort") == {0: "train_A", 1: "test_A", 2: "train_B", 3: "test_B"}
     assert by_key(tables.profiles, "note")[0] == "02"
@@ -64,13 +65,16 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         csv_inputs.read_cohort_inputs(spark, str(tmp_path))
 
 
-def test_folds_and_sides_come_from_paths(spark, tmp_path):
+@pytest.mark.parametrize("names", [Layout.fold_files, "{side} + {kind}.fold{fold}.txt"])
+def test_folds_and_sides_come_from_paths(spark, tmp_path, names):
+    layout = Layout(fold_files=names, schemas=dict.fromkeys(csv_inputs.COHORTS_BY_KIND, NOTES))
     places = {1: (2, "train"), 2: (2, "test"), 3: (11, "train")}
     for kind in csv_inputs.COHORTS_BY_KIND:
         for key, place in places.items():
-            _write_csv(csv_inputs.fold_input_path(str(tmp_path), kind, *place), [NOTES.names, (key, ""), (key, "x")])
+            path = csv_inputs.fold_input_path(str(tmp_path), kind, *place, layout)
+            _write_csv(path, [NOTES.names, (key, ""), (key, "x")])
 
-    tables = csv_inputs.read_fold_inputs(spark, str(tmp_path), dict.fromkeys(csv_inputs.COHORTS_BY_KIND, NOTES))
+    tables = csv_inputs.read_fold_inputs(spark, str(tmp_path), layout)
 
     account = csv_inputs.account_for_folds(tables).where("kind = 'consumer'")
     assert by_key(account, "fold", "side", "n_rows", "n_filled") == {k: (*v, 2, 3) for k, v in places.items()}
@@ -95,10 +99,31 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path):
         expected |= {day: day, day + 1: day}
         assert by_key(table.read(), "day") == expected
     assert not table.upsert(spark.range(9).selectExpr("id AS person_id", "9 AS day"), change_ids[0])
-    assert table.change_ids() == change_ids
+    assert all(map(table.has_change, change_ids)) and table.latest_change() == change_ids[-1]
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 2
 
 
+def test_an_upsert_lists_only_the_newest_epoch(spark, tmp_path, monkeypatch):
+    table, row = UpsertTable(spark, str(tmp_path), compact_every=2), spark.range(1, numPartitions=1).toDF("person_id")
+    list_names, listed = upserts.list_names, []
+    monkeypatch.setattr(upserts, "list_names", lambda *place: listed.append(list_names(*place)) or listed[-1])
+    for number in range(11):
+        assert table.upsert(row, f"change {number}")
+    assert max(map(len, listed)) == 3
+    # An empty epoch, as a crash in the middle of a commit leaves it.
+    (tmp_path / "commits" / "6").mkdir()
+    assert table.latest_change() == "change 10"
+
+
+def test_other_keys_are_dropped_before_versions_are_compared(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path))
+    for day in (1, 2):
+        table.upsert(spark.range(50).selectExpr("id AS person_id", f"{day} AS day"), str(day))
+    some = table.read(among=spark.range(48, 52).toDF("person_id"))
+    assert plan_of(some).index("Exchange") < plan_of(some).index("LeftSemi")
+    assert by_key(some, "day") == {48: 2, 49: 2}
+
+
 def test_a_failed_upsert_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table, persons = UpsertTable(spark, str(tmp_path)), spark.range(4).toDF("person_id")
     table.upsert(persons.selectExpr("*", "1 AS day"), "first")

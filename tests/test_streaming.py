@@ -5,12 +5,15 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from riskloom.encoders.frequency import FrequencyEncoder
+from riskloom.plans.rescoring import RfmModel, rescoring_job
 from riskloom.plans.serving import fit_profile_model
 from riskloom.schema import INQUIRY_SCHEMA, TRANSACTION_SCHEMA
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import jobs
-from riskloom.streaming.runner import STATE_DEFAULTS
+from riskloom.streaming.runner import STATE_DEFAULTS, StreamingJob
 from riskloom.streaming.sources import read_stream
 from tests.support import by_key
 
@@ -89,3 +92,36 @@ def test_a_saved_model_scores_a_stream_as_it_scores_a_batch(
     job = jobs.profile_scoring_job(str(tmp_path / "model"))
     deliver(job, tables.profiles.where("cohort LIKE '%A'"))
     assert by_key(deliver(job, tables.profiles.where("cohort LIKE '%B'")), "prob") == expected
+
+
+@pytest.mark.parametrize("per_batch", [False, True])
+def test_the_null_categories_of_a_stream_are_spread_over_tasks(spark, as_if_large, tmp_path, per_batch):
+    rows = spark.range(8000, numPartitions=8).selectExpr("id AS person_id", "IF(id % 2 = 0, NULL, string(id)) AS shop")
+    rows.write.parquet(str(tmp_path / "inbox"))
+    codebook = FrequencyEncoder(["shop"]).fit(rows)
+
+    def encode(batch):
+        return codebook.transform(batch).withColumn("task", F.spark_partition_id())
+
+    job = StreamingJob(lambda stream: stream, ["person_id"], encode) if per_batch else StreamingJob(encode)
+    job.start(read_stream(spark, str(tmp_path / "inbox"), rows.schema), str(tmp_path)).awaitTermination()
+    sizes = by_key(job.read(spark, str(tmp_path)).where("shop IS NULL").groupBy("task").count(), "count", key="task")
+    assert sum(sizes.values()) == 4000 and max(sizes.values()) <= 2000
+
+
+def test_rescoring_from_both_logs_ends_at_the_batch_scores(spark, tables, quick, tmp_path):
+    model, folder = RfmModel.fit(tables, quick), str(tmp_path / "output")
+    model.save(str(tmp_path / "model"))
+    logs = {str(tmp_path / "purchases"): tables.transactions, str(tmp_path / "requests"): tables.inquiries}
+
+    for part in (0, 1):
+        job = rescoring_job(RfmModel.load(str(tmp_path / "model")), tables.profiles, folder)
+        for inbox, log in logs.items():
+            log.where(F.pmod(F.hash("*"), 2) == part).coalesce(1).write.mode("append").parquet(inbox)
+        streams = [read_stream(spark, inbox, log.schema) for inbox, log in logs.items()]
+        job.start(streams, folder, state_partitions=2).awaitTermination()
+
+    stored = job.read(spark, folder)
+    assert by_key(stored, "prob") == by_key(model.score(tables), "prob")
+    totals = stored.agg(F.sum("n_transactions"), F.sum("n_inquiries")).first()
+    assert totals == (tables.transactions.where("person_id != 0").count(), tables.inquiries.count())
