@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files in a folder."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     """Write a small file, failing if it already exists, and return its full address."""
     file_system, location = hadoop_path(spark, path)
