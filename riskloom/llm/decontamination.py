@@ -3,18 +3,21 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, covered, hash_windows, offsets_of, ranges
-from riskloom.llm.batches import in_batches, share, with_fields
+from riskloom.llm.batches import TEXT, annotate, columns_except, share
 from riskloom.llm.bm25 import Bm25Index
 from riskloom.llm.words import Words, folded_words
+from riskloom.operators.cohorts import union_all
+from riskloom.operators.joins import Lookup, join_lookups
+from riskloom.runtime import materialize
 
 # Items are indexed in segments of at most this many words. Passages are twice as long and overlap by half, so a
 # segment that stands anywhere in a document lies whole within one of its passages.
@@ -105,31 +108,43 @@ def find_leaks(
 
     `items` has the columns `item_id`, `question` and `answer`. A null question or answer is empty and has overlap 0,
     and an item without words never leaks. Equal items are all reported, ordered by id. A text that is null or has
-    no word is clean, and so is every text if there are no items. The documents are not shuffled.
+    no word is clean, and so is every text if there are no items. With one index there is no shuffle.
     """
-    leaks = _leaks(items, criteria, index_bytes)
-    results = F.struct((F.size(leaks) > 0).alias("contaminated"), leaks.alias("leaks"))
-    return with_fields(docs, results, ["contaminated", "leaks"])
+    found = _with_leaks(docs, items, criteria, index_bytes)
+    inputs = [f"row.{name}" for name in columns_except(docs, ["contaminated", "leaks"])]
+    return found.select(*inputs, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, criteria: LeakCriteria = LeakCriteria(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
     """Keep the rows in which `find_leaks` finds nothing, with their columns unchanged."""
-    return docs.where(F.size(_leaks(items, criteria, index_bytes)) == 0)
+    return _with_leaks(docs, items, criteria, index_bytes).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> Column:
+def _with_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> DataFrame:
+    """Return each input `row` as a struct, beside its `leaks`.
+
+    Several indexes are searched one after the other, so that a worker holds one at a time, and their hits are
+    joined back by a digest of the text.
+    """
     parts = [F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("question", "answer")]
     items = items.select("item_id", *parts).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 32)).first()[0] or 1
     n_indexes = math.ceil(n_bytes / index_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
     fields = f"leaks array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
+    rows = docs.select(F.struct("*").alias("row"), TEXT)
 
-    def leaks_in(number: int) -> Column:
+    def searched(number: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).toArrow()
         shared = share(items.sparkSession, ItemIndex(own.sort_by("question"), criteria))
-        return in_batches(lambda texts: [shared.value.leaks(texts)], fields)["leaks"]
-
-    return F.sort_array(reduce(F.concat, map(leaks_in, range(n_indexes))))
+        return annotate(rows, lambda texts: [shared.value.leaks(texts)], fields)
+
+    if n_indexes == 1:
+        return searched(0)
+    digest = F.sha2(TEXT, 256).alias("digest")
+    hits = union_all(materialize(searched(number).select(digest, F.explode("leaks"))) for number in range(n_indexes))
+    by_text = materialize(hits.groupBy("digest").agg(F.collect_set("col").alias("leaks")))
+    found = join_lookups(rows.select("row", digest), [Lookup.measured(by_text, "digest")])
+    return found.withColumn("leaks", F.coalesce("leaks", F.array()))
