@@ -26,7 +26,8 @@ ORDERS = (2, 3, 4)
 # With twelve cells for each n-gram and two hashes, the fullest filter errs on 2.4% of foreign n-grams.
 CELLS_PER_GRAM = 12
 N_HASHES = 2
-MAX_FILTER_BYTES = 1 << 30
+# The bound on the broadcast filters. Several hundred large languages would fill them further, and be corrected more.
+MAX_FILTER_BYTES = 1 << 28
 # A task hands on its counts when it has met this many distinct n-grams.
 MAX_COUNTED_GRAMS = 2_000_000
 
@@ -89,9 +90,7 @@ def learn_language_filters(
     typical = materialize(shares.where(F.col("share") >= min_dominance * F.col("best")).select("lang", "gram"))
 
     n_languages, largest = typical.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    n_cells = max(1024, CELLS_PER_GRAM * (largest or 0))
-    if n_languages * n_cells > 8 * MAX_FILTER_BYTES:
-        raise ValueError(f"The filters of {n_languages} languages would exceed {MAX_FILTER_BYTES} bytes.")
+    n_cells = min(max(1024, CELLS_PER_GRAM * (largest or 0)), 8 * MAX_FILTER_BYTES // (n_languages + 7))
     filters = typical.groupBy("lang").applyInArrow(lambda own: _bloom_filter(own, n_cells), "lang string, bits binary")
     filters = sorted(filters.collect())
     cells = np.zeros((math.ceil(n_languages / 8), n_cells), np.uint8)
