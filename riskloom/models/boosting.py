@@ -9,10 +9,11 @@ differs is that a split is chosen with the gradients of the trees finished by th
 matters little at a small learning rate. The trees of a group differ only by their samples, so they need sampling.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -141,6 +142,7 @@ class _AssemblyLine:
 
     def sums_of_blocks(self, blocks: Iterable[_Block]) -> list[Sums]:
         """Return the total of the blocks' sums, in as few bytes as hold it; nothing if there are no blocks."""
+        _shorten_garbage_collection()
         sums = map(self._sums, blocks)
         return [tuple(map(_narrowed, reduce(_added, sums, first))) for first in islice(sums, 1)]
 
@@ -239,6 +241,12 @@ def _blocks(borders: list[np.ndarray], rows: Iterable[Row]) -> Iterator[_Block]:
         yield _Block(bins.astype(np.uint8), labels, weights, draws.view(np.uint64))
 
 
+@cache
+def _shorten_garbage_collection() -> None:
+    """A Python worker walks all its objects after every task, which can take longer than a small task itself."""
+    gc.freeze()
+
+
 def _added(one: Sums, other: Sums) -> Sums:
     return tuple(map(partial(np.add, dtype=np.float64), one, other))
 
