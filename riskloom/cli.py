@@ -127,7 +127,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep every profile's score current from the transactions and inquiries that arrive in two folders."""
-    job = rescoring_job(RfmModel.load(options.model), read_parquet(spark, options.profiles), options.output, options.as_of)
+    model, profiles = RfmModel.load(options.model), read_parquet(spark, options.profiles)
+    job = rescoring_job(model, profiles, options.output, options.as_of)
     logs = [_inbox(spark, options.transactions, TRANSACTION_SCHEMA), _inbox(spark, options.inquiries, INQUIRY_SCHEMA)]
     job.start(logs, options.output, options.interval, options.state_partitions).awaitTermination()
 

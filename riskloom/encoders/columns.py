@@ -92,7 +92,8 @@ class RangeScaler(Encoder):
     """Learns the range of every numeric feature's finite values."""
 
     def _fit(self, dataset: DataFrame) -> "RangeScaling":
-        finite = dataset.selectExpr(*(f"{_finite(name)} AS {quote(name)}" for name in feature_columns(dataset, *NUMERIC)))
+        numbers = feature_columns(dataset, *NUMERIC)
+        finite = dataset.selectExpr(*(f"{_finite(name)} AS {quote(name)}" for name in numbers))
         stats = column_stats(finite).select(COLUMN_NAME, "min_value", "max_value").fillna(0)
         return RangeScaling({name: (low, high) for name, low, high in stats.collect()})
 

@@ -66,7 +66,8 @@ def complete_features(
         table = spine.join(totals, list(keys), "left")
         carried += [quote(name) for name in spine.columns if name not in keys]
     filled = table.select(*carried, *(_with_default(each) for each in features if isinstance(each, Aggregate)))
-    return filled.select(*carried, *(_derived(each) if isinstance(each, Derived) else quote(each.name) for each in features))
+    outputs = [_derived(each) if isinstance(each, Derived) else quote(each.name) for each in features]
+    return filled.select(*carried, *outputs)
 
 
 def names_of(features: Sequence[Feature]) -> list[str]:

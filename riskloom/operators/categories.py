@@ -112,7 +112,8 @@ class CategoryCounts:
         """Count in one scan of `rows`, for `persons` or else for everyone who has a row."""
         counts = materialize(value_counts(rows, columns, by=[KEY]))
         vocabulary = materialize(counts.select(COLUMN_NAME, "value").dropna().distinct())
-        return cls(counts.select(KEY).distinct() if persons is None else persons.select(KEY), counts.dropna(), vocabulary)
+        keys = counts.select(KEY).distinct() if persons is None else persons.select(KEY)
+        return cls(keys, counts.dropna(), vocabulary)
 
     def wide(self) -> DataFrame:
         """Return one zero-filled row per person, with a column for each value, named as `Category` does."""

@@ -23,7 +23,10 @@ from riskloom.streaming.runner import StreamingJob
 
 # A stream can hold one aggregation, so both logs go through the same. Its inquiries keep their ages apart.
 _INQUIRY_AGES = {age: f"inquiry_{age}" for age in (DAY_AGE, MONTH_AGE)}
-_ROW_COUNTS = (Aggregate("n_transactions", "count(is_transaction)", 0), Aggregate("n_inquiries", "count(is_inquiry)", 0))
+_ROW_COUNTS = (
+    Aggregate("n_transactions", "count(is_transaction)", default=0),
+    Aggregate("n_inquiries", "count(is_inquiry)", default=0),
+)
 
 
 @dataclass(frozen=True)

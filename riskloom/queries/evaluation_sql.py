@@ -68,10 +68,12 @@ _BLENDS = f"""(
     SELECT [a, b, 10 - a - b]::INT[] AS tenths, outcome,
            if(least(var7, var8, var9) >= 0 AND greatest(var7, var8, var9) <= 1, a * floor(1000000 * var7 + 0.5)
               + b * floor(1000000 * var8 + 0.5) + (10 - a - b) * floor(1000000 * var9 + 0.5), NULL) AS score
-    FROM {PROFILES} LEFT JOIN person_targets USING (person_id), range(11) AS x(a), range(11) AS y(b) WHERE a + b <= 10)"""
+    FROM {PROFILES} LEFT JOIN person_targets USING (person_id), range(11) AS x(a), range(11) AS y(b)
+    WHERE a + b <= 10)"""
 
 TUNE_BLEND_WEIGHTS_SQL = f"""
-    SELECT tenths[1] AS tenths_base, tenths[2] AS tenths_augmented, tenths[3] AS tenths_rfm, n_positive, n_negative, auc,
+    SELECT tenths[1] AS tenths_base, tenths[2] AS tenths_augmented, tenths[3] AS tenths_rfm,
+           n_positive, n_negative, auc,
            if(auc IS NULL, NULL, rank() OVER (ORDER BY auc DESC))::INT AS auc_rank
     FROM ({_rank_sum_auc(_BLENDS, "tenths", "auc")})
 """
@@ -81,7 +83,8 @@ def _fault_counts(source: str, rows: str, **faults: str) -> str:
     """Count the rows of a source that meet each condition, which may refer to `profile_cohort`."""
     return union_all(
         f"""SELECT '{source}' AS source, '{fault}' AS fault, count(*) AS n_rows,
-                   count(*) FILTER ({condition}) AS n_faulty, count(DISTINCT person_id) FILTER ({condition}) AS n_persons
+                   count(*) FILTER ({condition}) AS n_faulty,
+                   count(DISTINCT person_id) FILTER ({condition}) AS n_persons
             FROM {rows} LEFT JOIN (SELECT person_id, cohort AS profile_cohort FROM person_profiles) USING (person_id)"""
         for fault, condition in faults.items()
     )
@@ -90,7 +93,8 @@ def _fault_counts(source: str, rows: str, **faults: str) -> str:
 def _log_fault_counts(source: str, compared: str) -> str:
     return _fault_counts(
         source,
-        f"(SELECT *, unnest(range(n_copies)) AS copy FROM (SELECT *, count(*) AS n_copies FROM {compared} GROUP BY ALL))",
+        f"""(SELECT *, unnest(range(n_copies)) AS copy
+             FROM (SELECT *, count(*) AS n_copies FROM {compared} GROUP BY ALL))""",
         no_profile="profile_cohort IS NULL",
         wrong_cohort="profile_cohort != cohort",
         undated="event_date IS NULL",

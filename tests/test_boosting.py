@@ -28,7 +28,10 @@ def vectors(spark):
 
 def test_one_stump_takes_a_newton_step_on_weighted_soft_labels(spark):
     table = spark.range(100).selectExpr(
-        "id AS person_id", "double(id >= 40) AS x", "IF(id < 40, 0.1D, 0.8D) AS train_label", "IF(id < 40, 1D, 0.5D) AS weight"
+        "id AS person_id",
+        "double(id >= 40) AS x",
+        "IF(id < 40, 0.1D, 0.8D) AS train_label",
+        "IF(id < 40, 1D, 0.5D) AS weight",
     )
     scores = by_key(fit_model(table, Boosting(1, 1, 0.5, trees_per_pass=1).learner(), coded()).transform(table), "prob")
     prior = (4 + 24 + 0.5) / (70 + 1)
@@ -48,7 +51,8 @@ def test_the_trees_of_a_group_correct_each_other_in_turn():
     generator = np.random.default_rng(0)
     gradients, curvatures = generator.normal(size=200), generator.random(200)
     members = np.eye(4)[generator.integers(0, 4, (3, 200))]
-    by_leaf, by_pair = np.einsum("tra,r->ta", members, gradients), np.einsum("tra,urb,r->taub", members, members, curvatures)
+    by_leaf = np.einsum("tra,r->ta", members, gradients)
+    by_pair = np.einsum("tra,urb,r->taub", members, members, curvatures)
     for in_leaf, values in zip(members, leaf_values(by_leaf, by_pair, 0.7)):
         assert values == pytest.approx(-0.7 * (gradients @ in_leaf) / (curvatures @ in_leaf + RIDGE))
         gradients = gradients + curvatures * (in_leaf @ values)

@@ -70,7 +70,8 @@ def inputs(spark, folder):
     [
         (cohorts.mask_cohort_ids, "masked_id", {1: 1, 2: 2, 3: 3, 4: 0}),
         (cohorts.join_inner, "var1 outcome", {1: (30, 1), 2: (40, None)}),
-        (cohorts.join_features_left, "n_transactions query_times", {1: (3, None), 2: (None, 2), 3: (None, 1), 4: (1, None)}),
+        (cohorts.join_features_left, "n_transactions", {1: 3, 2: None, 3: None, 4: 1}),
+        (cohorts.join_features_left, "query_times", {1: None, 2: 2, 3: 1, 4: None}),
         (cohorts.join_labels_outer, "has_profile", {1: True, 2: True, 3: True, 4: True, 8: False}),
         (cohorts.join_labels_outer, "has_label", {1: True, 2: True, 3: False, 4: False, 8: True}),
         (cohorts.distinct_entities, "person_id", {1: 1, 2: 2, 3: 3, 4: 4, 9: 9}),
@@ -188,7 +189,7 @@ def test_blend_weights_tie_exactly_and_survive_an_empty_table(spark):
 
 def test_the_transaction_block_scans_the_log_twice(inputs, monkeypatch):
     plans, materialize = [], transaction_plans.materialize
-    monkeypatch.setattr(transaction_plans, "materialize", lambda table: plans.append(plan_of(table)) or materialize(table))
+    monkeypatch.setattr(transaction_plans, "materialize", lambda own: plans.append(plan_of(own)) or materialize(own))
     plans.append(plan_of(transaction_plans.transaction_block(inputs.transactions)))
     assert sum(plan.count("ReadSchema") for plan in plans) == 2
 
