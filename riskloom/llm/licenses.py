@@ -64,7 +64,8 @@ def _matches_of(rule: Column, text: Column) -> Column:
 
     def detection(first: Column, last: Column) -> Column:
         span = first.cast("long").alias("start"), (last + 1).cast("long").alias("end")
-        return F.struct(*span, rule["number"].alias("rule"), *(rule[name].alias(name) for name in ("label", "priority")))
+        source = rule["number"].alias("rule"), rule["label"].alias("label"), rule["priority"].alias("priority")
+        return F.struct(*span, *source)
 
     def spans(words: Column) -> Column:
         firsts = F.filter(indices(words), lambda place: words[place].startswith("<"))

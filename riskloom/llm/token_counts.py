@@ -45,7 +45,8 @@ class TokenCounter:
             *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
             *(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")),
         ]
-        if any(extras) or (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        kind = model["type"], splitter.get("type"), splitter.get("use_regex")
+        if any(extras) or kind != ("BPE", "ByteLevel", True):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         merges = [(unspell(left), unspell(right)) for left, right in pairs]
@@ -123,7 +124,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     No token is added at either end. The string of a special token inside a text counts as that one token.
     """
     shared = share(docs.sparkSession, counter)
-    return annotate(docs, lambda texts: (list(map(len, texts)), shared.value.count(texts)), "n_bytes long, n_tokens long")
+    fields = "n_bytes long, n_tokens long"
+    return annotate(docs, lambda texts: (list(map(len, texts)), shared.value.count(texts)), fields)
 
 
 def _columns_of(states: np.ndarray, entries: np.ndarray) -> np.ndarray:

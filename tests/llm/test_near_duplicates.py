@@ -28,7 +28,8 @@ def by_all_pairs(rows: list[tuple[int, str | None]], width: int) -> list[tuple[i
         words = (text or "").encode().lower().split()
         sets[doc_id] = set(zip(*(words[step:] for step in range(min(width, len(words))))))
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    roots = roots_of(list(sets), [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    roots = roots_of(list(sets), links)
     return [(len(sets[doc_id]), roots[doc_id]) for doc_id in sets]
 
 
@@ -75,7 +76,7 @@ def test_signatures_within_the_radius_always_share_a_key(index):
 
 
 def test_signature_distances_follow_the_binomial_law():
-    texts = [" ".join(f"{pair}_{word}" for word in range(start, start + 90)) for pair in range(2000) for start in (0, 10)]
+    texts = [" ".join(f"{pair}_{start + word}" for word in range(90)) for pair in range(2000) for start in (0, 10)]
     signatures = MultiIndex().signatures(shingle_sets([text.encode() for text in texts], 1))
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(25, abs=0.4)

@@ -56,6 +56,7 @@ def test_results_replace_their_namesakes_and_all_else_passes_through(spark, oper
     result = operators[name](docs.withColumns(extra))
     assert result.columns == ["doc_id", "text", *OTHER_COLUMNS, *RESULTS[name]]
     passed = result.select("doc_id", "text", *map(quote, OTHER_COLUMNS)).collect()
-    assert Counter(map(tuple, passed)) == Counter((*row, *[row[0] and str(row[0])] * len(OTHER_COLUMNS)) for row in rows)
+    expected = [(*row, *[row[0] and str(row[0])] * len(OTHER_COLUMNS)) for row in rows]
+    assert Counter(map(tuple, passed)) == Counter(expected)
     computed = result.select("doc_id", "text", *RESULTS[name]).collect()
     assert Counter(map(repr, computed)) == Counter(map(repr, operators[name](docs).collect()))

@@ -5,7 +5,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from riskloom.llm.quality import RULES, TOO_SHORT, Rule, Step, drop_low_quality, judge_quality, order_rules, plan_cascade
+from riskloom.llm.quality import (
+    RULES,
+    TOO_SHORT,
+    Rule,
+    Step,
+    drop_low_quality,
+    judge_quality,
+    order_rules,
+    plan_cascade,
+)
 from tests.llm.texts import ODD_TEXTS, in_order, numbered, prose
 from tests.support import plan_of
 
@@ -39,7 +48,8 @@ def measured(text: str) -> tuple:
 
 
 def test_measures_equal_plain_python(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a\n\na\n \na\r\na", prose(1, 200_000, 2000), *(prose(n, 9 * n, 4) for n in range(9))]
+    repetitive = [prose(seed, 9 * seed, 4) for seed in range(9)]
+    texts = [*ODD_TEXTS, "a a a a", "a\n\na\n \na\r\na", prose(1, 200_000, 2000), *repetitive]
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(numbered(spark, texts), AS_WRITTEN, names)
     assert in_order(judged, *names) == [measured(text or "") for text in texts]

@@ -73,7 +73,8 @@ def test_plain_mentions_of_licenses_are_placed(spark, medium_dir, texts):
             for start in range(len(words))
             if words[start : start + phrase.count(b" ") + 1] == phrase.split()
         }
-        return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
+        labels = ",".join(sorted(set(found.values())))
+        return len(words), len(found), min(found, default=None), max(found, default=None), labels
 
     columns = ("n_words", "n_base", "first_word", "last_word", "base_labels")
     assert in_order(queries.license_scan(spark, medium_dir), *columns) == list(map(mentions, texts))
