@@ -138,8 +138,11 @@ def _finite(name: str, otherwise: float | None = None) -> str:
 
 
 def _scaled(name: str, low: float, high: float) -> str:
-    # Halving everything first keeps the width of a huge range finite.
-    unit = 1.0 if math.isfinite(high - low) else 0.5
-    share = f"({quote(name)} * {literal(unit)} - {literal(low * unit)}) / {literal(high * unit - low * unit)}"
-    inside = share if low < high else f"IF({quote(name)} IS NULL, NULL, 0D)"
-    return f"CASE double({quote(name)}) WHEN {_INFINITY} THEN 1D WHEN -{_INFINITY} THEN 0D ELSE {inside} END"
+    value = f"double({quote(name)})"
+    if low == high:
+        share = f"abs({value}) * 0"
+    elif math.isfinite(high - low):
+        share = f"({value} - {literal(low)}) / {literal(high - low)}"
+    else:
+        share = f"({value} / 2 - {literal(low / 2)}) / {literal(high / 2 - low / 2)}"
+    return f"IF(abs({value}) = {_INFINITY}, double({value} > 0), {share})"
