@@ -34,9 +34,9 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """Return the given rows, in the given order."""
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        starts = self.offsets.take(rows)
+        lengths = self.offsets.take(rows + 1) - starts
+        return Ragged(self.values.take(ranges(starts, lengths)), offsets_of(lengths))
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -167,8 +167,8 @@ class KeyIndex:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Return each key's number, or -1 for an unknown key."""
         slots = self._first_slots(keys)
-        numbers = self._numbers[slots].astype(np.int64)
-        waiting = np.flatnonzero((numbers >= 0) & (self._keys[numbers] != keys))
+        numbers = self._numbers.take(slots).astype(np.int64)
+        waiting = np.flatnonzero((numbers >= 0) & (self._keys.take(numbers) != keys))
         slots = slots[waiting]
         while len(waiting):
             slots = (slots + 1) & (len(self._numbers) - 1)

@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from riskloom.llm.arrays import ODD, offsets_of
+from riskloom.llm.arrays import mix, offsets_of
 
 # A rule costs two symbols and a length, so it must replace more pairs than that to pay.
 MIN_PAIR_COUNT = 4
@@ -91,24 +91,24 @@ def _frequent_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     Pairs are counted in a hash table without collision handling. Where two chosen pairs share a slot, only one is
     replaced, and the other waits for the next pass, which hashes differently.
     """
-    pairs = sequence[1:].astype(np.uint64) << 32 | sequence[:-1]
-    n_bits = max(len(pairs).bit_length() - 2, 12)
-    slots = (pairs * (ODD ^ np.uint64(len(pairs) << 20)) >> 64 - n_bits).view(np.int64)
-    counts = np.bincount(slots, minlength=1 << n_bits).astype(np.int32)[slots]
+    n_bits = max(len(sequence).bit_length() - 2, 12)
+    for_left, for_right = mix(np.array([len(sequence)], np.uint64)).view(np.uint32) | 1
+    slots = (sequence[:-1] * for_left + sequence[1:] * for_right >> 32 - n_bits).astype(np.int64)
+    counts = np.bincount(slots, minlength=1 << n_bits).astype(np.int32).take(slots)
 
     is_peak = counts >= MIN_PAIR_COUNT
     is_peak[1:] &= counts[1:] >= counts[:-1]
     is_peak[:-1] &= counts[:-1] >= counts[1:]
     places = _without_overlaps(np.flatnonzero(is_peak), slots)
 
-    pairs, slots = pairs[places], slots[places]
+    pairs, slots = sequence.take(places + 1).astype(np.uint64) << 32 | sequence.take(places), slots.take(places)
     holders = np.zeros(1 << n_bits, np.uint64)
     holders[slots] = pairs
-    holds_slot = holders[slots] == pairs
-    paying = np.flatnonzero(np.bincount(slots[holds_slot], minlength=1 << n_bits) >= MIN_PAIR_COUNT)
+    holds_slot = holders.take(slots) == pairs
+    paying = np.flatnonzero(np.bincount(slots.compress(holds_slot), minlength=1 << n_bits) >= MIN_PAIR_COUNT)
     rule_of_slot = np.full(1 << n_bits, -1, np.int32)
     rule_of_slot[paying] = np.arange(len(paying))
-    rules = rule_of_slot[slots]
+    rules = rule_of_slot.take(slots)
     chosen = np.flatnonzero(holds_slot & (rules >= 0))
     return places[chosen], rules[chosen], holders[paying]
 

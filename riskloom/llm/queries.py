@@ -4,13 +4,11 @@ Each applies one operator to every document, and reports a row per document in w
 """
 
 import hashlib
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from riskloom.llm import byte_bpe, quality, token_store
 from riskloom.llm.arrays import Ragged
@@ -55,7 +53,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     return byte_bpe.decode(byte_bpe.encode(read_documents(spark, folder), bpe), bpe).select(
         ID,
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda packed: hashlib.sha256(packed).hexdigest(), pa.string()).alias("ids_sha256"),
+        _sha256_of_ids().alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
@@ -65,11 +63,8 @@ def compressed_token_store(spark: SparkSession, folder: str, tokenizer_folder: s
     encoder = FragmentEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_folder).read_text("utf-8"))
     store = scratch_folder(spark, "tokens")
     token_store.write_token_store(read_documents(spark, folder), encoder, END_OF_DOCUMENT_ID, store)
-    return token_store.read_documents(spark, store).select(
-        ID,
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, pa.int64()).alias("ids_crc32"),
+    return token_store.read_documents(spark, store, packed=True).selectExpr(
+        ID, "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -151,13 +146,13 @@ def _is_held_out() -> Column:
     return F.crc32(F.col(ID).cast("string")) % 3 == 1
 
 
-def _digest_of_ids(digest: Callable[[bytes], str | int], result_type: pa.DataType) -> Column:
+def _sha256_of_ids() -> Column:
     """Digest the column `ids` as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf(from_arrow_type(result_type))
+    @F.arrow_udf("string")
     def digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            ids = Ragged.from_arrow(column, null_value=0)
-            yield pa.array([digest(ids.row(row).astype("<u4").tobytes()) for row in range(len(column))], result_type)
+            rows = map(Ragged.from_arrow(column, null_value=0).row, range(len(column)))
+            yield pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
 
     return digests("ids")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskloom.llm.arrays import Ragged, offsets_of, portions
+from riskloom.llm.arrays import Ragged, binary_column, offsets_of, portions
 from riskloom.llm.batches import BATCH_BYTES, ID, TEXT, as_bytes, share, text_or_empty
 from riskloom.llm.grammar import Grammar, compress
 from riskloom.llm.tokenizing import FragmentEncoder
@@ -65,9 +65,21 @@ def write_token_store(
     spark.createDataFrame(parts, _PART_SCHEMA).coalesce(1).write.parquet(f"{folder}/parts")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each stored document's `doc_id`, its `start` in the stream, and its `ids` with the end id."""
-    return _placed_shards(spark, folder).mapInArrow(_expand_documents, f"{ID} long, start long, ids array<int>")
+def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Return each stored document's `doc_id`, its `start` in the stream, and its `ids` with the end id.
+
+    The ids are an array, or if `packed` the bytes of little-endian unsigned 32-bit integers, as trainers read them.
+    """
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, grammar in _grammars(batches):
+            ids, offsets = grammar.extract(0, len(grammar)), offsets_of(shard["doc_lengths"])
+            ids = binary_column(ids.astype("<u4"), 4 * offsets) if packed else Ragged(ids, offsets).to_arrow()
+            doc_ids = pa.array(shard["doc_ids"], pa.int64())
+            yield pa.record_batch({ID: doc_ids, "start": shard["start"] + offsets[:-1], "ids": ids})
+
+    ids_type = "binary" if packed else "array<int>"
+    return _placed_shards(spark, folder).mapInArrow(expand, f"{ID} long, start long, ids {ids_type}")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -128,10 +140,3 @@ def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar
             (shard,) = batch.slice(row, 1).to_pylist()
             arrays = (np.frombuffer(shard[name], f"<u{shard['width']}").astype(np.int64) for name in _GRAMMAR_ARRAYS)
             yield shard, Grammar(shard["n_terminals"], *arrays)
-
-
-def _expand_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for shard, grammar in _grammars(batches):
-        ids = Ragged(grammar.extract(0, len(grammar)), offsets_of(shard["doc_lengths"]))
-        starts = shard["start"] + ids.offsets[:-1]
-        yield pa.record_batch({ID: pa.array(shard["doc_ids"], pa.int64()), "start": starts, "ids": ids.to_arrow()})

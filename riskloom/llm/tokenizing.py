@@ -1,10 +1,12 @@
 """Encoding with the `tokenizers` library, which sees each distinct fragment of text only once per worker."""
 
+import codecs
 import os
+import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,9 @@ MAX_REMEMBERED_IDS = 8_000_000
 _OTHER, _WHITE, _MAYBE_WHITE, _LETTER, _PUNCTUATION = range(5)
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The first bytes of all combining marks are this or higher.
+_FIRST_MARK_LEAD = 0xCC
+_PLAIN_WORD = re.compile(rb" [a-z]+")
 _PROBE = "It's  a test,\n\nof 12\tcuts: déjà vu... OK? \n (in camelCase)\n"
 
 
@@ -34,13 +39,13 @@ def byte_alphabet() -> str:
     return "".join(each if each.isprintable() and each != " " else next(spare) for each in map(chr, range(256)))
 
 
-_TO_ALPHABET = dict(enumerate(byte_alphabet()))
-_FROM_ALPHABET = {ord(character): byte for byte, character in _TO_ALPHABET.items()}
+_ALPHABET = byte_alphabet()
+_FROM_ALPHABET = {ord(character): byte for byte, character in enumerate(_ALPHABET)}
 
 
 def spell(token: bytes) -> str:
     """Write a token's bytes in the byte alphabet."""
-    return token.decode("latin-1").translate(_TO_ALPHABET)
+    return codecs.charmap_decode(token, "strict", _ALPHABET)[0]
 
 
 def unspell(token: str) -> bytes:
@@ -82,12 +87,12 @@ class FragmentEncoder:
         """Return the ids of each text."""
         if len(self._known) > MAX_FRAGMENTS or self._ids.offsets[len(self._known)] > MAX_REMEMBERED_IDS:
             self._forget()
-        data, text_offsets = b"".join(texts), offsets_of(list(map(len, texts)))
+        data, text_offsets = self._folded(b"".join(texts)), offsets_of(list(map(len, texts)))
         cuts = self._cuts(data, text_offsets)
         n_known = len(self._known)
         numbers, new = self._known.intern(hash_spans(data, cuts[:-1], np.diff(cuts)))
         spans = zip(cuts[new].tolist(), cuts[new + 1].tolist())
-        self._remember(n_known, [self._encode_fragment(data[start:end].decode()) for start, end in spans])
+        self._learn(n_known, [data[start:end] for start, end in spans])
         ids = self._ids.take(numbers)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text_offsets)])
 
@@ -100,39 +105,63 @@ class FragmentEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
+    def _folded(self, data: bytes) -> bytes:
+        """Put A-Z in lower case where the tokenizer would, so that more fragments are recognized as equal.
+
+        Case still matters before a combining mark, and in the string of an added token.
+        """
+        lowered = data.lower()
+        if self._normalized("A") != "a" or any(token.lower().encode() in lowered for token in self._added_tokens):
+            return data
+        original, folded = np.frombuffer(data, np.uint8), np.frombuffer(lowered, np.uint8).copy()
+        before_mark = np.flatnonzero(original[1:] >= _FIRST_MARK_LEAD)
+        folded[before_mark] = original[before_mark]
+        return folded.tobytes()
+
+    def _normalized(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+
     @cached_property
-    def _byte_kinds(self) -> bytes:
+    def _added_tokens(self) -> list[str]:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         if any(token.isalpha() or token.split() != [token] for token in added):
             raise ValueError("Added tokens that are plain words or hold white space are not supported.")
+        return added
+
+    @cached_property
+    def _byte_kinds(self) -> bytes:
+        never_cut = "".join(self._added_tokens) + "'"
         kinds = np.full(256, _OTHER, np.uint8)
         kinds[list(WHITE_SPACE)] = _WHITE
         kinds[list(_WIDE_SPACE_LEADS)] = _MAYBE_WHITE
         kinds[list(string.ascii_letters.encode())] = _LETTER
-        kinds[[ord(mark) for mark in string.punctuation if mark not in "".join(added) + "'"]] = _PUNCTUATION
+        kinds[[ord(mark) for mark in string.punctuation if mark not in never_cut]] = _PUNCTUATION
         return kinds.tobytes()
 
-    @cached_property
-    def _encode_fragment(self) -> Callable[[str], list[int]]:
-        """A space and letters are one piece already, so they skip the pattern, which takes most of the time."""
-        tokenizer, merge = self.tokenizer, self.tokenizer.model.tokenize
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
-
-        def encode_fragment(fragment: str) -> list[int]:
-            normal = normalize(fragment)
-            if normal[:1] == " " and normal[1:].isalpha():
-                return [token.id for token in merge(space + spell(normal[1:].encode()))]
-            return tokenizer.encode(fragment, add_special_tokens=False).ids
-
-        return encode_fragment
+    def _learn(self, first: int, fragments: list[bytes]) -> None:
+        """Encode new fragments, and store their ids from number `first` on.
 
-    def _remember(self, first: int, encoded: list[list[int]]) -> None:
-        n_ids = self._ids.offsets[first]
-        self._ids = Ragged(
-            written(self._ids.values, n_ids, list(chain.from_iterable(encoded))),
-            written(self._ids.offsets, first, n_ids + offsets_of(list(map(len, encoded)))),
-        )
+        Splitting takes most of the library's time. A space with letters is one piece already, so it goes straight
+        to the model. The fragments are normalized together, and those that are in lower-case ASCII not at all.
+        """
+        tokenizer, merge, id_of = self.tokenizer, self.tokenizer.model.tokenize, attrgetter("id")
+        space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
+        are_plain = list(map(_PLAIN_WORD.fullmatch, fragments))
+        others = [fragment.replace(b"\0", b"?") for fragment, is_plain in zip(fragments, are_plain) if not is_plain]
+        batches = (b"\0".join(others[start : start + 256]).decode() for start in range(0, len(others), 256))
+        normals = (normal for batch in batches for normal in self._normalized(batch).split("\0"))
+        ids, ends = [], []
+        for fragment, is_plain in zip(fragments, are_plain):
+            if is_plain:
+                ids += map(id_of, merge(space + fragment[1:].decode()))
+            elif (normal := next(normals))[:1] == " " and normal[1:].isalpha():
+                ids += map(id_of, merge(space + spell(normal[1:].encode())))
+            else:
+                ids += tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        n_stored = self._ids.offsets[first]
+        values = written(self._ids.values, n_stored, ids)
+        self._ids = Ragged(values, written(self._ids.offsets, first + 1, n_stored + np.array(ends, np.int64)))
 
     def _forget(self) -> None:
         self._known = KeyIndex()
