@@ -24,6 +24,7 @@ from riskloom.llm.token_counts import TokenCounter, count_tokens
 from riskloom.llm.tokenizing import FragmentEncoder, tokenizer_file
 from riskloom.llm.toxicity import learn_toxicity, score_toxicity
 from riskloom.runtime import scratch_folder
+from riskloom.sources.filesystem import total_bytes
 from riskloom.sources.tables import read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -32,11 +33,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 512
 TOXIC_FROM = 0.7
+SMALLEST_PART_BYTES = 4 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the corpus."""
-    return read_table(spark, folder, "documents")
+    """Read the corpus. One that is too small to give every core a part of its own is dealt out to them."""
+    docs, n_cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = total_bytes(spark, f"{folder}/documents.parquet") < n_cores * SMALLEST_PART_BYTES
+    return docs.repartition(n_cores, F.xxhash64(ID)) if is_small else docs
 
 
 def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
