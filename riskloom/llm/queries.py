@@ -131,8 +131,7 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn toxicity from the labels of two thirds of the documents, and score every document from its text."""
     docs = read_documents(spark, folder).select(ID, TEXT, _is_held_out().alias("held_out"))
-    labels = read_table(spark, folder, "labels").select(ID, "toxic")
-    model = learn_toxicity(docs.where("NOT held_out").join(labels, ID))
+    model = learn_toxicity(docs, read_table(spark, folder, "labels").where(~_is_held_out()))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return score_toxicity(docs, model).select(ID, "held_out", "score", predicted.alias("predicted"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, portions
-from riskloom.llm.batches import BATCH_BYTES, TEXT, as_bytes, columns_except, in_batches, share, text_or_empty
+from riskloom.llm.batches import BATCH_BYTES, ID, TEXT, as_bytes, columns_except, in_batches, share, text_or_empty
 from riskloom.llm.minhash import shingle_sets
 from riskloom.llm.toxicity_features import FEATURES, Lexicon, text_terms, toxicity_features
 from riskloom.llm.words import folded_words
@@ -33,7 +33,7 @@ class ToxicitySettings:
     """Settings of a toxicity model.
 
     Attributes:
-        max_rows: The bound on the sample of labelled texts from which the model is learned.
+        max_rows: The bound on the sample of labels from which the model is learned.
         max_terms: The bound on the learned lexicon, which is broadcast.
         n_trees: The number of boosting steps.
         depth: The depth of each tree.
@@ -61,17 +61,17 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    labelled: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
-    """Learn from the texts whose `label` is 0 or 1; other rows, and all other columns, are ignored.
+    """Learn from the texts for whose `doc_id` the column `toxic` of `labels` is 0 or 1. All else is ignored.
 
     A text's lexicon features are computed from terms that were learned on the other folds, and near copies share a
     fold. The trees therefore see the features as noisy as they will be on new texts. One fold is kept from the
     trees, and calibrates their output. Repeated rows count once.
     """
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     ship_package(spark)
-    sample = _training_sample(labelled, label, settings.max_rows)
+    sample = _training_sample(docs, labels, settings.max_rows)
     sizes = np.zeros((N_FOLDS, 2), np.int64)
     for fold, toxic, n in sample.groupBy("fold", "label").count().collect():
         sizes[fold, toxic] = n
@@ -105,20 +105,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return model.calibration.transform(raw).select("row.*", "score")
 
 
-def _training_sample(labelled: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """Store the distinct examples with the `max_rows` smallest hashes. A text's smallest shingle picks its fold."""
-    rows = labelled.where(F.col(label).cast("double").isin(0, 1))
-    rows = rows.select(text_or_empty().alias(TEXT), F.col(label).cast("int").alias("label"))
-    rows = rows.withColumn("draw", F.xxhash64(TEXT, "label"))
-    (last_draw,) = rows.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
+def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Draw labels by a hash of their ids, and store their distinct texts. A text's smallest shingle picks its fold."""
+    usable = labels.where(F.col(ID).isNotNull() & F.col("toxic").cast("double").isin(0, 1))
+    usable = usable.select(ID, F.col("toxic").cast("int").alias("label")).distinct()
+    drawn = F.broadcast(usable.orderBy(F.xxhash64(ID, "label")).limit(max_rows))
+    examples = docs.select(ID, text_or_empty().alias(TEXT)).join(drawn, ID).drop(ID).distinct()
 
     def folds(texts: list[bytes]) -> list[np.ndarray]:
         sets = shingle_sets(texts, 3)
         smallest = np.append(sets.values, np.uint64(0))[np.where(np.diff(sets.offsets) > 0, sets.offsets[:-1], -1)]
         return [(smallest % N_FOLDS).astype(np.int32)]
 
-    drawn = rows.where(F.col("draw") <= F.lit(last_draw)).drop("draw").distinct()
-    return materialize(drawn.withColumn("fold", in_batches(folds, "fold int")["fold"]))
+    return materialize(examples.withColumn("fold", in_batches(folds, "fold int")["fold"]))
 
 
 def _lexicons(sample: DataFrame, prior: float, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
