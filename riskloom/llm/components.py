@@ -1,11 +1,15 @@
 """Connected components of a graph that stays on the executors."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import FIELD_BYTES, ROW_BYTES, Lookup, join_lookups
 from riskloom.runtime import materialize
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return `node` and `root`, the smallest node that it reaches, for all nodes but the roots themselves.
@@ -17,9 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     halves all paths and never adds a link. Parents are combined before their shuffle, hot nodes are salted in the
     joins, and each pass is stored in the shared folder.
     """
-    links = _downward(links)
+    links = materialize(_downward(links))
+    # Links are far smaller than the texts that they came from, and every pass pays for every partition.
+    n_partitions = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / LINKS_PER_TASK))
+    links = links.coalesce(n_partitions)
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")).coalesce(n_partitions))
         n_bytes = parents.count() * (ROW_BYTES + 2 * FIELD_BYTES)
         lookups = [Lookup(parents, "node", n_bytes), Lookup(parents.toDF("root", "above"), "root", n_bytes)]
         is_to_parent = F.col("root") == F.col("parent")
@@ -28,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "root").alias("root"),
             (is_to_parent & F.col("above").isNull()).alias("settled"),
         )
-        moved = materialize(moved.distinct())
+        moved = materialize(moved.distinct().coalesce(n_partitions))
         if moved.where("NOT settled").isEmpty():
             return moved.drop("settled")
         links = _downward(moved.drop("settled"))

@@ -53,16 +53,19 @@ def announce(chunk: int, keys: np.ndarray, docs: np.ndarray, buckets: np.ndarray
     return pack(chunk, buckets[sources], _holdings(keys[sources], extremes[is_sent]))
 
 
-def name_first_holders(bucket: int, announcements: pa.Table) -> pa.Table:
-    """Tell the chunks that hold a key in a later document which document holds it first."""
+def name_first_holders(bucket: int, announcements: pa.Table, to_all: bool = False) -> pa.Table:
+    """Tell the chunks that hold a key in a later document which document holds it first.
+
+    With `to_all`, that document's own chunk is told as well, so every chunk learns which of its keys are shared.
+    """
     holdings, senders = unpack(announcements, _HOLDING)
     order = np.argsort(holdings["key"], kind="stable")
     keys, docs, senders = holdings["key"][order], holdings["doc"][order], senders[order]
-    is_new_key = starts_run(keys)
-    first_docs = np.minimum.reduceat(docs, np.flatnonzero(is_new_key))[np.cumsum(is_new_key) - 1]
-    late = np.flatnonzero(docs > first_docs)
-    late = late[starts_run(keys[late]) | starts_run(senders[late])]
-    return pack(bucket, senders[late], _holdings(keys[late], first_docs[late]))
+    firsts, numbers = np.flatnonzero(starts_run(keys)), np.cumsum(starts_run(keys)) - 1
+    first_docs = np.minimum.reduceat(docs, firsts)[numbers]
+    told = np.flatnonzero((np.maximum.reduceat(docs, firsts)[numbers] if to_all else docs) > first_docs)
+    told = told[starts_run(keys[told]) | starts_run(senders[told])]
+    return pack(bucket, senders[told], _holdings(keys[told], first_docs[told]))
 
 
 def first_holders(answers: pa.Table, keys: np.ndarray) -> np.ndarray:

@@ -6,12 +6,15 @@
 3. A hub's members are compared in tiles of bounded size, by signature distance and then by their sets. A tile
    skips the pairs that it has already connected, and returns one link per document, never its pairs.
 4. A hub too large for one tile is first cut into separate tiles that each include the hub's own document. That
-   connects a large group of near copies in linear time. Only the members left outside its main component are then
-   compared with all the others, so nothing is capped and no link is lost.
+   connects a large group of near copies in linear time. Members that share too few shingles with other components
+   are then set aside, which disposes of a large group with only a passage in common, again in linear time.
+5. Those still left outside such a hub's main component are compared with all the rest, tile by tile. So nothing is
+   capped, and no link is lost.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,7 @@ from riskloom.llm.batches import ID, TEXT, annotate, as_bytes, text_or_empty
 from riskloom.llm.components import connected_components
 from riskloom.llm.minhash import MultiIndex, shingle_sets
 from riskloom.operators.joins import Lookup, join_lookups
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, release_shuffles
 
 KEYS_PER_CHUNK = 1_000_000
 # In a tile a document weighs this much beside its text, which bounds the documents and so the pairs in a tile.
@@ -72,7 +75,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     copies = join_lookups(filled.select("digest", ID), [Lookup.measured(copied, "digest")], "inner").select(ID, "root")
 
     candidates = _candidates(classes.select("first.*"), texts, similarity.index)
+    release_shuffles(docs.sparkSession)
     roots = _connect(candidates, copies, similarity).toDF(ID, "root")
+    release_shuffles(docs.sparkSession)
     judged = sketches.select(ID, "n_shingles").join(roots, ID, "left")
     return judged.select(ID, "n_shingles", F.coalesce("root", ID).alias("component_id"), F.isnull("root").alias("kept"))
 
@@ -136,13 +141,35 @@ def _connect(candidates: DataFrame, copies: DataFrame, similarity: Similarity) -
     own_blocks = F.when(F.col(ID) == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1))
     dealt = join_lookups(members, [large]).withColumn("row", F.explode(own_blocks.otherwise(F.array(_draw(n_blocks)))))
     dealt = dealt.withColumns({"column": F.col("row"), "block": F.col("row"), "root": F.col(ID)})
-    roots = connected_components(materialize(copies.union(_tile_links(dealt, similarity))))
+    roots = connected_components(copies.union(_tile_links(dealt, similarity)))
     if large.n_bytes == 0:
         return roots
 
-    labelled = join_lookups(members, [large], "left_semi").join(roots.toDF(ID, "root"), ID, "left")
-    labelled = materialize(labelled.withColumn("root", F.coalesce("root", ID)))
-    return connected_components(materialize(roots.union(_tile_links(_open_tiles(labelled, similarity), similarity))))
+    large_hubs = join_lookups(members, [large], "left_semi").groupBy(ID).agg(F.collect_set("hub").alias("hubs"))
+    labelled = candidates.drop("hubs").join(large_hubs, ID).join(roots.toDF(ID, "root"), ID, "left")
+    unsettled = _may_link_further(materialize(labelled.withColumn("root", F.coalesce("root", ID))), similarity)
+    tiles = _open_tiles(unsettled.withColumn("hub", F.explode("hubs")).drop("hubs"), similarity)
+    return connected_components(roots.union(_tile_links(tiles, similarity)))
+
+
+def _may_link_further(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Store those of `docs` that have `min_percent` of their shingles somewhere under another root, as links need."""
+    n_chunks = docs.agg(_n_blocks(F.sum("weight"), similarity)).first()[0]
+    chunks = docs.withColumn("chunk", _draw(F.lit(n_chunks))).groupBy("chunk")
+
+    def announce(chunk: tuple, own: pa.Table) -> pa.Table:
+        shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
+        roots = np.repeat(own["root"].to_numpy(), np.diff(offsets))
+        return exchange.announce(chunk[0].as_py(), shingles, roots, bucket_of(shingles, n_chunks))
+
+    def keep(own: pa.Table, answers: pa.Table) -> pa.Table:
+        shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
+        n_shared = sums_between(exchange.first_holders(answers, shingles) != exchange.NO_HOLDER, offsets)
+        return own.drop_columns("chunk").filter(100 * n_shared >= similarity.min_percent * np.diff(offsets))
+
+    announcements = chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA)
+    answers = exchange.deliver(announcements, partial(exchange.name_first_holders, to_all=True))
+    return materialize(chunks.cogroup(answers.groupBy("receiver")).applyInArrow(keep, docs.schema))
 
 
 def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
