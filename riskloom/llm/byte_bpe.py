@@ -2,12 +2,12 @@
 
 import base64
 import codecs
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -18,6 +18,13 @@ from riskloom.llm.tokenizing import FragmentEncoder, spell, unspell
 # The usual pattern of byte-level vocabularies: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_OUTPUT_TYPES = {
+    "ids": "array<int>",
+    "packed_ids": "binary",
+    "offsets": "array<struct<start: long, end: long>>",
+    "decoded_bytes": "binary",
+}
+
 
 class ByteBpe:
     """A byte-level BPE vocabulary, with an encoder from the `tokenizers` library and the bytes of every id."""
@@ -57,30 +64,48 @@ class ByteBpe:
         """Return the bytes of each id, and those of U+FFFD for an id outside the vocabulary."""
         return self._bytes.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
 
-    def character_spans(self, texts: Sequence[bytes], ids: Ragged) -> tuple[Ragged, Ragged]:
+    def joined_bytes(self, ids: Ragged) -> pa.BinaryArray:
+        """Return the bytes that each row of ids stands for."""
+        tokens = self.token_bytes(ids.values)
+        return binary_column(tokens.values, tokens.offsets[ids.offsets])
+
+    def pieces(self, ids: Ragged) -> pa.ListArray:
+        """Return for each id the characters that it completes."""
+        tokens = binary_column(*self.token_bytes(ids.values)).to_pylist()
+        rows = [_pieces(tokens[start:end]) for start, end in zip(ids.offsets, ids.offsets[1:])]
+        return pa.array(rows, pa.list_(pa.string()))
+
+    def character_offsets(self, texts: Sequence[bytes], ids: Ragged) -> pa.ListArray:
         """Return the first character of each token of `texts`, and the character after its last."""
         begins_character = (np.frombuffer(b"".join(texts), np.uint8) & 0xC0) != 0x80
         n_begun = offsets_of(begins_character)
         cuts = offsets_of(np.diff(self._bytes.offsets)[ids.values])
         before_text = n_begun[cuts[ids.offsets]][owners_of(ids.offsets)]
         starts, ends = n_begun[cuts[:-1] + 1] - 1 - before_text, n_begun[cuts[1:]] - before_text
-        return Ragged(starts.astype(np.int32), ids.offsets), Ragged(ends.astype(np.int32), ids.offsets)
+        return Ragged(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), ids.offsets).to_arrow()
 
 
-def encode(docs: DataFrame, bpe: ByteBpe, offsets: bool = False) -> DataFrame:
-    """Add `ids`, the tokens of each whole text. A null or empty text has none.
+def encode(docs: DataFrame, bpe: ByteBpe, outputs: Sequence[str] = ("ids",)) -> DataFrame:
+    """Encode each whole text, and add the columns that `outputs` asks for. A null or empty text has no tokens.
 
-    With `offsets`, also add `token_starts` and `token_ends`: each token's range of characters, counted from 0.
-    The tokens that share the bytes of one character all include that character in their range.
+    - `ids`: the tokens.
+    - `packed_ids`: the same as bytes of little-endian unsigned 32-bit integers.
+    - `offsets`: each token's range of characters, from 0. Tokens that share the bytes of a character all include it.
+    - `decoded_bytes`: what `decode` makes of the ids, for checking a round trip without a second pass.
     """
     shared = share(docs.sparkSession, bpe)
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
         ids = shared.value.encoder.encode(texts)
-        spans = shared.value.character_spans(texts, ids) if offsets else ()
-        return [column.to_arrow() for column in (ids, *spans)]
+        makers = {
+            "ids": ids.to_arrow,
+            "packed_ids": lambda: binary_column(ids.values.astype("<u4"), 4 * ids.offsets),
+            "offsets": lambda: shared.value.character_offsets(texts, ids),
+            "decoded_bytes": lambda: shared.value.joined_bytes(ids),
+        }
+        return [makers[name]() for name in outputs]
 
-    return annotate(docs, compute, "ids array<int>" + ", token_starts array<int>, token_ends array<int>" * offsets)
+    return annotate(docs, compute, ", ".join(f"{name} {_OUTPUT_TYPES[name]}" for name in outputs))
 
 
 def decode(rows: DataFrame, bpe: ByteBpe, ids: str = "ids") -> DataFrame:
@@ -91,39 +116,26 @@ def decode(rows: DataFrame, bpe: ByteBpe, ids: str = "ids") -> DataFrame:
     that text by token, giving a split character to the token that completes it. A null list decodes like an empty
     one, and a null or unknown id to U+FFFD.
     """
-    to_bytes, to_pieces = _decoders(rows.sparkSession, bpe, F.col(ids))
+    shared = share(rows.sparkSession, bpe)
+
+    def decoded(method: Callable[[ByteBpe, Ragged], pa.Array], result_type: str) -> Column:
+        @F.arrow_udf(result_type)
+        def over_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for column in columns:
+                for part in portions(column.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES // 4):
+                    yield method(shared.value, Ragged.from_arrow(column[part], null_value=-1))
+
+        return over_ids(ids)
+
+    to_bytes = decoded(ByteBpe.joined_bytes, "binary")
     results = {
         "decoded_bytes": to_bytes,
         "decoded_text": F.make_valid_utf8(to_bytes.cast("string")),
-        "decoded_pieces": to_pieces,
+        "decoded_pieces": decoded(ByteBpe.pieces, "array<string>"),
     }
     return rows.select(*columns_except(rows, results), *(column.alias(name) for name, column in results.items()))
 
 
-def _decoders(spark: SparkSession, bpe: ByteBpe, ids: Column) -> tuple[Column, Column]:
-    shared = share(spark, bpe)
-
-    def token_batches(columns: Iterator[pa.Array]) -> Iterator[tuple[Ragged, np.ndarray]]:
-        for column in columns:
-            for part in portions(column.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES // 4):
-                lists = Ragged.from_arrow(column[part], null_value=-1)
-                yield shared.value.token_bytes(lists.values), lists.offsets
-
-    @F.arrow_udf("binary")
-    def to_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for tokens, offsets in token_batches(columns):
-            yield binary_column(tokens.values, tokens.offsets[offsets])
-
-    @F.arrow_udf("array<string>")
-    def to_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for tokens, offsets in token_batches(columns):
-            each = binary_column(*tokens).to_pylist()
-            pieces = [_pieces(each[start:end]) for start, end in zip(offsets, offsets[1:])]
-            yield pa.array(pieces, pa.list_(pa.string()))
-
-    return to_bytes(ids), to_pieces(ids)
-
-
 def _pieces(tokens: list[bytes]) -> list[str]:
     reader = codecs.getincrementaldecoder("utf-8")(errors="replace")
     return [reader.decode(token, final=place == len(tokens)) for place, token in enumerate(tokens, 1)]

@@ -3,15 +3,10 @@
 Each applies one operator to every document, and reports a row per document in which digests stand for bulky output.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import byte_bpe, quality, token_store
-from riskloom.llm.arrays import Ragged
 from riskloom.llm.batches import ID, TEXT, text_or_empty
 from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.language import identify_language, learn_language_filters
@@ -54,11 +49,11 @@ def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode every text with the multilingual byte-level vocabulary, decode it again, and digest both results."""
     bpe = byte_bpe.ByteBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_folder))
-    return byte_bpe.decode(byte_bpe.encode(read_documents(spark, folder), bpe), bpe).select(
+    return byte_bpe.encode(read_documents(spark, folder), bpe, ["packed_ids", "decoded_bytes"]).selectExpr(
         ID,
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256_of_ids().alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        "octet_length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded_bytes, 256) AS decoded_sha256",
     )
 
 
@@ -147,15 +142,3 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col(ID).cast("string")) % 3 == 1
-
-
-def _sha256_of_ids() -> Column:
-    """Digest the column `ids` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digests(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            rows = map(Ragged.from_arrow(column, null_value=0).row, range(len(column)))
-            yield pa.array([hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in rows], pa.string())
-
-    return digests("ids")

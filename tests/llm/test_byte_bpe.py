@@ -66,8 +66,8 @@ def test_texts_survive_a_round_trip(spark, bpe, by_ranks):
 
 def test_offsets_are_the_librarys(spark):
     bpe = ByteBpe.from_file(tokenizer_file(BYTE_TOKENIZER))
-    spans = in_order(encode(numbered(spark, ODD_TEXTS), bpe, offsets=True), "token_starts", "token_ends")
-    assert [list(zip(*each)) for each in spans] == [bpe.encoder.tokenizer.encode(text or "").offsets for text in ODD_TEXTS]
+    offsets = in_order(encode(numbered(spark, ODD_TEXTS), bpe, ["offsets"]), "offsets")
+    assert offsets == [bpe.encoder.tokenizer.encode(text or "").offsets for text in ODD_TEXTS]
 
 
 def test_split_characters_and_unknown_ids_are_decoded(spark, bpe, by_ranks):
