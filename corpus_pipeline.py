@@ -48,9 +48,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text is encoded like an empty one.
     """
     bpe = byte_bpe.ByteBpe.from_file(tokenizer_file(MULTILINGUAL_RANKS))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, bpe), bpe)
-    round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trips.alias("round_trips"))
+    return byte_bpe.encode(docs, bpe, ["ids", "decoded_bytes"]).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded_bytes = binary(coalesce(text, '')) AS round_trips"
+    )
 
 
 STAGES = [
