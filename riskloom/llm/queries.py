@@ -42,8 +42,8 @@ def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
     """Read the benchmark. Its items are continuation tasks: the first half of the words asks, and the rest answers."""
     items = read_table(spark, folder, "benchmark").select("item_id", words_of(text_or_empty()).alias("words"))
     half = F.ceil(F.size("words") / 2).cast("int")
-    question, answer = F.slice("words", 1, half), F.slice("words", half + 1, half)
-    return items.select("item_id", F.concat_ws(" ", question).alias("question"), F.concat_ws(" ", answer).alias("answer"))
+    question, answer = (F.concat_ws(" ", F.slice("words", start, half)) for start in (F.lit(1), half + 1))
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -136,8 +136,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = find_leaks(read_documents(spark, folder), read_test_items(spark, folder))
     names = ("score", "question_overlap", "answer_overlap")
     best = [F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in names]
-    item_ids = F.array_join(F.col("leaks.item_id").cast("array<string>"), ",")
-    return found.select(ID, "contaminated", F.size("leaks").cast("long").alias("n_items"), item_ids.alias("items"), *best)
+    item_ids = F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items")
+    return found.select(ID, "contaminated", F.size("leaks").cast("long").alias("n_items"), item_ids, *best)
 
 
 def _is_held_out() -> Column:
