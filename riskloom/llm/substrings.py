@@ -27,9 +27,11 @@ from riskloom.llm import exchange
 from riskloom.llm.arrays import ODD, KeyIndex, bucket_of, covered, mix, offsets_of, starts_run, sums_between
 from riskloom.llm.batches import ID, TEXT, as_bytes, columns_except, valid_text
 from riskloom.llm.words import Words
-from riskloom.runtime import ship_package
+from riskloom.runtime import materialize, ship_package
 
 CHUNK_BYTES = 4 << 20
+# In a chunk a row weighs this much beside its text, which bounds the rows of a chunk as well.
+ROW_WEIGHT = 64
 
 _RESULT_FIELDS = "n_words long, n_removed long, repeats array<struct<start: long, end: long>>, kept_text string"
 
@@ -59,20 +61,34 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, chunk_bytes: int = CHUN
     )
 
 
-def _with_repeats(docs: DataFrame, min_words: int, chunk_bytes: int) -> DataFrame:
-    """Return the text, the other columns in the struct `others`, and the results."""
-    if min_words < 1:
-        raise ValueError("A repeat must have at least one word.")
-    ship_package(docs.sparkSession)
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(TEXT), F.lit(0)) + 64)).first()[0] or 1
-    search = _AnchorSearch(min_words, n_buckets=math.ceil(n_bytes / chunk_bytes))
+def deal_into_chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
+    """Return each row's `chunk`, id, text and `others`, and the number of chunks of about `chunk_bytes`.
+
+    A hash of id and text picks the chunk, so that every step and every repeated task agrees on it. Where the
+    repetitions of one row would overfill a chunk, rows are dealt by position instead, and that deal is stored.
+    """
+    draw, weight = F.xxhash64(ID, TEXT), F.coalesce(F.octet_length(TEXT), F.lit(0)) + ROW_WEIGHT
+    equal_rows = docs.groupBy(draw).agg(F.sum(weight).alias("total"), F.max(weight).alias("single"))
+    n_bytes, n_repeated = equal_rows.agg(F.sum("total"), F.max(F.col("total") - F.col("single"))).first()
+    n_chunks, has_hot_row = math.ceil((n_bytes or 1) / chunk_bytes), (n_repeated or 0) > chunk_bytes
+    if has_hot_row:
+        draw = F.xxhash64(F.monotonically_increasing_id())
     rows = docs.select(
-        F.pmod(F.xxhash64(ID, TEXT), F.lit(search.n_buckets)).alias("chunk"),
+        F.pmod(draw, F.lit(n_chunks)).alias("chunk"),
         F.col(ID).cast("long").alias(ID),
         valid_text().alias(TEXT),
         F.struct(*columns_except(docs, [TEXT])).alias("others"),
     )
-    chunks = rows.groupBy("chunk")
+    return materialize(rows) if has_hot_row else rows, n_chunks
+
+
+def _with_repeats(docs: DataFrame, min_words: int, chunk_bytes: int) -> DataFrame:
+    """Return the text, the other columns in the struct `others`, and the results."""
+    if min_words < 1:
+        raise ValueError("A repeat must have at least one word.")
+    ship_package(docs.sparkSession)
+    rows, n_chunks = deal_into_chunks(docs, chunk_bytes)
+    search, chunks = _AnchorSearch(min_words, n_buckets=n_chunks), rows.groupBy("chunk")
 
     probes = chunks.applyInArrow(lambda key, own: search.probe(key[0].as_py(), own), exchange.PARCEL_SCHEMA)
     hits = exchange.deliver(probes, _match_anchors).groupBy("receiver")

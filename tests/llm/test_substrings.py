@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm import exchange
-from riskloom.llm.substrings import find_repeats, remove_repeats
+from riskloom.llm.substrings import deal_into_chunks, find_repeats, remove_repeats
 from tests.llm.texts import ODD_TEXTS, in_order, numbered, prose, table
 from tests.support import plan_of
 
@@ -75,3 +75,12 @@ def test_the_text_is_scanned_and_shuffled_once_for_all_three_steps(spark, small_
     found.collect()
     final_plan = plan_of(found).split("== Initial Plan ==")[0]
     assert (final_plan.count("Scan parquet"), final_plan.count("ReusedExchange")) == (1, 2)
+
+
+@pytest.mark.parametrize("doc_id", [500, None])
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_the_chunks(spark, doc_id):
+    rows = [(seed, prose(seed, 40)) for seed in range(400)] + [(doc_id, f"{prose(0, 40)} end")] * 200
+    dealt, n_chunks = deal_into_chunks(table(spark, rows), chunk_bytes=8000)
+    assert max(size for _, size in dealt.groupBy("chunk").count().collect()) < 2 * len(rows) / n_chunks
+    kept = remove_repeats(table(spark, rows), 13, chunk_bytes=8000).collect()
+    assert [row.text for row in kept if row.doc_id == doc_id] == ["end" if doc_id else rows[-1][1]] * 200
