@@ -34,6 +34,9 @@ KEYS_PER_CHUNK = 1_000_000
 DOCUMENT_WEIGHT = 4096
 MAX_MISS_PROBABILITY = 1e-5
 
+# The `version` is a hash of the text, which tells apart the rows that share an id.
+_TEXT_KEY = [ID, "version"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -107,9 +110,9 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(distinct: DataFrame, texts: DataFrame, index: MultiIndex) -> DataFrame:
-    """Store the documents that share a key with another, each with its text and its `hubs`."""
+    """Store the texts that share a key with another document, each once and with its `hubs`."""
     n_chunks = math.ceil(max(distinct.count(), 1) * index.n_keys / KEYS_PER_CHUNK)
-    chunks = distinct.withColumn("chunk", F.pmod(F.xxhash64(ID, "version"), F.lit(n_chunks))).groupBy("chunk")
+    chunks = distinct.withColumn("chunk", _draw(F.lit(n_chunks))).groupBy("chunk")
 
     def announce(chunk: tuple, own: pa.Table) -> pa.Table:
         keys = index.keys(_signatures(own, index)).ravel()
@@ -121,32 +124,37 @@ def _candidates(distinct: DataFrame, texts: DataFrame, index: MultiIndex) -> Dat
         hubs = np.sort(exchange.first_holders(answers, keys.ravel()).reshape(keys.shape), axis=1)
         is_joined = hubs < own[ID].to_numpy()[:, None]
         is_joined[:, 1:] &= hubs[:, 1:] != hubs[:, :-1]
-        return pa.table({ID: own[ID].take(is_joined.nonzero()[0]), "hub": hubs[is_joined]})
+        return own.select(_TEXT_KEY).take(is_joined.nonzero()[0]).append_column("hub", pa.array(hubs[is_joined]))
 
     answers = exchange.deliver(chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA), exchange.name_first_holders)
-    joined = chunks.cogroup(answers.groupBy("receiver")).applyInArrow(join_hubs, f"{ID} long, hub long")
-    members = joined.select(F.explode(F.array(ID, "hub")).alias(ID), "hub")
-    # A text has at most one hub for each of its keys, and its own.
-    hubs = members.groupBy(ID).agg(F.collect_set("hub").alias("hubs"))
-    return materialize(distinct.join(hubs, ID).join(texts, [ID, "version"]))
+    joined = chunks.cogroup(answers.groupBy("receiver")).applyInArrow(join_hubs, f"{ID} long, version long, hub long")
+    # A text has at most one hub for each of its keys, and that of its own id.
+    joined = materialize(joined.groupBy(_TEXT_KEY).agg(F.collect_set("hub").alias("hubs")))
+    named = joined.select(F.explode("hubs").alias(ID)).distinct().withColumn("own", F.array(ID))
+    members = distinct.join(joined, _TEXT_KEY, "left").join(named, ID, "left")
+    members = members.withColumn("hubs", F.flatten(F.array_compact(F.array("hubs", "own")))).drop("own")
+    return materialize(members.where(F.size("hubs") > 0).join(texts.dropDuplicates(_TEXT_KEY), _TEXT_KEY))
 
 
 def _connect(candidates: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the components of the links between `copies` and of all links within hubs."""
     members = candidates.withColumn("hub", F.explode("hubs")).drop("hubs")
-    sizes = members.groupBy("hub").agg(_n_blocks(F.sum("weight"), similarity).alias("n_blocks"))
+    own_version = F.when(F.col(ID) == F.col("hub"), F.col("version"))
+    sizes = members.groupBy("hub").agg(
+        _n_blocks(F.sum("weight"), similarity).alias("n_blocks"), F.min(own_version).alias("centre")
+    )
     large = Lookup.measured(materialize(sizes.where("n_blocks > 1")), "hub")
 
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    own_blocks = F.when(F.col(ID) == F.col("hub"), F.sequence(F.lit(0), n_blocks - 1))
+    own_blocks = F.when(own_version == F.col("centre"), F.sequence(F.lit(0), n_blocks - 1))
     dealt = join_lookups(members, [large]).withColumn("row", F.explode(own_blocks.otherwise(F.array(_draw(n_blocks)))))
     dealt = dealt.withColumns({"column": F.col("row"), "block": F.col("row"), "root": F.col(ID)})
     roots = connected_components(copies.union(_tile_links(dealt, similarity)))
     if large.n_bytes == 0:
         return roots
 
-    large_hubs = join_lookups(members, [large], "left_semi").groupBy(ID).agg(F.collect_set("hub").alias("hubs"))
-    labelled = candidates.drop("hubs").join(large_hubs, ID).join(roots.toDF(ID, "root"), ID, "left")
+    large_hubs = join_lookups(members, [large], "left_semi").groupBy(_TEXT_KEY).agg(F.collect_set("hub").alias("hubs"))
+    labelled = candidates.drop("hubs").join(large_hubs, _TEXT_KEY).join(roots.toDF(ID, "root"), ID, "left")
     unsettled = _may_link_further(materialize(labelled.withColumn("root", F.coalesce("root", ID))), similarity)
     tiles = _open_tiles(unsettled.withColumn("hub", F.explode("hubs")).drop("hubs"), similarity)
     return connected_components(roots.union(_tile_links(tiles, similarity)))
@@ -196,7 +204,7 @@ def _n_blocks(weight: Column, similarity: Similarity) -> Column:
 
 
 def _draw(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(ID, "version"), n_blocks)
+    return F.pmod(F.xxhash64(*_TEXT_KEY), n_blocks)
 
 
 def _tile_links(dealt: DataFrame, similarity: Similarity) -> DataFrame:

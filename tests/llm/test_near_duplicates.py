@@ -61,6 +61,22 @@ def test_repeated_and_null_ids_have_defined_results(spark):
     assert kept == [(None, "x"), (None, "x"), (1, "x"), (7, "a"), (8, None)]
 
 
+def test_tiles_stay_small_when_one_row_or_one_id_makes_up_a_third_of_the_table(spark, monkeypatch):
+    link_tiles, sizes = near_duplicates._tile_links, []
+
+    def measured(dealt, similarity):
+        sizes.extend(row["count"] for row in dealt.groupBy("hub", "row", "column").count().collect())
+        return link_tiles(dealt, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", measured)
+    one_id = [(1, prose(seed, 100)) for seed in range(200)]
+    one_row = [(2, f"{prose(7, 100)} end")] * 200
+    others = [(seed, prose(seed, 100)) for seed in range(199, 400)]
+    found = find_near_duplicates(table(spark, one_id + one_row + others), Similarity(tile_bytes=50_000))
+    assert in_order(found, "component_id") == [1] * 401 + list(range(200, 400))
+    assert max(sizes) < 30
+
+
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(8, 6, 2, 1), MultiIndex(10, 3, 0, 4)])
 def test_signatures_within_the_radius_always_share_a_key(index):
     """The worst case has one error too many in every chunk but one; one more error there ends the guarantee."""
