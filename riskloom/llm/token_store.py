@@ -53,8 +53,10 @@ def write_token_store(
     Other columns are not stored. An empty table gives an empty store. `folder` must not hold a store already.
     """
     spark = docs.sparkSession
-    order = [F.col(ID), F.xxhash64(TEXT)]
+    # The input partition orders only equal rows. It changes no result, and lets their range be cut like any other.
+    order = [F.col(ID), F.xxhash64(TEXT), F.col("origin")]
     rows = docs.select(F.col(ID).cast("long").alias(ID), text_or_empty().alias(TEXT))
+    rows = rows.withColumn("origin", F.spark_partition_id())
     to_shards = partial(_compress_part, share(spark, encoder), end_id, shard_bytes)
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = shards.mapInArrow(to_shards, from_arrow_schema(_SHARD_SCHEMA))

@@ -67,3 +67,10 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, word
     assert read_documents(spark, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_store(table(spark, [(1, "a")]), word_encoder, END, str(tmp_path))
+
+
+def test_the_repetitions_of_one_row_are_written_by_several_tasks(spark, word_encoder, tmp_path, as_if_large):
+    docs = spark.range(800, numPartitions=4).selectExpr("7L AS doc_id", "'a' AS text")
+    write_token_store(docs, word_encoder, END, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/parts").count() == 4
+    assert sorted(row.start for row in read_documents(spark, str(tmp_path)).collect()) == list(range(0, 1600, 2))
