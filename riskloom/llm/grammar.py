@@ -91,7 +91,7 @@ def _frequent_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     Pairs are counted in a hash table without collision handling. Where two chosen pairs share a slot, only one is
     replaced, and the other waits for the next pass, which hashes differently.
     """
-    n_bits = max(len(sequence).bit_length() - 2, 12)
+    n_bits = max(len(sequence).bit_length() - 1, 12)
     for_left, for_right = mix(np.array([len(sequence)], np.uint64)).view(np.uint32) | 1
     slots = (sequence[:-1] * for_left + sequence[1:] * for_right >> 32 - n_bits).astype(np.int64)
     counts = np.bincount(slots, minlength=1 << n_bits).astype(np.int32).take(slots)

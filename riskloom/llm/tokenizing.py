@@ -19,12 +19,13 @@ from riskloom.llm.words import WHITE_SPACE
 MAX_FRAGMENTS = 1_800_000
 MAX_REMEMBERED_IDS = 8_000_000
 
-_OTHER, _WHITE, _MAYBE_WHITE, _LETTER, _PUNCTUATION = range(5)
+_OTHER, _WHITE, _MAYBE_WHITE, _PUNCTUATION = range(4)
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # The first bytes of all combining marks are this or higher.
 _FIRST_MARK_LEAD = 0xCC
-_PLAIN_WORD = re.compile(rb" [a-z]+")
+# The letters of one or two bytes, as in Latin, Greek, Cyrillic, Hebrew and Arabic. No two of them compose into one.
+_SHORT_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
 _PROBE = "It's  a test,\n\nof 12\tcuts: déjà vu... OK? \n (in camelCase)\n"
 
 
@@ -56,8 +57,8 @@ def unspell(token: str) -> bytes:
 class FragmentEncoder:
     """Gives the ids that a tokenizer gives for whole texts, without added special tokens, several times faster.
 
-    Texts are cut where the tokenizer splits anyway: before the white space that precedes a word, and between an
-    ASCII letter and punctuation. Fragments are recognized by a 64-bit hash, and only new ones go to the library.
+    Texts are cut where the tokenizer splits anyway: before the white space that precedes a word, and between a
+    letter and ASCII punctuation. Fragments are recognized by a 64-bit hash, and only new ones go to the library.
     This suits byte-level tokenizers that keep runs of letters together and add no prefix space. Others are refused.
     """
 
@@ -101,19 +102,22 @@ class FragmentEncoder:
         before, after = kinds[:-1], kinds[1:]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (before == _WHITE) & (after != _WHITE) & (after != _MAYBE_WHITE)
-        is_cut[1:-1] |= (before == _LETTER) & (after == _PUNCTUATION)
+        raw, ends = np.frombuffer(data, np.uint8), np.flatnonzero(after == _PUNCTUATION)
+        is_cut[ends + 1] |= self._letter_endings[raw[ends - 1], raw[ends]]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
     def _folded(self, data: bytes) -> bytes:
-        """Put A-Z in lower case where the tokenizer would, so that more fragments are recognized as equal.
+        """Normalize A-Z and white space as the tokenizer would, so that more fragments are recognized as equal.
 
         Case still matters before a combining mark, and in the string of an added token.
         """
-        lowered = data.lower()
-        if self._normalized("A") != "a" or any(token.lower().encode() in lowered for token in self._added_tokens):
+        if self.tokenizer.normalizer is None:
             return data
-        original, folded = np.frombuffer(data, np.uint8), np.frombuffer(lowered, np.uint8).copy()
+        normal = data.translate(self._folding)
+        if any(token.encode().translate(self._folding) in normal for token in self._added_tokens):
+            return data
+        original, folded = np.frombuffer(data, np.uint8), np.frombuffer(normal, np.uint8).copy()
         before_mark = np.flatnonzero(original[1:] >= _FIRST_MARK_LEAD)
         folded[before_mark] = original[before_mark]
         return folded.tobytes()
@@ -121,6 +125,26 @@ class FragmentEncoder:
     def _normalized(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
+    @cached_property
+    def _folding(self) -> bytes:
+        """The byte table that lowers A-Z and turns white space into spaces, as far as the normalizer does."""
+        plain = {capital: capital.lower() for capital in string.ascii_uppercase} | dict.fromkeys(string.whitespace, " ")
+        folded = {each: normal for each, normal in plain.items() if self._normalized(each) == normal}
+        return bytes.maketrans("".join(folded).encode(), "".join(folded.values()).encode())
+
+    @cached_property
+    def _letter_endings(self) -> np.ndarray:
+        """The pairs of bytes that end with a short letter, unless it normalizes to something else, as U+0130 may."""
+        ends_letter = np.zeros((256, 256), bool)
+        for letter in _SHORT_LETTERS:
+            ends_letter[..., *letter.encode()] = self._normalized(letter).isalpha()
+        return ends_letter
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        """A space with letters that the normalizer leaves alone, which is one finished piece already."""
+        return re.compile(f" [{''.join(each for each in _SHORT_LETTERS if self._normalized(each) == each)}]+")
+
     @cached_property
     def _added_tokens(self) -> list[str]:
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -134,30 +158,23 @@ class FragmentEncoder:
         kinds = np.full(256, _OTHER, np.uint8)
         kinds[list(WHITE_SPACE)] = _WHITE
         kinds[list(_WIDE_SPACE_LEADS)] = _MAYBE_WHITE
-        kinds[list(string.ascii_letters.encode())] = _LETTER
         kinds[[ord(mark) for mark in string.punctuation if mark not in never_cut]] = _PUNCTUATION
         return kinds.tobytes()
 
     def _learn(self, first: int, fragments: list[bytes]) -> None:
         """Encode new fragments, and store their ids from number `first` on.
 
-        Splitting takes most of the library's time. A space with letters is one piece already, so it goes straight
-        to the model. The fragments are normalized together, and those that are in lower-case ASCII not at all.
+        Normalizing and splitting take most of the library's time, so a plain word goes straight to its model.
         """
         tokenizer, merge, id_of = self.tokenizer, self.tokenizer.model.tokenize, attrgetter("id")
         space = tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0].removesuffix("a")
-        are_plain = list(map(_PLAIN_WORD.fullmatch, fragments))
-        others = [fragment.replace(b"\0", b"?") for fragment, is_plain in zip(fragments, are_plain) if not is_plain]
-        batches = (b"\0".join(others[start : start + 256]).decode() for start in range(0, len(others), 256))
-        normals = (normal for batch in batches for normal in self._normalized(batch).split("\0"))
+        texts = list(map(bytes.decode, fragments))
         ids, ends = [], []
-        for fragment, is_plain in zip(fragments, are_plain):
+        for fragment, text, is_plain in zip(fragments, texts, map(self._plain_word.fullmatch, texts)):
             if is_plain:
-                ids += map(id_of, merge(space + fragment[1:].decode()))
-            elif (normal := next(normals))[:1] == " " and normal[1:].isalpha():
-                ids += map(id_of, merge(space + spell(normal[1:].encode())))
+                ids += map(id_of, merge(space + (text[1:] if text.isascii() else spell(fragment[1:]))))
             else:
-                ids += tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+                ids += tokenizer.encode(text, add_special_tokens=False).ids
             ends.append(len(ids))
         n_stored = self._ids.offsets[first]
         values = written(self._ids.values, n_stored, ids)

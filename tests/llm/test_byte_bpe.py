@@ -40,6 +40,13 @@ def test_fragments_give_the_ids_of_whole_texts(bpe, word_encoder, by_ranks, text
     assert encoded(word_encoder, texts) == whole
 
 
+def test_every_short_character_is_cut_and_folded_as_the_libraries_do(bpe, word_encoder, by_ranks):
+    texts = ["_, a_b\t__. A_\v\n_=\u0338 _\u0301!".replace("_", chr(point)) for point in range(0x900)]
+    assert encoded(bpe.encoder, texts) == list(map(by_ranks.encode_ordinary, texts))
+    whole = [word_encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded(word_encoder, texts) == whole
+
+
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_piece():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259}
     assert encoded(ByteBpe.from_ranks(ranks).encoder, ["abcd", "abcde"]) == [[259], [97, 256, 100, 101]]
