@@ -5,7 +5,7 @@
    keys, so two signatures within the radius always meet at some hub.
 3. A hub's members are compared in tiles of bounded size, by signature distance and then by their sets. A tile
    skips the pairs that it has already connected, and returns one link per document, never its pairs.
-4. A hub too large for one tile is first cut into separate tiles that each include the hub's own document. That
+4. A hub too large for one tile is first cut into smaller tiles that each include the hub's own document. That
    connects a large group of near copies in linear time. Members that share too few shingles with other components
    are then set aside, which disposes of a large group with only a passage in common, again in linear time.
 5. Those still left outside such a hub's main component are compared with all the rest, tile by tile. So nothing is
@@ -32,6 +32,8 @@ from riskloom.runtime import materialize, release_shuffles
 KEYS_PER_CHUNK = 1_000_000
 # In a tile a document weighs this much beside its text, which bounds the documents and so the pairs in a tile.
 DOCUMENT_WEIGHT = 4096
+# A large hub is first cut into tiles so many times smaller. No member is repeated there, so that only saves pairs.
+FIRST_CUT = 4
 MAX_MISS_PROBABILITY = 1e-5
 
 # The `version` is a hash of the text, which tells apart the rows that share an id.
@@ -141,9 +143,9 @@ def _connect(candidates: DataFrame, copies: DataFrame, similarity: Similarity) -
     members = candidates.withColumn("hub", F.explode("hubs")).drop("hubs")
     own_version = F.when(F.col(ID) == F.col("hub"), F.col("version"))
     sizes = members.groupBy("hub").agg(
-        _n_blocks(F.sum("weight"), similarity).alias("n_blocks"), F.min(own_version).alias("centre")
+        _n_blocks(FIRST_CUT * F.sum("weight"), similarity).alias("n_blocks"), F.min(own_version).alias("centre")
     )
-    large = Lookup.measured(materialize(sizes.where("n_blocks > 1")), "hub")
+    large = Lookup.measured(materialize(sizes.where(F.col("n_blocks") > FIRST_CUT)), "hub")
 
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     own_blocks = F.when(own_version == F.col("centre"), F.sequence(F.lit(0), n_blocks - 1))
