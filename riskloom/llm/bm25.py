@@ -16,6 +16,10 @@ class Bm25Index:
     Scores are relative: 1 is what an entry scores for a query that holds all of its terms. One threshold then
     suits short and long entries alike. The postings of a term are cut into blocks, one for each range of
     `block_size` entries, and each block knows its largest score.
+
+    Attributes:
+        least_scores: The least that one place of each entry adds to its score. A query that holds the terms of `n`
+            of the entry's places scores at least `n` times this, however common or repeated they are.
     """
 
     def __init__(self, entries: Ragged, block_size: int = 16):
@@ -30,6 +34,8 @@ class Bm25Index:
         scores = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_length))
         self._scores = scores / np.bincount(holders, scores)[holders]
         self._slots = holders % block_size
+        self.least_scores = np.ones(len(lengths))
+        np.minimum.at(self.least_scores, holders, self._scores / frequencies)
 
         # Blocks are found by (term, range) but numbered by (range, term), so sorting cursors sorts them by range.
         self._block_keys, firsts, sizes = np.unique(
@@ -69,6 +75,12 @@ class Bm25Index:
             cursors = np.sort((queries << 32 | blocks)[blocks >= 0], kind="stable")
         return tuple(map(np.concatenate, zip(*found)))
 
+    def search_each(self, queries: np.ndarray, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like `search`, with a threshold for each entry."""
+        queries, entries, scores = self.search(queries, terms, thresholds.min(initial=1))
+        reached = scores >= thresholds[entries] - _SLACK
+        return queries[reached], entries[reached], scores[reached]
+
     def _to_pivots(self, queries: np.ndarray, blocks: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Move sorted cursors up to their query's pivot range, and drop the queries that have none."""
         firsts = np.flatnonzero(starts_run(queries))

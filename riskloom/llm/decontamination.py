@@ -19,9 +19,6 @@ from riskloom.operators.cohorts import union_all
 from riskloom.operators.joins import Lookup, join_lookups
 from riskloom.runtime import materialize
 
-# Items are indexed in segments of at most this many words. Passages are twice as long and overlap by half, so a
-# segment that stands anywhere in a document lies whole within one of its passages.
-SEGMENT_WORDS = 64
 # The most item text in one broadcast index. A larger benchmark is searched as several indexes.
 INDEX_BYTES = 8 << 20
 
@@ -31,7 +28,6 @@ class LeakCriteria:
     """When a document counts as holding a test item. Case and punctuation never matter.
 
     Attributes:
-        min_score: The share of a segment's own BM25 score that some passage must reach for the item to be checked.
         gram_words: A word of the item overlaps if it lies in a run of this many words that the document has too.
             A shorter question or answer must occur whole.
         min_overlap: The share of overlapping words with which the question, or the answer, has leaked.
@@ -39,25 +35,34 @@ class LeakCriteria:
             A shorter item must overlap entirely.
     """
 
-    min_score: float = 0.4
     gram_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 10
 
 
 class ItemIndex:
-    """Some test items, indexed for retrieval and kept whole for checking."""
+    """Some test items, indexed for retrieval and kept whole for checking.
+
+    Questions and answers are separate BM25 entries. Their terms are word n-grams, as in checking, and a query is a
+    whole text. An entry's threshold is the least that a leak can score there, so retrieval loses none.
+    """
 
     def __init__(self, items: pa.Table, criteria: LeakCriteria):
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
         parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         words = folded_words([text.encode() for pair in parts for text in pair])
         self._parts = Ragged(words.hashes, words.offsets)
-        starts, lengths = words.offsets[:-1:2], np.diff(words.offsets[::2])
-        n_segments = -(-lengths // SEGMENT_WORDS)
-        self._item_of = item = np.repeat(np.arange(len(lengths)), n_segments)
-        cuts = starts[item] + ranges(0, n_segments) * lengths[item] // n_segments[item]
-        self._index = Bm25Index(Ragged(words.hashes, np.append(cuts, len(words))))
+        n_needed = _fewest_shared_grams(words.counts, criteria)
+        indexed = np.flatnonzero(n_needed)
+        widths = np.minimum(words.counts[indexed], criteria.gram_words)
+        self._item_of, self._widths = indexed // 2, sorted({criteria.gram_words, *widths.tolist()})
+        n_grams = words.counts[indexed] - widths + 1
+        firsts, grams = ranges(words.offsets[indexed], n_grams), np.zeros(n_grams.sum(), np.uint64)
+        for width in self._widths:
+            has_width = np.repeat(widths == width, n_grams)
+            grams[has_width] = hash_windows(words.hashes, width)[firsts[has_width]]
+        self._index = Bm25Index(Ragged(grams, offsets_of(n_grams)))
+        self._thresholds = n_needed[indexed] * self._index.least_scores
 
     def leaks(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """Return for each text its leaked items: id, best score, question overlap and answer overlap."""
@@ -69,18 +74,15 @@ class ItemIndex:
         return leaks
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """Query with every passage, and return the best score of each text and item, in their order."""
-        passage_offsets = offsets_of(np.maximum(-(-words.counts // SEGMENT_WORDS) - 1, 1))
-        terms = self._index.term_numbers(words.hashes)
-        known = np.flatnonzero(terms >= 0)
-        owners = words.owners[known]
-        later = passage_offsets[owners] + (known - words.offsets[owners]) // SEGMENT_WORDS
-        passages = np.maximum(later - 1, passage_offsets[owners]), np.minimum(later, passage_offsets[owners + 1] - 1)
-        passages, segments, scores = self._index.search(
-            np.concatenate(passages), np.tile(terms[known], 2), self._criteria.min_score
-        )
-        docs = np.searchsorted(passage_offsets, passages, "right") - 1
-        return dict(sorted(zip(zip(docs.tolist(), self._item_of[segments].tolist()), scores.clip(max=1).tolist())))
+        """Query with every text, and return the best score of each text and item, in their order."""
+        owners, known = [], []
+        for width in self._widths:
+            firsts, grams = words.windows(width)
+            terms = self._index.term_numbers(grams)
+            owners.append(words.owners[firsts[terms >= 0]])
+            known.append(terms[terms >= 0])
+        docs, entries, scores = self._index.search_each(np.concatenate(owners), np.concatenate(known), self._thresholds)
+        return dict(sorted(zip(zip(docs.tolist(), self._item_of[entries].tolist()), scores.clip(max=1).tolist())))
 
     def _confirm(self, hashes: np.ndarray, candidates: dict[int, float]) -> list[tuple]:
         criteria, leaks = self._criteria, []
@@ -122,6 +124,21 @@ def drop_contaminated(
     return _with_leaks(docs, items, criteria, index_bytes).where(F.size("leaks") == 0).select("row.*")
 
 
+def _fewest_shared_grams(lengths: np.ndarray, criteria: LeakCriteria) -> np.ndarray:
+    """Return a number of n-grams for each part, such that a leak shares as many with one part; 0 if it needs no search.
+
+    `lengths` alternates between questions and answers. A tiny part, such as the answer "yes", stands in countless
+    texts but is no leak alone. Its item is found by the words that the other part has to add.
+    """
+    partners = np.arange(len(lengths)) ^ 1
+    others = lengths[partners]
+    min_words = np.minimum(criteria.min_words, lengths + others)
+    is_tiny = (lengths < others) & (lengths < np.minimum(criteria.gram_words, min_words))
+    n_words = np.where(is_tiny[partners], min_words - others, (criteria.min_overlap * lengths).astype(np.int64))
+    n_grams = -(-n_words // criteria.gram_words)
+    return np.where(is_tiny | (lengths == 0), 0, np.maximum(n_grams, 1))
+
+
 def _with_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> DataFrame:
     """Return each input `row` as a struct, beside its `leaks`.
 
