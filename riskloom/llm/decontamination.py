@@ -33,11 +33,24 @@ class LeakCriteria:
         min_overlap: The share of overlapping words with which the question, or the answer, has leaked.
         min_words: The fewest overlapping words in all, so that a short answer or a stock phrase is no leak.
             A shorter item must overlap entirely.
+        run_words: An item has also leaked, whatever its overlaps, if the document has this many of its words in a
+            row. The run may go on from the question into the answer.
     """
 
     gram_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 10
+    run_words: int = 13
+
+    @property
+    def half_run_words(self) -> int:
+        """The fewest words that a run has in the part that holds most of it."""
+        return math.ceil(self.run_words / 2)
+
+    @property
+    def term_words(self) -> int:
+        """The length of the n-grams that are searched: every overlap holds one, and so does a run's longer half."""
+        return min(self.gram_words, self.half_run_words)
 
 
 class ItemIndex:
@@ -54,8 +67,8 @@ class ItemIndex:
         self._parts = Ragged(words.hashes, words.offsets)
         n_needed = _fewest_shared_grams(words.counts, criteria)
         indexed = np.flatnonzero(n_needed)
-        widths = np.minimum(words.counts[indexed], criteria.gram_words)
-        self._item_of, self._widths = indexed // 2, sorted({criteria.gram_words, *widths.tolist()})
+        widths = np.minimum(words.counts[indexed], criteria.term_words)
+        self._item_of, self._widths = indexed // 2, sorted({criteria.term_words, *widths.tolist()})
         n_grams = words.counts[indexed] - widths + 1
         firsts, grams = ranges(words.offsets[indexed], n_grams), np.zeros(n_grams.sum(), np.uint64)
         for width in self._widths:
@@ -88,17 +101,21 @@ class ItemIndex:
         criteria, leaks = self._criteria, []
         grams_of_text = cache(lambda width: np.sort(hash_windows(hashes, width)))
 
+        def shared_starts(words: np.ndarray, width: int) -> np.ndarray:
+            own, grams = hash_windows(words, width), grams_of_text(width)
+            return np.flatnonzero(np.searchsorted(grams, own) < np.searchsorted(grams, own, "right"))
+
         def n_overlapping(part: np.ndarray) -> int:
             width = min(criteria.gram_words, len(part))
-            own, grams = hash_windows(part, width), grams_of_text(width)
-            is_found = np.searchsorted(grams, own) < np.searchsorted(grams, own, "right")
-            return np.count_nonzero(covered(np.flatnonzero(is_found), width, len(part)))
+            return np.count_nonzero(covered(shared_starts(part, width), width, len(part)))
 
         for item, score in candidates.items():
             parts = self._parts.row(2 * item), self._parts.row(2 * item + 1)
             counts = list(map(n_overlapping, parts))
             overlaps = [count / max(len(part), 1) for count, part in zip(counts, parts)]
-            if max(overlaps) >= criteria.min_overlap and sum(counts) >= min(criteria.min_words, sum(map(len, parts))):
+            min_words = min(criteria.min_words, sum(map(len, parts)))
+            overlaps_enough = max(overlaps) >= criteria.min_overlap and sum(counts) >= min_words
+            if overlaps_enough or len(shared_starts(np.concatenate(parts), criteria.run_words)):
                 leaks.append((self._ids[item], round(score, 9), *overlaps))
         return leaks
 
@@ -133,9 +150,9 @@ def _fewest_shared_grams(lengths: np.ndarray, criteria: LeakCriteria) -> np.ndar
     partners = np.arange(len(lengths)) ^ 1
     others = lengths[partners]
     min_words = np.minimum(criteria.min_words, lengths + others)
-    is_tiny = (lengths < others) & (lengths < np.minimum(criteria.gram_words, min_words))
+    is_tiny = (lengths < others) & (lengths < np.minimum(criteria.term_words, min_words))
     n_words = np.where(is_tiny[partners], min_words - others, (criteria.min_overlap * lengths).astype(np.int64))
-    n_grams = -(-n_words // criteria.gram_words)
+    n_grams = np.minimum(-(-n_words // criteria.term_words), criteria.half_run_words - criteria.term_words + 1)
     return np.where(is_tiny | (lengths == 0), 0, np.maximum(n_grams, 1))
 
 
