@@ -14,24 +14,24 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cache, cached_property, partial, reduce
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.encoders.base import Encoder, Stage
 from riskloom.models.trees import Forest, leaf_values, split_gains
-from riskloom.runtime import ship_package
+from riskloom.runtime import materialize, ship_package
 from riskloom.schema import KEY, LABEL, VECTOR, WEIGHT
 
 N_BINS = 32
-# The borders of the bins are quantiles of about this many rows. Everything else is learned from all rows.
-BORDER_SAMPLE_ROWS = 20_000
+# Up to this many rows one task ranks all values of a feature, which takes fewer jobs. The borders do not depend on it.
+ONE_TASK_ROWS = 20_000
 BLOCK_ROWS = 4096
 # Gradients are counted in whole multiples of this, which makes their sums exact, and so the same in any order.
 _GRID = 2.0**-16
@@ -226,13 +226,39 @@ class _AssemblyLine:
 
 def _bin_borders(rows: DataFrame, n_rows: int) -> list[np.ndarray]:
     """Return each feature's distinct quantiles below its maximum. A value on a border lies in the lower bin."""
-    sample = rows.where(F.pmod("draw", F.lit(n_rows)) < BORDER_SAMPLE_ROWS)
-    ranks = [step / N_BINS for step in range(N_BINS + 1)]
-    values = sample.select(F.posexplode(VECTOR).alias("feature", "value"))
-    quantiles = values.groupBy("feature").agg(F.percentile("value", ranks)).collect()
+    shares = [step / N_BINS for step in range(N_BINS + 1)]
+    values = rows.select(F.posexplode(VECTOR).alias("feature", "value"))
+    if n_rows <= ONE_TASK_ROWS:
+        quantiles = values.groupBy("feature").agg(F.percentile("value", shares)).collect()
+    else:
+        quantiles = _values_at(values, n_rows, [share * (n_rows - 1) for share in shares])
     return [np.unique(own)[:-1] for _, own in sorted(quantiles)]
 
 
+def _values_at(values: DataFrame, n_rows: int, places: list[float]) -> list[tuple[int, list[float]]]:
+    """Return each feature with what stands at `places` among its `n_rows` sorted values, interpolating between two.
+
+    No task needs a whole feature: equal values are tallied, the tallies are cut into consecutive ranges, and each
+    range counts on from the total of those before it.
+    """
+    tallies = values.groupBy("feature", "value").count()
+    ranges = materialize(tallies.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("range").sum("count").collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
+    so_far = Window.partitionBy("range").orderBy("feature", "value").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.lit(list(starts))[F.col("range")] + F.sum("count").over(so_far) - F.col("feature").cast("long") * n_rows
+    wanted = sorted({rounded(place) for place in places for rounded in (math.floor, math.ceil)})
+    held = F.filter(F.lit(wanted), lambda rank: (F.col("end") - F.col("count") <= rank) & (rank < F.col("end")))
+    hits = ranges.withColumn("end", end).select("feature", F.explode(held), "value").collect()
+    ranked = {(feature, rank): value for feature, rank, value in hits}
+
+    def at(feature: int, place: float) -> float:
+        low, high = ranked[feature, math.floor(place)], ranked[feature, math.ceil(place)]
+        return low if low == high else (1 - place % 1) * low + place % 1 * high
+
+    return [(feature, [at(feature, place) for place in places]) for feature in {feature for feature, _ in ranked}]
+
+
 def _blocks(borders: list[np.ndarray], rows: Iterable[Row]) -> Iterator[_Block]:
     rows = iter(rows)
     while batch := list(islice(rows, BLOCK_ROWS)):

@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from riskloom.evaluation.auc import roc_auc
+from riskloom.models.boosting import N_BINS, _bin_borders
 from riskloom.models.learners import Boosting
 from riskloom.models.preparation import coded, vectorize
 from riskloom.models.training import fit_model, fitted_learner
 from riskloom.models.trees import RIDGE, leaf_values, split_gains
 from riskloom.runtime import materialize
+from riskloom.schema import VECTOR
 from tests.support import by_key
 
 
@@ -74,3 +76,12 @@ def test_rows_of_one_class_and_constant_features_give_a_constant_score(spark):
     table = spark.range(3).selectExpr("id AS person_id", "1D AS x", "0D AS train_label")
     scores = by_key(fit_model(table, Boosting(3, 2, 0.1, trees_per_pass=2).learner(), coded()).transform(table), "prob")
     assert len(set(scores.values())) == 1 and 0 < scores[0] < 0.125
+
+
+def test_borders_are_the_exact_quantiles_of_all_rows_of_a_large_table(spark, as_if_large):
+    n_rows = 50_000
+    features = ["sqrt(id)", "id % 3", "7", *(f"double(id = {only})" for only in range(4))]
+    rows = spark.range(n_rows).selectExpr(f"array({', '.join(features)}) AS {VECTOR}", "xxhash64(id) AS draw")
+    spread, tied, constant, *rare = (own.tolist() for own in _bin_borders(rows, n_rows))
+    assert rare == [[0]] * 4 and tied == [0, 1] and constant == []
+    assert spread == pytest.approx(np.quantile(np.sqrt(np.arange(n_rows)), np.arange(N_BINS) / N_BINS), rel=1e-12)
