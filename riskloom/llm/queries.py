@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from riskloom.llm import byte_bpe, quality, token_store
 from riskloom.llm.batches import ID, TEXT, text_or_empty
 from riskloom.llm.decontamination import find_leaks
+from riskloom.llm.fill_in_middle import fill_in_middle
 from riskloom.llm.language import identify_language, learn_language_filters
 from riskloom.llm.license_rules import FAMILY_NAMES, SIGNATURES
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.near_duplicates import Similarity, find_near_duplicates
+from riskloom.llm.periodic_runs import find_runs, strongest_run
+from riskloom.llm.pii import find_pii
+from riskloom.llm.pii_parsers import BASIC_RECOGNIZERS
 from riskloom.llm.substrings import find_repeats
 from riskloom.llm.text_measures import Measures, words_of
 from riskloom.llm.token_counts import TokenCounter, count_tokens
@@ -140,5 +144,43 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(ID, "contaminated", F.size("leaks").cast("long").alias("n_items"), item_ids, *best)
 
 
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Count each text's loops, describe the one that repeats most often, and digest the runs and the words left."""
+    found = find_runs(docs.select(ID, TEXT)).withColumn("strongest", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        ID,
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words_of(F.col("collapsed_text")), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List the spans of personal data in every text. Emails, IP addresses, cards and phones are also counted."""
+    kinds = [recognizer.kind for recognizer in BASIC_RECOGNIZERS]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        fields = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(fields, ",")
+
+    return find_pii(read_documents(spark, folder)).select(
+        ID,
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("pii")).alias("spans"),
+    )
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every text for fill-in-the-middle training, and digest the example and the text restored from it."""
+    return fill_in_middle(read_documents(spark, folder), with_output=False).withColumnRenamed("n_units", "n")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col(ID).cast("string")) % 3 == 1

@@ -11,6 +11,8 @@ from riskloom.llm.byte_bpe import decode, encode
 from riskloom.llm.decontamination import find_leaks
 from riskloom.llm.language import LanguageFilters, identify_language
 from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.periodic_runs import find_runs
+from riskloom.llm.pii import find_pii
 from riskloom.llm.quality import RULES, Step, judge_quality
 from riskloom.llm.substrings import find_repeats
 from riskloom.llm.token_counts import count_tokens
@@ -22,8 +24,10 @@ RESULTS = {
     "language": ["lang_pred", "score"],
     "leaks": ["contaminated", "leaks"],
     "licenses": ["n_words", "detections", "licenses", "score"],
+    "pii": ["pii"],
     "quality": ["n_words", "kept", "rejected_by"],
     "repeats": ["n_words", "n_removed", "repeats", "kept_text"],
+    "runs": ["n_words", "runs", "collapsed_text"],
 }
 OTHER_COLUMNS = ["chunk", "others", "row", "receiver", "col", "a.b `c`"]
 
@@ -37,8 +41,10 @@ def operators(spark, bpe, counter):
         "language": lambda docs: identify_language(docs, LanguageFilters(("xx",), np.zeros((1, 8), np.uint8))),
         "leaks": lambda docs: find_leaks(docs, items),
         "licenses": scan_licenses,
+        "pii": find_pii,
         "quality": lambda docs: judge_quality(docs, [Step(rule, 1, 0) for rule in RULES]),
         "repeats": find_repeats,
+        "runs": find_runs,
     }
 
 
