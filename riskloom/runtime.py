@@ -1,6 +1,7 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import gc
+import hashlib
 import io
 import tempfile
 import uuid
@@ -59,6 +60,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def digest_of(*values: object) -> str:
+    """Return a short name that is the same in every run for values that print alike."""
+    return hashlib.blake2b(repr(values).encode(), digest_size=8).hexdigest()
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute `table` once into the shared folder, where it outlives any executor, and cut its lineage."""
     spark = table.sparkSession

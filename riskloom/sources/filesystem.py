@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import json
+import uuid
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,3 +41,35 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     stream.write(content)
     stream.close()
     return file_system.makeQualified(location).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, failing if that is taken."""
+    file_system, destination = hadoop_path(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target} already exists.")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(hadoop_path(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a small JSON file that appears whole or not at all, failing if it already exists."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    create_file(spark, draft, json.dumps(record).encode())
+    move(spark, draft, f"{path}.json")
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read what `write_record` wrote."""
+    file_system, location = hadoop_path(spark, f"{path}.json")
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def list_records(spark: SparkSession, folder: str) -> list[str]:
+    """List the names of the whole records inside a folder, in order."""
+    return [name.removesuffix(".json") for name in list_names(spark, folder) if name.endswith(".json")]

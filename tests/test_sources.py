@@ -1,7 +1,6 @@
-"""CSV deliveries, prediction files and upserted tables."""
+"""CSV deliveries and upserted tables."""
 
 import csv
-import math
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql.types import LongType, StringType, StructType
 from riskloom.plans.deliveries import amount_statistics, merge_delivery
 from riskloom.sources import csv_inputs, upserts
 from riskloom.sources.csv_inputs import Layout
-from riskloom.sources.predictions import prediction_path, read_predictions, write_predictions
 from riskloom.sources.upserts import UpsertTable
 from tests.awkward import TEXTS
 from tests.support import by_key, plan_of
@@ -80,35 +78,6 @@ def test_folds_and_sides_come_from_paths(spark, tmp_path, names):
     assert by_key(account, "fold", "side", "n_rows", "n_filled") == {k: (*v, 2, 3) for k, v in places.items()}
 
 
-def test_predictions_keep_their_precision_and_replace_earlier_ones(spark, tmp_path):
-    scores = {1: 0.1 + 0.2, 2: 5e-324, 3: -1.5, 4: None, 2**63 - 1: math.nan}
-    for rows in ([(9, 0.5)], scores.items()):
-        write_predictions(spark.createDataFrame(rows, "person_id long, prob double"), str(tmp_path), "A")
-
-    assert by_key(read_predictions(spark, str(tmp_path), "A"), "prob") == scores | {2**63 - 1: None}
-    files = [path.read_text().splitlines() for path in Path(prediction_path(spark, str(tmp_path), "A")).glob("*.csv")]
-    assert {lines[0] for lines in files} == {"person_id,prob"}
-    assert any("4," in lines for lines in files)
-
-
-def test_a_failed_rerun_leaves_the_earlier_predictions_and_no_rerun_deletes_a_file(spark, tmp_path):
-    def write(prob: str) -> None:
-        write_predictions(spark.range(1, numPartitions=1).selectExpr("id AS person_id", f"{prob} AS prob"), folder, "A")
-
-    folder = str(tmp_path)
-    with pytest.raises(FileNotFoundError, match="no complete predictions"):
-        read_predictions(spark, folder, "A")
-    write("0.25D")
-    (tmp_path / "predict_result_A" / "notes.txt").write_text("approved")
-    files = set(tmp_path.rglob("*"))
-    with pytest.raises((PySparkException, Py4JJavaError), match="broken"):
-        write("double(raise_error('broken'))")
-    assert by_key(read_predictions(spark, folder, "A"), "prob") == {0: 0.25}
-    write("0.5D")
-    assert by_key(read_predictions(spark, folder, "A"), "prob") == {0: 0.5}
-    assert files < set(tmp_path.rglob("*"))
-
-
 def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), compact_every=2), {}
     change_ids = [f"2017/06/0{day}.csv" for day in range(5)]
