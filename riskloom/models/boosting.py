@@ -1,85 +1,87 @@
-"""Gradient-boosted trees with log loss, fitted in few passes over the rows.
+"""Gradient-boosted trees that are fitted in few passes over the rows, any number of models at a time.
 
-`pyspark.ml` makes one pass, and so one Spark job, for each level of each tree: 750 in a row for 150 trees of depth
-five. Here trees grow on an assembly line. A pass gathers histograms for the roots of a new group of trees, for the
-second level of the group before it, and so on, and the leaf sums of the oldest group. The same fit takes 24 jobs.
+`pyspark.ml` makes one pass, and so one Spark job, for each level of each tree of each model: 3,750 for five folds of
+150 trees of depth five. Here trees grow on an assembly line. A pass gathers histograms for the roots of a new group
+of trees, for the second level of the group before it, and so on, and the leaf sums of the oldest group. Each model
+has a line of its own, and all lines share the passes. The same five fits take 24.
 
 Every tree is still grown on its own sample of all rows, and its leaves correct all the trees before it. What
 differs is that a split is chosen with the gradients of the trees finished by then, which lag by a few groups. That
-matters little at a small learning rate. The trees of a group differ only by their samples, so they need sampling.
+matters little at a small learning rate. The trees of a group differ only by their samples, so without sampling a
+group should be one tree.
 """
 
-import gc
-import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, cached_property, partial, reduce
-from itertools import accumulate, islice
-from typing import NamedTuple
+from functools import cached_property, partial, reduce
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.encoders.base import Encoder, Stage
+from riskloom.encoders.base import Stage
+from riskloom.models.binning import Binning
+from riskloom.models.passes import GRID, WEIGHTS, Blocks, JointLearner, LabelTotals, Sums, as_matrix
 from riskloom.models.trees import Forest, leaf_values, split_gains
-from riskloom.runtime import materialize, ship_package
-from riskloom.schema import KEY, LABEL, VECTOR, WEIGHT
+from riskloom.runtime import ship_package
+from riskloom.schema import KEY, LABEL, VECTOR
 
-N_BINS = 32
-# Up to this many rows one task ranks all values of a feature, which takes fewer jobs. The borders do not depend on it.
-ONE_TASK_ROWS = 20_000
-BLOCK_ROWS = 4096
-# Gradients are counted in whole multiples of this, which makes their sums exact, and so the same in any order.
-_GRID = 2.0**-16
+# Once so many more trees are finished, their steps are added to the stored margins. No pass walks more than these.
+CARRY_EVERY = 32
 
-Sums = tuple[np.ndarray, ...]
+Loss = Literal["logistic", "squared"]
 
 
 @dataclass(eq=False)
-class PipelinedBooster(Encoder):
+class PipelinedBooster(JointLearner):
     """Fits `BoostedTrees` to rows with a key, `features`, `weight` and a `train_label` from 0 to 1.
 
     The attributes are those of `Boosting`, and the number of trees that start in each pass. The result depends on
-    the rows and the seed alone, not on how the rows are partitioned. Tasks keep no state between passes.
+    the rows and the seed alone, not on how the rows are partitioned. Models that are fitted jointly share their bins,
+    which are learned from the features of all rows, and nothing else.
     """
 
     n_trees: int
     depth: int
     rate: float
     sample: float = 1.0
+    loss: Loss = "logistic"
     min_leaf_rows: int = 20
     seed: int = 0
     trees_per_pass: int = 8
 
-    def _fit(self, dataset: DataFrame) -> "BoostedTrees":
-        ship_package(dataset.sparkSession)
+    def fit_jointly(self, examples: DataFrame, n_models: int) -> list["BoostedTrees"]:
+        """Fit a model for each of the `weights`. The number of jobs does not depend on how many there are."""
         draw = F.xxhash64(F.lit(self.seed), KEY).alias("draw")
-        rows = dataset.select(vector_to_array(F.col(VECTOR)).alias(VECTOR), LABEL, WEIGHT, draw)
-        shares = F.col(LABEL), 1 - F.col(LABEL)
-        exact_sums = [F.sum(F.round(F.col(WEIGHT) * share / _GRID)) * _GRID for share in shares]
-        n_rows, positive, negative = rows.agg(F.count("*"), *exact_sums).first()
-        base, borders = math.log((positive + 0.5) / (negative + 0.5)), _bin_borders(rows, n_rows)
-
-        blocks = rows.rdd.mapPartitions(partial(_blocks, borders)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            line = _AssemblyLine(self, base, borders)
-            while line.n_finished < self.n_trees:
-                line.advance(blocks.mapPartitions(line.sums_of_blocks).treeReduce(_added, depth=3))
-        finally:
-            blocks.unpersist()
-        return BoostedTrees(base, {name: array.tolist() for name, array in vars(line.finished_forest()).items()})
+        rows = examples.select(vector_to_array(F.col(VECTOR)).alias(VECTOR), LABEL, WEIGHTS, draw)
+        n_rows, weights, labels = LabelTotals.of(rows, n_models)
+        bases = np.log((labels + 0.5) / (weights - labels + 0.5)) if self.loss == "logistic" else labels / weights
+        binning = Binning.of(rows, n_rows)
+
+        blocks = Blocks.of(rows, partial(_Block.of, binning, bases))
+        lines, n_carried = [_AssemblyLine(self, binning) for _ in bases], 0
+        while (n_finished := lines[0].n_finished) < self.n_trees:
+            if n_finished - n_carried >= CARRY_EVERY:
+                blocks, n_carried = blocks.changed(partial(_caught_up, lines)), n_finished
+            sums = blocks.total(partial(_sums_for_all, lines))
+            for model, line in enumerate(lines):
+                line.advance(sums[model::n_models])
+        return [line.model(base) for line, base in zip(lines, bases.tolist(), strict=True)]
 
 
 @dataclass(eq=False)
 class BoostedTrees(Stage):
-    """Adds `prediction`, the probability whose log-odds are `base` plus the steps of a `Forest` given as `arrays`."""
+    """Adds `prediction`. A row's margin is `base` plus the steps of a `Forest` that is given as `arrays`.
+
+    With the logistic loss the margin is the log-odds of the prediction, and with the squared loss the prediction.
+    """
 
     base: float
     arrays: Mapping[str, list]
+    loss: Loss = "logistic"
 
     @cached_property
     def forest(self) -> Forest:
@@ -92,11 +94,12 @@ class BoostedTrees(Stage):
         return gains / (gains.sum() or 1)
 
     def with_margins(self, dataset: DataFrame, name: str) -> DataFrame:
-        """Add the array of each row's log-odds after one tree, after two trees, and so on."""
+        """Add the array of each row's margins after one tree, after two trees, and so on."""
         return dataset.withColumn(name, self._margins(dataset, slice(None)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("prediction", 1 / (1 + F.exp(-self._margins(dataset, slice(-1, None))[0])))
+        margin = self._margins(dataset, slice(-1, None))[0]
+        return dataset.withColumn("prediction", 1 / (1 + F.exp(-margin)) if self.loss == "logistic" else margin)
 
     def _margins(self, dataset: DataFrame, stages: slice) -> Column:
         ship_package(dataset.sparkSession)
@@ -104,20 +107,36 @@ class BoostedTrees(Stage):
 
         @F.arrow_udf("array<double>")
         def margins(vectors: pa.Array) -> pa.Array:
-            rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-            staged = (base + forest.steps(rows).cumsum(axis=0))[stages].T
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * staged.shape[1], staged.ravel())
+            staged = (base + forest.steps(as_matrix(vectors)).cumsum(axis=0))[stages].T
+            offsets = np.arange(len(staged) + 1, dtype=np.int32) * staged.shape[1]
+            return pa.ListArray.from_arrays(offsets, staged.ravel())
 
         return margins(vector_to_array(F.col(VECTOR)))
 
 
 class _Block(NamedTuple):
-    """Some rows, with the number of its bin in place of each value."""
+    """Some rows, with bins in place of values, and each model's weights and its margins after `n_trees` trees."""
 
     bins: np.ndarray
     labels: np.ndarray
+    draws: np.ndarray
     weights: np.ndarray
+    margins: np.ndarray
+    n_trees: int = 0
+
+    @classmethod
+    def of(cls, binning: Binning, bases: np.ndarray, rows: pa.RecordBatch) -> "_Block":
+        bins, draws = binning.bins(as_matrix(rows[VECTOR])), rows["draw"].to_numpy().view(np.uint64)
+        return cls(bins, rows[LABEL].to_numpy(), draws, as_matrix(rows[WEIGHTS]).T, np.outer(bases, np.ones(len(rows))))
+
+
+class _Slopes(NamedTuple):
+    """The rows of a block that one model learns from, with the derivatives of its loss in steps of the grid."""
+
+    bins: np.ndarray
     draws: np.ndarray
+    gradients: np.ndarray
+    curvatures: np.ndarray
 
 
 class _Group(NamedTuple):
@@ -131,151 +150,125 @@ class _Group(NamedTuple):
 class _AssemblyLine:
     """The state of a fit. Tasks get a copy to compute sums over their rows, and the total advances the original."""
 
-    def __init__(self, settings: PipelinedBooster, base: float, borders: list[np.ndarray]):
-        self._settings, self._base = settings, base
-        self._borders = np.concatenate([np.append(own, np.inf) for own in borders])
-        self._bin_offsets = np.cumsum([0, *(len(own) + 1 for own in borders)])
+    def __init__(self, settings: PipelinedBooster, binning: Binning):
+        self._settings, self._binning = settings, binning
         self._forest = Forest.unsplit(settings.n_trees, settings.depth)
         self._salts = np.random.default_rng(settings.seed).integers(0, 2**64, settings.n_trees, np.uint64) | 1
         self.n_finished, self._n_started = 0, 0
         self._growing, self._grown = self._new_groups(), np.zeros(0, np.int64)
 
-    def sums_of_blocks(self, blocks: Iterable[_Block]) -> list[Sums]:
-        """Return the total of the blocks' sums, in as few bytes as hold it; nothing if there are no blocks."""
-        _shorten_garbage_collection()
-        sums = map(self._sums, blocks)
-        return [tuple(map(_narrowed, reduce(_added, sums, first))) for first in islice(sums, 1)]
+    def margins(self, block: _Block, model: int) -> np.ndarray:
+        """Return the margins of a block's rows after all finished trees."""
+        steps = self._forest.steps(block.bins, np.arange(block.n_trees, self.n_finished))
+        return reduce(np.add, steps, block.margins[model])
+
+    def sums(self, block: _Block, model: int) -> Sums:
+        """Return a block's part of what `advance` needs. Rows without weight add nothing, not even to the counts."""
+        margins, weights = self.margins(block, model), block.weights[model]
+        if self._settings.loss == "logistic":
+            chances = 1 / (1 + np.exp(-margins))
+            derivatives = chances - block.labels, chances * (1 - chances)
+        else:
+            derivatives = margins - block.labels, 1.0
+        columns = block.bins, block.draws, *(np.round(weights * derivative / GRID) for derivative in derivatives)
+        slopes = _Slopes(*(column[weights > 0] for column in columns))
+        return *self._histograms(slopes), *self._leaf_sums(slopes)
 
     def advance(self, sums: Sums) -> None:
         """Finish the trees that are fully grown, add a level to the others, and start new ones."""
         gradients, curvatures, n_rows, by_leaf, by_pair = sums
-        histograms = np.stack([gradients * _GRID, curvatures * _GRID, n_rows])
-        self._forest.values[self._grown] = leaf_values(by_leaf * _GRID, by_pair * _GRID, self._settings.rate)
+        self._forest.values[self._grown] = leaf_values(by_leaf * GRID, by_pair * GRID, self._settings.rate)
         self.n_finished += len(self._grown)
+
+        histograms, totals = np.split(np.stack([gradients * GRID, curvatures * GRID, n_rows]), [-1], axis=2)
+        firsts = self._binning.offsets[:-1]
+        histograms[:, :, firsts + self._binning.usual] = totals - np.add.reduceat(histograms, firsts, axis=2)
         ends = np.cumsum([group.is_open.sum() for group in self._growing], dtype=int)
         groups = list(map(self._split, self._growing, np.split(histograms, ends, axis=1)))
         is_done = groups and groups[0].level == self._settings.depth
         self._grown = groups.pop(0).trees if is_done else np.zeros(0, np.int64)
         self._growing = groups + self._new_groups()
 
-    def finished_forest(self) -> Forest:
-        """Return the trees with limits on the features' values instead of their bins."""
+    def model(self, base: float) -> BoostedTrees:
+        """Return the finished trees, with limits on the features' values instead of their bins."""
         forest, is_split = self._forest, np.isfinite(self._forest.limits)
-        bins = self._bin_offsets[forest.features] + np.where(is_split, forest.limits, 0).astype(int)
-        return replace(forest, limits=np.where(is_split, self._borders[bins], np.inf))
+        borders = self._binning.upper_borders(forest.features, np.where(is_split, forest.limits, 0).astype(int))
+        arrays = vars(replace(forest, limits=np.where(is_split, borders, np.inf)))
+        return BoostedTrees(base, {name: array.tolist() for name, array in arrays.items()}, self._settings.loss)
 
     def _new_groups(self) -> list[_Group]:
         trees = np.arange(self._settings.n_trees)[self._n_started :][: self._settings.trees_per_pass]
         self._n_started += len(trees)
         return [_Group(trees, 0, np.ones((len(trees), 1), bool))] if len(trees) else []
 
-    def _sums(self, block: _Block) -> Sums:
-        margins = self._base + reduce(np.add, self._forest.steps(block.bins, self.n_finished), 0.0)
-        chances = 1 / (1 + np.exp(-margins))
-        slopes = (chances - block.labels, chances * (1 - chances))
-        gradients, curvatures = (np.round(block.weights * slope / _GRID) for slope in slopes)
-        return *self._histograms(block, gradients, curvatures), *self._leaf_sums(block, gradients, curvatures)
+    def _is_drawn(self, slopes: _Slopes, tree: int) -> np.ndarray:
+        return slopes.draws * self._salts[tree] >> 32 < self._settings.sample * 2**32
+
+    def _histograms(self, slopes: _Slopes) -> Sums:
+        """Sum gradients, curvatures and rows by open node and bin, and in one more bin for the whole node.
 
-    def _is_drawn(self, block: _Block, tree: int) -> np.ndarray:
-        return block.draws * self._salts[tree] >> 32 < self._settings.sample * 2**32
+        Each feature's usual bin is left out, and with it most of the work. `advance` gets it by subtraction.
+        """
+        offsets, width = self._binning.offsets, self._binning.offsets[-1] + 1
+        bins = np.pad(slopes.bins, ((0, 0), (0, 1)))
+        is_listed = bins != np.append(self._binning.usual, 1)
+        n_listed, listed = is_listed.sum(axis=1), (bins + offsets)[is_listed]
+        # As the parts of a complex number, two sums take one sweep.
+        addends = np.repeat(slopes.gradients + 1j * slopes.curvatures, n_listed)
 
-    def _histograms(self, block: _Block, gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        """Sum gradients, curvatures and rows by open node and bin."""
-        n_bins, bins = self._bin_offsets[-1], block.bins + self._bin_offsets[:-1]
-        histograms = [np.zeros((3, 0))]
+        n_open, first = sum(group.is_open.sum() for group in self._growing), 0
+        sums, n_rows = np.zeros((n_open + 1, width), complex), np.zeros((n_open + 1, width), np.int64)
         for trees, level, is_open in self._growing:
-            for tree, nodes, open_nodes in zip(trees, self._forest.descend(block.bins, trees, level), is_open):
-                rows = np.flatnonzero(open_nodes[nodes] & self._is_drawn(block, tree))
-                cells = (bins[rows] + (open_nodes.cumsum() - 1)[nodes[rows], None] * n_bins).ravel()
-                addends = [*(np.repeat(each[rows], bins.shape[1]) for each in (gradients, curvatures)), None]
-                histograms.append([np.bincount(cells, each, open_nodes.sum() * n_bins) for each in addends])
-        return np.concatenate(histograms, axis=1).reshape(3, -1, n_bins)
-
-    def _leaf_sums(self, block: _Block, gradients: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            for tree, nodes, open_nodes in zip(trees, self._forest.descend(slopes.bins, trees, level), is_open):
+                # Rows that do not count go to a spare node after all the open ones.
+                counts = open_nodes[nodes] & self._is_drawn(slopes, tree)
+                cells = np.repeat(np.where(counts, (first + open_nodes.cumsum() - 1)[nodes], n_open) * width, n_listed)
+                cells += listed
+                np.add.at(sums.ravel(), cells, addends)
+                np.add.at(n_rows.ravel(), cells, 1)
+                first += open_nodes.sum()
+        return sums.real[:-1], sums.imag[:-1], n_rows[:-1]
+
+    def _leaf_sums(self, slopes: _Slopes) -> Sums:
         """Sum what `leaf_values` needs for the fully grown trees."""
-        leaves = self._forest.descend(block.bins, self._grown, self._settings.depth)
-        shape, others = (len(self._grown), 2**self._settings.depth), np.arange(len(self._grown))[:, None]
+        leaves = self._forest.descend(slopes.bins, self._grown, self._settings.depth)
+        shape = n_trees, n_leaves = len(self._grown), 2**self._settings.depth
         by_leaf, by_pair = np.zeros(shape), np.zeros(shape * 2)
+        others = leaves + np.arange(n_trees)[:, None] * n_leaves
         for place, tree in enumerate(self._grown):
-            is_drawn = self._is_drawn(block, tree)
-            np.add.at(by_leaf[place], leaves[place], gradients * is_drawn)
-            np.add.at(by_pair[place], (leaves[place], others, leaves), np.tile(curvatures * is_drawn, others.shape))
+            is_drawn, pairs = self._is_drawn(slopes, tree), leaves[place] * by_leaf.size + others
+            np.add.at(by_leaf[place], leaves[place], slopes.gradients * is_drawn)
+            np.add.at(by_pair[place].ravel(), pairs.ravel(), np.tile(slopes.curvatures * is_drawn, n_trees))
         return by_leaf, by_pair
 
     def _split(self, group: _Group, histograms: np.ndarray) -> _Group:
         """Give each open node its best split among the features drawn for its tree, if any split gains."""
-        settings, (places, nodes) = self._settings, group.is_open.nonzero()
-        feature_of_bin = np.repeat(np.arange(len(self._bin_offsets) - 1), np.diff(self._bin_offsets))
-        gains, sizes = split_gains(histograms, self._bin_offsets, settings.min_leaf_rows)
+        settings, offsets, (places, nodes) = self._settings, self._binning.offsets, group.is_open.nonzero()
+        feature_of_bin = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        gains, sizes = split_gains(histograms, offsets, settings.min_leaf_rows)
         gains *= np.stack(list(map(self._drawn_features, group.trees)))[:, feature_of_bin][places]
         gaining = np.flatnonzero(gains.max(axis=1) > 0)
         places, nodes, bins = places[gaining], nodes[gaining], gains[gaining].argmax(axis=1)
 
         split = group.trees[places], 2**group.level - 1 + nodes
         self._forest.features[split] = feature_of_bin[bins]
-        self._forest.limits[split] = bins - self._bin_offsets[feature_of_bin[bins]]
+        self._forest.limits[split] = bins - offsets[feature_of_bin[bins]]
         self._forest.gains[split] = gains[gaining, bins]
         is_open = np.zeros((*group.is_open.shape, 2), bool)
         is_open[places, nodes] = sizes[gaining, bins] >= 2 * settings.min_leaf_rows
         return _Group(group.trees, group.level + 1, is_open.reshape(len(group.trees), -1))
 
     def _drawn_features(self, tree: int) -> np.ndarray:
-        order = np.random.default_rng([self._settings.seed, tree]).permutation(len(self._bin_offsets) - 1)
+        order = np.random.default_rng([self._settings.seed, tree]).permutation(len(self._binning.borders))
         return order < self._settings.sample * len(order)
 
 
-def _bin_borders(rows: DataFrame, n_rows: int) -> list[np.ndarray]:
-    """Return each feature's distinct quantiles below its maximum. A value on a border lies in the lower bin."""
-    shares = [step / N_BINS for step in range(N_BINS + 1)]
-    values = rows.select(F.posexplode(VECTOR).alias("feature", "value"))
-    if n_rows <= ONE_TASK_ROWS:
-        quantiles = values.groupBy("feature").agg(F.percentile("value", shares)).collect()
-    else:
-        quantiles = _values_at(values, n_rows, [share * (n_rows - 1) for share in shares])
-    return [np.unique(own)[:-1] for _, own in sorted(quantiles)]
-
-
-def _values_at(values: DataFrame, n_rows: int, places: list[float]) -> list[tuple[int, list[float]]]:
-    """Return each feature with what stands at `places` among its `n_rows` sorted values, interpolating between two.
-
-    No task needs a whole feature: equal values are tallied, the tallies are cut into consecutive ranges, and each
-    range counts on from the total of those before it.
-    """
-    tallies = values.groupBy("feature", "value").count()
-    ranges = materialize(tallies.repartitionByRange("feature", "value").withColumn("range", F.spark_partition_id()))
-    sizes = dict(ranges.groupBy("range").sum("count").collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
-    so_far = Window.partitionBy("range").orderBy("feature", "value").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.lit(list(starts))[F.col("range")] + F.sum("count").over(so_far) - F.col("feature").cast("long") * n_rows
-    wanted = sorted({rounded(place) for place in places for rounded in (math.floor, math.ceil)})
-    held = F.filter(F.lit(wanted), lambda rank: (F.col("end") - F.col("count") <= rank) & (rank < F.col("end")))
-    hits = ranges.withColumn("end", end).select("feature", F.explode(held), "value").collect()
-    ranked = {(feature, rank): value for feature, rank, value in hits}
-
-    def at(feature: int, place: float) -> float:
-        low, high = ranked[feature, math.floor(place)], ranked[feature, math.ceil(place)]
-        return low if low == high else (1 - place % 1) * low + place % 1 * high
-
-    return [(feature, [at(feature, place) for place in places]) for feature in {feature for feature, _ in ranked}]
-
-
-def _blocks(borders: list[np.ndarray], rows: Iterable[Row]) -> Iterator[_Block]:
-    rows = iter(rows)
-    while batch := list(islice(rows, BLOCK_ROWS)):
-        values, labels, weights, draws = map(np.array, zip(*batch))
-        bins = np.stack([np.searchsorted(own, column) for own, column in zip(borders, values.T)], axis=1)
-        yield _Block(bins.astype(np.uint8), labels, weights, draws.view(np.uint64))
-
-
-@cache
-def _shorten_garbage_collection() -> None:
-    """A Python worker walks all its objects after every task, which can take longer than a small task itself."""
-    gc.freeze()
-
-
-def _added(one: Sums, other: Sums) -> Sums:
-    return tuple(map(partial(np.add, dtype=np.float64), one, other))
+def _sums_for_all(lines: Sequence[_AssemblyLine], block: _Block) -> Sums:
+    """Return the first sum of every model, then the second, and so on."""
+    by_model = [line.sums(block, model) for model, line in enumerate(lines)]
+    return tuple(sums for of_one_kind in zip(*by_model, strict=True) for sums in of_one_kind)
 
 
-def _narrowed(whole_numbers: np.ndarray) -> np.ndarray:
-    return whole_numbers.astype(np.min_scalar_type(-1 - int(np.abs(whole_numbers).max(initial=0))))
+def _caught_up(lines: Sequence[_AssemblyLine], block: _Block) -> _Block:
+    margins = np.stack([line.margins(block, model) for model, line in enumerate(lines)])
+    return block._replace(margins=margins, n_trees=lines[0].n_finished)

@@ -1,15 +1,17 @@
 """Fitting any `pyspark.ml` learner on hard or soft labels, as a model that adds a `prob` column."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.encoders.base import Stage
+from riskloom.models.passes import WEIGHTS, JointLearner
 from riskloom.models.preparation import Preparation
 from riskloom.runtime import materialize
 from riskloom.schema import COHORT, KEY, LABEL, OUTCOME, PROB, TRAIN_A, VECTOR, WEIGHT
@@ -58,18 +60,30 @@ def fit_model(table: DataFrame, learner: Estimator, preparation: Preparation = (
     return PipelineModel([*prepared.stages, fitted, ScoreColumn()])
 
 
+def fit_models_jointly(vectors: DataFrame, learner: JointLearner, parts: Sequence[Column]) -> list[PipelineModel]:
+    """Do as `fit_model` for the rows that meet each of `parts`, with every scan of `vectors` serving all models."""
+    rows = labelled(vectors)
+    weights = F.array(*(F.when(part, _weight(rows)).otherwise(0.0) for part in parts)).alias(WEIGHTS)
+    examples = _laid_out(rows.select(KEY, VECTOR, LABEL, weights), rows.count())
+    return [PipelineModel([fitted, ScoreColumn()]) for fitted in learner.fit_jointly(examples, len(parts))]
+
+
 def fitted_learner(model: PipelineModel) -> Model:
     """Return the learner's own model inside a result of `fit_model`."""
     return model.stages[-2]
 
 
+def _weight(rows: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1.0)
+
+
 def _examples(rows: DataFrame, needs_classes: bool) -> DataFrame:
     """Narrow rows to what a learner reads.
 
     A classifier takes only 0 and 1, so a soft label p becomes a positive example of weight p and a negative
     one of weight 1 - p, which has the same log loss.
     """
-    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1.0)
+    weight = _weight(rows)
     if not needs_classes:
         return rows.select(KEY, VECTOR, LABEL, weight.alias(WEIGHT))
     shares = {1.0: F.col(LABEL), 0.0: 1 - F.col(LABEL)}

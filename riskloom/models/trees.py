@@ -16,7 +16,7 @@ class Forest:
         features: The feature that each inner node tests.
         limits: A value above this limit goes to the right. It is infinite where a node is not split.
         gains: By how much each split lowered the loss.
-        values: What each leaf adds to the log-odds.
+        values: What each leaf adds to the margin.
     """
 
     features: np.ndarray
@@ -44,10 +44,10 @@ class Forest:
             nodes = 2 * nodes + 1 + (rows.take(row_starts + self.features.take(tests)) > self.limits.take(tests))
         return nodes - (2**level - 1)
 
-    def steps(self, rows: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        """Return what each of the first `n_trees` trees adds for each row."""
-        values = self.values[:n_trees]
-        return np.take_along_axis(values, self.descend(rows, np.arange(len(values)), self.depth), axis=1)
+    def steps(self, rows: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
+        """Return what each of `trees`, by default all, adds for each row."""
+        trees = np.arange(len(self.values)) if trees is None else trees
+        return np.take_along_axis(self.values[trees], self.descend(rows, trees, self.depth), axis=1)
 
 
 def split_gains(histograms: np.ndarray, bin_offsets: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:

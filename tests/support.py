@@ -2,7 +2,9 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +67,29 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
+    """Append to `counts` how many jobs were started inside the block."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "")
+    yield
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+
+
+def counting_rows(table: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Return `table`, and a counter to which every scan of it adds its rows."""
+    n_rows = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_rows.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), n_rows
+
+
 def pairwise_auc(scores_and_outcomes: list[tuple[float | None, int | None]]) -> float | None:
     """Compute the AUC from its definition, by comparing every pair."""
     scored = [row for row in scores_and_outcomes if row[0] is not None and not math.isnan(row[0])]

@@ -4,16 +4,21 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.evaluation.auc import roc_auc
-from riskloom.models.boosting import N_BINS, _bin_borders
+from riskloom.evaluation.cross_validation import fit_fold_models, out_of_fold_scores
+from riskloom.evaluation.folds import with_random_folds
+from riskloom.models import boosting
+from riskloom.models.binning import N_BINS, Binning
 from riskloom.models.learners import Boosting
+from riskloom.models.passes import Blocks, unpacked
 from riskloom.models.preparation import coded, vectorize
 from riskloom.models.training import fit_model, fitted_learner
 from riskloom.models.trees import RIDGE, leaf_values, split_gains
 from riskloom.runtime import materialize
 from riskloom.schema import VECTOR
-from tests.support import by_key
+from tests.support import by_key, counting_jobs
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +87,109 @@ def test_borders_are_the_exact_quantiles_of_all_rows_of_a_large_table(spark, as_
     n_rows = 50_000
     features = ["sqrt(id)", "id % 3", "7", *(f"double(id = {only})" for only in range(4))]
     rows = spark.range(n_rows).selectExpr(f"array({', '.join(features)}) AS {VECTOR}", "xxhash64(id) AS draw")
-    spread, tied, constant, *rare = (own.tolist() for own in _bin_borders(rows, n_rows))
+    spread, tied, constant, *rare = (own.tolist() for own in Binning.of(rows, n_rows).borders)
     assert rare == [[0]] * 4 and tied == [0, 1] and constant == []
     assert spread == pytest.approx(np.quantile(np.sqrt(np.arange(n_rows)), np.arange(N_BINS) / N_BINS), rel=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [4000, 40_000])
+def test_a_rare_third_level_is_told_from_the_second(spark, n_rows):
+    table = spark.range(n_rows).selectExpr(
+        "id AS person_id", "greatest(id % 100 - 97, 0) AS x", "double(id % 100 = 99) AS train_label"
+    )
+    model = fit_model(table, Boosting(1, 1, 1.0, loss="squared", trees_per_pass=1).learner(), coded())
+    scores = by_key(model.transform(table.where("person_id BETWEEN 97 AND 99")), "prob")
+    assert scores == pytest.approx({97: 0, 98: 0, 99: 1}, abs=0.03)
+
+
+def _sequential_margins(values: np.ndarray, labels: np.ndarray, trees: Boosting) -> np.ndarray:
+    """Textbook Newton boosting without sampling: one whole tree after the other, each on fresh gradients."""
+    known = ~np.isnan(labels)
+    limits = np.quantile(values[known], np.arange(N_BINS) / N_BINS, axis=0)
+    goes_left = (values[:, None, :] <= limits).reshape(len(values), -1)
+
+    def steps(rows: np.ndarray, addends: np.ndarray, depth: int) -> np.ndarray:
+        total, left = addends[:, rows].sum(axis=1, keepdims=True), addends[:, rows] @ goes_left[rows]
+        worth, *sides = (part[0] ** 2 / (part[1] + RIDGE) for part in (total, left, total - left))
+        gains = (sum(sides) - worth) * (np.minimum(left[2], total[2] - left[2]) >= trees.min_leaf_rows)
+        if depth == 0 or gains.max() <= 0:
+            return rows * -trees.rate * total[0] / (total[1] + RIDGE)
+        return sum(steps(rows & (goes_left[:, gains.argmax()] == side), addends, depth - 1) for side in (True, False))
+
+    mean, is_logistic = np.nanmean(labels), trees.loss == "logistic"
+    margins = np.full(len(labels), math.log(mean / (1 - mean)) if is_logistic else mean)
+    for _ in range(trees.n_trees):
+        scores = 1 / (1 + np.exp(-margins)) if is_logistic else margins
+        addends = np.stack([np.nan_to_num(scores - labels), scores * (1 - scores) if is_logistic else known, known])
+        margins = margins + steps(np.ones(len(labels), bool), addends * known, trees.depth)
+    return margins
+
+
+@pytest.mark.parametrize(
+    "trees",
+    [Boosting(150, 5, 0.05, 0.8, trees_per_pass=8), Boosting(30, 3, 0.1, loss="squared", trees_per_pass=1)],
+    ids=["deep logistic", "shallow squared"],
+)
+def test_the_held_out_loss_is_close_to_that_of_sequential_boosting(vectors, trees):
+    table = fit_model(vectors, trees.learner()).transform(vectors).toPandas()
+    values, held_out = np.stack([vector.toArray() for vector in table.features]), table.train_label.isna()
+    margins = _sequential_margins(values, table.train_label.to_numpy(), trees)
+    sequential = 1 / (1 + np.exp(-margins)) if trees.loss == "logistic" else margins
+
+    def loss(scores: np.ndarray) -> float:
+        errors = np.abs(scores - table.outcome)[held_out]
+        return np.mean(-np.log1p(-errors) if trees.loss == "logistic" else errors**2)
+
+    assert loss(table.prob) <= 1.03 * loss(sequential)
+
+
+def test_no_pass_walks_more_than_a_few_finished_trees_and_that_changes_nothing(vectors, monkeypatch):
+    learner, total, carried = Boosting(12, 2, 0.1, 0.8, trees_per_pass=2).learner(), Blocks.total, []
+    plain = fitted_learner(fit_model(vectors, learner))
+
+    def noting_total(blocks, sums_of):
+        carried.append(next(unpacked([blocks.table.toArrow()])).n_trees)
+        return total(blocks, sums_of)
+
+    monkeypatch.setattr(boosting, "CARRY_EVERY", 4)
+    monkeypatch.setattr(Blocks, "total", noting_total)
+    assert fitted_learner(fit_model(vectors, learner)).arrays == plain.arrays
+    assert carried == [0, 0, 0, 0, 4, 4, 8, 8]
+
+
+def test_the_sums_of_many_tasks_are_added_up_in_stages(spark):
+    blocks = Blocks.of(spark.range(0, 50_000, numPartitions=11).where("id < 40000"), lambda rows: rows[0].to_numpy())
+    (by_remainder,) = blocks.total(lambda keys: (np.bincount(keys % 2, keys),))
+    assert by_remainder.tolist() == [sum(range(0, 40_000, 2)), sum(range(1, 40_000, 2))]
+
+
+def test_more_folds_take_no_more_jobs(spark, vectors):
+    learner, n_jobs = Boosting(4, 2, 0.1, loss="squared", trees_per_pass=1).learner(), []
+    for n_folds in (2, 7):
+        folded = with_random_folds(vectors, n_folds)
+        with counting_jobs(spark, n_jobs):
+            out_of_fold_scores(folded, fit_fold_models(folded, n_folds, learner))
+    assert n_jobs[0] == n_jobs[1]
+
+
+@pytest.mark.parametrize("loss", ["logistic", "squared"])
+def test_jointly_fitted_folds_equal_separate_fits_that_never_saw_their_labels(spark, loss):
+    """The features have few values, so that the bins of all rows are also those of any fold's training rows."""
+    table = spark.range(3000).selectExpr(
+        "id AS person_id",
+        *(f"pmod(hash(id, {seed}), 9) AS x{seed}" for seed in range(3)),
+        "double(pmod(hash(id), 16) < x0 + x1) AS train_label",
+        "IF(id < 2500, 1D, 0.5D) AS weight",
+    )
+    rows = materialize(vectorize(table, coded()))
+    folded, auxiliary = with_random_folds(rows.where("weight = 1"), 3), rows.where("weight < 1")
+    learner = Boosting(4, 3, 0.1, 0.8, loss, trees_per_pass=2).learner()
+    for fold, model in fit_fold_models(folded, 3, learner, auxiliary).items():
+        alone = fit_model(folded.where(F.col("fold") != fold).drop("fold").union(auxiliary), learner)
+        assert fitted_learner(model).arrays == fitted_learner(alone).arrays
+        assert fitted_learner(model).base == fitted_learner(alone).base
+
+
+def test_a_fold_without_training_rows_is_an_error(vectors):
+    with pytest.raises(ValueError, match="no labelled rows"):
+        fit_fold_models(vectors.withColumn("fold", F.lit(1)), 2, Boosting(1, 1, 0.1, trees_per_pass=1).learner())
