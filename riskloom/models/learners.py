@@ -1,13 +1,13 @@
 """The learners that the jobs use."""
 
 from dataclasses import dataclass, replace
-from typing import Literal
 
 from pyspark.ml import Estimator, Predictor
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import FMRegressor, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 
-from riskloom.models.boosting import PipelinedBooster
+from riskloom.models.boosting import Loss, PipelinedBooster
+from riskloom.models.factorization import FactorizationMachine
 
 MAX_TRIAL_RATE = 0.5
 
@@ -24,23 +24,19 @@ class Boosting:
         loss: `logistic` gives probabilities; `squared` gives an unclipped estimate of the label.
         min_leaf_rows: The fewest rows that a leaf may hold.
         seed: Fixes the sampling.
-        trees_per_pass: If given, `PipelinedBooster` starts this many trees in each pass over the rows, which needs
-            the logistic loss. Otherwise `pyspark.ml` grows one level of one tree per pass.
+        trees_per_pass: If given, `PipelinedBooster` starts this many trees in each pass over the rows.
+            Otherwise `pyspark.ml` grows one level of one tree per pass.
     """
 
     n_trees: int
     depth: int
     rate: float
     sample: float = 1.0
-    loss: Literal["logistic", "squared"] = "logistic"
+    loss: Loss = "logistic"
     min_leaf_rows: int = 20
     seed: int = 0
     trees_per_pass: int | None = None
 
-    def __post_init__(self) -> None:
-        if self.trees_per_pass and self.loss != "logistic":
-            raise ValueError("Only the logistic loss can grow several trees per pass.")
-
     def with_trees(self, n_trees: int) -> "Boosting":
         """Return settings for a trial run with `n_trees` trees, whose larger steps make up for their number."""
         share = n_trees / self.n_trees
@@ -51,7 +47,7 @@ class Boosting:
     def learner(self) -> Estimator:
         """Return an estimator with these settings."""
         if self.trees_per_pass:
-            return PipelinedBooster(**{name: value for name, value in vars(self).items() if name != "loss"})
+            return PipelinedBooster(**vars(self))
         estimator = GBTClassifier if self.loss == "logistic" else GBTRegressor
         return estimator(
             lossType=self.loss,
@@ -70,6 +66,6 @@ def logistic_regression(penalty: float = 0.02) -> Predictor:
     return LogisticRegression(family="binomial", regParam=penalty, maxIter=100)
 
 
-def factorization_machine(n_factors: int = 10, n_iterations: int = 100, rate: float = 0.001) -> Predictor:
+def factorization_machine(n_factors: int = 10, n_iterations: int = 100, rate: float = 0.001) -> Estimator:
     """Return a second-order factorization machine with squared loss (Rendle, 2010)."""
-    return FMRegressor(factorSize=n_factors, maxIter=n_iterations, stepSize=rate, seed=0)
+    return FactorizationMachine(n_factors, n_iterations, rate)

@@ -27,8 +27,9 @@ class Settings:
         long_logistic: A long, heavily sampled classifier for comparisons.
         confidence: Which scores are accepted as pseudo-labels.
         max_passes: The most models that pseudo-labelling may fit.
-        run_folder: A shared folder for its finished passes, from which a stopped run resumes if it is started again
-            with the same inputs. By default every run starts afresh.
+        run_folder: A shared folder for finished feature blocks, passes and models, from which a stopped run resumes if
+            it is started again with the same inputs. By default every run starts afresh.
+        rejects_folder: Where damaged CSV records are stored while the run goes on. By default they fail the run.
         auxiliary_weight: The weight of a pseudo-labelled person in the final fit.
         blend_weights: The share of each scene-A model in the blended score.
         n_folds: The number of folds in cross-validation.
@@ -37,15 +38,16 @@ class Settings:
 
     as_of: date = ANCHOR_DATE
     main: Boosting = Boosting(n_trees=150, depth=5, rate=0.05, sample=0.8, trees_per_pass=8)
-    shallow: Boosting = Boosting(n_trees=100, depth=3, rate=0.05)
-    transfer: Boosting = Boosting(n_trees=150, depth=3, rate=0.1, loss="squared", seed=2018)
+    shallow: Boosting = Boosting(n_trees=100, depth=3, rate=0.05, trees_per_pass=1)
+    transfer: Boosting = Boosting(n_trees=150, depth=3, rate=0.1, loss="squared", seed=2018, trees_per_pass=1)
     transfer_categories: Sequence[str] | None = None
     clip_transfer: bool = False
-    least_squares: Boosting = Boosting(n_trees=100, depth=3, rate=0.1, loss="squared")
+    least_squares: Boosting = Boosting(n_trees=100, depth=3, rate=0.1, loss="squared", trees_per_pass=1)
     long_logistic: Boosting = Boosting(n_trees=500, depth=5, rate=0.05, sample=0.7, trees_per_pass=8)
     confidence: Confidence = Confidence()
     max_passes: int = 10
     run_folder: str | None = None
+    rejects_folder: str | None = None
     auxiliary_weight: float = AUXILIARY_WEIGHT
     blend_weights: Mapping[str, float] = field(
         default_factory=lambda: {"base": 0.2, "augmented": 0.3, "rfm": 0.5}

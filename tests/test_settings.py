@@ -20,12 +20,12 @@ def test_the_boosted_models_have_their_full_size():
     }
     models = {name: getattr(DEFAULTS, name) for name in expected}
     assert {name: (m.n_trees, m.depth, m.rate, m.sample, m.loss) for name, m in models.items()} == expected
-    assert (DEFAULTS.main.learner().n_trees, DEFAULTS.transfer.learner().getMaxIter()) == (150, 150)
+    assert (DEFAULTS.main.learner().n_trees, DEFAULTS.transfer.learner().n_trees) == (150, 150)
 
 
 def test_the_factorization_machine_has_its_full_size():
     learner = factorization_machine()
-    assert (learner.getFactorSize(), learner.getMaxIter(), learner.getStepSize()) == (10, 100, 0.001)
+    assert (learner.n_factors, learner.n_iterations, learner.rate) == (10, 100, 0.001)
 
 
 def test_pseudo_labelling_blending_and_validation():
