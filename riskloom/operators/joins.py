@@ -5,14 +5,17 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import STRING, kind_of
 from riskloom.functions.sql import Scalar, quote
+from riskloom.operators.bloom import BloomFilter
+from riskloom.runtime import shuffle_partitions
 from riskloom.schema import KEY
 
 BROADCAST_LIMIT_SETTING = "spark.riskloom.broadcastLimitBytes"
+BLOOM_LIMIT_SETTING = "spark.riskloom.bloomFilterLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # What a row costs in a broadcast hash table beside its text, for the row itself and for each field.
 ROW_BYTES = 32
@@ -71,7 +74,7 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left")
     The smallest lookups are broadcast, as long as together they stay within the broadcast limit. Any other is
     joined by a shuffle in which the hot keys of `rows` are spread over many tasks.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = size_limit(rows.sparkSession)
     by_size = sorted(range(len(lookups)), key=lambda index: lookups[index].n_bytes)
     totals = accumulate(lookups[index].n_bytes for index in by_size)
     shuffled = {index: lookups[index] for index, total in zip(by_size, totals, strict=True) if total > limit}
@@ -93,8 +96,21 @@ def lookup_with_default(rows: DataFrame, table: DataFrame, default: Scalar, key:
 
 
 def keep_members(rows: DataFrame, members: DataFrame, key: str = KEY) -> DataFrame:
-    """Keep the rows whose key occurs in `members`, each as often as it was there."""
-    return join_lookups(rows, [Lookup.measured(members.select(key), key)], "left_semi")
+    """Keep the rows whose key occurs in `members`, each as often as it was there.
+
+    Members that are too many to broadcast are joined by a shuffle. A Bloom filter of bounded size then first drops
+    nearly all rows that would be shuffled in vain. It needs both keys to have one type, and changes no result.
+    """
+    spark, lookup = rows.sparkSession, Lookup.measured(members.select(key), key)
+    if lookup.n_bytes > size_limit(spark) and rows.schema[key].dataType == members.schema[key].dataType:
+        bloom = BloomFilter.within(lookup.table.count(), size_limit(spark, BLOOM_LIMIT_SETTING))
+        rows = bloom.screen(rows, lookup.table, key) if bloom else rows
+    return join_lookups(rows, [lookup], "left_semi")
+
+
+def size_limit(spark: SparkSession, setting: str = BROADCAST_LIMIT_SETTING) -> int:
+    """Return how many bytes one step may send to every executor."""
+    return int(spark.conf.get(setting, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[str, list[int]]:
@@ -112,8 +128,10 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: Sequence[int], how
     The salt is a row's input partition. That separates even identical rows, and unlike a random salt it sends
     every row to the same place again when a lost task is repeated.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.expr(f"xxhash64({quote(lookup.key)}) IN ({', '.join(map(str, hot_hashes))})")
+    n_salts = shuffle_partitions(rows.sparkSession)
+    # Equal numbers of different types hash differently, so both sides hash the type that `rows` has.
+    key = f"try_cast({quote(lookup.key)} AS {rows.schema[lookup.key].dataType.simpleString()})"
+    is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(map(str, hot_hashes))})")
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     repeated = lookup.table.withColumn(_SALT, F.explode(salts))

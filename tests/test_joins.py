@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.bloom import PAGE_BYTES, BloomFilter
 from riskloom.operators.joins import Lookup, join_lookups, keep_members, lookup_with_default
 from riskloom.operators.ordering import with_position
 from tests.support import by_key, plan_of
@@ -64,3 +65,35 @@ def test_positions_follow_the_order_across_partitions(spark, n_rows):
     positions = by_key(numbered, "position")
     assert count == n_rows
     assert [positions[key] for key in sorted(positions)] == list(range(n_rows))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("key_type", ["long", "string"])
+def test_a_bloom_filter_drops_nearly_all_non_members_before_the_shuffle(spark, skewed, key_type):
+    rows = skewed.selectExpr(f"CAST(person_id AS {key_type}) AS person_id")
+    members = spark.range(4, N_ROWS * 10, 10).selectExpr(f"CAST(id AS {key_type}) AS person_id")
+    expected = Counter(rows.join(members, "person_id", "left_semi").collect())
+    kept = keep_members(rows, members)
+    assert Counter(kept.collect()) == expected
+    tree = plan_of(keep_members(rows, members)).split("\n\n")[0]
+    assert tree.index("SortMergeJoin") < tree.index("Exchange") < tree.index("BroadcastHashJoin LeftSemi")
+
+    screened = BloomFilter.within(N_ROWS, 1 << 20).screen(rows, members, "person_id")
+    assert screened.count() - expected.total() < 0.01 * (N_ROWS - expected.total())
+
+
+@pytest.mark.parametrize(("n_keys", "n_hashes"), [(0, 6), (10**4, 6), (10**5, 4), (5 * 10**5, 1), (10**6, None)])
+def test_a_bloom_filter_stays_within_its_limit(n_keys, n_hashes):
+    bloom = BloomFilter.within(n_keys, max_bytes=100_000)
+    assert (bloom and bloom.n_hashes) == n_hashes
+    assert bloom is None or bloom.n_pages * PAGE_BYTES <= 100_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("limit", "key"), [(3000, "id"), (0, "id"), (10**6, "int(id)"), (10**6, "CAST(NULL AS BIGINT)")]
+)
+def test_no_member_is_lost_to_a_crowded_filter_or_to_keys_of_another_type(spark, configure, skewed, limit, key):
+    configure("spark.riskloom.bloomFilterLimitBytes", str(limit))
+    members = spark.range(0, N_ROWS, 2).selectExpr(f"{key} AS person_id")
+    assert keep_members(skewed, members).count() == skewed.join(members, "person_id", "left_semi").count()
