@@ -1,9 +1,11 @@
 """Per-column statistics of wide tables, each from a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from riskloom.functions.columns import FLOAT, INTEGER, STRING, feature_columns, kind_of
 from riskloom.functions.sql import literal, quote
@@ -14,6 +16,10 @@ YEAR_FLOOR = 2000
 POOLED_SCOPE = "pooled"
 # Sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# Those of the `column_stats` that pruning rules read and a `ColumnWatcher` can take, with their types.
+MEASURES = MappingProxyType(
+    {"kind": "string", "n_filled": "long", "n_null": "long", "n_nonzero": "long", "n_above": "long", "varies": "boolean"}
+)
 
 
 def column_stats(table: DataFrame, above: float = YEAR_FLOOR) -> DataFrame:
@@ -43,6 +49,47 @@ def column_stats(table: DataFrame, above: float = YEAR_FLOOR) -> DataFrame:
     return stats.withColumns({"kind": _declared_kind(table), "n_null": F.col("n_rows") - F.col("n_filled")})
 
 
+class ColumnWatcher:
+    """Takes `column_stats` from the rows of a table while they are written, which saves reading them again.
+
+    It serves one write, and must be attached last. Spark then counts every row once, even if tasks are repeated. Each
+    task reports each measure of each column, so ask only for the `measures` that are needed.
+    """
+
+    def __init__(self, measures: Collection[str] = MEASURES, above: float = YEAR_FLOOR):
+        self._measures, self._above, self._observation = measures, above, Observation()
+
+    def attached_to(self, table: DataFrame) -> DataFrame:
+        """Return `table`, watched."""
+        columns = ", ".join(self._describe(table.schema[name]) for name in feature_columns(table))
+        return table.observe(self._observation, F.expr(f"IF(count(*) = 0, '[]', to_json(array({columns}))) AS stats"))
+
+    def findings(self) -> str:
+        """Wait for the write, and return what was seen as text that can be kept, for `watched_stats`."""
+        return self._observation.get["stats"]
+
+    def _describe(self, field: StructField) -> str:
+        kind, column = kind_of(field.dataType), quote(field.name)
+        is_text = kind == STRING
+        ranked = f"IF({column} IS NULL, NULL, xxhash64({column}))" if is_text else column
+        measures = {
+            "kind": literal(kind),
+            "n_filled": f"count({column})",
+            "n_null": f"count(*) - count({column})",
+            "n_nonzero": "count(*)" if is_text else f"count(IF({column} = 0, NULL, 1))",
+            "n_above": "0" if is_text else f"count(IF({column} > {literal(self._above)}, 1, NULL))",
+            "varies": f"NOT min({ranked}) <=> max({ranked})",
+        }
+        fields = "".join(f", '{name}', {measures[name]}" for name in self._measures)
+        return f"named_struct('{COLUMN_NAME}', {literal(field.name)}, 'n_rows', count(*){fields})"
+
+
+def watched_stats(spark: SparkSession, findings: str, measures: Collection[str] = MEASURES) -> DataFrame:
+    """Turn the findings of a `ColumnWatcher` into rows of `column_name`, `n_rows` and its measures."""
+    fields = ", ".join([f"{COLUMN_NAME}: string", "n_rows: long", *(f"{name}: {MEASURES[name]}" for name in measures)])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(findings), f"array<struct<{fields}>>")))
+
+
 def column_roles(table: DataFrame) -> DataFrame:
     """Decide which feature columns are categories, by declared type.
 

@@ -1,17 +1,22 @@
 """Dropping feature columns that carry too little information.
 
-A rule is a condition on a row of `column_stats`, so any number of rules share one scan.
+A rule is a condition on a row of `column_stats`, so any number of rules share one scan. A table that is being
+stored anyway needs no scan at all.
 """
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.profiling import YEAR_FLOOR, column_stats
+from riskloom.operators.profiling import MEASURES, YEAR_FLOOR, ColumnWatcher, column_stats, watched_stats
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.runtime import materialize
 
+# All that `mostly_zero` needs to have measured.
+ZERO_MEASURES = ("n_nonzero",)
+
 
 class Pruned(NamedTuple):
     """A table without its dropped columns, and every feature's statistics with a `dropped` flag."""
@@ -22,7 +27,19 @@ class Pruned(NamedTuple):
 
 def prune_columns(table: DataFrame, rule: Column, year_floor: float = YEAR_FLOOR) -> Pruned:
     """Drop the feature columns for which `rule` holds. Combine rules with `|`."""
-    report = materialize(column_stats(table, above=year_floor).withColumn("dropped", rule))
+    return prune_by_stats(table, materialize(column_stats(table, above=year_floor)), rule)
+
+
+def materialize_pruned(table: DataFrame, rule: Column, measures: Collection[str] = MEASURES) -> Pruned:
+    """Store `table` and prune it in one pass, taking on the way the `measures` that `rule` reads."""
+    watcher = ColumnWatcher(measures)
+    stored = materialize(watcher.attached_to(table))
+    return prune_by_stats(stored, watched_stats(table.sparkSession, watcher.findings(), measures), rule)
+
+
+def prune_by_stats(table: DataFrame, stats: DataFrame, rule: Column) -> Pruned:
+    """Drop the feature columns for which `rule` holds in `stats`, which describe `table`."""
+    report = stats.withColumn("dropped", rule)
     dropped = [row[COLUMN_NAME] for row in report.where("dropped").select(COLUMN_NAME).collect()]
     return Pruned(table.drop(*dropped), report)
 

@@ -4,18 +4,17 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from riskloom.encoders.frequency import frequency_columns
 from riskloom.operators.aggregation import Aggregate, Feature, aggregate_features, names_of
 from riskloom.operators.categories import Category, CategoryCounts, categories_in, category_counts, find_categories
 from riskloom.operators.event_time import with_ages, with_event_time
-from riskloom.operators.pruning import mostly_zero, named, prune_columns
+from riskloom.operators.pruning import ZERO_MEASURES, materialize_pruned, mostly_zero, named
 from riskloom.operators.statistics import count_where, means, recency_stats
 from riskloom.operators.trailing import Horizons, sliding_month_counts
 from riskloom.plans.settings import ANCHOR_DATE
-from riskloom.runtime import materialize
 from riskloom.schema import INQUIRER_KIND, INQUIRY_CATEGORIES, INQUIRY_DATE, KEY
 
 FREQUENCY_CATEGORIES = ("var_02", "var_03", "var_04", "var_05")
@@ -58,12 +57,22 @@ def inquiry_block(
     """Return category counts, a total and sliding two-month counts, one wide row per row of `persons`.
 
     Category counts and the total are dropped if they are non-zero for less than `min_share` of the persons.
-    Categories with too few rows to reach that share are never built.
     """
+    block = candidate_block(inquiries, persons, as_of, min_share)
+    return materialize_pruned(block, rarely_asked(min_share), ZERO_MEASURES).table
+
+
+def candidate_block(
+    inquiries: DataFrame, persons: DataFrame, as_of: date = ANCHOR_DATE, min_share: float = MIN_NONZERO_SHARE
+) -> DataFrame:
+    """Return `inquiry_block` before pruning. Categories with too few rows to reach `min_share` are never built."""
     min_rows = max(1, math.floor(min_share * persons.count()))
-    candidates = find_categories(inquiries, INQUIRY_CATEGORIES, min_rows)
-    block = materialize(inquiry_block_for(inquiries, persons, candidates, as_of))
-    return prune_columns(block, mostly_zero(min_share) & ~named(*names_of(SLIDING_COUNTS))).table
+    return inquiry_block_for(inquiries, persons, find_categories(inquiries, INQUIRY_CATEGORIES, min_rows), as_of)
+
+
+def rarely_asked(min_share: float = MIN_NONZERO_SHARE) -> Column:
+    """Return the rule by which `inquiry_block` is pruned."""
+    return mostly_zero(min_share) & ~named(*names_of(SLIDING_COUNTS))
 
 
 def inquiry_block_for(
