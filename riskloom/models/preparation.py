@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.encoders.columns import DenseVectorizer, MissingFiller, MissingFlagger, RangeScaler, SumRounder
 from riskloom.encoders.label import LabelEncoder
+from riskloom.encoders.ordered import OrderedTargetEncoder
 from riskloom.encoders.sparse import SparseVectorizer
 from riskloom.encoders.target import OutOfFoldTargetEncoder
 from riskloom.functions.columns import feature_columns
@@ -31,9 +32,10 @@ def missing_aware() -> Preparation:
     return [SumRounder(), MissingFlagger(), DenseVectorizer(missing=BELOW_ALL_VALUES)]
 
 
-def target_coded(categories: Sequence[str]) -> Preparation:
-    """`categories` are unordered and encoded by other persons' labels; missing numbers become -1."""
-    return [SumRounder(), OutOfFoldTargetEncoder(categories), DenseVectorizer()]
+def target_coded(categories: Sequence[str], out_of_fold: bool = False) -> Preparation:
+    """`categories` are encoded by the labels of earlier persons, or of other folds; missing numbers become -1."""
+    encoder = OutOfFoldTargetEncoder(categories) if out_of_fold else OrderedTargetEncoder(categories)
+    return [SumRounder(), encoder, DenseVectorizer()]
 
 
 def sparse_indicators() -> Preparation:
