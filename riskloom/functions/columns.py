@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from riskloom.functions.sql import quote
@@ -45,3 +46,9 @@ def with_expressions(table: DataFrame, expressions: Mapping[str, str]) -> DataFr
     unchanged = {name: quote(name) for name in table.columns}
     changed = {name: f"{expression} AS {quote(name)}" for name, expression in expressions.items()}
     return table.selectExpr(*(unchanged | changed).values()) if changed else table
+
+
+def checksum(table: DataFrame) -> Column:
+    """Return the aggregate `checksum`, which changes with any value or repetition of a row, but not with their order."""
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quote, table.columns))
+    return F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0))) AS checksum")

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.functions.columns import checksum
 from riskloom.models.preparation import missing_aware
 from riskloom.models.training import fit_model, with_true_labels
 from riskloom.operators.aggregation import Aggregate, Feature, complete_features, raw_aggregates
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.event_time import DAY_AGE, MONTH_AGE
-from riskloom.operators.joins import keep_members
 from riskloom.plans import inquiries, rfm, transactions
 from riskloom.plans.settings import ANCHOR_DATE, DEFAULTS, Settings
-from riskloom.runtime import materialize
+from riskloom.runtime import digest_of, materialize
 from riskloom.schema import INQUIRY_SCHEMA, KEY, PROB, TRANSACTION_SCHEMA
+from riskloom.sources.store import PersonStore
 from riskloom.sources.tables import Tables
 from riskloom.streaming.runner import StreamingJob
 
@@ -64,7 +65,13 @@ def rescoring_job(model: RfmModel, profiles: DataFrame, folder: str, as_of: date
     A new `folder` is first filled with every profile's score for empty logs. The table holds `n_transactions`,
     `n_inquiries` and `prob`, and ends where `RfmModel.score` does, in whatever order the rows arrive. The state is
     one row of running aggregates per person.
+
+    The profiles are encoded once and stored bucketed by person, so a batch reads only the parts that hold its persons.
+    A restart takes that copy over, unless the profiles have changed.
     """
+    encoded = rfm.profile_features(profiles, model.frequencies.profiles)
+    version = digest_of(encoded.select(checksum(encoded)).first())
+    stored = PersonStore.sized_for(profiles, f"{folder}/profiles").table(f"encoded-{version}", lambda: encoded)
     features = [*rfm.SHOPPING, *map(_on_inquiry_ages, rfm.CREDIT_SEEKING), *_ROW_COUNTS]
 
     def totals(purchases: DataFrame, requests: DataFrame) -> DataFrame:
@@ -77,14 +84,14 @@ def rescoring_job(model: RfmModel, profiles: DataFrame, folder: str, as_of: date
         return raw_aggregates(union_all(events), features)
 
     def scores(persons: DataFrame, aggregates: DataFrame) -> DataFrame:
-        table = complete_features(aggregates, features, rfm.profile_features(persons, model.frequencies.profiles))
+        table = complete_features(aggregates, features, persons)
         return model.scorer.transform(table).select(KEY, *(count.name for count in _ROW_COUNTS), PROB)
 
     def empty(schema: StructType) -> DataFrame:
         return profiles.select(KEY).where(F.lit(False)).to(schema)
 
-    job = StreamingJob(totals, [KEY], finish=lambda changed: scores(keep_members(profiles, changed), changed))
-    job.seed(scores(profiles, totals(empty(TRANSACTION_SCHEMA), empty(INQUIRY_SCHEMA))), folder)
+    job = StreamingJob(totals, [KEY], finish=lambda changed: scores(stored.rows_of(changed), changed))
+    job.seed(scores(stored.rows, totals(empty(TRANSACTION_SCHEMA), empty(INQUIRY_SCHEMA))), folder)
     return job
 
 

@@ -12,6 +12,7 @@ from riskloom.plans.feature_tables import shared_features
 from riskloom.plans.inquiries import INQUIRY_COUNT
 from riskloom.plans.transactions import MAX_PAYMENT
 from riskloom.schema import AMOUNT, COHORT, KEY, OUTCOME, PROFILE_TAIL, TAIL_VALUES, TRAIN_A
+from riskloom.sources.store import PersonStore
 from riskloom.sources.tables import INQUIRIES, PROFILES, TARGETS, TRANSACTIONS, read_table, read_tables
 
 
@@ -32,10 +33,14 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_features_left(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's activity in both logs, null where a log does not know the person."""
+    """Each profile's activity in both logs, null where a log does not know the person.
+
+    The profiles are stored bucketed by person, so only the logs' partial aggregates are shuffled to meet them.
+    """
+    persons = read_table(spark, data_dir, PROFILES).select(KEY, COHORT)
     spending = [Aggregate("n_transactions", "count(*)"), MAX_PAYMENT]
     return joins.attach_blocks(
-        read_table(spark, data_dir, PROFILES).select(KEY, COHORT),
+        PersonStore.sized_for(persons).table("persons", lambda: persons).rows,
         aggregate_features(read_table(spark, data_dir, TRANSACTIONS), spending),
         aggregate_features(read_table(spark, data_dir, INQUIRIES), [INQUIRY_COUNT]),
     )

@@ -14,6 +14,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the full address of `path`, with its file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names inside a folder in order; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, folder)
@@ -40,7 +46,7 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
     stream = file_system.create(location, False)
     stream.write(content)
     stream.close()
-    return file_system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
