@@ -27,7 +27,11 @@ class FrequencyEncoder(Encoder):
     null_as: str | None = None
 
     def _fit(self, dataset: DataFrame) -> Codebook:
-        counts = materialize(value_counts(dataset, self.columns))
+        return self.fit_counts(value_counts(dataset, self.columns))
+
+    def fit_counts(self, counts: DataFrame) -> Codebook:
+        """Fit on the `value_counts` of the columns, where another step has already taken them."""
+        counts = materialize(counts)
         sizes = measure_columns(counts, self.columns, n_bytes=entry_bytes(), n_rows=F.sum("n_rows"))
         share = F.col("n_rows") / max([1, *sizes["n_rows"].values()])
         return FrequencyCodebook(

@@ -6,7 +6,7 @@ before the shuffle, so even a person who holds a third of the log sends one row
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +70,11 @@ def complete_features(
     return filled.select(*carried, *outputs)
 
 
+def added_up(totals: Sequence[Aggregate]) -> list[Aggregate]:
+    """Return the aggregates that merge sums or counts which were taken over parts of each person's rows."""
+    return [replace(total, expression=f"sum({quote(total.name)})") for total in totals]
+
+
 def names_of(features: Sequence[Feature]) -> list[str]:
     """List the column names that `features` will have."""
     return [feature.name for feature in features]

@@ -9,6 +9,7 @@ from riskloom.functions.columns import select_features
 from riskloom.operators.categories import categories_in
 from riskloom.operators.joins import attach_blocks, attach_labels
 from riskloom.operators.pruning import prune_columns, uninformative
+from riskloom.plans.feature_store import FeatureStore
 from riskloom.plans.inquiries import inquiry_block, inquiry_block_for
 from riskloom.plans.settings import ANCHOR_DATE
 from riskloom.plans.transactions import transaction_block, transaction_block_for
@@ -53,10 +54,10 @@ def full_features(tables: Tables, as_of: date = ANCHOR_DATE) -> DataFrame:
 def base_feature_table(tables: Tables, as_of: date = ANCHOR_DATE) -> DataFrame:
     """Return the `full_features` of the scoring pool, plus a row of nulls for each label without a profile.
 
-    `split_cohorts` separates its train and test rows.
+    Its blocks are stored bucketed by person, so reading it shuffles nothing. `split_cohorts` separates its train and
+    test rows.
     """
-    blocks = feature_blocks(tables.of_cohorts(*SCORING_POOL), as_of)
-    return attach_labels(attach_blocks(*blocks), outcomes(tables), "full")
+    return FeatureStore(tables, [SCORING_POOL], as_of).full_features(SCORING_POOL, "full")
 
 
 def features_like(tables: Tables, layout: StructType, as_of: date = ANCHOR_DATE) -> DataFrame:

@@ -2,19 +2,21 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.encoders.frequency import frequency_columns
-from riskloom.operators.aggregation import Aggregate, Derived, Feature, aggregate_features
+from riskloom.functions.columns import checksum
+from riskloom.operators.aggregation import Aggregate, Derived, Feature, added_up, aggregate_features
 from riskloom.operators.categories import Category, CategoryCounts, category_counts, listed_categories
 from riskloom.operators.dedup import dedup_ignoring
 from riskloom.operators.event_time import EVENT_TIME, with_ages, with_event_time
-from riskloom.operators.pruning import mostly_zero, prune_columns
-from riskloom.operators.reshape import TEXT_VALUE, melt
+from riskloom.operators.pruning import ZERO_MEASURES, materialize_pruned, mostly_zero
+from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.statistics import count_where, means, recency_stats, summary_stats
 from riskloom.operators.trailing import Horizons
 from riskloom.plans.settings import ANCHOR_DATE
@@ -22,6 +24,7 @@ from riskloom.runtime import materialize
 from riskloom.schema import (
     AMOUNT,
     CHANNEL,
+    COHORT,
     KEY,
     PAYMENT,
     QUANTITY,
@@ -116,16 +119,11 @@ def all_category_counts(transactions: DataFrame) -> CategoryCounts:
 def transaction_block(transactions: DataFrame, min_share: float = MIN_NONZERO_SHARE) -> DataFrame:
     """Return cost features and category counts, one wide row per person who has a dated transaction.
 
-    Features that are non-zero for less than `min_share` of those persons are dropped. A category needs at
-    least as many rows as persons to survive, so rarer ones are never built: however many values the log
-    holds, a column has at most `rows per person / min_share` candidates. The log is scanned twice.
+    Features that are non-zero for less than `min_share` of those persons are dropped. The log is scanned twice.
     """
-    survey = materialize(_survey(transactions))
-    shoppers = survey.where(F.col(OCCASIONS.name) > 0).select(KEY, OCCASIONS.name)
-    frequent = survey.where(F.col(KEY).isNull() & (F.col("n_rows") >= math.floor(min_share * shoppers.count())))
-    candidates = listed_categories(melt(frequent, texts=COUNTED_CATEGORIES).withColumnRenamed(TEXT_VALUE, "value"))
-    block = materialize(_costs_and_counts(transactions, shoppers, candidates))
-    return prune_columns(block, mostly_zero(min_share)).table
+    survey = Survey.of(transactions, [F.lit(True)])
+    block = _costs_and_counts(transactions, survey.shoppers(0), survey.candidates(0, min_share))
+    return materialize_pruned(block, mostly_zero(min_share), ZERO_MEASURES).table
 
 
 def transaction_block_for(transactions: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -134,14 +132,76 @@ def transaction_block_for(transactions: DataFrame, categories: Sequence[Category
     return _costs_and_counts(transactions, _shoppers(transactions), own)
 
 
-def _survey(transactions: DataFrame) -> DataFrame:
-    """Count in one scan each person's occasions and, in rows without a key, the `n_rows` of each category."""
-    groups = [[KEY, EVENT_TIME], *([name] for name in COUNTED_CATEGORIES)]
-    timed = with_event_time(transactions, TRANSACTION_TIME)
-    counts = timed.groupingSets(groups, KEY, EVENT_TIME, *COUNTED_CATEGORIES).agg(F.count("*").alias("n_rows"))
-    return counts.groupBy(KEY, *COUNTED_CATEGORIES).agg(
-        F.count(EVENT_TIME).alias(OCCASIONS.name), F.sum("n_rows").alias("n_rows")
-    )
+def totals_by_cohort(transactions: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """Total the distinct transactions of each person and cohort. Copies share their cohort, so the totals add up."""
+    rows = with_event_time(without_resent(transactions), TRANSACTION_TIME)
+    return aggregate_features(rows, _totals(categories), keys=[KEY, COHORT])
+
+
+def merge_totals(totals: DataFrame, shoppers: DataFrame, categories: Sequence[Category]) -> DataFrame:
+    """Return the unpruned `transaction_block` of a pool, from its cohorts' `totals_by_cohort` and its shoppers."""
+    return _block(totals, added_up(_totals(categories)), shoppers)
+
+
+@dataclass(frozen=True)
+class Survey:
+    """What must be known of the log before its totals are taken, from one scan for any number of pools of its rows.
+
+    A row of `table` describes a person or, if it has a `column_name`, a category, with an array entry for each pool.
+    Occasions are counted here because they do not add up: two cohorts may hold rows of one person and instant.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        transactions: DataFrame,
+        pools: Sequence[Column],
+        categories: Sequence[str] = COUNTED_CATEGORIES,
+        with_checksum: bool = False,
+    ) -> "Survey":
+        """Survey the rows that meet each of the conditions `pools`. A checksum makes the scan read every column."""
+        groups = [[KEY, EVENT_TIME], *([name] for name in categories)]
+        timed = with_event_time(transactions, TRANSACTION_TIME)
+        counts = timed.groupingSets(groups, KEY, EVENT_TIME, *categories).agg(
+            F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in categories)).alias(COLUMN_NAME),
+            F.array(*map(F.count_if, pools)).alias("n_rows"),
+            checksum(transactions) if with_checksum else F.lit(0).alias("checksum"),
+        )
+        value = F.coalesce(*(F.col(name).cast("string") for name in categories)).alias("value")
+        sizes = [F.col("n_rows")[pool] for pool in range(len(pools))]
+        totals = counts.groupBy(KEY, COLUMN_NAME, value).agg(
+            F.array(*(F.count(F.when(size > 0, F.col(EVENT_TIME))) for size in sizes)).alias(OCCASIONS.name),
+            F.array(*map(F.sum, sizes)).alias("n_rows"),
+            F.sum("checksum").alias("checksum"),
+        )
+        return cls(materialize(totals))
+
+    def shoppers(self, pool: int) -> DataFrame:
+        """Return `n_occasions` for the persons who have a dated transaction in a pool."""
+        return self._positive(OCCASIONS.name, pool, KEY)
+
+    def value_counts(self, pool: int) -> DataFrame:
+        """Return a pool's `n_rows` per `column_name` and `value`, null included."""
+        return self._positive("n_rows", pool, COLUMN_NAME, "value").where(F.col(COLUMN_NAME).isNotNull())
+
+    def candidates(self, pool: int, min_share: float = MIN_NONZERO_SHARE) -> list[Category]:
+        """List the counted categories that `min_share` of a pool's shoppers might have.
+
+        That takes at least as many rows, so however many values a column has, at most `rows per person / min_share`
+        of them are listed.
+        """
+        is_frequent = F.col("n_rows") >= math.floor(min_share * self.shoppers(pool).count())
+        is_counted = F.col(COLUMN_NAME).isin(*COUNTED_CATEGORIES)
+        return listed_categories(self.value_counts(pool).where(is_counted & is_frequent))
+
+    def checksum(self) -> Decimal | None:
+        """Return the `checksum` of all rows, if it was asked for."""
+        return self.table.where(F.col(COLUMN_NAME).isNull()).agg(F.sum("checksum")).first()[0]
+
+    def _positive(self, counts: str, pool: int, *keys: str) -> DataFrame:
+        return self.table.select(*keys, F.col(counts)[pool].alias(counts)).where(F.col(counts) > 0)
 
 
 def _shoppers(transactions: DataFrame) -> DataFrame:
@@ -151,6 +211,13 @@ def _shoppers(transactions: DataFrame) -> DataFrame:
 
 
 def _costs_and_counts(transactions: DataFrame, shoppers: DataFrame, categories: Sequence[Category]) -> DataFrame:
-    rows = with_event_time(without_resent(transactions), TRANSACTION_TIME)
-    features = [*COST_TOTALS, DATED_COST, COST_PER_OCCASION, *category_counts(categories)]
+    return _block(with_event_time(without_resent(transactions), TRANSACTION_TIME), _totals(categories), shoppers)
+
+
+def _totals(categories: Sequence[Category]) -> list[Aggregate]:
+    return [*COST_TOTALS, DATED_COST, *category_counts(categories)]
+
+
+def _block(rows: DataFrame, totals: Sequence[Aggregate], shoppers: DataFrame) -> DataFrame:
+    features = [*totals[: len(COST_TOTALS)], COST_PER_OCCASION, *totals[len(COST_TOTALS) :]]
     return aggregate_features(rows, features, spine=shoppers).drop(OCCASIONS.name, DATED_COST.name)
