@@ -1,4 +1,4 @@
-"""The profile table turned into numbers in five ways."""
+"""The profile table turned into numbers in six ways."""
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +7,16 @@ from riskloom.encoders.columns import MissingFiller, RangeScaler
 from riskloom.encoders.frequency import FrequencyEncoder
 from riskloom.encoders.indicators import LowCardinalityEncoder
 from riskloom.encoders.label import LabelEncoder
+from riskloom.encoders.ordered import DRAW
 from riskloom.encoders.sparse import SparseVectorizer
-from riskloom.functions.sql import quote
+from riskloom.functions.sql import literal, quote
 from riskloom.operators.cohorts import of_cohorts
-from riskloom.operators.reshape import TEXT_VALUE, features_to_long
+from riskloom.operators.missing import MISSING_TEXT
+from riskloom.operators.reshape import COLUMN_NAME, TEXT_VALUE, features_to_long, stack
 from riskloom.plans.rfm import UNKNOWN_CATEGORY
+from riskloom.plans.scoring import transfer_codes
 from riskloom.schema import KEY, PROFILE_CATEGORIES, TRAIN_A
-from riskloom.sources.tables import PROFILES, read_table
+from riskloom.sources.tables import PROFILES, read_table, read_tables
 
 
 def frequency_encode_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,19 @@ def sparse_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     return SparseVectorizer().fit(profiles).with_parts(profiles).select(KEY, "width", "positions", "entries")
 
 
+def ordered_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's categories as the outcomes of those before them in a random order, and of all labelled persons."""
+    wide = transfer_codes(read_tables(spark, data_dir))
+    columns = [name for name in wide.columns if f"{name}_encoded" in wide.columns]
+    series = {
+        COLUMN_NAME: ("STRING", [literal(name) for name in columns]),
+        "category": ("STRING", [f"coalesce(string({quote(name)}), {literal(MISSING_TEXT)})" for name in columns]),
+        "encoded": ("DOUBLE", [quote(f"{name}_encoded") for name in columns]),
+        "encoded_all": ("DOUBLE", [quote(f"{name}_encoded_all") for name in columns]),
+    }
+    return stack(wide, [KEY, DRAW], series).select(KEY, COLUMN_NAME, "category", DRAW, "encoded", "encoded_all")
+
+
 def _learned_on_training(
     spark: SparkSession, data_dir: str, encoder: FrequencyEncoder | LabelEncoder
 ) -> DataFrame:
