@@ -18,6 +18,8 @@ from riskloom.operators.pruning import prune_columns
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.schema import VECTOR
 
+MISSING_SUFFIX = "_missing"
+
 # Multiplying by this and taking the excess off again clears the last 23 of a double's 53 bits.
 _SPLITTER = 2.0**23 + 1
 _INFINITY = literal(math.inf)
@@ -83,7 +85,7 @@ class MissingFlags(Stage):
     columns: Sequence[str]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        flags = {f"{name}_missing": f"CAST({quote(name)} IS NULL AS INT)" for name in self.columns}
+        flags = {name + MISSING_SUFFIX: f"CAST({quote(name)} IS NULL AS INT)" for name in self.columns}
         return with_expressions(dataset, flags)
 
 
