@@ -20,6 +20,8 @@ from riskloom.schema import KEY
 
 # A vocabulary travels in rows of about this many values.
 PAGE_VALUES = 1000
+# Column names are part of a plan, so the driver holds them. Spark cannot work with many more than these.
+MAX_WIDE_COLUMNS = 50_000
 
 _MAX_NAME_PART = 32
 _PLAIN_VALUE = re.compile(rf"[A-Z0-9]{{1,{_MAX_NAME_PART}}}")
@@ -115,8 +117,13 @@ class CategoryCounts:
         keys = counts.select(KEY).distinct() if persons is None else persons.select(KEY)
         return cls(keys, counts.dropna(), vocabulary)
 
-    def wide(self) -> DataFrame:
-        """Return one zero-filled row per person, with a column for each value, named as `Category` does."""
+    def wide(self, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
+        """Return one zero-filled row per person, with a column for each value, named as `Category` does.
+
+        More values than `max_columns` are an error, raised before any is collected. `long` takes any number.
+        """
+        if (n_values := self.vocabulary.count()) > max_columns:
+            raise ValueError(f"{n_values} values are too many to become columns; use the long form.")
 
         def count_of(category: Category) -> Column:
             entry = f"named_struct('{COLUMN_NAME}', {literal(category.column)}, 'value', {literal(category.value)})"

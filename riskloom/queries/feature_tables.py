@@ -1,11 +1,12 @@
-"""The models' feature tables, with one row per person and feature, and their history."""
+"""The models' feature tables, with one row per person and feature, their history, and an export of counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.reshape import TEXT_VALUE, features_to_long
 from riskloom.operators.trailing import month_starts
-from riskloom.plans import feature_tables, rfm
+from riskloom.plans import exports, feature_tables, rfm
 from riskloom.plans.settings import ANCHOR_DATE
+from riskloom.runtime import scratch_folder
 from riskloom.schema import COHORT, KEY, OUTCOME
 from riskloom.sources.tables import read_tables
 
@@ -31,3 +32,10 @@ def rfm_transfer_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_feature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scene A's wide recency, frequency and amount rows at four quarterly anchors, each without later events."""
     return rfm.rfm_backtest(read_tables(spark, data_dir), month_starts(ANCHOR_DATE, 10)[::3])
+
+
+def export_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column holds after both logs' unpruned category counts were stored as wide tables."""
+    folder = scratch_folder(spark, "category-counts")
+    exports.export_category_counts(read_tables(spark, data_dir), folder)
+    return exports.account_for_export(spark, folder)

@@ -78,3 +78,13 @@ BASE_FEATURE_TABLE_SQL = f"""
 RFM_FEATURE_TABLE_SQL = _rfm_table("test_A", _SPENDING, _SHOPPING_HABITS, _CREDIT_SEEKING)
 
 RFM_TRANSFER_FEATURE_TABLE_SQL = _rfm_table("test_B", _SPENDING)
+
+# What `export_category_counts` reports, apart from the stored names.
+CATEGORY_COUNT_SUMMARY_SQL = f"""
+    SELECT source, column_name, category, count(*) AS n_persons, count(*) FILTER (n_rows > 0) AS n_nonzero,
+           sum(n_rows)::BIGINT AS total_count, max(n_rows) AS max_count,
+           first(person_id ORDER BY n_rows DESC, person_id) FILTER (n_rows > 0) AS top_person_id
+    FROM (SELECT 'shop_transactions' AS source, * FROM ({transactions_sql.TRANSACTION_CATEGORY_COUNTS_SQL})
+          UNION ALL SELECT 'credit_inquiries', * FROM ({inquiries_sql.INQUIRY_CATEGORY_COUNTS_SQL}))
+    GROUP BY source, column_name, category
+"""
