@@ -11,13 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.models.learners import logistic_regression
-from riskloom.plans import audit, deliveries, experiments, feature_tables, rfm, scoring, selection, serving, validation
+from riskloom.plans import (
+    audit,
+    deliveries,
+    experiments,
+    exports,
+    feature_tables,
+    reasons,
+    rfm,
+    scoring,
+    selection,
+    serving,
+    validation,
+)
 from riskloom.plans.rescoring import RfmModel, rescoring_job
 from riskloom.plans.settings import DEFAULTS, Settings
 from riskloom.runtime import build_session, materialize
 from riskloom.schema import COHORT, FOLD, INQUIRY_SCHEMA, PROFILE_SCHEMA, SCENES, TRANSACTION_SCHEMA
+from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.csv_inputs import Layout, load_cohort_inputs, load_fold_inputs
-from riskloom.sources.predictions import write_predictions
+from riskloom.sources.predictions import prediction_output, write_predictions
 from riskloom.sources.tables import Tables, read_parquet, read_tables
 from riskloom.sources.upserts import UpsertTable
 from riskloom.streaming import jobs
@@ -29,6 +42,7 @@ FEATURE_TABLES = {
     "base": feature_tables.base_feature_table,
     "rfm": rfm.rfm_feature_table,
     "rfm-transfer": rfm.rfm_transfer_feature_table,
+    "transfer-codes": lambda tables, as_of: scoring.transfer_codes(tables),
 }
 STREAMS = {
     "distinct-transactions": (TRANSACTION_SCHEMA, lambda options: jobs.distinct_transactions_job()),
@@ -63,14 +77,40 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _features(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a wide feature table as Parquet, partitioned by cohort."""
+    """Write a wide feature table as Parquet, partitioned by cohort or bucketed by person."""
     table = FEATURE_TABLES[options.table](_tables(spark, options), options.as_of)
-    table.write.parquet(options.output, partitionBy=COHORT)
+    if options.buckets:
+        BucketedTable.write(table, options.output, options.buckets)
+    else:
+        table.write.parquet(options.output, partitionBy=COHORT)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy some persons' rows out of a bucketed feature table, reading only the buckets that hold them."""
+    rows = BucketedTable.open(spark, options.table).rows_of(read_parquet(spark, options.persons))
+    rows.write.parquet(options.output)
+
+
+def _export_counts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write both logs' unpruned category counts as wide tables, with a dictionary of their columns."""
+    exports.export_category_counts(_tables(spark, options), options.output)
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write how far each feature raises or lowers the RFM model's score of each test_A person."""
+    reasons.explain_rfm_scores(_tables(spark, options), _settings(options)).write.parquet(options.output)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the predictions of an earlier run again."""
+    output = prediction_output(spark, options.output, options.name)
+    print(f"{output.path} holds the scores of version {options.version}, as version {output.restore(options.version)}.")
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate on ready-made folds, write a prediction file per fold and print the AUCs."""
-    folds, settings = load_fold_inputs(spark, options.folds, _layout(options)), _settings(options)
+    rejects_folder = options.rejects and f"{options.rejects}/folds"
+    folds, settings = load_fold_inputs(spark, options.folds, _layout(options), rejects_folder), _settings(options)
     if options.input:
         scores = validation.validate_with_auxiliary(folds, _tables(spark, options), options.output, settings)
     else:
@@ -145,7 +185,7 @@ def _show(report: DataFrame) -> None:
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.parquet:
         return read_tables(spark, options.input)
-    return load_cohort_inputs(spark, options.input, _layout(options))
+    return load_cohort_inputs(spark, options.input, _layout(options), options.rejects)
 
 
 def _layout(options: argparse.Namespace) -> Layout:
@@ -164,13 +204,14 @@ def _parser() -> argparse.ArgumentParser:
     learning = argparse.ArgumentParser(add_help=False, parents=[anchor])
     learning.add_argument("--trees", type=int, help="give every model this many trees, for a trial run")
     learning.add_argument("--max-passes", type=int, default=DEFAULTS.max_passes, help="of pseudo-labelling")
-    learning.add_argument("--run-folder", help="a shared folder from which stopped pseudo-labelling resumes")
+    learning.add_argument("--run-folder", help="a shared folder from which a stopped run resumes")
     learning.add_argument(
         "--categories", dest="transfer_categories", nargs="*", help="the unordered columns of scene B's model"
     )
     layout = argparse.ArgumentParser(add_help=False)
     layout.add_argument("--parquet", action="store_true", help="the input holds Parquet tables, not CSV")
     layout.add_argument("--layout", type=Path, help="a JSON file with the CSV files' own names and schemas")
+    layout.add_argument("--rejects", help="go on past damaged CSV records, and store them in this folder")
     streaming = argparse.ArgumentParser(add_help=False, parents=[anchor])
     streaming.add_argument("--interval", help='such as "1 minute"; without it the stream catches up and stops')
     streaming.add_argument("--state-partitions", type=int, help="how many parts the state has, fixed by the first run")
@@ -196,6 +237,20 @@ def _parser() -> argparse.ArgumentParser:
     features = command("features", _features, inputs, anchor)
     features.add_argument("output", help="a new folder for the table")
     features.add_argument("--table", choices=FEATURE_TABLES, default="base")
+    features.add_argument("--buckets", type=int, help="store it in this many buckets by person, for lookups and joins")
+
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("table", help="the folder of a table that was written with --buckets")
+    lookup.add_argument("persons", help="a Parquet file or folder with the column person_id")
+    lookup.add_argument("output", help="a new folder for their rows")
+
+    command("export-counts", _export_counts, inputs).add_argument("output", help="the folder for the three tables")
+    command("explain", _explain, inputs, learning).add_argument("output", help="a new folder for the reasons")
+
+    restore = command("restore", _restore)
+    restore.add_argument("output", help="the folder of the prediction files")
+    restore.add_argument("name", help="the scene or fold, such as A")
+    restore.add_argument("version", type=int, help="1 for the first run's scores, and so on")
 
     validate = command("validate", _validate, layout, learning)
     validate.add_argument("folds", help="the folder that holds train_test_1, train_test_2, ...")

@@ -1,6 +1,7 @@
 """Every subcommand, from its arguments to its output."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from riskloom import cli
 from riskloom.schema import PROFILE_SCHEMA
 from riskloom.sources.csv_inputs import COHORTS_BY_KIND, cohort_input_path, fold_input_path
-from riskloom.sources.predictions import read_predictions, read_scene_predictions
+from riskloom.sources.predictions import read_predictions, read_scene_predictions, write_predictions
 from riskloom.sources.upserts import UpsertTable
 from tests.support import by_key, run_sql
 
@@ -124,3 +125,31 @@ def test_cross_validate(spark, small_dir, tmp_path, capsys):
 def test_checks_that_only_print(planted_dir, capsys, command, options, column):
     cli.main([command, planted_dir, "--parquet", *options])
     assert column in capsys.readouterr().out
+
+
+def test_score_goes_on_past_damaged_records_and_an_earlier_run_can_be_restored(spark, delivery, tmp_path):
+    damaged, output = shutil.copytree(delivery, tmp_path / "delivery"), str(tmp_path / "scores")
+    # A record that is made up to be broken.
+    with open(cohort_input_path(str(damaged), "target", "train_A"), "a") as file:
+        file.write("nobody,1\n")
+    write_predictions(spark.range(1).selectExpr("id AS person_id", "0.5D AS prob"), output, "B")
+    cli.main(["score", str(damaged), output, "--scene", "B", "--rejects", str(tmp_path), *QUICK])
+    assert read_predictions(spark, output, "B").dropna().count() == 20
+    assert [row.record for row in spark.read.parquet(str(tmp_path / "damaged_records")).collect()] == ["nobody,1"]
+    cli.main(["restore", output, "B", "1"])
+    assert by_key(read_predictions(spark, output, "B"), "prob") == {0: 0.5}
+
+
+def test_bucketed_features_and_lookup(spark, small_dir, tmp_path):
+    table, persons, found = str(tmp_path / "codes"), f"{small_dir}/person_targets.parquet", str(tmp_path / "found")
+    cli.main(["features", small_dir, table, "--parquet", "--table", "transfer-codes", "--buckets", "4"])
+    cli.main(["lookup", table, persons, found])
+    expected = run_sql("SELECT person_id FROM person_profiles SEMI JOIN person_targets USING (person_id)", small_dir)
+    assert by_key(spark.read.parquet(found), "var4_encoded").keys() == set(expected["person_id"].to_pylist())
+
+
+def test_export_counts_and_explain(spark, small_dir, tmp_path):
+    cli.main(["export-counts", small_dir, str(tmp_path), "--parquet"])
+    assert spark.read.parquet(str(tmp_path / "credit_inquiries")).count() == 200
+    cli.main(["explain", small_dir, str(tmp_path / "reasons"), "--parquet", *QUICK])
+    assert spark.read.parquet(str(tmp_path / "reasons")).count() == 30 * 254
