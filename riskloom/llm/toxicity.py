@@ -33,15 +33,14 @@ class ToxicitySettings:
     """Settings of a toxicity model.
 
     Attributes:
-        max_rows: The bound on the sample of labels from which the model is learned.
-        max_terms: The bound on the learned lexicon, which is broadcast.
+        max_rows: The bound on the sample of labels from which the model is learned. The lexicon, which is
+            broadcast, holds only terms that two or more toxic texts of that sample have.
         n_trees: The number of boosting steps.
         depth: The depth of each tree.
         rate: The learning rate.
     """
 
     max_rows: int = 30_000
-    max_terms: int = 100_000
     n_trees: int = 30
     depth: int = 3
     rate: float = 0.2
@@ -75,8 +74,7 @@ def learn_toxicity(
     sizes = np.zeros((N_FOLDS, 2), np.int64)
     for fold, toxic, n in sample.groupBy("fold", "label").count().collect():
         sizes[fold, toxic] = n
-    prior = float((sizes[:, 1].sum() + 1) / (sizes.sum() + 2))
-    lexicon, fold_lexicons = _lexicons(sample, prior, settings.max_terms)
+    prior, (lexicon, *fold_lexicons) = _prior(sizes), _lexicons(sample, sizes)
     if not np.delete(sizes, CALIBRATION_FOLD, axis=0).sum(axis=0).all():
         return ToxicityModel(lexicon, None, None, prior)
 
@@ -120,27 +118,34 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return materialize(examples.withColumn("fold", in_batches(folds, "fold int")["fold"]))
 
 
-def _lexicons(sample: DataFrame, prior: float, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
-    """Return the lexicon of the whole sample, and for each fold the lexicon of the other folds."""
+def _prior(sizes: np.ndarray) -> float:
+    return float((sizes[:, 1].sum() + 1) / (sizes.sum() + 2))
+
+
+def _lexicons(sample: DataFrame, sizes: np.ndarray) -> list[Lexicon]:
+    """Return the lexicon of the whole sample, and for each fold one that owes nothing to that fold's labels.
+
+    Each holds every term whose weight reaches `MIN_WEIGHT`. No other term leaves the executors.
+    """
     cells = [f"n_{fold}_{toxic}" for fold in range(N_FOLDS) for toxic in (0, 1)]
     counts = sample.mapInArrow(partial(_count_terms, cells), ", ".join(["term long", *(f"{n} long" for n in cells)]))
     counts = counts.groupBy("term").agg(*(F.sum(cell).alias(cell) for cell in cells))
-    n_clean, n_toxic = (sum(map(F.col, cells[toxic::2])) for toxic in (0, 1))
-    precision = n_toxic / (n_toxic + n_clean + CAUTION**2)
-    found = counts.where((n_toxic > 1) & (precision > prior)).orderBy(precision.desc(), "term").limit(max_terms)
-    found = found.toArrow()
-    terms = found["term"].to_numpy().view(np.uint64)
-    by_fold = np.stack([found[cell].to_numpy() for cell in cells]).reshape(N_FOLDS, 2, len(terms))
 
-    def lexicon(clean_and_toxic: np.ndarray) -> Lexicon:
-        weights = (_wilson_lower_bound(clean_and_toxic[1], clean_and_toxic.sum(axis=0)) - prior) / (1 - prior)
-        return Lexicon(terms[weights >= MIN_WEIGHT], weights[weights >= MIN_WEIGHT])
+    def weight(left_out: int | None) -> Column:
+        folds = [fold for fold in range(N_FOLDS) if fold != left_out]
+        n_clean, n_toxic = (sum(F.col(f"n_{fold}_{toxic}") for fold in folds) for toxic in (0, 1))
+        prior = _prior(sizes[folds])
+        return (_wilson_lower_bound(n_toxic, n_clean + n_toxic) - prior) / (1 - prior)
 
-    return lexicon(by_fold.sum(axis=0)), [lexicon(by_fold.sum(axis=0) - own) for own in by_fold]
+    weighed = counts.select("term", F.array(*map(weight, [None, *range(N_FOLDS)])).alias("weights"))
+    found = weighed.where(F.array_max("weights") >= MIN_WEIGHT).toArrow()
+    terms = found["term"].to_numpy().view(np.uint64)
+    weights = pc.list_flatten(found["weights"]).to_numpy().reshape(len(terms), N_FOLDS + 1)
+    return [Lexicon(terms[own >= MIN_WEIGHT], own[own >= MIN_WEIGHT]) for own in weights.T]
 
 
-def _wilson_lower_bound(successes: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    spread = CAUTION * np.sqrt(successes * (trials - successes) / np.maximum(trials, 1) + CAUTION**2 / 4)
+def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
+    spread = CAUTION * F.sqrt(successes * (trials - successes) / F.greatest(trials, F.lit(1)) + CAUTION**2 / 4)
     return (successes + CAUTION**2 / 2 - spread) / (trials + CAUTION**2)
 
 
