@@ -26,7 +26,7 @@ ORDERS = (2, 3, 4)
 # With twelve cells for each n-gram and two hashes, the fullest filter errs on 2.4% of foreign n-grams.
 CELLS_PER_GRAM = 12
 N_HASHES = 2
-# The bound on the broadcast filters. Several hundred large languages would fill them further, and be corrected more.
+# What the broadcast filters may take, which is enough for at least 170 languages.
 MAX_FILTER_BYTES = 1 << 28
 # A task hands on its counts when it has met this many distinct n-grams.
 MAX_COUNTED_GRAMS = 2_000_000
@@ -70,14 +70,20 @@ class LanguageFilters:
 
 
 def learn_language_filters(
-    docs: DataFrame, label: str = "lang", min_share: float = 1e-6, min_dominance: float = 0.5
+    docs: DataFrame,
+    label: str = "lang",
+    min_share: float = 1e-6,
+    min_dominance: float = 0.5,
+    max_bytes: int = MAX_FILTER_BYTES,
 ) -> LanguageFilters:
     """Count the n-grams of every text with a non-null `label`, and put each language's typical ones in its filter.
 
     An n-gram is typical if it makes up `min_share` of the language's n-grams, and if that share is at least
-    `min_dominance` times its share in any language. Mere presence would not do: in a large corpus, quotations put
-    every n-gram into every language. The first rule also bounds a filter by `1 / min_share` n-grams, so the model
-    grows with the number of languages and not with the corpus.
+    `min_dominance` times its share in any language. With both at 0, a filter holds every n-gram that its language
+    ever shows, quotations included. The first rule bounds a filter by `1 / min_share` n-grams, so the model grows with
+    the number of languages and not with the corpus.
+
+    The filters are sized by their n-grams alone. If they would exceed `max_bytes`, that is an error.
     """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col(label).cast("string").alias("lang"), text_or_empty().alias(TEXT)).dropna()
@@ -90,10 +96,12 @@ def learn_language_filters(
     typical = materialize(shares.where(F.col("share") >= min_dominance * F.col("best")).select("lang", "gram"))
 
     n_languages, largest = typical.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    n_cells = min(max(1024, CELLS_PER_GRAM * (largest or 0)), 8 * MAX_FILTER_BYTES // (n_languages + 7))
+    n_planes, n_cells = math.ceil(n_languages / 8), max(1024, CELLS_PER_GRAM * (largest or 0))
+    if n_planes * n_cells > max_bytes:
+        raise ValueError(f"The filters need {n_planes * n_cells} bytes; raise max_bytes or min_share.")
     filters = typical.groupBy("lang").applyInArrow(lambda own: _bloom_filter(own, n_cells), "lang string, bits binary")
     filters = sorted(filters.collect())
-    cells = np.zeros((math.ceil(n_languages / 8), n_cells), np.uint8)
+    cells = np.zeros((n_planes, n_cells), np.uint8)
     for number, row in enumerate(filters):
         cells[number // 8] |= np.unpackbits(np.frombuffer(row.bits, np.uint8), count=n_cells) << number % 8
     return LanguageFilters(tuple(row.lang for row in filters), cells)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from riskloom.llm.language import LanguageFilters, identify_language, learn_language_filters
+from riskloom.llm.language import ORDERS, LanguageFilters, identify_language, learn_language_filters
 from tests.llm.texts import in_order, numbered
 
 # More than eight, so that the masks take two bytes.
@@ -72,3 +72,22 @@ def test_a_tie_goes_to_the_language_that_sorts_first(spark):
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = learn_language_filters(spark.createDataFrame([], SCHEMA))
     assert in_order(identify_language(numbered(spark, ["abc"]), nothing), "lang_pred", "score") == [("und", 0.0)]
+
+
+def test_scores_estimate_the_shares_in_exact_sets_of_grams(spark):
+    def grams_of(text: str) -> list[str]:
+        return [f" {text} "[start : start + size] for size in ORDERS for start in range(len(text) + 3 - size)]
+
+    examples = [(speak(lang, 0, 150), lang) for lang in LANGUAGES]
+    known = {lang: set(grams_of(text)) for text, lang in examples}
+    filters = learn_language_filters(spark.createDataFrame(examples, SCHEMA), min_share=0, min_dominance=0)
+    for own, quoted in zip(LANGUAGES, LANGUAGES[1:]):
+        text = f"{speak(own, 1, 300)} {speak(quoted, 2, 100)}"
+        shares = {lang: np.mean([gram in grams for gram in grams_of(text)]) for lang, grams in known.items()}
+        (lang,), (score,) = filters.predict([text.encode()])
+        assert lang == max(shares, key=shares.get) and score == pytest.approx(shares[lang], abs=0.02)
+
+
+def test_filters_that_exceed_their_budget_are_refused_rather_than_shrunk(spark):
+    with pytest.raises(ValueError, match="raise max_bytes"):
+        learn_language_filters(spark.createDataFrame([(speak("l00", 0, 200), "l00")], SCHEMA), max_bytes=2000)
