@@ -87,7 +87,8 @@ def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> Da
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """Return the stream from position `start` up to `stop`, as `start` and `ids` from each shard that it touches.
 
-    Only the rules that reach into the range are expanded. Positions beyond the stream give nothing.
+    Only the row groups that hold those shards are read, and only the rules that reach into the range are expanded.
+    Positions beyond the stream give nothing.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,19 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids]})
 
     touches = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _placed_shards(spark, folder).where(touches).mapInArrow(extract, "start long, ids array<int>")
+    (first_part, first_offset), (last_part, last_offset) = (_shard_at(spark, folder, at) for at in (start, stop - 1))
+    part, offset = F.col("part"), F.col("offset")
+    in_reach = ((part > first_part) | (offset >= first_offset)) & ((part < last_part) | (offset <= last_offset))
+    shards = _placed_shards(spark, folder).where(part.between(first_part, last_part) & in_reach & touches)
+    return shards.mapInArrow(extract, "start long, ids array<int>")
+
+
+def _shard_at(spark: SparkSession, folder: str, position: int) -> tuple[int, int]:
+    """Return `part` and `offset` of the last shard that starts at or before a position, without reading any grammar."""
+    begun = spark.read.schema(_PART_SCHEMA).parquet(f"{folder}/parts").where(F.col("part_start") <= position)
+    part, part_start = begun.agg(F.max(F.struct("part", "part_start"))).first()[0] or (0, 0)
+    earlier = _stored_shards(spark, folder).where((F.col("part") == part) & (F.col("offset") <= position - part_start))
+    return part, earlier.agg(F.max("offset")).first()[0] or 0
 
 
 def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:

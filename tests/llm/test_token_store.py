@@ -74,3 +74,14 @@ def test_the_repetitions_of_one_row_are_written_by_several_tasks(spark, word_enc
     write_token_store(docs, word_encoder, END, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/parts").count() == 4
     assert sorted(row.start for row in read_documents(spark, str(tmp_path)).collect()) == list(range(0, 1600, 2))
+
+
+def test_a_short_range_reads_only_the_row_groups_that_hold_it(spark, word_encoder, tmp_path, as_if_large, configure):
+    write_token_store(table(spark, [(n, prose(n, 300)) for n in range(64)]), word_encoder, END, str(tmp_path), 2000)
+    configure("spark.sql.adaptive.enabled", "false")
+    found = read_range(spark, str(tmp_path), 20_000, 20_010)
+    assert sum(len(row.ids) for row in found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "LessThanOrEqual(part," in scan.metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(offset," in scan.metadata().apply("PushedFilters")
+    assert scan.metrics().apply("numOutputRows").value() <= spark.read.parquet(f"{tmp_path}/shards").count() / 4
