@@ -1,5 +1,7 @@
 """An inverted BM25 index, searched with block-max WAND (Ding and Suel, 2011) for many queries in lockstep."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from riskloom.llm.arrays import KeyIndex, Ragged, distinct, owners_of, ranges, starts_run
@@ -10,6 +12,22 @@ _SLACK = 1e-9
 _LOW_HALF = 2**32 - 1
 
 
+class Collection(NamedTuple):
+    """What BM25 needs to know of all entries: their number, their total length, and how many hold each term."""
+
+    n_entries: int
+    n_places: int
+    terms: np.ndarray
+    n_holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Ragged) -> "Collection":
+        """Count within `entries`."""
+        terms, numbers = np.unique(entries.values, return_inverse=True)
+        n_holders = np.bincount(distinct(numbers << 32 | owners_of(entries.offsets)) >> 32)
+        return cls(len(entries.offsets) - 1, len(entries.values), terms, n_holders)
+
+
 class Bm25Index:
     """An index of non-empty entries, each a row of 64-bit terms.
 
@@ -17,25 +35,37 @@ class Bm25Index:
     suits short and long entries alike. The postings of a term are cut into blocks, one for each range of
     `block_size` entries, and each block knows its largest score.
 
+    With `min_places`, each entry's scores are instead divided by the least that a query gets which holds the terms of
+    that many of its places. Searching at 1 then finds all such queries, and prunes each entry by its own bound.
+    If the entries are part of a larger `collection`, they score as they would in an index of all of it.
+
     Attributes:
-        least_scores: The least that one place of each entry adds to its score. A query that holds the terms of `n`
-            of the entry's places scores at least `n` times this, however common or repeated they are.
+        units: The relative score that counts as 1 for each entry.
     """
 
-    def __init__(self, entries: Ragged, block_size: int = 16):
+    def __init__(
+        self,
+        entries: Ragged,
+        block_size: int = 16,
+        min_places: np.ndarray | None = None,
+        collection: Collection | None = None,
+    ):
         self._block_size, self._terms = block_size, KeyIndex()
         lengths = np.diff(entries.offsets)
         terms, _ = self._terms.intern(entries.values)
         postings, frequencies = np.unique(terms << 32 | owners_of(entries.offsets), return_counts=True)
         terms, holders = postings >> 32, postings & _LOW_HALF
-        n_holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - n_holders + 0.5) / (n_holders + 0.5))
-        relative_length = lengths[holders] * len(lengths) / max(lengths.sum(), 1)
+        collection = collection or Collection.of(entries)
+        n_holders = collection.n_holders[KeyIndex(collection.terms).find(self._terms.keys)][terms]
+        rarity = np.log1p((collection.n_entries - n_holders + 0.5) / (n_holders + 0.5))
+        relative_length = lengths[holders] * collection.n_entries / max(collection.n_places, 1)
         scores = rarity * frequencies * (K1 + 1) / (frequencies + K1 * (1 - B + B * relative_length))
         self._scores = scores / np.bincount(holders, scores)[holders]
         self._slots = holders % block_size
-        self.least_scores = np.ones(len(lengths))
-        np.minimum.at(self.least_scores, holders, self._scores / frequencies)
+        self.units = np.ones(len(lengths))
+        if min_places is not None:
+            np.minimum.at(self.units, holders, min_places[holders] * self._scores / frequencies)
+            self._scores /= self.units[holders]
 
         # Blocks are found by (term, range) but numbered by (range, term), so sorting cursors sorts them by range.
         self._block_keys, firsts, sizes = np.unique(
@@ -75,12 +105,6 @@ class Bm25Index:
             cursors = np.sort((queries << 32 | blocks)[blocks >= 0], kind="stable")
         return tuple(map(np.concatenate, zip(*found)))
 
-    def search_each(self, queries: np.ndarray, terms: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Like `search`, with a threshold for each entry."""
-        queries, entries, scores = self.search(queries, terms, thresholds.min(initial=1))
-        reached = scores >= thresholds[entries] - _SLACK
-        return queries[reached], entries[reached], scores[reached]
-
     def _to_pivots(self, queries: np.ndarray, blocks: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
         """Move sorted cursors up to their query's pivot range, and drop the queries that have none."""
         firsts = np.flatnonzero(starts_run(queries))

@@ -1,23 +1,24 @@
-"""Finding test items in training documents: BM25 retrieves candidates, and word n-grams confirm them."""
+"""Finding test items in training documents: every passage queries a BM25 index, and word n-grams confirm its hits."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, covered, hash_windows, offsets_of, ranges
+from riskloom.llm.arrays import KeyIndex, Ragged, covered, distinct, hash_windows, offsets_of, owners_of, ranges
 from riskloom.llm.batches import TEXT, annotate, columns_except, share
-from riskloom.llm.bm25 import Bm25Index
-from riskloom.llm.words import Words, folded_words
+from riskloom.llm.bm25 import Bm25Index, Collection
+from riskloom.llm.words import Words, segmented_words
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.joins import Lookup, join_lookups
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, ship_package
 
 # The most item text in one broadcast index. A larger benchmark is searched as several indexes.
 INDEX_BYTES = 8 << 20
@@ -25,22 +26,25 @@ INDEX_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """When a document counts as holding a test item. Case and punctuation never matter.
+    """When a passage counts as holding a test item. Case and punctuation never matter.
 
     Attributes:
-        gram_words: A word of the item overlaps if it lies in a run of this many words that the document has too.
+        gram_words: A word of the item overlaps if it lies in a run of this many words that the passage has too.
             A shorter question or answer must occur whole.
         min_overlap: The share of overlapping words with which the question, or the answer, has leaked.
         min_words: The fewest overlapping words in all, so that a short answer or a stock phrase is no leak.
-            A shorter item must overlap entirely.
-        run_words: An item has also leaked, whatever its overlaps, if the document has this many of its words in a
+            A shorter item could stand in any prose, so it leaks only where it makes up one or more whole lines.
+        run_words: An item has also leaked, whatever its overlaps, if the passage has this many of its words in a
             row. The run may go on from the question into the answer.
+        passage_words: The length of a passage. One starts every half of that, so a leak that spans no more than half
+            lies whole in one.
     """
 
     gram_words: int = 5
     min_overlap: float = 0.6
     min_words: int = 10
     run_words: int = 13
+    passage_words: int = 2048
 
     @property
     def half_run_words(self) -> int:
@@ -53,77 +57,108 @@ class LeakCriteria:
         return min(self.gram_words, self.half_run_words)
 
 
+class Leak(NamedTuple):
+    """An item in a text, whose shared words lie from word number `start` up to `end`."""
+
+    item_id: Any
+    score: float
+    question_overlap: float
+    answer_overlap: float
+    start: int
+    end: int
+
+
 class ItemIndex:
     """Some test items, indexed for retrieval and kept whole for checking.
 
     Questions and answers are separate BM25 entries. Their terms are word n-grams, as in checking, and a query is a
-    whole text. An entry's threshold is the least that a leak can score there, so retrieval loses none.
+    passage. An entry's threshold is the least that a leak can score there, so retrieval loses none.
     """
 
-    def __init__(self, items: pa.Table, criteria: LeakCriteria):
+    def __init__(self, items: pa.Table, criteria: LeakCriteria, collection: Collection | None = None):
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
-        parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
-        words = folded_words([text.encode() for pair in parts for text in pair])
+        words = _words_of_parts(items)
         self._parts = Ragged(words.hashes, words.offsets)
         n_needed = _fewest_shared_grams(words.counts, criteria)
         indexed = np.flatnonzero(n_needed)
-        widths = np.minimum(words.counts[indexed], criteria.term_words)
-        self._item_of, self._widths = indexed // 2, sorted({criteria.term_words, *widths.tolist()})
-        n_grams = words.counts[indexed] - widths + 1
-        firsts, grams = ranges(words.offsets[indexed], n_grams), np.zeros(n_grams.sum(), np.uint64)
-        for width in self._widths:
-            has_width = np.repeat(widths == width, n_grams)
-            grams[has_width] = hash_windows(words.hashes, width)[firsts[has_width]]
-        self._index = Bm25Index(Ragged(grams, offsets_of(n_grams)))
-        self._thresholds = n_needed[indexed] * self._index.least_scores
-
-    def leaks(self, texts: Sequence[bytes]) -> list[list[tuple]]:
-        """Return for each text its leaked items: id, best score, question overlap and answer overlap."""
-        words = folded_words(texts)
-        leaks = [[] for _ in texts]
-        for doc, candidates in groupby(self._retrieve(words).items(), key=lambda candidate: candidate[0][0]):
-            hashes = Ragged(words.hashes, words.offsets).row(doc)
-            leaks[doc] = self._confirm(hashes, {item: score for (_, item), score in candidates})
-        return leaks
-
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """Query with every text, and return the best score of each text and item, in their order."""
+        self._item_of = indexed // 2
+        self._widths = sorted({criteria.term_words, *np.minimum(words.counts[indexed], criteria.term_words).tolist()})
+        self._index = Bm25Index(_entries(words, criteria), min_places=n_needed[indexed], collection=collection)
+
+    def leaks(self, texts: Sequence[bytes]) -> list[list[Leak]]:
+        """Return each text's leaked items, each as found in the first of the passages that overlap it most."""
+        words, stride = segmented_words(texts), self._criteria.passage_words // 2
+        n_passages = np.maximum((words.counts - 1) // stride, 1)
+        owners, starts = owners_of(offsets_of(n_passages)), stride * ranges(0, n_passages)
+        lengths = np.minimum(words.counts[owners] - starts, 2 * stride)
+        passages = Ragged(words.hashes[ranges(words.offsets[owners] + starts, lengths)], offsets_of(lengths))
+
+        line_edges = cache(lambda text: segmented_words(texts[text].splitlines()).offsets)
+        best: list[dict[int, Leak]] = [{} for _ in texts]
+        for passage, hits in groupby(self._retrieve(passages).items(), key=lambda hit: hit[0][0]):
+            text = owners[passage]
+            checked = _Passage(passages.row(passage), int(starts[passage]), partial(line_edges, text))
+            for (_, item), score in hits:
+                if leak := self._confirm(checked, item, score):
+                    best[text][item] = max(best[text].get(item, leak), leak, key=lambda each: sum(each[2:4]))
+        return [[own[item] for item in sorted(own)] for own in best]
+
+    def _retrieve(self, passages: Ragged) -> dict[tuple[int, int], float]:
+        """Query with every passage, and return the best score of each passage and item, in their order."""
         owners, known = [], []
         for width in self._widths:
-            firsts, grams = words.windows(width)
-            terms = self._index.term_numbers(grams)
-            owners.append(words.owners[firsts[terms >= 0]])
+            n_grams = np.maximum(np.diff(passages.offsets) - width + 1, 0)
+            firsts = ranges(passages.offsets[:-1], n_grams)
+            terms = self._index.term_numbers(hash_windows(passages.values, width)[firsts])
+            owners.append(owners_of(offsets_of(n_grams))[terms >= 0])
             known.append(terms[terms >= 0])
-        docs, entries, scores = self._index.search_each(np.concatenate(owners), np.concatenate(known), self._thresholds)
-        return dict(sorted(zip(zip(docs.tolist(), self._item_of[entries].tolist()), scores.clip(max=1).tolist())))
-
-    def _confirm(self, hashes: np.ndarray, candidates: dict[int, float]) -> list[tuple]:
-        criteria, leaks = self._criteria, []
-        grams_of_text = cache(lambda width: np.sort(hash_windows(hashes, width)))
-
-        def shared_starts(words: np.ndarray, width: int) -> np.ndarray:
-            own, grams = hash_windows(words, width), grams_of_text(width)
-            return np.flatnonzero(np.searchsorted(grams, own) < np.searchsorted(grams, own, "right"))
-
-        def n_overlapping(part: np.ndarray) -> int:
+        queries, entries, scores = self._index.search(np.concatenate(owners), np.concatenate(known), 1.0)
+        shares = (scores * self._index.units[entries]).clip(max=1)
+        return dict(sorted(zip(zip(queries.tolist(), self._item_of[entries].tolist()), shares.tolist())))
+
+    def _confirm(self, passage: "_Passage", item: int, score: float) -> Leak | None:
+        criteria, parts = self._criteria, (self._parts.row(2 * item), self._parts.row(2 * item + 1))
+        whole, counts, places = np.concatenate(parts), [], []
+        for part in parts:
             width = min(criteria.gram_words, len(part))
-            return np.count_nonzero(covered(shared_starts(part, width), width, len(part)))
-
-        for item, score in candidates.items():
-            parts = self._parts.row(2 * item), self._parts.row(2 * item + 1)
-            counts = list(map(n_overlapping, parts))
-            overlaps = [count / max(len(part), 1) for count, part in zip(counts, parts)]
-            min_words = min(criteria.min_words, sum(map(len, parts)))
-            overlaps_enough = max(overlaps) >= criteria.min_overlap and sum(counts) >= min_words
-            if overlaps_enough or len(shared_starts(np.concatenate(parts), criteria.run_words)):
-                leaks.append((self._ids[item], round(score, 9), *overlaps))
-        return leaks
+            in_part, in_text = passage.shared(part, width)
+            counts.append(np.count_nonzero(covered(in_part, width, len(part))))
+            places += [*in_text, *(in_text + width)]
+        overlaps = [count / max(len(part), 1) for count, part in zip(counts, parts)]
+        _, runs = passage.shared(whole, criteria.run_words)
+        if len(whole) < criteria.min_words:
+            places = passage.lines_filled_by(whole)
+        elif len(runs):
+            places += runs[0], runs[-1] + criteria.run_words
+        elif max(overlaps) < criteria.min_overlap or sum(counts) < criteria.min_words:
+            return None
+        return Leak(self._ids[item], round(score, 9), *overlaps, int(min(places)), int(max(places))) if places else None
+
+
+class _Passage:
+    """The hashes of a text's words from number `start` on. `line_edges` tells at which words its lines begin or end."""
+
+    def __init__(self, hashes: np.ndarray, start: int, line_edges: Callable[[], np.ndarray]):
+        self._grams, self._start, self._line_edges = cache(partial(hash_windows, hashes)), start, line_edges
+
+    def shared(self, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return where the runs of `width` words that both have begin in `words`, and where in the text."""
+        theirs, own = hash_windows(words, width), self._grams(width)
+        is_shared = KeyIndex(distinct(theirs)).find(own) >= 0
+        return np.flatnonzero(np.isin(theirs, own[is_shared])), self._start + np.flatnonzero(is_shared)
+
+    def lines_filled_by(self, words: np.ndarray) -> list[int]:
+        """Return the start and end of the first lines that consist of just `words`; nothing if there are none."""
+        for start in self.shared(words, len(words))[1]:
+            if np.isin([start, start + len(words)], self._line_edges()).all():
+                return [start, start + len(words)]
+        return []
 
 
 def find_leaks(
     docs: DataFrame, items: DataFrame, criteria: LeakCriteria = LeakCriteria(), index_bytes: int = INDEX_BYTES
 ) -> DataFrame:
-    """Add `contaminated` and `leaks`: every leaked item's `item_id`, `score`, `question_overlap` and `answer_overlap`.
+    """Add `contaminated` and `leaks`, which holds the fields of a `Leak` for every item that any passage has leaked.
 
     `items` has the columns `item_id`, `question` and `answer`. A null question or answer is empty and has overlap 0,
     and an item without words never leaks. Equal items are all reported, ordered by id. A text that is null or has
@@ -141,6 +176,44 @@ def drop_contaminated(
     return _with_leaks(docs, items, criteria, index_bytes).where(F.size("leaks") == 0).select("row.*")
 
 
+def _words_of_parts(items: pa.Table) -> Words:
+    parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
+    return segmented_words([text.encode() for pair in parts for text in pair])
+
+
+def _entries(parts: Words, criteria: LeakCriteria) -> Ragged:
+    """Return the n-grams of each part that needs a search. A part that is shorter than they are is one."""
+    indexed = np.flatnonzero(_fewest_shared_grams(parts.counts, criteria))
+    widths = np.minimum(parts.counts[indexed], criteria.term_words)
+    n_grams = parts.counts[indexed] - widths + 1
+    firsts, grams = ranges(parts.offsets[indexed], n_grams), np.zeros(n_grams.sum(), np.uint64)
+    for width in np.unique(widths).tolist():
+        has_width = np.repeat(widths == width, n_grams)
+        grams[has_width] = hash_windows(parts.hashes, width)[firsts[has_width]]
+    return Ragged(grams, offsets_of(n_grams))
+
+
+def _shared_statistics(items: DataFrame, criteria: LeakCriteria) -> Callable[[int], Collection]:
+    """Count over the items of every `index`, and return a function that fetches what one index needs of that."""
+
+    def count(own: pa.Table) -> pa.Table:
+        n_entries, n_places, terms, n_holders = Collection.of(_entries(_words_of_parts(own), criteria))
+        is_first = np.arange(len(terms)) == 0
+        sizes = {"n_holders": n_holders, "n_entries": is_first * n_entries, "n_places": is_first * n_places}
+        return pa.table({"index": pa.repeat(own["index"][0], len(terms)), "term": terms.view(np.int64), **sizes})
+
+    fields = "index long, term long, n_holders long, n_entries long, n_places long"
+    counts = items.groupBy("index").applyInArrow(count, fields)
+    counts = materialize(counts.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("term"))))
+    totals = counts.agg(F.sum("n_entries"), F.sum("n_places")).fillna(0).first()
+
+    def of_index(number: int) -> Collection:
+        own = counts.where(F.col("index") == number).select("term", "n_holders").toArrow()
+        return Collection(*totals, own["term"].to_numpy().view(np.uint64), own["n_holders"].to_numpy())
+
+    return of_index
+
+
 def _fewest_shared_grams(lengths: np.ndarray, criteria: LeakCriteria) -> np.ndarray:
     """Return a number of n-grams for each part, such that a leak shares as many with one part; 0 if it needs no search.
 
@@ -167,18 +240,22 @@ def _with_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria, index
     n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 32)).first()[0] or 1
     n_indexes = math.ceil(n_bytes / index_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
-    fields = f"leaks array<struct<item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double>>"
+    measures = "score: double, question_overlap: double, answer_overlap: double, start: long, end: long"
+    fields = f"leaks array<struct<item_id: {id_type}, {measures}>>"
+    items = items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)))
     rows = docs.select(F.struct("*").alias("row"), TEXT)
 
-    def searched(number: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)) == number).toArrow()
-        shared = share(items.sparkSession, ItemIndex(own.sort_by("question"), criteria))
+    def searched(number: int, collection: Collection | None = None) -> DataFrame:
+        own = items.where(F.col("index") == number).toArrow()
+        shared = share(items.sparkSession, ItemIndex(own.sort_by("question"), criteria, collection))
         return annotate(rows, lambda texts: [shared.value.leaks(texts)], fields)
 
     if n_indexes == 1:
         return searched(0)
-    digest = F.sha2(TEXT, 256).alias("digest")
-    hits = union_all(materialize(searched(number).select(digest, F.explode("leaks"))) for number in range(n_indexes))
+    ship_package(items.sparkSession)
+    digest, statistics = F.sha2(TEXT, 256).alias("digest"), _shared_statistics(items, criteria)
+    results = (searched(number, statistics(number)) for number in range(n_indexes))
+    hits = union_all(materialize(result.select(digest, F.explode("leaks"))) for result in results)
     by_text = materialize(hits.groupBy("digest").agg(F.collect_set("col").alias("leaks")))
     found = join_lookups(rows.select("row", digest), [Lookup.measured(by_text, "digest")])
     return found.withColumn("leaks", F.coalesce("leaks", F.array()))

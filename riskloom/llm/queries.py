@@ -136,12 +136,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for every document whether it holds items of the benchmark, which ones, and how well the best matches."""
+    """Tell for every document whether it holds items of the benchmark, which, where, and how well the best matches."""
     found = find_leaks(read_documents(spark, folder), read_test_items(spark, folder))
     names = ("score", "question_overlap", "answer_overlap")
     best = [F.coalesce(F.array_max(f"leaks.{name}"), F.lit(0.0)).alias(name) for name in names]
     item_ids = F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items")
-    return found.select(ID, "contaminated", F.size("leaks").cast("long").alias("n_items"), item_ids, *best)
+    places = F.array_join(F.transform("leaks", lambda leak: F.concat_ws(":", leak["start"], leak["end"])), ",")
+    n_items = F.size("leaks").cast("long").alias("n_items")
+    return found.select(ID, "contaminated", n_items, item_ids, *best, places.alias("places"))
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:

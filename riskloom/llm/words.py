@@ -12,6 +12,16 @@ from riskloom.llm.arrays import Ragged, hash_spans, hash_windows, offsets_of, ow
 SPACE = ord(" ")
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
+# The code points of scripts that put no space between words: Thai and Lao, Myanmar, Khmer, kana, and ideographs.
+UNSPACED_RANGES = (
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+)
 
 _IS_WORD_BYTE = bytes(byte not in WHITE_SPACE for byte in range(256))
 
@@ -91,3 +101,15 @@ def folded_words(texts: Sequence[bytes]) -> Words:
     """Return the runs of letters, marks and numbers in lower case, so that case and punctuation do not matter."""
     characters = code_points(texts)
     return Words(to_texts(Ragged(folding_table("LMN")[characters.values], characters.offsets)))
+
+
+def segmented_words(texts: Sequence[bytes]) -> Words:
+    """Do as `folded_words`, but take each character of an unspaced script, with its marks, as a word of its own."""
+    characters = code_points(texts)
+    folded = folding_table("LMN")[characters.values]
+    unspaced = np.flatnonzero(folded >= UNSPACED_RANGES[0][0])
+    unspaced = unspaced[np.searchsorted(np.ravel(UNSPACED_RANGES), folded[unspaced], "right") % 2 == 1]
+    gaps = np.union1d(unspaced, np.minimum(unspaced + 1, len(folded) - 1))
+    gaps = gaps[major_categories()[folded[gaps]] != b"M"]
+    offsets = characters.offsets + np.searchsorted(gaps, characters.offsets)
+    return Words(to_texts(Ragged(np.insert(folded, gaps, SPACE), offsets)))

@@ -15,8 +15,8 @@ from tests.support import plan_of
 
 SCANNER = Scanner()
 CARD = "4111 1111 1111 1111"
-FRAGMENTS = [*"@@..-+ ()_%é🙂٣\n:aZ019", "25", "256", "007", "1.2", "x@y", ".org", "+49", "555-01", CARD, "4111-", "1111"]
-CUES = ["tel", "ssn", "token=", "http://", "de8", " road", "[at]", "Main ", "acct", "::"]
+FRAGMENTS = [*"@@..-+ ()_%é🙂٣\n:aZ019", "25", "256", "007", "1.2", "x@y", ".org", "+49", CARD, "4111-", "1111"]
+CUES = ["tel", "ssn", "token=", "http://", "de8", " road", "[at]", "Main ", "acct", "::", "555-01"]
 
 
 def is_luhn(digits: str) -> bool:
@@ -79,7 +79,9 @@ def test_each_kind_is_told_from_its_lookalikes(text, expected):
     assert found_in(text) == expected
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1", "a:", ":", "http://", "token=", "de8", "1 A road ", "tel ", "a"])
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1", "a:", ":", "http://", "token=", "de8", "1 A road ", "tel ", "a"]
+)
 def test_hostile_long_texts_take_linear_time(unit):
     text = unit * 50_000 + ".1.1.1 jo@example.org"
     assert ("email", "jo@example.org") in found_in(text)
