@@ -3,6 +3,8 @@
 Each stage is a function of a session, the documents that the stage before kept, and the folder of input tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from riskloom.llm.quality import drop_low_quality, plan_cascade
 from riskloom.llm.queries import MULTILINGUAL_RANKS, read_documents, read_test_items
 from riskloom.llm.substrings import remove_repeats
 from riskloom.llm.tokenizing import tokenizer_file
-from riskloom.runtime import scratch_folder
+from riskloom.runtime import scratch_folder, stored_once
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +64,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result as Parquet in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`, storing each result as Parquet in the shared folder.
+
+    Given a `run_folder`, which must serve one corpus only, a run that is started again repeats no finished stage.
+    """
+    docs, folder = read_documents(spark, sf_dir), run_folder or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
