@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from riskloom.llm.byte_bpe import decode
 from tests.llm.texts import edited, in_order, prose
@@ -43,6 +44,22 @@ def test_every_stage_takes_effect_and_clean_text_is_untouched(spark, folder, bpe
     ]
 
 
+def test_a_run_that_stopped_after_three_stages_repeats_none_of_them(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 4:
+            raise InterruptedError
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name, _ in STAGES])
+    with pytest.raises(InterruptedError):
+        run(spark, folder, str(tmp_path))
+    assert in_order(run(spark, folder, str(tmp_path)), "doc_id") == [6, 7, 8, 9]
+    assert calls == [9, 8, 7, 6, 6, 5]
+
+
 def test_lengths_follow_the_cut_texts(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id IN (3, 6, 7)")
     assert in_order(dict(STAGES)["substring_dedup"](spark, docs, folder), "n_chars") == [None, len(TEXTS[6]), 499]
