@@ -49,6 +49,6 @@ def with_expressions(table: DataFrame, expressions: Mapping[str, str]) -> DataFr
 
 
 def checksum(table: DataFrame) -> Column:
-    """Return the aggregate `checksum`, which changes with any value or repetition of a row, but not with their order."""
+    """Return the aggregate `checksum`, which changes with any value or repeated row, but not with their order."""
     cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quote, table.columns))
     return F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(28, 0))) AS checksum")

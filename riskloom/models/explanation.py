@@ -69,7 +69,8 @@ class TreeExplainer:
         def explain(vectors: pa.Array) -> pa.Array:
             contributions = self.contributions(as_matrix(vectors))
             ranks = np.argsort(-contributions, kind="stable").argsort().astype(np.int32) + 1
-            reasons = pa.StructArray.from_arrays([contributions.ravel(), ranks.ravel()], ["contribution", "reason_rank"])
+            fields = {"contribution": contributions.ravel(), "reason_rank": ranks.ravel()}
+            reasons = pa.record_batch(fields).to_struct_array()
             return pa.ListArray.from_arrays(np.arange(len(ranks) + 1, dtype=np.int32) * ranks.shape[1], reasons)
 
         return explain(vector_to_array(F.col(VECTOR)))

@@ -18,7 +18,7 @@ POOLED_SCOPE = "pooled"
 SKETCH_PRECISION = 14
 # Those of the `column_stats` that pruning rules read and a `ColumnWatcher` can take, with their types.
 MEASURES = MappingProxyType(
-    {"kind": "string", "n_filled": "long", "n_null": "long", "n_nonzero": "long", "n_above": "long", "varies": "boolean"}
+    {"kind": "string", **dict.fromkeys(["n_filled", "n_null", "n_nonzero", "n_above"], "long"), "varies": "boolean"}
 )
 
 

@@ -27,7 +27,7 @@ def explain_rfm_scores(tables: Tables, settings: Settings = DEFAULTS) -> DataFra
 
 
 def explain(model: PipelineModel, fitted: DataFrame, persons: DataFrame) -> DataFrame:
-    """Return a row for each of `persons` and each numeric feature, given boosted trees and the rows they were fitted on.
+    """Return a row for each of `persons` and each numeric feature, given boosted trees and their `fitted` rows.
 
     `baseline` is the mean log-odds of those rows. With a person's values of `contribution` it adds up to the log-odds
     of their `prob`. A value and its missing flag are one `feature`. `reason_rank` is 1 for the feature that raises the

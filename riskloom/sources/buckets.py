@@ -28,7 +28,7 @@ _BUCKET_FILE = re.compile(r"part-.*_(\d+)\.c\d+\..*parquet")
 class BucketedTable:
     """A folder with a file for each of `n_buckets` hash values of the key, sorted by key.
 
-    It suits tables with a few rows per person at most. A log is aggregated first, or a heavy person would fill a bucket.
+    It suits tables with few rows per person. A log is aggregated first, or a heavy person would fill a bucket.
     """
 
     spark: SparkSession

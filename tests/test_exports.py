@@ -23,7 +23,8 @@ def test_every_category_gets_a_column_of_its_own(spark, request, folder):
 
 def test_a_rerun_on_empty_tables_replaces_the_export_and_keeps_the_names(spark, small_dir, tmp_path):
     tables, dictionaries = read_tables(spark, small_dir), []
-    for inputs in (tables, replace(tables, profiles=tables.profiles.limit(0), transactions=tables.transactions.limit(0))):
+    emptied = replace(tables, profiles=tables.profiles.limit(0), transactions=tables.transactions.limit(0))
+    for inputs in (tables, emptied):
         exports.export_category_counts(inputs, str(tmp_path))
         dictionaries.append(pq.read_table(tmp_path / "dictionary").to_pylist())
     assert dictionaries[1] == [entry for entry in dictionaries[0] if entry["source"] == "credit_inquiries"]

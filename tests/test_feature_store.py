@@ -31,7 +31,8 @@ def _n_exchanges(table):
 @pytest.fixture(scope="module")
 def squares(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("it's $odd") / "squares")
-    table = spark.range(-500, 500).select(F.col("id").alias("person_id"), F.expr("id * id").alias("a.b", metadata={"k": 1}))
+    table = spark.range(-500, 500).selectExpr("id AS person_id", "id * id AS `a.b`")
+    table = table.select("person_id", F.col("`a.b`").alias("a.b", metadata={"k": 1}))
     BucketedTable.write(table, folder, 16)
     return BucketedTable.open(spark, folder)
 
@@ -57,7 +58,11 @@ def test_a_lookup_reads_only_the_buckets_of_its_persons(spark, squares, monkeypa
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("query", "n_stored", "n_logs"),
-    [(feature_tables.base_feature_table, 4, 0), (cohorts.join_features_left, 1, 2), (feature_tables.rfm_feature_table, 1, 2)],
+    [
+        (feature_tables.base_feature_table, 4, 0),
+        (cohorts.join_features_left, 1, 2),
+        (feature_tables.rfm_feature_table, 1, 2),
+    ],
 )
 def test_spine_joins_shuffle_nothing_but_partial_aggregates(spark, configure, small_dir, query, n_stored, n_logs):
     configure("spark.riskloom.broadcastLimitBytes", "1000000")
@@ -112,7 +117,7 @@ def test_only_a_finished_step_enters_the_manifest(spark, tmp_path):
     assert Manifest(spark, str(tmp_path)).once("step", lambda path: 1 / 0) == finished
 
 
-def test_the_scoring_run_scans_transactions_three_times_and_resumes_where_it_stopped(tables, quick, tmp_path, monkeypatch):
+def test_the_scoring_run_scans_the_log_three_times_and_resumes_where_it_stopped(tables, quick, tmp_path, monkeypatch):
     fits, fit_jointly = [], PipelinedBooster.fit_jointly
     monkeypatch.setattr(PipelinedBooster, "fit_jointly", lambda *arguments: fits.append(1) or fit_jointly(*arguments))
     log, n_read = counting_rows(tables.transactions)

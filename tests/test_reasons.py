@@ -25,7 +25,8 @@ def _expected_margin(explainer: TreeExplainer, row: np.ndarray, known: tuple[int
         if len(leaves) == 1:
             return forest.values[tree, leaves[0]]
         feature, halves = forest.features[tree, node], np.split(leaves, 2)
-        shares = [explainer.leaf_rows[tree, half].sum() / max(explainer.leaf_rows[tree, leaves].sum(), 1) for half in halves]
+        sizes = explainer.leaf_rows[tree, halves].sum(axis=1)
+        shares = sizes / max(sizes.sum(), 1)
         if explainer.groups[feature] in known:
             shares = [row[feature] <= forest.limits[tree, node], row[feature] > forest.limits[tree, node]]
         return sum(share * below(tree, 2 * node + 1 + side, halves[side]) for side, share in enumerate(shares))
