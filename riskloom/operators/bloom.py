@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
+from riskloom.runtime import materialize
 
 # So many bits for each key let about one foreign key in 200 pass.
 BITS_PER_KEY = 16
@@ -41,7 +42,7 @@ class BloomFilter:
         page, word, bits = self._address(key)
         marks = members.selectExpr(f"{page} AS {_PAGE}", f"{word} AS word", f"{bits} AS bits")
         words = ", ".join(f"bit_or(IF(word = {number}, bits, 0L))" for number in range(PAGE_WORDS))
-        return marks.groupBy(_PAGE).agg(F.expr(f"array({words}) AS {_WORDS}"))
+        return materialize(marks.groupBy(_PAGE).agg(F.expr(f"array({words}) AS {_WORDS}")))
 
     def screen(self, rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
         """Keep, without a shuffle, all rows whose key is in `members`, and few others. Both keys must have one type."""

@@ -1,6 +1,7 @@
 """Per-column statistics of wide tables, each from a single scan."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from riskloom.functions.columns import FLOAT, INTEGER, STRING, feature_columns,
 from riskloom.functions.sql import literal, quote
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.reshape import COLUMN_NAME, NUM_VALUE, TEXT_VALUE, stack
+from riskloom.runtime import in_own_session
 
 YEAR_FLOOR = 2000
 POOLED_SCOPE = "pooled"
@@ -52,21 +54,24 @@ def column_stats(table: DataFrame, above: float = YEAR_FLOOR) -> DataFrame:
 class ColumnWatcher:
     """Takes `column_stats` from the rows of a table while they are written, which saves reading them again.
 
-    It serves one write, and must be attached last. Spark then counts every row once, even if tasks are repeated. Each
-    task reports each measure of each column, so ask only for the `measures` that are needed.
+    Each task reports each measure of each column, so ask only for the `measures` that are needed.
+
+    Attributes:
+        findings: What the last write has shown, as text that can be kept and that `watched_stats` reads.
     """
 
     def __init__(self, measures: Collection[str] = MEASURES, above: float = YEAR_FLOOR):
-        self._measures, self._above, self._observation = measures, above, Observation()
+        self._measures, self._above, self.findings = measures, above, "[]"
 
-    def attached_to(self, table: DataFrame) -> DataFrame:
-        """Return `table`, watched."""
+    @contextmanager
+    def watching(self, table: DataFrame) -> Iterator[DataFrame]:
+        """Lend `table` for one write. With no further shuffle, each row counts once even if tasks are repeated."""
         columns = ", ".join(self._describe(table.schema[name]) for name in feature_columns(table))
-        return table.observe(self._observation, F.expr(f"IF(count(*) = 0, '[]', to_json(array({columns}))) AS stats"))
-
-    def findings(self) -> str:
-        """Wait for the write, and return what was seen as text that can be kept, for `watched_stats`."""
-        return self._observation.get["stats"]
+        observation = Observation()
+        # In Spark 4.1 a session that has served an observation cannot be serialized any more, as some models need.
+        with in_own_session(table) as lent:
+            yield lent.observe(observation, F.expr(f"IF(count(*) = 0, '[]', to_json(array({columns}))) AS stats"))
+        self.findings = observation.get["stats"]
 
     def _describe(self, field: StructField) -> str:
         kind, column = kind_of(field.dataType), quote(field.name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.profiling import MEASURES, YEAR_FLOOR, ColumnWatcher, column_stats, watched_stats
 from riskloom.operators.reshape import COLUMN_NAME
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, scratch_folder
 
 # All that `mostly_zero` needs to have measured.
 ZERO_MEASURES = ("n_nonzero",)
@@ -32,9 +32,12 @@ def prune_columns(table: DataFrame, rule: Column, year_floor: float = YEAR_FLOOR
 
 def materialize_pruned(table: DataFrame, rule: Column, measures: Collection[str] = MEASURES) -> Pruned:
     """Store `table` and prune it in one pass, taking on the way the `measures` that `rule` reads."""
-    watcher = ColumnWatcher(measures)
-    stored = materialize(watcher.attached_to(table))
-    return prune_by_stats(stored, watched_stats(table.sparkSession, watcher.findings(), measures), rule)
+    spark, watcher = table.sparkSession, ColumnWatcher(measures)
+    folder = scratch_folder(spark, "block")
+    with watcher.watching(table) as watched:
+        watched.write.parquet(folder)
+    stored = spark.read.schema(table.schema).parquet(folder)
+    return prune_by_stats(stored, watched_stats(spark, watcher.findings, measures), rule)
 
 
 def prune_by_stats(table: DataFrame, stats: DataFrame, rule: Column) -> Pruned:

@@ -6,8 +6,9 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from importlib import resources
 from pathlib import Path
 from threading import Lock
@@ -15,6 +16,7 @@ from typing import Any, TypeVar
 from weakref import WeakSet
 
 from pyspark import SparkContext, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.filesystem import create_file, list_names
@@ -96,6 +98,22 @@ def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFram
     return spark.read.parquet(f"{folder}/{list_names(spark, f'{folder}/finished')[0]}")
 
 
+@contextmanager
+def in_own_session(table: DataFrame) -> Iterator[DataFrame]:
+    """Lend `table` to a new session that has the same settings."""
+    spark, session, name = table.sparkSession, table.sparkSession.newSession(), f"riskloom_{uuid.uuid4().hex}"
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the whole application cannot be set, and hold there anyway.
+        with suppress(AnalysisException):
+            session.conf.set(setting, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    table.createGlobalTempView(name)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, through an archive in the shared folder."""
     with _shipping:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -45,9 +45,9 @@ class BucketedTable:
         if exists(spark, folder):
             raise FileExistsError(f"{folder} already exists.")
         dealt = table.repartition(n_buckets, KEY)
-        writer = (watcher.attached_to(dealt) if watcher else dealt).write.bucketBy(n_buckets, KEY).sortBy(KEY)
-        with _catalog_entry(spark) as name:
-            writer.saveAsTable(name, "parquet", path=qualified(spark, folder))
+        watching = watcher.watching(dealt) if watcher else nullcontext(dealt)
+        with watching as rows, _catalog_entry(rows.sparkSession) as name:
+            rows.write.bucketBy(n_buckets, KEY).sortBy(KEY).saveAsTable(name, "parquet", path=qualified(spark, folder))
         stored = cls(spark, folder, table.schema.toNullable(), n_buckets)
         write_record(spark, f"{folder}/{_LAYOUT}", {"schema": stored.schema.jsonValue(), "n_buckets": n_buckets})
         return stored

@@ -63,7 +63,7 @@ class PersonStore:
     ) -> tuple[BucketedTable, str | None]:
         def write(path: str) -> str | None:
             BucketedTable.write(compute(), path, self._n_buckets, watcher)
-            return watcher and watcher.findings()
+            return watcher and watcher.findings
 
         path, findings = self.manifest.once(name, write)
         return BucketedTable.open(self._spark, path), findings

@@ -4,10 +4,12 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import checksum, feature_columns
 from riskloom.models.boosting import PipelinedBooster
+from riskloom.models.learners import logistic_regression
 from riskloom.models.preparation import coded
 from riskloom.models.training import fit_model, with_true_labels
 from riskloom.operators import pruning
@@ -94,6 +96,16 @@ def test_statistics_taken_while_storing_equal_those_of_a_scan(spark, request, fo
     assert "Scan" not in plan_of(watched.report)
 
 
+def test_watching_uses_the_settings_of_the_session_and_leaves_it_fit_for_models(spark, configure):
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.enabled", "false")
+    table = spark.range(50).selectExpr("id AS person_id", "sin(id) AS x", "double(id % 2) AS train_label")
+    stored = pruning.materialize_pruned(table.repartition("person_id"), pruning.constant()).table
+    assert len(stored.inputFiles()) == 3 and stored.sparkSession is spark
+    assert SparkSession.getActiveSession()._jsparkSession.equals(spark._jsparkSession)
+    assert len(by_key(fit_model(stored, logistic_regression(), coded()).transform(stored), "prob")) == 50
+
+
 def test_an_empty_table_is_stored_and_loses_no_column(spark, small_dir):
     nobody = read_tables(spark, small_dir).profiles.select("person_id", "var1", "var3").where("person_id IS NULL")
     stored = PersonStore(spark, 4).pruned_table("nobody", lambda: nobody, pruning.uninformative())
