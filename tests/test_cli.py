@@ -62,7 +62,7 @@ def test_features(spark, small_dir, tmp_path):
 
 def test_validate(delivery, tmp_path, capsys):
     cli.main(["validate", delivery, str(tmp_path), "--input", delivery, *QUICK])
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["predict_result_1", "predict_result_2"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_history", "predict_result_1", "predict_result_2"]
     assert "mean_auc" in capsys.readouterr().out
 
 
