@@ -3,13 +3,15 @@
 1. Documents with equal sets are linked at once, and only the first of each goes on.
 2. Every key of the multi-index names a hub: the first document that has it. A document joins the hubs of all its
    keys, so two signatures within the radius always meet at some hub.
-3. A hub's members are compared in tiles of bounded size, by signature distance and then by their sets. A tile
-   skips the pairs that it has already connected, and returns one link per document, never its pairs.
-4. A hub too large for one tile is first cut into smaller tiles that each include the hub's own document. That
-   connects a large group of near copies in linear time. Members that share too few shingles with other components
-   are then set aside, which disposes of a large group with only a passage in common, again in linear time.
-5. Those still left outside such a hub's main component are compared with all the rest, tile by tile. So nothing is
-   capped, and no link is lost.
+3. Crowded hubs are thinned in linear time. Each of their members is compared, in one small tile, with the nearest of
+   those hubs' own documents, which connects a large group of near copies. Members that share too few shingles with
+   other components then leave, which disposes of a large group with only a passage in common.
+4. The members of every hub are compared in tiles that hold no text, but only the low bits of their signatures.
+5. Apart from its hubs, each document lies in one block, so a pair belongs to one tile of blocks however many hubs
+   find it. A document is sent to meet only the blocks in which it has a partner within the radius: first as a parity
+   sketch, and as text only if that leaves a pair standing.
+
+No step returns pairs, nothing is capped, and no link within the radius is lost.
 """
 
 import math
@@ -22,22 +24,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import exchange
-from riskloom.llm.arrays import Ragged, binary_column, bucket_of, mix, offsets_of, sums_between
+from riskloom.llm.arrays import Ragged, binary_column, bucket_of, distinct, mix, sums_between
 from riskloom.llm.batches import ID, TEXT, annotate, as_bytes, text_or_empty
 from riskloom.llm.components import connected_components
 from riskloom.llm.minhash import MultiIndex, shingle_sets
-from riskloom.operators.joins import Lookup, join_lookups
-from riskloom.runtime import materialize, release_shuffles
+from riskloom.llm.pair_tests import BitPlanes, FullSets, Parities, reaches
+from riskloom.llm.tiles import cut_into_blocks, draw_block, facing, map_tiles, open_pairs, partner_ranges
+from riskloom.operators.joins import Lookup, join_lookups, keep_members
+from riskloom.runtime import materialize
 
 KEYS_PER_CHUNK = 1_000_000
-# In a tile a document weighs this much beside its text, which bounds the documents and so the pairs in a tile.
+# In a block a document weighs this much beside its text, which bounds the documents and so the pairs in a tile.
 DOCUMENT_WEIGHT = 4096
-# A large hub is first cut into tiles so many times smaller. No member is repeated there, so that only saves pairs.
-FIRST_CUT = 4
+# Crowded hubs are first cut into tiles so many times smaller. No member is repeated there, so that only saves pairs.
+FIRST_CUT = 8
 MAX_MISS_PROBABILITY = 1e-5
 
 # The `version` is a hash of the text, which tells apart the rows that share an id.
 _TEXT_KEY = [ID, "version"]
+_SKETCH = "n_shingles long, digest binary, signature binary, planes array<long>, parity array<long>"
 
 
 @dataclass(frozen=True)
@@ -74,16 +79,15 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketches = _sketches(texts, similarity)
     filled = sketches.where(F.col(ID).isNotNull() & (F.col("n_shingles") > 0))
 
-    first = F.min(F.struct(ID, "version", "weight", "signature")).alias("first")
+    first = F.min(F.struct(*_TEXT_KEY, "weight", "n_shingles", "signature", "planes", "parity")).alias("first")
     classes = materialize(filled.groupBy("digest").agg(first, F.count("*").alias("n_copies")))
     copied = classes.where("n_copies > 1").select("digest", F.col(f"first.{ID}").alias("root"))
-    copies = join_lookups(filled.select("digest", ID), [Lookup.measured(copied, "digest")], "inner").select(ID, "root")
+    links = join_lookups(filled.select("digest", ID), [Lookup.measured(copied, "digest")], "inner").select(ID, "root")
 
-    candidates = _candidates(classes.select("first.*"), texts, similarity.index)
-    release_shuffles(docs.sparkSession)
-    roots = _connect(candidates, copies, similarity).toDF(ID, "root")
-    release_shuffles(docs.sparkSession)
-    judged = sketches.select(ID, "n_shingles").join(roots, ID, "left")
+    candidates = _candidates(classes.select("first.*"), similarity.index)
+    candidates, links = _thin_crowds(candidates, links, texts, similarity)
+    roots = connected_components(links.union(_links_within_hubs(candidates, texts, similarity)))
+    judged = sketches.select(ID, "n_shingles").join(roots.toDF(ID, "root"), ID, "left")
     return judged.select(ID, "n_shingles", F.coalesce("root", ID).alias("component_id"), F.isnull("root").alias("kept"))
 
 
@@ -100,21 +104,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store each row's set size, a 128-bit digest of its set, and its signature."""
+    """Store each row's set size, a 128-bit digest of its set, its signature and its parity sketch."""
 
     def sketch(batch: list[bytes]) -> tuple:
         sets = shingle_sets(batch, similarity.shingle_words)
-        sums = [sums_between(hashes, sets.offsets) for hashes in (sets.values, mix(sets.values))]
-        return np.diff(sets.offsets), _packed(np.stack(sums, axis=1)), _packed(similarity.index.signatures(sets))
+        sums = np.stack([sums_between(hashes, sets.offsets) for hashes in (sets.values, mix(sets.values))], axis=1)
+        signatures = similarity.index.signatures(sets)
+        planes, parities = BitPlanes.pack(signatures).to_arrow(), Parities.pack(sets).to_arrow()
+        return np.diff(sets.offsets), _packed(sums), _packed(signatures), planes, parities
 
-    sketched = annotate(texts, sketch, "n_shingles long, digest binary, signature binary")
+    sketched = annotate(texts, sketch, _SKETCH)
     return materialize(sketched.withColumn("weight", F.octet_length(TEXT).cast("long") + DOCUMENT_WEIGHT).drop(TEXT))
 
 
-def _candidates(distinct: DataFrame, texts: DataFrame, index: MultiIndex) -> DataFrame:
-    """Store the texts that share a key with another document, each once and with its `hubs`."""
-    n_chunks = math.ceil(max(distinct.count(), 1) * index.n_keys / KEYS_PER_CHUNK)
-    chunks = distinct.withColumn("chunk", _draw(F.lit(n_chunks))).groupBy("chunk")
+def _candidates(sketches: DataFrame, index: MultiIndex) -> DataFrame:
+    """Store those of the distinct `sketches` that share a key with another document, with their `hubs`."""
+    n_chunks = math.ceil(max(sketches.count(), 1) * index.n_keys / KEYS_PER_CHUNK)
+    chunks = sketches.select(*_TEXT_KEY, "signature", draw_block(_ticket(), F.lit(n_chunks)).alias("chunk"))
+    chunks = chunks.groupBy("chunk")
 
     def announce(chunk: tuple, own: pa.Table) -> pa.Table:
         keys = index.keys(_signatures(own, index)).ravel()
@@ -133,129 +140,151 @@ def _candidates(distinct: DataFrame, texts: DataFrame, index: MultiIndex) -> Dat
     # A text has at most one hub for each of its keys, and that of its own id.
     joined = materialize(joined.groupBy(_TEXT_KEY).agg(F.collect_set("hub").alias("hubs")))
     named = joined.select(F.explode("hubs").alias(ID)).distinct().withColumn("own", F.array(ID))
-    members = distinct.join(joined, _TEXT_KEY, "left").join(named, ID, "left")
+    members = sketches.drop("signature").join(joined, _TEXT_KEY, "left").join(named, ID, "left")
     members = members.withColumn("hubs", F.flatten(F.array_compact(F.array("hubs", "own")))).drop("own")
-    return materialize(members.where(F.size("hubs") > 0).join(texts.dropDuplicates(_TEXT_KEY), _TEXT_KEY))
-
-
-def _connect(candidates: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the components of the links between `copies` and of all links within hubs."""
-    members = candidates.withColumn("hub", F.explode("hubs")).drop("hubs")
-    own_version = F.when(F.col(ID) == F.col("hub"), F.col("version"))
-    sizes = members.groupBy("hub").agg(
-        _n_blocks(FIRST_CUT * F.sum("weight"), similarity).alias("n_blocks"), F.min(own_version).alias("centre")
-    )
-    large = Lookup.measured(materialize(sizes.where(F.col("n_blocks") > FIRST_CUT)), "hub")
-
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    own_blocks = F.when(own_version == F.col("centre"), F.sequence(F.lit(0), n_blocks - 1))
-    dealt = join_lookups(members, [large]).withColumn("row", F.explode(own_blocks.otherwise(F.array(_draw(n_blocks)))))
-    dealt = dealt.withColumns({"column": F.col("row"), "block": F.col("row"), "root": F.col(ID)})
-    roots = connected_components(copies.union(_tile_links(dealt, similarity)))
-    if large.n_bytes == 0:
-        return roots
-
-    large_hubs = join_lookups(members, [large], "left_semi").groupBy(_TEXT_KEY).agg(F.collect_set("hub").alias("hubs"))
-    labelled = candidates.drop("hubs").join(large_hubs, _TEXT_KEY).join(roots.toDF(ID, "root"), ID, "left")
-    unsettled = _may_link_further(materialize(labelled.withColumn("root", F.coalesce("root", ID))), similarity)
-    tiles = _open_tiles(unsettled.withColumn("hub", F.explode("hubs")).drop("hubs"), similarity)
-    return connected_components(roots.union(_tile_links(tiles, similarity)))
-
-
-def _may_link_further(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Store those of `docs` that have `min_percent` of their shingles somewhere under another root, as links need."""
-    n_chunks = docs.agg(_n_blocks(F.sum("weight"), similarity)).first()[0]
-    chunks = docs.withColumn("chunk", _draw(F.lit(n_chunks))).groupBy("chunk")
+    return materialize(members.where(F.size("hubs") > 0))
+
+
+def _thin_crowds(
+    candidates: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """Return the candidates with their `root` and without the hubs that they may leave, and all links so far."""
+    members = candidates.select(*_TEXT_KEY, "planes", F.explode("hubs").alias("hub"))
+    is_own = F.col(ID) == F.col("hub")
+    hubs = members.select("hub", F.when(is_own, F.struct("version", "planes")).alias("centre")).groupBy("hub")
+    hubs = hubs.agg(F.min("centre").alias("centre"), F.count("*").alias("n_members"))
+    crowded = hubs.where(FIRST_CUT * DOCUMENT_WEIGHT * F.col("n_members") > similarity.tile_bytes)
+    crowded = Lookup.measured(materialize(crowded), "hub")
+    if crowded.n_bytes == 0:
+        return candidates.withColumn("root", F.col(ID)), links
+
+    distance = BitPlanes.distance(F.col("planes"), F.col("centre.planes"), similarity.index.n_symbols)
+    choice = F.struct(distance.alias("distance"), "hub", F.col("centre.version").alias("centre"))
+    choices = join_lookups(members, [crowded], "inner").select(*_TEXT_KEY, "hub", F.when(~is_own, choice).alias("one"))
+    crowd = choices.groupBy(_TEXT_KEY).agg(F.min("one").alias("nearest"), F.collect_set("hub").alias("crowded"))
+    crowd = materialize(_with_texts(materialize(crowd.join(candidates.drop("parity", "hubs"), _TEXT_KEY)), texts))
+
+    roots = connected_components(links.union(_confirm(_around_centres(crowd, similarity), similarity)))
+    leaving = _without_further_links(_with_roots(crowd, roots), similarity)
+    staying = F.coalesce(F.array_except("hubs", "crowded"), "hubs")
+    candidates = candidates.join(leaving, _TEXT_KEY, "left").withColumn("hubs", staying).drop("crowded")
+    return materialize(_with_roots(candidates.where(F.size("hubs") > 0), roots)), roots
+
+
+def _around_centres(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the documents within the radius of their `nearest` hub into small tiles that each have its own text."""
+    near = crowd.select("*", "nearest.*").where(F.col("distance") <= similarity.index.radius)
+    n_blocks = F.ceil(FIRST_CUT * F.sum("weight") / similarity.tile_bytes)
+    sizes = materialize(near.groupBy("hub", "centre").agg(n_blocks.alias("n_blocks")))
+    members = join_lookups(near, [Lookup.measured(sizes.drop("centre"), "hub")])
+    members = members.select(*crowd.columns, "hub", draw_block(_ticket(), F.col("n_blocks")).alias("number"))
+    centres = crowd.join(sizes.toDF(*_TEXT_KEY, "n_blocks"), _TEXT_KEY)
+    centres = centres.select(*crowd.columns, F.col(ID).alias("hub"), _numbers_below(F.col("n_blocks")).alias("number"))
+    block = F.xxhash64("hub", "number")
+    return members.union(centres).select(F.col(ID).alias("root"), "planes", TEXT, *facing(block, block))
+
+
+def _without_further_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the documents that have fewer of their shingles under other roots of the `crowd` than a link needs."""
+    n_chunks = math.ceil(crowd.agg(F.sum("weight")).first()[0] / similarity.tile_bytes)
+    chunks = crowd.select(*_TEXT_KEY, "crowded", "root", TEXT, draw_block(_ticket(), F.lit(n_chunks)).alias("chunk"))
+    chunks, schema = chunks.groupBy("chunk"), crowd.select(*_TEXT_KEY, "crowded").schema
 
     def announce(chunk: tuple, own: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
         roots = np.repeat(own["root"].to_numpy(), np.diff(offsets))
         return exchange.announce(chunk[0].as_py(), shingles, roots, bucket_of(shingles, n_chunks))
 
-    def keep(own: pa.Table, answers: pa.Table) -> pa.Table:
+    def choose(own: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
         n_shared = sums_between(exchange.first_holders(answers, shingles) != exchange.NO_HOLDER, offsets)
-        return own.drop_columns("chunk").filter(100 * n_shared >= similarity.min_percent * np.diff(offsets))
+        return own.select(schema.names).filter(100 * n_shared < similarity.min_percent * np.diff(offsets))
 
     announcements = chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA)
     answers = exchange.deliver(announcements, partial(exchange.name_first_holders, to_all=True))
-    return materialize(chunks.cogroup(answers.groupBy("receiver")).applyInArrow(keep, docs.schema))
+    return chunks.cogroup(answers.groupBy("receiver")).applyInArrow(choose, schema)
 
 
-def _open_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal large hubs into the tiles that pair the members outside the main component with all members.
+def _links_within_hubs(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return links that connect the roots of all similar candidates that share a hub."""
+    # Near copies mostly agree on their smallest hub, so blocks that are cut from those keep them together.
+    homes = candidates.withColumn("home", F.array_min("hubs"))
+    homes = cut_into_blocks(homes, "home", _ticket(), F.col("weight"), similarity.tile_bytes)
+    docs = materialize(homes.select(*candidates.columns, F.xxhash64("home", "number").alias("block")))
+    signed, in_tile = [*_TEXT_KEY, "root", "block", "planes"], facing(F.col("block"), F.col("partner"))
 
-    The outsiders fill the first blocks. A tile is a `row`, which is one of those, and a `column` not before it.
+    members = docs.select(*signed, F.explode("hubs").alias("hub"))
+    members = cut_into_blocks(members, "hub", _ticket(), F.lit(DOCUMENT_WEIGHT), similarity.tile_bytes)
+    members = members.where("n_partners > 0").withColumn("other", _numbers_below(F.col("n_partners")))
+    in_hub_tile = facing(F.xxhash64("hub", "number"), F.xxhash64("hub", "other"))
+    meetings = _screen(members.select(*signed, *in_hub_tile), similarity)
+
+    sketched = meetings.join(docs, _TEXT_KEY).select(*signed, "n_shingles", "parity", *in_tile)
+    meetings = _screen(sketched, similarity).join(docs, _TEXT_KEY).select(*_TEXT_KEY, "root", "planes", *in_tile)
+    return _confirm(_with_texts(materialize(meetings), texts).drop(*_TEXT_KEY), similarity)
+
+
+def _screen(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return each document with every `partner` block of which a member may be similar to it.
+
+    The signatures of such a pair are within the radius. If the rows have parity sketches, these allow it as well.
     """
-    components = members.groupBy("hub", "root").agg(F.sum("weight").alias("weight"))
-    layout = components.groupBy("hub").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main"),
-        _n_blocks(F.max("weight"), similarity).alias("n_inside"),
-        _n_blocks(F.sum("weight") - F.max("weight"), similarity).alias("n_outside"),
-    )
-    members = join_lookups(members, [Lookup.measured(materialize(layout.where("n_outside > 0")), "hub")], "inner")
-    n_inside, n_outside, is_inside = F.col("n_inside"), F.col("n_outside"), F.col("root") == F.col("main")
-    block = F.when(is_inside, n_outside + _draw(n_inside)).otherwise(_draw(n_outside))
-    n_partners = F.when(is_inside, n_outside).otherwise(n_outside + n_inside)
-    paired = members.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
-    return paired.withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-
-
-def _n_blocks(weight: Column, similarity: Similarity) -> Column:
-    return F.ceil(weight / similarity.tile_bytes)
-
-
-def _draw(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(*_TEXT_KEY), n_blocks)
-
-
-def _tile_links(dealt: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = dealt.select("hub", "row", "column", "block", "root", "signature", TEXT).groupBy("hub", "row", "column")
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity), "node long, root long")
-
-
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Compare the row's documents with the column's, and link each known root to the smallest that it reaches."""
-    tile = tile.sort_by("block")
-    signatures, known_roots = _signatures(tile, similarity.index), tile["root"].to_numpy()
-    n_in_row = np.count_nonzero(tile["block"].to_numpy() == tile["row"][0].as_py())
-    first_in_column = 0 if tile["row"][0] == tile["column"][0] else n_in_row
-    roots, sets = known_roots.copy(), None
-    for doc in range(min(n_in_row, len(roots) - 1)):
-        start = max(doc + 1, first_in_column)
-        others = start + np.flatnonzero(roots[start:] != roots[doc])
-        others = others[np.count_nonzero(signatures[others] != signatures[doc], axis=1) <= similarity.index.radius]
-        if len(others):
-            sets = sets or _FullSets(shingle_sets(as_bytes(tile[TEXT]), similarity.shingle_words))
-            reached = roots[sets.similar(doc, others, similarity.min_percent)]
-            if len(reached):
-                roots[np.isin(roots, reached) | (roots == roots[doc])] = min(reached.min(), roots[doc])
-    changed = roots != known_roots
-    return pa.table({"node": known_roots[changed], "root": roots[changed]})
-
-
-class _FullSets:
-    """The shingle sets of a tile, for exact comparisons."""
-
-    def __init__(self, sets: Ragged):
-        _, numbers, n_holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-        is_shared = n_holders[numbers] > 1
-        self._sizes, self._n_shared = np.diff(sets.offsets), sums_between(is_shared, sets.offsets)
-        self._shared = Ragged(numbers[is_shared], offsets_of(self._n_shared))
-        self._marks = np.zeros(len(n_holders), bool)
-
-    def similar(self, doc: int, others: np.ndarray, min_percent: int) -> np.ndarray:
-        """Return those of `others` that are similar to `doc`. Shingles that nobody else has rule most out early."""
-
-        def reaching(others: np.ndarray, n_common: np.ndarray) -> np.ndarray:
-            return others[100 * n_common >= min_percent * (self._sizes[doc] + self._sizes[others] - n_common)]
-
-        others = reaching(others, np.minimum(self._n_shared[others], self._n_shared[doc]))
-        theirs = self._shared.take(others)
-        self._marks[self._shared.row(doc)] = True
-        n_common = sums_between(self._marks[theirs.values], theirs.offsets)
-        self._marks[self._shared.row(doc)] = False
-        return reaching(others, n_common)
+
+    def partners(tiles: pa.Table) -> pa.Table:
+        planes = BitPlanes(_words(tiles["planes"]))
+        parities = Parities(_words(tiles["parity"])) if "parity" in tiles.column_names else None
+        sizes = tiles["n_shingles"].to_numpy() if parities else None
+        blocks, numbers = np.unique(tiles["block"].to_numpy(), return_inverse=True)
+        wanted = []
+        for ones, others in open_pairs(tiles):
+            near = np.flatnonzero(planes.distances(ones, others) <= similarity.index.radius)
+            if parities:
+                n_together = sizes[ones[near]] + sizes[others[near]]
+                most_common = (n_together - parities.least_differences(ones[near], others[near])) // 2
+                near = near[reaches(most_common, n_together, similarity.min_percent)]
+            ones, others = ones[near], others[near]
+            wanted.append(distinct(np.concatenate([ones << 32 | numbers[others], others << 32 | numbers[ones]])))
+        rows, partner_numbers = np.divmod(distinct(np.concatenate(wanted)), 1 << 32)
+        return tiles.select(_TEXT_KEY).take(rows).append_column("partner", pa.array(blocks[partner_numbers]))
+
+    return map_tiles(dealt, partners, f"{ID} long, version long, partner long").distinct()
+
+
+def _confirm(dealt: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the texts that meet in each tile, and link each known root to the smallest that it reaches there."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("side")
+        planes, known_roots = BitPlanes(_words(tile["planes"])), tile["root"].to_numpy()
+        sets, roots = FullSets(shingle_sets(as_bytes(tile[TEXT]), similarity.shingle_words)), known_roots.copy()
+        for doc, (start, count) in enumerate(zip(*partner_ranges(tile), strict=True)):
+            others = start + np.flatnonzero(roots[start : start + count] != roots[doc])
+            if len(others):
+                others = others[planes.distances(doc, others) <= similarity.index.radius]
+                reached = np.append(roots[sets.similar(doc, others, similarity.min_percent)], roots[doc])
+                roots[np.isin(roots, reached)] = reached.min()
+        changed = roots != known_roots
+        return pa.table({"node": known_roots[changed], "root": roots[changed]})
+
+    return dealt.groupBy("tile").applyInArrow(link, "node long, root long")
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give stored rows their text. The texts of other documents are left out before the shuffle."""
+    wanted = keep_members(texts, rows.select(ID).distinct(), ID)
+    return rows.join(wanted.dropDuplicates(_TEXT_KEY), _TEXT_KEY)
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots.toDF(ID, "root"), ID, "left").withColumn("root", F.coalesce("root", ID))
+
+
+def _ticket() -> Column:
+    return F.xxhash64(*_TEXT_KEY)
+
+
+def _numbers_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), limit - 1))
 
 
 def _packed(matrix: np.ndarray) -> pa.BinaryArray:
@@ -264,3 +293,7 @@ def _packed(matrix: np.ndarray) -> pa.BinaryArray:
 
 def _signatures(rows: pa.Table, index: MultiIndex) -> np.ndarray:
     return np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, index.n_symbols)
+
+
+def _words(lists: pa.ChunkedArray) -> Ragged:
+    return Ragged.from_arrow(lists.combine_chunks(), 0)

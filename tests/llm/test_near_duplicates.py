@@ -5,6 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from riskloom.llm import near_duplicates
 from riskloom.llm.components import connected_components
@@ -61,20 +63,39 @@ def test_repeated_and_null_ids_have_defined_results(spark):
     assert kept == [(None, "x"), (None, "x"), (1, "x"), (7, "a"), (8, None)]
 
 
-def test_tiles_stay_small_when_one_row_or_one_id_makes_up_a_third_of_the_table(spark, monkeypatch):
-    link_tiles, sizes = near_duplicates._tile_links, []
+@pytest.fixture
+def text_tiles(monkeypatch) -> list[Row]:
+    """The `n_rows` and `n_bytes` of every tile that gets texts."""
+    confirm, sizes = near_duplicates._confirm, []
 
     def measured(dealt, similarity):
-        sizes.extend(row["count"] for row in dealt.groupBy("hub", "row", "column").count().collect())
-        return link_tiles(dealt, similarity)
+        measures = F.count("*").alias("n_rows"), F.sum(F.octet_length("text")).alias("n_bytes")
+        sizes.extend(dealt.groupBy("tile").agg(*measures).collect())
+        return confirm(dealt, similarity)
 
-    monkeypatch.setattr(near_duplicates, "_tile_links", measured)
+    monkeypatch.setattr(near_duplicates, "_confirm", measured)
+    return sizes
+
+
+@pytest.mark.parametrize("tile_bytes", [4 << 20, 200_000])
+def test_templated_texts_meet_in_many_hubs_but_few_are_sent_to_a_tile(spark, configure, text_tiles, tile_bytes):
+    """Each of ten slots holds one of four stock paragraphs. Tiny Arrow batches cut through the tiles."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    stock, generator = [[prose(4 * slot + each, 40) for each in range(4)] for slot in range(10)], random.Random(0)
+    texts = [" ".join(map(generator.choice, stock)) for _ in range(600)]
+    texts += [edited(text, seed, seed) for seed, text in enumerate(texts[:20])]
+    found = find_near_duplicates(numbered(spark, texts), Similarity(shingle_words=4, tile_bytes=tile_bytes))
+    assert in_order(found, "n_shingles", "component_id") == by_all_pairs(list(enumerate(texts)), 4)
+    assert 0 < sum(tile.n_bytes for tile in text_tiles) < sum(map(len, texts))
+
+
+def test_tiles_stay_small_when_one_row_or_one_id_makes_up_a_third_of_the_table(spark, text_tiles):
     one_id = [(1, prose(seed, 100)) for seed in range(200)]
     one_row = [(2, f"{prose(7, 100)} end")] * 200
     others = [(seed, prose(seed, 100)) for seed in range(199, 400)]
     found = find_near_duplicates(table(spark, one_id + one_row + others), Similarity(tile_bytes=50_000))
     assert in_order(found, "component_id") == [1] * 401 + list(range(200, 400))
-    assert max(sizes) < 30
+    assert max(tile.n_rows for tile in text_tiles) < 30
 
 
 @pytest.mark.parametrize("index", [MultiIndex(), MultiIndex(8, 6, 2, 1), MultiIndex(10, 3, 0, 4)])
