@@ -1,5 +1,6 @@
 """License signatures, their keyword gates and the resolution of overlaps. The notices are made up."""
 
+import random
 import re
 
 from hypothesis import HealthCheck, given, settings, strategies
@@ -44,6 +45,43 @@ def test_every_match_of_a_signature_has_one_of_its_keywords():
         check()
 
 
+def by_trying_every_rule(text: str) -> list[tuple]:
+    """Run all signatures without their gates, and hold every match against every other."""
+    words = b" ".join(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())).decode()
+    matches = sorted(
+        (words.count(" ", 0, match.start()), words.count(" ", 0, match.end()) + 1, rule, each.label, each.priority)
+        for rule, each in enumerate(SIGNATURES)
+        for match in re.finditer(f"(?<![^ ])(?:{each.pattern})(?![^ ])", words, re.ASCII)
+    )
+
+    def is_suppressed(start: int, end: int, rule: int, label: str, priority: int) -> bool:
+        stronger = [(first, last) for first, last, _, _, other in matches if other > priority]
+        peers = [(first, last, number) for first, last, number, _, other in matches if other == priority]
+        return any(first < end and start < last for first, last in stronger) or any(
+            first <= start and end <= last and (last - first, -number) > (end - start, -rule)
+            for first, last, number in peers
+        )
+
+    return [(*match, is_suppressed(*match)) for match in matches]
+
+
+def test_the_gated_scan_equals_trying_every_rule_and_every_pair_of_matches(spark):
+    phrases, draws = list(filter(None, NOTICES)), random.Random(0)
+    for signature in SIGNATURES:
+
+        @settings(max_examples=2, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+        @given(strategies.from_regex(re.compile(signature.pattern, re.ASCII), fullmatch=True))
+        def collect(match):
+            phrases.append(match)
+
+        collect()
+    texts = [draws.choice([" ", ", ", " and\n"]).join([own, *draws.choices(phrases, k=4)]).title() for own in phrases]
+    expected = list(map(by_trying_every_rule, texts))
+    assert in_order(scan_licenses(numbered(spark, texts)), "detections") == expected
+    assert len({match[2] for own in expected for match in own}) > 0.95 * len(SIGNATURES)
+    assert sum(match[-1] for own in expected for match in own) > 100
+
+
 def test_overlaps_are_resolved_by_priority_then_containment_then_order(spark):
     rules = [
         ("inner", 50, "b c"),
