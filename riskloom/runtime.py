@@ -1,6 +1,5 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
-import gc
 import hashlib
 import io
 import tempfile
@@ -80,15 +79,6 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files behind materialized tables now.
-
-    It notices unused shuffles only when its own process collects garbage, which may not happen for half an hour.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Return the table that an earlier call finished writing to `folder`, or else compute and write it first."""
     if not list_names(spark, f"{folder}/finished"):
