@@ -1,6 +1,5 @@
 """The tables and models of one run, each made once."""
 
-import math
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -13,7 +12,8 @@ from riskloom.runtime import Memo, scratch_folder, shuffle_partitions
 from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.manifest import Manifest
 
-MIN_BUCKET_PERSONS = 50_000
+# So few persons cost less to shuffle again than to spread over many files, and get no more than so many buckets.
+FEW_PERSONS, FEW_BUCKETS = 400_000, 8
 
 
 class PersonStore:
@@ -25,15 +25,15 @@ class PersonStore:
 
     def __init__(self, spark: SparkSession, n_buckets: int, folder: str | None = None):
         self.manifest = Manifest(spark, folder or scratch_folder(spark, "store"))
-        self._spark, self._n_buckets, self._keeps_models, self._memo = spark, n_buckets, bool(folder), Memo()
+        self._spark, self.n_buckets, self._keeps_models, self._memo = spark, n_buckets, bool(folder), Memo()
 
     @classmethod
     def sized_for(cls, persons: DataFrame, folder: str | None = None) -> "PersonStore":
-        """Take a bucket for each shuffle partition, which lines up with a log's aggregates; fewer for few persons."""
+        """Take a bucket for each shuffle partition, since only that lines up with the aggregates of a log."""
         spark = persons.sparkSession
-        n_buckets, n_cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-        if n_buckets > n_cores:
-            n_buckets = min(n_buckets, max(n_cores, math.ceil(persons.count() / MIN_BUCKET_PERSONS)))
+        n_buckets = shuffle_partitions(spark)
+        if n_buckets > FEW_BUCKETS and persons.count() <= FEW_PERSONS:
+            n_buckets = FEW_BUCKETS
         return cls(spark, n_buckets, folder)
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> BucketedTable:
@@ -62,7 +62,7 @@ class PersonStore:
         self, name: str, compute: Callable[[], DataFrame], watcher: ColumnWatcher | None = None
     ) -> tuple[BucketedTable, str | None]:
         def write(path: str) -> str | None:
-            BucketedTable.write(compute(), path, self._n_buckets, watcher)
+            BucketedTable.write(compute(), path, self.n_buckets, watcher)
             return watcher and watcher.findings
 
         path, findings = self.manifest.once(name, write)

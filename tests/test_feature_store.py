@@ -21,7 +21,7 @@ from riskloom.queries import cohorts, feature_tables
 from riskloom.sources import buckets
 from riskloom.sources.buckets import BucketedTable
 from riskloom.sources.manifest import Manifest
-from riskloom.sources.store import PersonStore
+from riskloom.sources.store import FEW_BUCKETS, FEW_PERSONS, PersonStore
 from riskloom.sources.tables import read_tables
 from tests.support import by_key, counting_rows, plan_of
 
@@ -73,6 +73,12 @@ def test_spine_joins_shuffle_nothing_but_partial_aggregates(spark, configure, sm
     assert re.findall(r" Exchange .*\n\W*(\w+)", tree) == ["HashAggregate"] * n_logs
 
 
+@pytest.mark.parametrize(("n_persons", "n_buckets"), [(FEW_PERSONS, FEW_BUCKETS), (FEW_PERSONS + 1, 500)])
+def test_all_but_tiny_stores_line_up_with_the_shuffle_whatever_the_cores(spark, configure, n_persons, n_buckets):
+    configure("spark.sql.shuffle.partitions", "500")
+    assert PersonStore.sized_for(spark.range(n_persons)).n_buckets == n_buckets
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_each_pool_gets_the_features_of_its_own_rows(spark, request, folder):
     """In the awkward tables a person has rows of several cohorts at one instant."""
