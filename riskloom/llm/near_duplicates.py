@@ -34,10 +34,10 @@ from riskloom.operators.joins import Lookup, join_lookups, keep_members
 from riskloom.runtime import materialize
 
 KEYS_PER_CHUNK = 1_000_000
-# In a block a document weighs this much beside its text, which bounds the documents and so the pairs in a tile.
-DOCUMENT_WEIGHT = 4096
+# What a document takes in a chunk of texts beside its own.
+ROW_BYTES = 1024
 # Crowded hubs are first cut into tiles so many times smaller. No member is repeated there, so that only saves pairs.
-FIRST_CUT = 8
+FIRST_CUT = 2
 MAX_MISS_PROBABILITY = 1e-5
 
 # The `version` is a hash of the text, which tells apart the rows that share an id.
@@ -53,18 +53,24 @@ class Similarity:
         shingle_words: The number of words in a shingle.
         min_percent: The least Jaccard similarity of the shingle sets.
         index: The signatures. Its radius must fit `min_percent`.
-        tile_bytes: The weight of documents on one side of a tile.
+        tile_bytes: About the most text on one side of a tile.
+        tile_rows: About the most documents there. Smaller tiles even out the tasks, but repeat more rows.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     index: MultiIndex = MultiIndex()
     tile_bytes: int = 4 << 20
+    tile_rows: int = 256
 
     def __post_init__(self):
         if self.index.miss_probability(self.min_percent / 100) > MAX_MISS_PROBABILITY:
             raise ValueError(f"The index's radius is too small for a similarity of {self.min_percent}%.")
 
+    def weight(self, n_bytes: Column) -> Column:
+        """Return how much of `tile_bytes` a document fills, so that a block stays within both bounds."""
+        return F.greatest(n_bytes, F.lit(math.ceil(self.tile_bytes / self.tile_rows)))
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return for each row `doc_id`, `n_shingles`, `component_id` (the smallest id that links reach) and `kept`.
@@ -79,7 +85,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketches = _sketches(texts, similarity)
     filled = sketches.where(F.col(ID).isNotNull() & (F.col("n_shingles") > 0))
 
-    first = F.min(F.struct(*_TEXT_KEY, "weight", "n_shingles", "signature", "planes", "parity")).alias("first")
+    first = F.min(F.struct(*_TEXT_KEY, "n_bytes", "n_shingles", "signature", "planes", "parity")).alias("first")
     classes = materialize(filled.groupBy("digest").agg(first, F.count("*").alias("n_copies")))
     copied = classes.where("n_copies > 1").select("digest", F.col(f"first.{ID}").alias("root"))
     links = join_lookups(filled.select("digest", ID), [Lookup.measured(copied, "digest")], "inner").select(ID, "root")
@@ -114,7 +120,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return np.diff(sets.offsets), _packed(sums), _packed(signatures), planes, parities
 
     sketched = annotate(texts, sketch, _SKETCH)
-    return materialize(sketched.withColumn("weight", F.octet_length(TEXT).cast("long") + DOCUMENT_WEIGHT).drop(TEXT))
+    return materialize(sketched.withColumn("n_bytes", F.octet_length(TEXT).cast("long")).drop(TEXT))
 
 
 def _candidates(sketches: DataFrame, index: MultiIndex) -> DataFrame:
@@ -153,8 +159,7 @@ def _thin_crowds(
     is_own = F.col(ID) == F.col("hub")
     hubs = members.select("hub", F.when(is_own, F.struct("version", "planes")).alias("centre")).groupBy("hub")
     hubs = hubs.agg(F.min("centre").alias("centre"), F.count("*").alias("n_members"))
-    crowded = hubs.where(FIRST_CUT * DOCUMENT_WEIGHT * F.col("n_members") > similarity.tile_bytes)
-    crowded = Lookup.measured(materialize(crowded), "hub")
+    crowded = Lookup.measured(materialize(hubs.where(FIRST_CUT * F.col("n_members") > similarity.tile_rows)), "hub")
     if crowded.n_bytes == 0:
         return candidates.withColumn("root", F.col(ID)), links
 
@@ -174,7 +179,7 @@ def _thin_crowds(
 def _around_centres(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the documents within the radius of their `nearest` hub into small tiles that each have its own text."""
     near = crowd.select("*", "nearest.*").where(F.col("distance") <= similarity.index.radius)
-    n_blocks = F.ceil(FIRST_CUT * F.sum("weight") / similarity.tile_bytes)
+    n_blocks = F.ceil(FIRST_CUT * F.sum(similarity.weight(F.col("n_bytes"))) / similarity.tile_bytes)
     sizes = materialize(near.groupBy("hub", "centre").agg(n_blocks.alias("n_blocks")))
     members = join_lookups(near, [Lookup.measured(sizes.drop("centre"), "hub")])
     members = members.select(*crowd.columns, "hub", draw_block(_ticket(), F.col("n_blocks")).alias("number"))
@@ -186,7 +191,7 @@ def _around_centres(crowd: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _without_further_links(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the documents that have fewer of their shingles under other roots of the `crowd` than a link needs."""
-    n_chunks = math.ceil(crowd.agg(F.sum("weight")).first()[0] / similarity.tile_bytes)
+    n_chunks = math.ceil(crowd.agg(F.sum(F.col("n_bytes") + ROW_BYTES)).first()[0] / similarity.tile_bytes)
     chunks = crowd.select(*_TEXT_KEY, "crowded", "root", TEXT, draw_block(_ticket(), F.lit(n_chunks)).alias("chunk"))
     chunks, schema = chunks.groupBy("chunk"), crowd.select(*_TEXT_KEY, "crowded").schema
 
@@ -209,12 +214,12 @@ def _links_within_hubs(candidates: DataFrame, texts: DataFrame, similarity: Simi
     """Return links that connect the roots of all similar candidates that share a hub."""
     # Near copies mostly agree on their smallest hub, so blocks that are cut from those keep them together.
     homes = candidates.withColumn("home", F.array_min("hubs"))
-    homes = cut_into_blocks(homes, "home", _ticket(), F.col("weight"), similarity.tile_bytes)
+    homes = cut_into_blocks(homes, "home", _ticket(), similarity.weight(F.col("n_bytes")), similarity.tile_bytes)
     docs = materialize(homes.select(*candidates.columns, F.xxhash64("home", "number").alias("block")))
     signed, in_tile = [*_TEXT_KEY, "root", "block", "planes"], facing(F.col("block"), F.col("partner"))
 
     members = docs.select(*signed, F.explode("hubs").alias("hub"))
-    members = cut_into_blocks(members, "hub", _ticket(), F.lit(DOCUMENT_WEIGHT), similarity.tile_bytes)
+    members = cut_into_blocks(members, "hub", _ticket(), F.lit(1), similarity.tile_rows)
     members = members.where("n_partners > 0").withColumn("other", _numbers_below(F.col("n_partners")))
     in_hub_tile = facing(F.xxhash64("hub", "number"), F.xxhash64("hub", "other"))
     meetings = _screen(members.select(*signed, *in_hub_tile), similarity)

@@ -35,8 +35,8 @@ def by_all_pairs(rows: list[tuple[int, str | None]], width: int) -> list[tuple[i
     return [(len(sets[doc_id]), roots[doc_id]) for doc_id in sets]
 
 
-@pytest.mark.parametrize("tile_bytes", [4 << 20, 40_000])
-def test_components_are_those_of_all_pairs(spark, as_if_large, monkeypatch, tile_bytes):
+@pytest.mark.parametrize("tile_sizes", [{}, {"tile_bytes": 40_000, "tile_rows": 9}])
+def test_components_are_those_of_all_pairs(spark, as_if_large, monkeypatch, tile_sizes):
     """A family of copies on both sides of the threshold, a chain, and short texts that share most of their words."""
     monkeypatch.setattr(near_duplicates, "KEYS_PER_CHUNK", 5000)
     family = [edited(prose(0, 150), seed, seed % 8) for seed in range(80)]
@@ -44,7 +44,7 @@ def test_components_are_those_of_all_pairs(spark, as_if_large, monkeypatch, tile
     boilerplate = [f"{prose(2, 30)} {prose(seed, seed % 9)}" for seed in range(100, 140)]
     texts = [*family, *chain, *boilerplate, *ODD_TEXTS, *ODD_TEXTS, "ONE", "two WORDS", "É", "é"]
     rows = list(zip(random.Random(0).sample(range(-1000, 1000), len(texts)), texts))
-    found = find_near_duplicates(table(spark, rows), Similarity(shingle_words=4, tile_bytes=tile_bytes))
+    found = find_near_duplicates(table(spark, rows), Similarity(shingle_words=4, **tile_sizes))
     assert in_order(found, "n_shingles", "component_id") == by_all_pairs(rows, 4)
 
 
@@ -77,14 +77,14 @@ def text_tiles(monkeypatch) -> list[Row]:
     return sizes
 
 
-@pytest.mark.parametrize("tile_bytes", [4 << 20, 200_000])
-def test_templated_texts_meet_in_many_hubs_but_few_are_sent_to_a_tile(spark, configure, text_tiles, tile_bytes):
+@pytest.mark.parametrize("tile_rows", [256, 16])
+def test_templated_texts_meet_in_many_hubs_but_few_are_sent_to_a_tile(spark, configure, text_tiles, tile_rows):
     """Each of ten slots holds one of four stock paragraphs. Tiny Arrow batches cut through the tiles."""
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     stock, generator = [[prose(4 * slot + each, 40) for each in range(4)] for slot in range(10)], random.Random(0)
     texts = [" ".join(map(generator.choice, stock)) for _ in range(600)]
     texts += [edited(text, seed, seed) for seed, text in enumerate(texts[:20])]
-    found = find_near_duplicates(numbered(spark, texts), Similarity(shingle_words=4, tile_bytes=tile_bytes))
+    found = find_near_duplicates(numbered(spark, texts), Similarity(shingle_words=4, tile_rows=tile_rows))
     assert in_order(found, "n_shingles", "component_id") == by_all_pairs(list(enumerate(texts)), 4)
     assert 0 < sum(tile.n_bytes for tile in text_tiles) < sum(map(len, texts))
 
@@ -93,7 +93,7 @@ def test_tiles_stay_small_when_one_row_or_one_id_makes_up_a_third_of_the_table(s
     one_id = [(1, prose(seed, 100)) for seed in range(200)]
     one_row = [(2, f"{prose(7, 100)} end")] * 200
     others = [(seed, prose(seed, 100)) for seed in range(199, 400)]
-    found = find_near_duplicates(table(spark, one_id + one_row + others), Similarity(tile_bytes=50_000))
+    found = find_near_duplicates(table(spark, one_id + one_row + others), Similarity(tile_bytes=50_000, tile_rows=12))
     assert in_order(found, "component_id") == [1] * 401 + list(range(200, 400))
     assert max(tile.n_rows for tile in text_tiles) < 30
 
