@@ -4,8 +4,9 @@ Everything here is Spark SQL: no Python runs on the executors, and judging needs
 """
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import TEXT, text_or_empty, with_fields
 from riskloom.llm.expressions import let
-from riskloom.llm.text_measures import Measures
+from riskloom.llm.text_measures import Formula, Measures
 from riskloom.runtime import materialize
 
 # No rule counts as cheaper than this on a sample, since shorter times are lost in the noise of starting a job.
@@ -25,7 +26,7 @@ class Rule:
     """A reason to reject a text, as a condition on its measures."""
 
     name: str
-    rejects: Callable[[Measures], Column]
+    rejects: Formula
 
 
 TOO_SHORT = Rule("too_short", lambda m: m["n_words"] < 50)
@@ -88,37 +89,38 @@ def order_rules(rules: Sequence[Rule], costs: Sequence[float], patterns: Mapping
 def judge_quality(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ("n_words",)) -> DataFrame:
     """Add the measures named in `report`, `kept`, and `rejected_by`: the first rule of `cascade` that rejects.
 
-    Reported measures are computed once for every text and shared by the rules. Any other measure is computed only
-    for the texts that reach its rule. A null or empty text measures 0 throughout, so `RULES` find it too short.
+    No measure is computed twice for a text, and one that is not reported only for the texts that reach a rule that
+    needs it. A null or empty text measures 0 throughout, so `RULES` find it too short.
     """
 
-    def verdict(text: Column, reported: Column) -> Column:
-        known = {name: reported[place] for place, name in enumerate(report)}
-        measures = [column.alias(name) for name, column in known.items()]
+    def verdict(measures: Measures) -> Column:
+        reported = [measures[name].alias(name) for name in report]
         return let(
-            _first_rejection(Measures(text, known), cascade),
-            lambda reason: F.struct(*measures, reason.isNull().alias("kept"), reason.alias("rejected_by")),
+            _first_rejection(measures, cascade),
+            lambda reason: F.struct(*reported, reason.isNull().alias("kept"), reason.alias("rejected_by")),
         )
 
     def judged(text: Column) -> Column:
-        return let(F.array(*(Measures(text)[name] for name in report)), lambda reported: verdict(text, reported))
+        return Measures(text).sharing(list(map(itemgetter, report)), [step.rule.rejects for step in cascade], verdict)
 
     return with_fields(docs, let(text_or_empty(), judged), [*report, "kept", "rejected_by"])
 
 
 def drop_low_quality(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     """Keep the rows that no rule rejects, with their columns unchanged."""
+    return docs.where(let(text_or_empty(), lambda text: _first_rejection(Measures(text), cascade)).isNull())
 
-    def reason(text: Column) -> Column:
-        return let(Measures(text)["n_words"], lambda n: _first_rejection(Measures(text, {"n_words": n}), cascade))
 
-    return docs.where(let(text_or_empty(), reason).isNull())
+def _first_rejection(measures: Measures, cascade: Sequence[Step]) -> Column:
+    """Nest each rule in the `otherwise` of the one before, where it finds what the earlier rules have computed."""
+    if not cascade:
+        return F.lit(None).cast("string")
+    rule, later = cascade[0].rule, cascade[1:]
 
+    def decide(measures: Measures) -> Column:
+        return F.when(rule.rejects(measures), rule.name).otherwise(_first_rejection(measures, later))
 
-def _first_rejection(measures: Measures, cascade: Sequence[Step]) -> Column:
-    """`coalesce` evaluates its arguments in order, and stops at the first that is not null."""
-    reasons = [F.when(step.rule.rejects(measures), step.rule.name) for step in cascade]
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+    return measures.sharing([rule.rejects], [step.rule.rejects for step in later], decide)
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:

@@ -1,6 +1,7 @@
 """Measures of a text's length, noise and repetition, as Spark SQL expressions that need no shuffle."""
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -13,38 +14,62 @@ REPEAT_WINDOW = 3
 
 @dataclass(frozen=True)
 class Measures:
-    """Gives the measures of a non-null `text` by name, using those in `known` instead of computing them again."""
+    """Gives the measures and the `PARTS` of a non-null `text` by name.
+
+    Those in `known` are not computed again. Every other is noted in `computed`, after those that it is made from.
+    """
 
     text: Column
     known: Mapping[str, Column] = field(default_factory=dict)
+    computed: list[str] = field(default_factory=list)
 
     def __getitem__(self, name: str) -> Column:
-        return self.known[name] if name in self.known else MEASURES[name](self.text).cast("long")
+        if name in self.known:
+            return self.known[name]
+        value = PARTS[name](self) if name in PARTS else MEASURES[name](self).cast("long")
+        self.computed.append(name)
+        return value
 
+    def needed_by(self, formulas: Iterable["Formula"]) -> list[str]:
+        """List what the formulas would compute, each as often as they would."""
+        trial = Measures(self.text, self.known)
+        for formula in formulas:
+            formula(trial)
+        return trial.computed
 
-def words_of(text: Column) -> Column:
-    """Return the runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(_with_plain_spaces(text), " "), "")
+    def sharing(self, now: Sequence["Formula"], later: Sequence["Formula"], body: "Formula") -> Column:
+        """Compute once whatever the formulas need `now`, and need again now or `later`. Then evaluate `body`."""
+        needed = self.needed_by(now)
+        n_uses = Counter(needed + self.needed_by(later))
+        return self._binding([name for name in dict.fromkeys(needed) if n_uses[name] > 1], body)
+
+    def _binding(self, names: Sequence[str], body: "Formula") -> Column:
+        if not names:
+            return body(self)
+        name, *others = names
+        return let(self[name], lambda value: Measures(self.text, {**self.known, name: value})._binding(others, body))
 
 
-def _with_plain_spaces(text: Column) -> Column:
-    """Turn the rare kinds of white space into spaces, which can then be handled without a regular expression."""
-    return F.regexp_replace(text, r"[\x09-\x0D]", " ")
+Formula = Callable[[Measures], Column]
 
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+def words_of(text: Column) -> Column:
+    """Return the runs of characters other than ASCII white space."""
+    return Measures(text)["words"]
+
 
+def _count_of(character_class: str) -> Formula:
+    return lambda m: F.length(F.regexp_replace(m.text, f"[^{character_class}]+", ""))
 
-def _count_of(character_class: str) -> Callable[[Column], Column]:
-    return lambda text: F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
+def _n_ellipsis_lines(text: Column) -> Column:
+    """Few texts have an ellipsis at all, and a plain search says so far sooner than the pattern."""
+    n_lines = F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)\h*$"))
+    return F.when(text.contains("...") | text.contains("…"), n_lines).otherwise(0)
 
-def _n_dup_lines(text: Column) -> Column:
-    def equal_to_previous(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line, place: line == F.get(lines, place - 1)))
 
-    return let(F.sort_array(_lines(text)), equal_to_previous)
+def _n_equal_to_previous(ordered: Column) -> Column:
+    return F.size(F.filter(ordered, lambda each, place: each == F.get(ordered, place - 1)))
 
 
 def _with_a_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
@@ -82,16 +107,24 @@ def _n_repeat_words(words: Column) -> Column:
     return let(F.sort_array(repeats["start"]), n_covered)
 
 
-MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_words": lambda text: F.size(words_of(text)),
-    "word_chars": lambda text: F.length(F.replace(_with_plain_spaces(text), F.lit(" "))),
+# What several measures are made from. With the rare kinds of white space turned into spaces, words can be cut and
+# counted without a regular expression. Lines without a word are left out.
+PARTS: dict[str, Formula] = {
+    "spaced": lambda m: F.regexp_replace(m.text, r"[\x09-\x0D]", " "),
+    "words": lambda m: F.array_remove(F.split(m["spaced"], " "), ""),
+    "lines": lambda m: F.filter(F.split(m.text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+}
+
+MEASURES: dict[str, Formula] = {
+    "n_words": lambda m: F.size(m["words"]),
+    "word_chars": lambda m: F.length(F.replace(m["spaced"], F.lit(" "))),
     "n_symbols": _count_of("#*$%&|<>"),
-    "n_letters": lambda text: F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}]+", "")),
+    "n_letters": lambda m: F.length(m.text) - F.length(F.regexp_replace(m.text, r"[\p{L}\p{M}]+", "")),
     "n_capitals": _count_of(r"\p{Lu}"),
-    "n_exclamations": lambda text: F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-    "n_lines": lambda text: F.size(_lines(text)),
-    "n_dup_lines": _n_dup_lines,
-    "n_bullet_lines": lambda text: F.size(F.filter(_lines(text), lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
-    "n_ellipsis_lines": lambda text: F.regexp_count(text, F.lit(r"(?m)(\.\.\.|…)\h*$")),
-    "n_repeat_words": lambda text: let(words_of(text), _n_repeat_words),
+    "n_exclamations": lambda m: F.octet_length(m.text) - F.octet_length(F.replace(m.text, F.lit("!"))),
+    "n_lines": lambda m: F.size(m["lines"]),
+    "n_dup_lines": lambda m: let(F.sort_array(m["lines"]), _n_equal_to_previous),
+    "n_bullet_lines": lambda m: F.size(F.filter(m["lines"], lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
+    "n_ellipsis_lines": lambda m: _n_ellipsis_lines(m.text),
+    "n_repeat_words": lambda m: let(m["words"], _n_repeat_words),
 }

@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.quality import (
@@ -91,6 +93,12 @@ def test_a_rejected_text_never_reaches_later_rules(spark):
     assert drop_low_quality(numbered(spark, ["short"]), cascade).collect() == []
 
 
+@pytest.mark.parametrize("cascade", [AS_WRITTEN, AS_WRITTEN[::-1]])
+@pytest.mark.parametrize("apply", [drop_low_quality, partial(judge_quality, report=("n_dup_lines", "n_repeat_words"))])
+def test_a_text_is_split_once_into_words_and_once_into_lines(spark, apply, cascade):
+    assert plan_of(apply(spark.range(1).selectExpr("CAST(id AS STRING) AS text"), cascade)).count("split(") == 2
+
+
 def test_judging_needs_neither_python_nor_a_shuffle(spark):
     plan = plan_of(judge_quality(spark.range(1).selectExpr("CAST(id AS STRING) AS text"), AS_WRITTEN))
     assert not re.search("Python|Arrow|Exchange", plan)
