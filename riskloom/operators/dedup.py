@@ -43,6 +43,18 @@ def row_digest(rows: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values), _LOSSLESS_JSON), 256))
 
 
+def flag_possible_copies(rows: DataFrame, flag: str, ignored: Iterable[str] = ()) -> DataFrame:
+    """Add the column `flag`, true for every row that equals another apart from `ignored`, and for hardly any other.
+
+    Only hashes of eight bytes are counted, and only those that recur are stored. This narrows a large table down
+    for `flag_repeats`, which is exact but stores every row that it is given.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(quote, rows.drop(*ignored).columns)))
+    recurring = hashed.groupBy("_hash").agg((F.count("*") > 1).alias(flag)).where(F.col(quote(flag)))
+    joined = join_lookups(hashed, [Lookup.measured(materialize(recurring), "_hash")])
+    return joined.select(*map(quote, rows.columns), F.col(quote(flag)).isNotNull().alias(flag))
+
+
 def flag_repeats(rows: DataFrame, flag: str, ignored: Iterable[str] = ()) -> DataFrame:
     """Add the column `flag`, true for all but one of each set of rows that are equal apart from `ignored`.
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.cohorts import union_all
-from riskloom.operators.dedup import flag_repeats
+from riskloom.operators.dedup import flag_possible_copies, flag_repeats
 from riskloom.operators.event_time import EVENT_DATE, with_event_time
 from riskloom.operators.joins import Lookup, attach_labels, join_lookups
 from riskloom.operators.reshape import stack
@@ -39,9 +41,14 @@ def audit_delivery(tables: Tables, output_folder: str, as_of: date = ANCHOR_DATE
     cohorts = Lookup.measured(tables.profiles.select(KEY, F.col(COHORT).alias(_PROFILE_COHORT)))
 
     def log(source: str, rows: DataFrame, time_column: str) -> DataFrame:
-        judged = with_event_time(join_lookups(flag_repeats(rows, "_repeat", [RECORDING_TIME]), [cohorts]), time_column)
-        own = {"undated": F.col(EVENT_DATE).isNull(), "future": F.col(EVENT_DATE) >= as_of, "repeat": F.col("_repeat")}
-        return _report(source, rows, judged, _misplacements(F.col(COHORT)) | own, output_folder)
+        hinted = flag_possible_copies(rows, "_may_repeat", [RECORDING_TIME])
+        dated = with_event_time(join_lookups(hinted, [cohorts]), time_column)
+        misdatings = {"undated": F.col(EVENT_DATE).isNull(), "future": F.col(EVENT_DATE) >= as_of}
+        faults = _misplacements(F.col(COHORT)) | misdatings
+        # Telling copies apart means numbering and storing them, so the sound rows are left out before.
+        suspects = dated.where(reduce(or_, faults.values(), F.col("_may_repeat")))
+        judged = flag_repeats(suspects, "_repeat", [RECORDING_TIME])
+        return _report(source, rows, judged, faults | {"repeat": F.col("_repeat")}, output_folder)
 
     def labels() -> DataFrame:
         is_bad = F.col(OUTCOME).isNull() | ~F.col(OUTCOME).isin(0, 1)
