@@ -4,22 +4,128 @@ A Spark row per word would cost several times the size of the text. Instead, doc
 bounded size. A chunk combines equal keys and sends the rest as one binary parcel per hash bucket; a bucket compares
 what it got and answers the chunks in the same way. However often a key occurs, it arrives at most twice per chunk,
 so a passage that half of the corpus shares makes no bucket hot.
+
+With very many chunks a parcel would hold hardly a key, and twice per chunk would be too often. Parcels then travel
+by relays, so that each task deals with only the square root of that many others.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.llm.arrays import KeyIndex, binary_column, starts_run
+from riskloom.llm.arrays import KeyIndex, binary_column, distinct, starts_run
 
 PARCEL_SCHEMA = "receiver long, sender long, payload binary"
 NO_HOLDER = np.iinfo(np.int64).max
+# Up to so many chunks, a parcel holds dozens of keys and goes straight to its bucket. No result depends on this.
+MAX_DIRECT_CHUNKS = 1 << 14
 
 _HOLDING = np.dtype([("key", "<u8"), ("doc", "<i8")])
 
 
+class Topic(NamedTuple):
+    """What chunks ask of buckets.
+
+    Attributes:
+        dtype: The type of the records, both of questions and of answers.
+        key_and_rank: Takes records apart. An answer may depend only on the lowest and the highest record of its key.
+        answer: Turns a bucket's number and parcels into its answers, at most one for each sender and key. It must
+            do no harm if an answer also reaches other chunks that sent its key.
+    """
+
+    dtype: np.dtype | str
+    key_and_rank: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    answer: Callable[[int, pa.Table], pa.Table]
+
+    def route(self, n_chunks: int) -> "Route":
+        """Choose the way between `n_chunks` chunks and as many buckets."""
+        return Route(self) if n_chunks <= MAX_DIRECT_CHUNKS else RelayedRoute(self, math.isqrt(n_chunks - 1) + 1)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The direct way from the chunks to the buckets and back."""
+
+    topic: Topic
+
+    def posted(self, chunk: int, parcels: pa.Table) -> pa.Table:
+        """Make a chunk's parcels ready for the shuffle."""
+        return parcels
+
+    def answers(self, posted: DataFrame) -> DataFrame:
+        """Carry what all chunks have posted to the buckets, and return the answers with a chunk as `receiver`."""
+        return _deliver(posted, self.topic.answer)
+
+    def opened(self, answers: pa.Table) -> pa.Table:
+        """Return the answers to one chunk, with a bucket as `sender`."""
+        return answers
+
+
+@dataclass(frozen=True)
+class RelayedRoute(Route):
+    """A way on which each group of `fan` chunks has one relay for each range of `fan` buckets.
+
+    A relay thus gets about as much as one chunk sends. It asks the buckets in place of its chunks, with at most two
+    records of a key, and hands each answer to the chunks that sent that key. Between chunk and relay, a record
+    carries the `place` of its bucket in the range.
+    """
+
+    fan: int
+
+    def posted(self, chunk: int, parcels: pa.Table) -> pa.Table:
+        """Bundle a chunk's parcels by relay."""
+        records, buckets = unpack(parcels, self.topic.dtype, "receiver")
+        return pack(chunk, chunk - chunk % self.fan + buckets // self.fan, self._placed(records, buckets))
+
+    def answers(self, posted: DataFrame) -> DataFrame:
+        """Go through the relays both ways. They read the same shuffle of the posted parcels each time."""
+        answers = _deliver(_deliver(posted, self._combine), self.topic.answer)
+        relays = posted.groupBy("receiver").cogroup(answers.groupBy("receiver"))
+        return relays.applyInArrow(lambda key, own, got: self._hand_back(key[0].as_py(), own, got), PARCEL_SCHEMA)
+
+    def opened(self, answers: pa.Table) -> pa.Table:
+        """Sort the relays' answers by the bucket that gave them."""
+        placed, relays = unpack(answers, self._dtype)
+        by_bucket = pack(0, self._buckets(relays, placed), np.ascontiguousarray(placed["record"]))
+        return pa.table({"sender": by_bucket["receiver"], "payload": by_bucket["payload"]})
+
+    def _combine(self, relay: int, parcels: pa.Table) -> pa.Table:
+        placed, _ = unpack(parcels, self._dtype)
+        keys, ranks = self.topic.key_and_rank(placed["record"])
+        order = np.lexsort((ranks, keys, placed["place"]))
+        is_lowest = starts_run(keys[order]) | starts_run(placed["place"][order])
+        extremes = placed[order[is_lowest | np.roll(is_lowest, -1)]]
+        return pack(relay, self._buckets(relay, extremes), np.ascontiguousarray(extremes["record"]))
+
+    def _hand_back(self, relay: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        (asked, chunks), answered = unpack(parcels, self._dtype), self._placed(*unpack(answers, self.topic.dtype))
+        asked_keys, keys = (self.topic.key_and_rank(own["record"])[0].astype(np.uint64) for own in (asked, answered))
+        numbers = KeyIndex(distinct(keys))
+        addresses = KeyIndex((numbers.find(keys) * self.fan + answered["place"]).view(np.uint64))
+        found = addresses.find((numbers.find(asked_keys) * self.fan + asked["place"]).view(np.uint64))
+        due = distinct((chunks << 32 | found)[found >= 0])
+        return pack(relay, due >> 32, answered[due & 0xFFFFFFFF])
+
+    @property
+    def _dtype(self) -> np.dtype:
+        return np.dtype([("place", np.min_scalar_type(self.fan - 1)), ("record", self.topic.dtype)])
+
+    def _placed(self, records: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        placed = np.empty(len(records), self._dtype)
+        placed["place"], placed["record"] = buckets % self.fan, records
+        return placed
+
+    def _buckets(self, relays: np.ndarray | int, placed: np.ndarray) -> np.ndarray:
+        return relays % self.fan * self.fan + placed["place"].astype(np.int64)
+
+
 def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """Make one parcel for each distinct receiver, holding its records in their given order."""
     if np.any(receivers[1:] < receivers[:-1]):
@@ -30,16 +136,16 @@ def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     return pa.table({"receiver": receivers[firsts], "sender": np.full(len(firsts), sender), "payload": payloads})
 
 
-def unpack(parcels: pa.Table, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
-    """Return all records in the parcels, and the sender of each."""
+def unpack(parcels: pa.Table, dtype: np.dtype | str, party: str = "sender") -> tuple[np.ndarray, np.ndarray]:
+    """Return all records in the parcels, and the sender of each, or else its receiver."""
     payloads = parcels["payload"].to_pylist()
     counts = np.array(list(map(len, payloads)), np.int64) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(payloads), dtype), np.repeat(parcels["sender"].to_numpy(), counts)
+    return np.frombuffer(b"".join(payloads), dtype), np.repeat(parcels[party].to_numpy(), counts)
 
 
-def deliver(parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """Hand each receiver its number and all its parcels, and return the parcels with which it answers."""
-    return parcels.groupBy("receiver").applyInArrow(lambda key, own: answer(key[0].as_py(), own), PARCEL_SCHEMA)
+def first_holder_topic(to_all: bool = False) -> Topic:
+    """Return the topic on which chunks `announce` keys, and buckets `name_first_holders`."""
+    return Topic(_HOLDING, itemgetter("key", "doc"), partial(name_first_holders, to_all=to_all))
 
 
 def announce(chunk: int, keys: np.ndarray, docs: np.ndarray, buckets: np.ndarray) -> pa.Table:
@@ -76,6 +182,11 @@ def first_holders(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
     return np.append(holdings["doc"][examples], NO_HOLDER)[index.find(keys)]
 
 
+def _deliver(parcels: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    """Hand each receiver its number and all its parcels, and return the parcels with which it answers."""
+    return parcels.groupBy("receiver").applyInArrow(lambda key, own: answer(key[0].as_py(), own), PARCEL_SCHEMA)
+
+
 def _holdings(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     holdings = np.empty(len(keys), _HOLDING)
     holdings["key"], holdings["doc"] = keys, docs

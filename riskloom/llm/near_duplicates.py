@@ -16,7 +16,6 @@ No step returns pairs, nothing is capped, and no link within the radius is lost.
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -127,21 +126,21 @@ def _candidates(sketches: DataFrame, index: MultiIndex) -> DataFrame:
     """Store those of the distinct `sketches` that share a key with another document, with their `hubs`."""
     n_chunks = math.ceil(max(sketches.count(), 1) * index.n_keys / KEYS_PER_CHUNK)
     chunks = sketches.select(*_TEXT_KEY, "signature", draw_block(_ticket(), F.lit(n_chunks)).alias("chunk"))
-    chunks = chunks.groupBy("chunk")
+    chunks, route = chunks.groupBy("chunk"), exchange.first_holder_topic().route(n_chunks)
 
     def announce(chunk: tuple, own: pa.Table) -> pa.Table:
-        keys = index.keys(_signatures(own, index)).ravel()
+        number, keys = chunk[0].as_py(), index.keys(_signatures(own, index)).ravel()
         holders = np.repeat(own[ID].to_numpy(), index.n_keys)
-        return exchange.announce(chunk[0].as_py(), keys, holders, bucket_of(keys, n_chunks))
+        return route.posted(number, exchange.announce(number, keys, holders, bucket_of(keys, n_chunks)))
 
     def join_hubs(own: pa.Table, answers: pa.Table) -> pa.Table:
         keys = index.keys(_signatures(own, index))
-        hubs = np.sort(exchange.first_holders(answers, keys.ravel()).reshape(keys.shape), axis=1)
+        hubs = np.sort(exchange.first_holders(route.opened(answers), keys.ravel()).reshape(keys.shape), axis=1)
         is_joined = hubs < own[ID].to_numpy()[:, None]
         is_joined[:, 1:] &= hubs[:, 1:] != hubs[:, :-1]
         return own.select(_TEXT_KEY).take(is_joined.nonzero()[0]).append_column("hub", pa.array(hubs[is_joined]))
 
-    answers = exchange.deliver(chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA), exchange.name_first_holders)
+    answers = route.answers(chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA))
     joined = chunks.cogroup(answers.groupBy("receiver")).applyInArrow(join_hubs, f"{ID} long, version long, hub long")
     # A text has at most one hub for each of its keys, and that of its own id.
     joined = materialize(joined.groupBy(_TEXT_KEY).agg(F.collect_set("hub").alias("hubs")))
@@ -194,19 +193,20 @@ def _without_further_links(crowd: DataFrame, similarity: Similarity) -> DataFram
     n_chunks = math.ceil(crowd.agg(F.sum(F.col("n_bytes") + ROW_BYTES)).first()[0] / similarity.tile_bytes)
     chunks = crowd.select(*_TEXT_KEY, "crowded", "root", TEXT, draw_block(_ticket(), F.lit(n_chunks)).alias("chunk"))
     chunks, schema = chunks.groupBy("chunk"), crowd.select(*_TEXT_KEY, "crowded").schema
+    route = exchange.first_holder_topic(to_all=True).route(n_chunks)
 
     def announce(chunk: tuple, own: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
         roots = np.repeat(own["root"].to_numpy(), np.diff(offsets))
-        return exchange.announce(chunk[0].as_py(), shingles, roots, bucket_of(shingles, n_chunks))
+        parcels = exchange.announce(chunk[0].as_py(), shingles, roots, bucket_of(shingles, n_chunks))
+        return route.posted(chunk[0].as_py(), parcels)
 
     def choose(own: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, offsets = shingle_sets(as_bytes(own[TEXT]), similarity.shingle_words)
-        n_shared = sums_between(exchange.first_holders(answers, shingles) != exchange.NO_HOLDER, offsets)
+        n_shared = sums_between(exchange.first_holders(route.opened(answers), shingles) != exchange.NO_HOLDER, offsets)
         return own.select(schema.names).filter(100 * n_shared < similarity.min_percent * np.diff(offsets))
 
-    announcements = chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA)
-    answers = exchange.deliver(announcements, partial(exchange.name_first_holders, to_all=True))
+    answers = route.answers(chunks.applyInArrow(announce, exchange.PARCEL_SCHEMA))
     return chunks.cogroup(answers.groupBy("receiver")).applyInArrow(choose, schema)
 
 

@@ -88,14 +88,16 @@ def _with_repeats(docs: DataFrame, min_words: int, chunk_bytes: int) -> DataFram
         raise ValueError("A repeat must have at least one word.")
     ship_package(docs.sparkSession)
     rows, n_chunks = deal_into_chunks(docs, chunk_bytes)
-    search, chunks = _AnchorSearch(min_words, n_buckets=n_chunks), rows.groupBy("chunk")
+    anchors = exchange.Topic("<u4", lambda entries: np.divmod(entries, 2), _match_anchors).route(n_chunks)
+    runs = exchange.first_holder_topic().route(n_chunks)
+    search, chunks = _AnchorSearch(min_words, n_chunks, anchors, runs), rows.groupBy("chunk")
 
     probes = chunks.applyInArrow(lambda key, own: search.probe(key[0].as_py(), own), exchange.PARCEL_SCHEMA)
-    hits = exchange.deliver(probes, _match_anchors).groupBy("receiver")
+    hits = anchors.answers(probes).groupBy("receiver")
     extensions = chunks.cogroup(hits).applyInArrow(
         lambda key, own, parcels: search.extend(key[0].as_py(), own, parcels), exchange.PARCEL_SCHEMA
     )
-    holders = exchange.deliver(extensions, exchange.name_first_holders).groupBy("receiver")
+    holders = runs.answers(extensions).groupBy("receiver")
     schema = StructType([rows.schema[TEXT], rows.schema["others"], *StructType.fromDDL(_RESULT_FIELDS)])
     return chunks.cogroup(holders).applyInArrow(lambda own, parcels: search.cut(own, parcels), schema)
 
@@ -106,6 +108,8 @@ class _AnchorSearch:
 
     min_words: int
     n_buckets: int
+    anchors: exchange.Route
+    runs: exchange.Route
 
     @property
     def block(self) -> int:
@@ -121,14 +125,14 @@ class _AnchorSearch:
         is_sent = np.ones(len(entries), bool)
         is_sent[2:] = entries[2:] >> 1 != entries[:-2] >> 1
         entries = entries[is_sent]
-        return exchange.pack(chunk, (entries >> 32).view(np.int64), entries.astype("<u4"))
+        return self.anchors.posted(chunk, exchange.pack(chunk, (entries >> 32).view(np.int64), entries.astype("<u4")))
 
     def extend(self, chunk: int, docs: pa.Table, hits: pa.Table) -> pa.Table:
         """Announce every run of `min_words` words that contains a hit."""
         docs = docs.filter(docs[ID].is_valid())
         words = Words(as_bytes(docs[TEXT]))
         firsts, hashes = words.windows(self.block)
-        fingerprints, buckets = exchange.unpack(hits, "<u4")
+        fingerprints, buckets = exchange.unpack(self.anchors.opened(hits), "<u4")
         is_hit = KeyIndex(buckets.view(np.uint64) << 32 | fingerprints).find(self._addresses(hashes)) >= 0
         n_hits = offsets_of(is_hit)
         heads, tails = self._runs(words, firsts)
@@ -137,7 +141,8 @@ class _AnchorSearch:
         doc_ids = docs[ID].to_numpy()[words.owners[firsts[heads]]]
         # The bucket comes from a second hash, so collisions do not become likelier as the corpus grows.
         buckets = bucket_of(_run_keys(hashes[tails], ~hashes[heads]), self.n_buckets)
-        return exchange.announce(chunk, _run_keys(hashes[heads], hashes[tails]), doc_ids, buckets)
+        parcels = exchange.announce(chunk, _run_keys(hashes[heads], hashes[tails]), doc_ids, buckets)
+        return self.runs.posted(chunk, parcels)
 
     def cut(self, docs: pa.Table, holders: pa.Table) -> pa.Table:
         """Chain the runs that an earlier document holds into maximal repeats, and cut those out of the texts."""
@@ -146,7 +151,7 @@ class _AnchorSearch:
         firsts, hashes = words.windows(self.block)
         heads, tails = self._runs(words, firsts)
         doc_ids = docs[ID].fill_null(np.iinfo(np.int64).min).to_numpy()[words.owners[firsts[heads]]]
-        is_late = exchange.first_holders(holders, _run_keys(hashes[heads], hashes[tails])) < doc_ids
+        is_late = exchange.first_holders(self.runs.opened(holders), _run_keys(hashes[heads], hashes[tails])) < doc_ids
         removed = covered(firsts[heads[is_late]], self.min_words, len(words))
 
         joins_next = removed[:-1] & removed[1:] & (words.owners[:-1] == words.owners[1:])
