@@ -1,7 +1,7 @@
 """Finding test items in training documents: every passage queries a BM25 index, and word n-grams confirm its hits."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import groupby
@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +17,11 @@ from riskloom.llm.arrays import KeyIndex, Ragged, covered, distinct, hash_window
 from riskloom.llm.batches import TEXT, annotate, columns_except, share
 from riskloom.llm.bm25 import Bm25Index, Collection
 from riskloom.llm.words import Words, segmented_words
+from riskloom.operators.bloom import BloomFilter
 from riskloom.operators.cohorts import union_all
-from riskloom.operators.joins import Lookup, join_lookups
+from riskloom.operators.joins import BLOOM_LIMIT_SETTING, Lookup, join_lookups, size_limit
 from riskloom.runtime import materialize, ship_package
+from riskloom.sources.tables import as_parquet
 
 # The most item text in one broadcast index. A larger benchmark is searched as several indexes.
 INDEX_BYTES = 8 << 20
@@ -87,12 +90,7 @@ class ItemIndex:
 
     def leaks(self, texts: Sequence[bytes]) -> list[list[Leak]]:
         """Return each text's leaked items, each as found in the first of the passages that overlap it most."""
-        words, stride = segmented_words(texts), self._criteria.passage_words // 2
-        n_passages = np.maximum((words.counts - 1) // stride, 1)
-        owners, starts = owners_of(offsets_of(n_passages)), stride * ranges(0, n_passages)
-        lengths = np.minimum(words.counts[owners] - starts, 2 * stride)
-        passages = Ragged(words.hashes[ranges(words.offsets[owners] + starts, lengths)], offsets_of(lengths))
-
+        passages, owners, starts = _passages(texts, self._criteria)
         line_edges = cache(lambda text: segmented_words(texts[text].splitlines()).offsets)
         best: list[dict[int, Leak]] = [{} for _ in texts]
         for passage, hits in groupby(self._retrieve(passages).items(), key=lambda hit: hit[0][0]):
@@ -103,18 +101,16 @@ class ItemIndex:
                     best[text][item] = max(best[text].get(item, leak), leak, key=lambda each: sum(each[2:4]))
         return [[own[item] for item in sorted(own)] for own in best]
 
+    def search(self, queries: Ragged) -> tuple[np.ndarray, ...]:
+        """Return query, item and relative score for every entry that one of the rows of terms retrieves."""
+        terms = self._index.term_numbers(queries.values)
+        found, entries, scores = self._index.search(owners_of(queries.offsets)[terms >= 0], terms[terms >= 0], 1.0)
+        return found, self._item_of[entries], (scores * self._index.units[entries]).clip(max=1)
+
     def _retrieve(self, passages: Ragged) -> dict[tuple[int, int], float]:
         """Query with every passage, and return the best score of each passage and item, in their order."""
-        owners, known = [], []
-        for width in self._widths:
-            n_grams = np.maximum(np.diff(passages.offsets) - width + 1, 0)
-            firsts = ranges(passages.offsets[:-1], n_grams)
-            terms = self._index.term_numbers(hash_windows(passages.values, width)[firsts])
-            owners.append(owners_of(offsets_of(n_grams))[terms >= 0])
-            known.append(terms[terms >= 0])
-        queries, entries, scores = self._index.search(np.concatenate(owners), np.concatenate(known), 1.0)
-        shares = (scores * self._index.units[entries]).clip(max=1)
-        return dict(sorted(zip(zip(queries.tolist(), self._item_of[entries].tolist()), shares.tolist())))
+        found, items, scores = self.search(_queries(passages, self._widths))
+        return dict(sorted(zip(zip(found.tolist(), items.tolist()), scores.tolist())))
 
     def _confirm(self, passage: "_Passage", item: int, score: float) -> Leak | None:
         criteria, parts = self._criteria, (self._parts.row(2 * item), self._parts.row(2 * item + 1))
@@ -193,25 +189,23 @@ def _entries(parts: Words, criteria: LeakCriteria) -> Ragged:
     return Ragged(grams, offsets_of(n_grams))
 
 
-def _shared_statistics(items: DataFrame, criteria: LeakCriteria) -> Callable[[int], Collection]:
-    """Count over the items of every `index`, and return a function that fetches what one index needs of that."""
-
-    def count(own: pa.Table) -> pa.Table:
-        n_entries, n_places, terms, n_holders = Collection.of(_entries(_words_of_parts(own), criteria))
-        is_first = np.arange(len(terms)) == 0
-        sizes = {"n_holders": n_holders, "n_entries": is_first * n_entries, "n_places": is_first * n_places}
-        return pa.table({"index": pa.repeat(own["index"][0], len(terms)), "term": terms.view(np.int64), **sizes})
-
-    fields = "index long, term long, n_holders long, n_entries long, n_places long"
-    counts = items.groupBy("index").applyInArrow(count, fields)
-    counts = materialize(counts.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("term"))))
-    totals = counts.agg(F.sum("n_entries"), F.sum("n_places")).fillna(0).first()
+def _passages(texts: Sequence[bytes], criteria: LeakCriteria) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """Return the word hashes of all passages, the text of each, and its first word there. Every text has one."""
+    words, stride = segmented_words(texts), criteria.passage_words // 2
+    n_passages = np.maximum((words.counts - 1) // stride, 1)
+    owners, starts = owners_of(offsets_of(n_passages)), stride * ranges(0, n_passages)
+    lengths = np.minimum(words.counts[owners] - starts, 2 * stride)
+    return Ragged(words.hashes[ranges(words.offsets[owners] + starts, lengths)], offsets_of(lengths)), owners, starts
 
-    def of_index(number: int) -> Collection:
-        own = counts.where(F.col("index") == number).select("term", "n_holders").toArrow()
-        return Collection(*totals, own["term"].to_numpy().view(np.uint64), own["n_holders"].to_numpy())
 
-    return of_index
+def _queries(passages: Ragged, widths: Sequence[int]) -> Ragged:
+    """Return each passage's terms: its n-grams of all `widths`."""
+    n_grams = np.maximum(np.diff(passages.offsets)[:, None] - np.array(widths) + 1, 0)
+    offsets = offsets_of(n_grams.ravel())
+    terms = np.zeros(offsets[-1], np.uint64)
+    for width, counts, places in zip(widths, n_grams.T, offsets[:-1].reshape(n_grams.shape).T, strict=True):
+        terms[ranges(places, counts)] = hash_windows(passages.values, width)[ranges(passages.offsets[:-1], counts)]
+    return Ragged(terms, offsets[:: len(widths)])
 
 
 def _fewest_shared_grams(lengths: np.ndarray, criteria: LeakCriteria) -> np.ndarray:
@@ -230,11 +224,7 @@ def _fewest_shared_grams(lengths: np.ndarray, criteria: LeakCriteria) -> np.ndar
 
 
 def _with_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria, index_bytes: int) -> DataFrame:
-    """Return each input `row` as a struct, beside its `leaks`.
-
-    Several indexes are searched one after the other, so that a worker holds one at a time, and their hits are
-    joined back by a digest of the text.
-    """
+    """Return each input `row` as a struct, beside its `leaks`."""
     parts = [F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("question", "answer")]
     items = items.select("item_id", *parts).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 32)).first()[0] or 1
@@ -242,20 +232,99 @@ def _with_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria, index
     id_type = items.schema["item_id"].dataType.simpleString()
     measures = "score: double, question_overlap: double, answer_overlap: double, start: long, end: long"
     fields = f"leaks array<struct<item_id: {id_type}, {measures}>>"
-    items = items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes)))
     rows = docs.select(F.struct("*").alias("row"), TEXT)
 
-    def searched(number: int, collection: Collection | None = None) -> DataFrame:
-        own = items.where(F.col("index") == number).toArrow()
-        shared = share(items.sparkSession, ItemIndex(own.sort_by("question"), criteria, collection))
-        return annotate(rows, lambda texts: [shared.value.leaks(texts)], fields)
+    def searched(texts: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
+        return annotate(texts, lambda batch: [index.value.leaks(batch)], fields)
 
     if n_indexes == 1:
-        return searched(0)
-    ship_package(items.sparkSession)
-    digest, statistics = F.sha2(TEXT, 256).alias("digest"), _shared_statistics(items, criteria)
-    results = (searched(number, statistics(number)) for number in range(n_indexes))
-    hits = union_all(materialize(result.select(digest, F.explode("leaks"))) for result in results)
+        return searched(rows, _shared_index(items, criteria))
+    shards, digest = _Shards(items, criteria, n_indexes), F.sha2(TEXT, 256).alias("digest")
+    suspects = shards.suspects(docs.select(TEXT))
+    hits = shards.each(suspects, lambda own, index: searched(own, index).select(digest, F.explode("leaks")))
     by_text = materialize(hits.groupBy("digest").agg(F.collect_set("col").alias("leaks")))
     found = join_lookups(rows.select("row", digest), [Lookup.measured(by_text, "digest")])
     return found.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def _shared_index(
+    items: DataFrame, criteria: LeakCriteria, collection: Collection | None = None
+) -> Broadcast[ItemIndex]:
+    return share(items.sparkSession, ItemIndex(items.toArrow().sort_by("question"), criteria, collection))
+
+
+class _Shards:
+    """A benchmark that is dealt into several indexes, which score as one index of all items would.
+
+    The number of scans of the corpus does not depend on how many they are. A passage sends each index only the terms
+    that it knows, and a text is read only by the indexes from which one of its passages retrieves anything.
+    """
+
+    def __init__(self, items: DataFrame, criteria: LeakCriteria, n_indexes: int):
+        def count(own: pa.Table) -> pa.Table:
+            parts = _words_of_parts(own)
+            n_entries, n_places, terms, n_holders = Collection.of(_entries(parts, criteria))
+            is_first = np.arange(len(terms)) == 0
+            sizes = {"n_holders": n_holders, "n_entries": is_first * n_entries, "n_places": is_first * n_places}
+            width = parts.counts[_fewest_shared_grams(parts.counts, criteria) > 0].min(initial=criteria.term_words)
+            index, widths = pa.repeat(own["index"][0], len(terms)), np.full(len(terms), width)
+            return pa.table({"index": index, "term": terms.view(np.int64), **sizes, "min_width": widths})
+
+        ship_package(items.sparkSession)
+        items = as_parquet(items.withColumn("index", F.pmod(F.xxhash64(*items.columns), F.lit(n_indexes))), "index")
+        fields = "index long, term long, n_holders long, n_entries long, n_places long, min_width long"
+        counts = items.groupBy("index").applyInArrow(count, fields)
+        counts = materialize(counts.withColumn("n_holders", F.sum("n_holders").over(Window.partitionBy("term"))))
+        *totals, min_width = counts.agg(F.sum("n_entries"), F.sum("n_places"), F.min("min_width")).fillna(0).first()
+
+        def build(number: int) -> Broadcast[ItemIndex]:
+            own = counts.where(F.col("index") == number).select("term", "n_holders").toArrow()
+            collection = Collection(*totals, own["term"].to_numpy().view(np.uint64), own["n_holders"].to_numpy())
+            return _shared_index(items.where(F.col("index") == number), criteria, collection)
+
+        self._indexes, self._homes = list(map(build, range(n_indexes))), counts.select("term", "index")
+        self._criteria, self._widths = criteria, range(min_width or criteria.term_words, criteria.term_words + 1)
+
+    def each(self, rows: DataFrame, step: Callable[[DataFrame, Broadcast[ItemIndex]], DataFrame]) -> DataFrame:
+        """Run `step` with every index on the `rows` that name it. They take turns, so a worker holds one at a time."""
+        stored = as_parquet(rows, "index")
+        results = (step(stored.where(F.col("index") == number), index) for number, index in enumerate(self._indexes))
+        return union_all(map(materialize, results))
+
+    def suspects(self, texts: DataFrame) -> DataFrame:
+        """Return each distinct text with every `index` from which it retrieves an entry.
+
+        Texts go by a hash until they are fetched. Two that share one only pool their terms, which loses no hit.
+        """
+
+        def retrieve(queries: DataFrame, index: Broadcast[ItemIndex]) -> DataFrame:
+            def successful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    terms, offsets = Ragged.from_arrow(batch["terms"], 0)
+                    found, _, _ = index.value.search(Ragged(terms.view(np.uint64), offsets))
+                    yield batch.select(["ticket", "index"]).take(distinct(found))
+
+            return queries.mapInArrow(successful, "ticket long, index long")
+
+        texts = texts.withColumn("ticket", F.xxhash64(TEXT))
+        wanted = self.each(self._routed_queries(texts), retrieve).groupBy("ticket").agg(F.collect_set("index"))
+        lookup = Lookup.measured(materialize(wanted.toDF("ticket", "indexes")), "ticket")
+        return join_lookups(texts, [lookup], "inner").distinct().select(TEXT, F.explode("indexes").alias("index"))
+
+    def _routed_queries(self, texts: DataFrame) -> DataFrame:
+        """Return the `terms` that each passage shares with each `index`. A Bloom filter screens out the rest."""
+        criteria, widths = self._criteria, self._widths
+
+        def terms_by_passage(batch: list[bytes]) -> list[pa.ListArray]:
+            passages, owners, _ = _passages(batch, criteria)
+            terms, offsets = _queries(passages, widths)
+            queries = Ragged(terms.view(np.int64), offsets).to_arrow()
+            return [Ragged(queries, offsets_of(np.bincount(owners))).to_arrow()]
+
+        queries = annotate(texts, terms_by_passage, "queries array<array<long>>")
+        queries = queries.select("ticket", F.posexplode("queries").alias("passage", "terms"))
+        terms = queries.select("ticket", "passage", F.explode("terms").alias("term"))
+        bloom = BloomFilter.within(self._homes.count(), size_limit(texts.sparkSession, BLOOM_LIMIT_SETTING))
+        terms = materialize(bloom.screen(terms, self._homes, "term") if bloom else terms)
+        routed = join_lookups(terms, [Lookup.measured(self._homes, "term")], "inner")
+        return routed.groupBy("index", "ticket", "passage").agg(F.collect_set("term").alias("terms"))
