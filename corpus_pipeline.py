@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import checksum
 from riskloom.llm import byte_bpe
 from riskloom.llm.decontamination import drop_contaminated
 from riskloom.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -15,7 +16,7 @@ from riskloom.llm.quality import drop_low_quality, plan_cascade
 from riskloom.llm.queries import MULTILINGUAL_RANKS, read_documents, read_test_items
 from riskloom.llm.substrings import remove_repeats
 from riskloom.llm.tokenizing import tokenizer_file
-from riskloom.runtime import scratch_folder, stored_once
+from riskloom.runtime import digest_of, scratch_folder, stored_once
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +68,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, run_folder: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result as Parquet in the shared folder.
 
-    Given a `run_folder`, which must serve one corpus only, a run that is started again repeats no finished stage.
+    Given a `run_folder`, a run that is started again repeats no finished stage. Results are filed there under a
+    checksum of the documents and the benchmark, which takes one more scan, so a run on other rows starts afresh.
     """
-    docs, folder = read_documents(spark, sf_dir), run_folder or scratch_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+    if run_folder:
+        tables = docs, read_test_items(spark, sf_dir)
+        inputs = [(table.dtypes, table.select(checksum(table)).first()) for table in tables]
+        folder = f"{run_folder}/inputs-{digest_of(inputs)}"
     for name, stage in STAGES:
         docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
