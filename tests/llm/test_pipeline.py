@@ -60,6 +60,19 @@ def test_a_run_that_stopped_after_three_stages_repeats_none_of_them(spark, folde
     assert calls == [9, 8, 7, 6, 6, 5]
 
 
+@pytest.mark.parametrize("changed", ["documents", "benchmark"])
+def test_a_run_on_other_rows_takes_over_nothing(spark, folder, tmp_path, monkeypatch, changed):
+    for name in ("documents", "benchmark"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        table = table.withColumn("text", F.upper("text")) if name == changed else table
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: calls.append(sf_dir) or docs)])
+    for inputs in (folder, str(tmp_path), folder):
+        run(spark, inputs, f"{tmp_path}/run")
+    assert calls == [folder, str(tmp_path)]
+
+
 def test_lengths_follow_the_cut_texts(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id IN (3, 6, 7)")
     assert in_order(dict(STAGES)["substring_dedup"](spark, docs, folder), "n_chars") == [None, len(TEXTS[6]), 499]
