@@ -2,6 +2,7 @@
 
 import io
 import math
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -78,6 +79,18 @@ def counting_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
     counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
 
 
+@contextmanager
+def noting_writes(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that afterwards holds the plan of every batch write to files inside the block."""
+    plans, start = [], time.time() * 1000
+    yield plans
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    for execution in map(executions.apply, range(executions.size())):
+        if execution.submissionTime() >= start and "WriteFiles" in execution.physicalPlanDescription():
+            plans.append(execution.physicalPlanDescription())
+
+
 def counting_rows(table: DataFrame) -> tuple[DataFrame, Accumulator]:
     """Return `table`, and a counter to which every scan of it adds its rows."""
     n_rows = table.sparkSession.sparkContext.accumulator(0)
