@@ -46,9 +46,16 @@ class BloomFilter:
 
     def screen(self, rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
         """Keep, without a shuffle, all rows whose key is in `members`, and few others. Both keys must have one type."""
+        return self._probe(rows, members, key, "left_semi")
+
+    def flag(self, rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
+        """Add the column `flag`, true for the rows that `screen` would keep."""
+        return self._probe(rows, members, key, "left").withColumn(flag, F.col(_PAGE).isNotNull()).drop(_PAGE, _WORDS)
+
+    def _probe(self, rows: DataFrame, members: DataFrame, key: str, how: str) -> DataFrame:
         page, word, bits = self._address(key)
         may_match = F.expr(f"{_PAGE} = {page} AND (~{_WORDS}[{word}] & ({bits})) = 0")
-        return rows.join(F.broadcast(self.pages(members, key)), may_match, "left_semi")
+        return rows.join(F.broadcast(self.pages(members, key)), may_match, how)
 
     def _address(self, key: str) -> tuple[str, str, str]:
         """Return SQL for a key's page, for its word there, and for its bits in that word."""

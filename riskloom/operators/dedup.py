@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sql import quote
 from riskloom.operators.cohorts import union_all
-from riskloom.operators.joins import Lookup, join_lookups
+from riskloom.operators.joins import Lookup, flag_possible_members, join_lookups
 from riskloom.runtime import materialize
 from riskloom.schema import KEY
 
@@ -50,9 +50,8 @@ def flag_possible_copies(rows: DataFrame, flag: str, ignored: Iterable[str] = ()
     for `flag_repeats`, which is exact but stores every row that it is given.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*map(quote, rows.drop(*ignored).columns)))
-    recurring = hashed.groupBy("_hash").agg((F.count("*") > 1).alias(flag)).where(F.col(quote(flag)))
-    joined = join_lookups(hashed, [Lookup.measured(materialize(recurring), "_hash")])
-    return joined.select(*map(quote, rows.columns), F.col(quote(flag)).isNotNull().alias(flag))
+    recurring = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return flag_possible_members(hashed, materialize(recurring), flag, "_hash").drop("_hash")
 
 
 def flag_repeats(rows: DataFrame, flag: str, ignored: Iterable[str] = ()) -> DataFrame:

@@ -101,11 +101,20 @@ def keep_members(rows: DataFrame, members: DataFrame, key: str = KEY) -> DataFra
     Members that are too many to broadcast are joined by a shuffle. A Bloom filter of bounded size then first drops
     nearly all rows that would be shuffled in vain. It needs both keys to have one type, and changes no result.
     """
-    spark, lookup = rows.sparkSession, Lookup.measured(members.select(key), key)
-    if lookup.n_bytes > size_limit(spark) and rows.schema[key].dataType == members.schema[key].dataType:
-        bloom = BloomFilter.within(lookup.table.count(), size_limit(spark, BLOOM_LIMIT_SETTING))
-        rows = bloom.screen(rows, lookup.table, key) if bloom else rows
-    return join_lookups(rows, [lookup], "left_semi")
+    lookup = Lookup.measured(members.select(key), key)
+    bloom = _bloom_filter_for(rows, lookup)
+    return join_lookups(bloom.screen(rows, lookup.table, key) if bloom else rows, [lookup], "left_semi")
+
+
+def flag_possible_members(rows: DataFrame, members: DataFrame, flag: str, key: str = KEY) -> DataFrame:
+    """Add the column `flag`, true for every row whose key is among the distinct `members`, and for few others.
+
+    Members that are too many to broadcast are stood in for by a Bloom filter, so that `rows` are still not shuffled.
+    """
+    lookup = Lookup.measured(members.select(key, F.lit(True).alias(flag)), key)
+    if bloom := _bloom_filter_for(rows, lookup):
+        return bloom.flag(rows, lookup.table, key, flag)
+    return join_lookups(rows, [lookup]).select(*map(quote, rows.columns), F.col(quote(flag)).isNotNull().alias(flag))
 
 
 def size_limit(spark: SparkSession, setting: str = BROADCAST_LIMIT_SETTING) -> int:
@@ -113,6 +122,14 @@ def size_limit(spark: SparkSession, setting: str = BROADCAST_LIMIT_SETTING) -> i
     return int(spark.conf.get(setting, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def _bloom_filter_for(rows: DataFrame, lookup: Lookup) -> BloomFilter | None:
+    """Shape a filter for the keys of a lookup that is too large to broadcast, if one can serve `rows`."""
+    spark, key = rows.sparkSession, lookup.key
+    if lookup.n_bytes <= size_limit(spark) or rows.schema[key].dataType != lookup.table.schema[key].dataType:
+        return None
+    return BloomFilter.within(lookup.table.count(), size_limit(spark, BLOOM_LIMIT_SETTING))
+
+
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[str, list[int]]:
     """Find a bounded superset of each key column's hot values, as hashes, in one pass over those columns."""
     if rows.isStreaming:

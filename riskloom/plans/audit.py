@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.dedup import flag_possible_copies, flag_repeats
 from riskloom.operators.event_time import EVENT_DATE, with_event_time
-from riskloom.operators.joins import Lookup, attach_labels, join_lookups
+from riskloom.operators.joins import Lookup, attach_labels, flag_possible_members, join_lookups
 from riskloom.operators.reshape import stack
 from riskloom.plans.settings import ANCHOR_DATE
-from riskloom.runtime import run_concurrently
+from riskloom.runtime import materialize, run_concurrently
 from riskloom.schema import COHORT, INQUIRY_DATE, KEY, OUTCOME, RECORDING_TIME, TRAIN_A, TRANSACTION_TIME
 from riskloom.sources.tables import INQUIRIES, PROFILES, TARGETS, TRANSACTIONS, Tables
 
@@ -41,12 +41,17 @@ def audit_delivery(tables: Tables, output_folder: str, as_of: date = ANCHOR_DATE
     cohorts = Lookup.measured(tables.profiles.select(KEY, F.col(COHORT).alias(_PROFILE_COHORT)))
 
     def log(source: str, rows: DataFrame, time_column: str) -> DataFrame:
-        hinted = flag_possible_copies(rows, "_may_repeat", [RECORDING_TIME])
-        dated = with_event_time(join_lookups(hinted, [cohorts]), time_column)
+        misplacements = _misplacements(F.col(COHORT))
         misdatings = {"undated": F.col(EVENT_DATE).isNull(), "future": F.col(EVENT_DATE) >= as_of}
-        faults = _misplacements(F.col(COHORT)) | misdatings
-        # Telling copies apart means numbering and storing them, so the sound rows are left out before.
-        suspects = dated.where(reduce(or_, faults.values(), F.col("_may_repeat")))
+        faults, is_doubtful = misplacements | misdatings, reduce(or_, misdatings.values(), F.col("_may_repeat"))
+        is_misplaced = reduce(or_, misplacements.values())
+        persons = rows.select(KEY, COHORT).distinct().join(cohorts.table, KEY, "left")
+        strays = materialize(persons.where(is_misplaced).select(KEY).distinct())
+        hinted = flag_possible_copies(rows, "_may_repeat", [RECORDING_TIME])
+        hinted = flag_possible_members(hinted, strays, "_may_stray")
+        # Joining all profiles takes a shuffle, and telling copies apart stores them, so sound rows are left out before.
+        doubtful = with_event_time(hinted, time_column).where(is_doubtful | F.col("_may_stray") | F.col(KEY).isNull())
+        suspects = join_lookups(doubtful, [cohorts]).where(is_doubtful | is_misplaced)
         judged = flag_repeats(suspects, "_repeat", [RECORDING_TIME])
         return _report(source, rows, judged, faults | {"repeat": F.col("_repeat")}, output_folder)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import dedup
 from riskloom.operators.dedup import flag_possible_copies, flag_repeats
+from riskloom.plans import audit
 from riskloom.plans.audit import audit_delivery
 from riskloom.queries.evaluation_sql import AUDIT_DELIVERY_SQL
 from riskloom.sources.tables import TRANSACTIONS, read_tables
-from tests.support import assert_matches_sql, by_key
+from tests.support import assert_matches_sql, by_key, plan_of
 
 SCHEMA = "`a.b` string, c string, amount double, noted int"
 
@@ -50,3 +51,22 @@ def test_sound_rows_are_never_stored(spark, tables, n_copies, tmp_path, monkeypa
     report = audit_delivery(replace(tables, transactions=log, inquiries=tables.inquiries.limit(0)), str(tmp_path))
     found = by_key(report.where((F.col("source") == TRANSACTIONS) & (F.col("n_faulty") > 0)), "n_faulty", key="fault")
     assert found == {"repeat": n_copies - 1} and max(sizes) == n_copies
+
+
+def test_sound_rows_are_not_shuffled_when_no_lookup_can_be_broadcast(spark, tables, as_if_large, tmp_path, monkeypatch):
+    profiles = spark.range(1000).selectExpr("id AS person_id", "'train_A' AS cohort")
+    log = spark.range(20_000).selectExpr(
+        "CASE WHEN id < 3 THEN 5 WHEN id = 10 THEN -1 WHEN id != 11 THEN id % 1000 END AS person_id",
+        "greatest(id, 2) AS v_6",
+        "IF(id = 12, 'never', '2017-01-01') AS v_7",
+        "string(id) AS v_11",
+        "IF(id = 13, 'test_A', 'train_A') AS cohort",
+    )
+    joined, join_lookups = [], audit.join_lookups
+    monkeypatch.setattr(audit, "join_lookups", lambda rows, lookups: joined.append(rows) or join_lookups(rows, lookups))
+    delivery = replace(tables, profiles=profiles, transactions=log, inquiries=tables.inquiries.limit(0))
+    report = audit_delivery(delivery, str(tmp_path)).where(F.col("source") == TRANSACTIONS)
+    found = by_key(report, "n_faulty", key="fault")
+    assert found == {"no_profile": 2, "wrong_cohort": 1, "undated": 1, "future": 0, "repeat": 2}
+    (doubtful,) = (rows for rows in joined if "v_7" in rows.columns)
+    assert "hashpartitioning" not in plan_of(doubtful) and doubtful.count() < 200
