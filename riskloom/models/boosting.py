@@ -13,6 +13,7 @@ group should be one tree.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from itertools import islice
@@ -64,14 +65,14 @@ class PipelinedBooster(JointLearner):
         bases = np.log((labels + 0.5) / (weights - labels + 0.5)) if self.loss == "logistic" else labels / weights
         binning = Binning.of(rows, n_rows)
 
-        blocks = Blocks.of(rows, partial(_Block.of, binning, bases))
         lines, n_carried = [_AssemblyLine(self, binning) for _ in bases], 0
-        while (n_finished := lines[0].n_finished) < self.n_trees:
-            if n_finished - n_carried >= CARRY_EVERY:
-                blocks, n_carried = blocks.changed(partial(_caught_up, lines)), n_finished
-            choices = blocks.concluding(partial(_choose_for_any, lines)).total(partial(_sums_for_all, lines))
-            for model, line in enumerate(lines):
-                line.advance(choices[model::n_models])
+        with closing(Blocks.of(rows, partial(_Block.of, binning, bases))) as blocks:
+            while (n_finished := lines[0].n_finished) < self.n_trees:
+                if n_finished - n_carried >= CARRY_EVERY:
+                    blocks, n_carried = blocks.changed(partial(_caught_up, lines)), n_finished
+                choices = blocks.concluding(partial(_choose_for_any, lines)).total(partial(_sums_for_all, lines))
+                for model, line in enumerate(lines):
+                    line.advance(choices[model::n_models])
         return [line.model(base) for line, base in zip(lines, bases.tolist(), strict=True)]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.encoders.base import Encoder
-from riskloom.runtime import materialize, ship_package
+from riskloom.runtime import RollingCheckpoint, ship_package
 from riskloom.schema import LABEL, WEIGHT
 
 WEIGHTS = "weights"
@@ -67,6 +67,7 @@ class Blocks:
 
     table: DataFrame
     n_partitions: int
+    checkpoint: RollingCheckpoint
     conclude: Callable[[int, np.ndarray], Any] | None = None
 
     @classmethod
@@ -77,13 +78,18 @@ class Blocks:
             return map(_packed, map(to_block, _regrouped(batches)))
 
         ship_package(rows.sparkSession)
-        table = materialize(rows.mapInArrow(pack, f"{PAYLOAD} binary"))
-        return cls(table, table.rdd.getNumPartitions())
+        checkpoint = RollingCheckpoint()
+        table = checkpoint.store(rows.mapInArrow(pack, f"{PAYLOAD} binary"))
+        return cls(table, table.rdd.getNumPartitions(), checkpoint)
 
     def changed(self, change: Callable[[Any], Any]) -> "Blocks":
-        """Store what `change` makes of each block."""
+        """Store what `change` makes of each block, in place of these blocks."""
         changed = self.table.mapInArrow(lambda batches: map(_packed, map(change, unpacked(batches))), self.table.schema)
-        return replace(self, table=materialize(changed))
+        return replace(self, table=self.checkpoint.store(changed))
+
+    def close(self) -> None:
+        """Free the space that the blocks take."""
+        self.checkpoint.close()
 
     def concluding(self, conclude: Callable[[int, np.ndarray], Any]) -> "Blocks":
         """Let `total` return only what `conclude` makes of each array's place and total, in the task that adds it."""

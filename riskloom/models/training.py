@@ -1,7 +1,8 @@
 """Fitting any `pyspark.ml` learner on hard or soft labels, as a model that adds a `prob` column."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.encoders.base import Stage
 from riskloom.models.passes import WEIGHTS, JointLearner, task_count
 from riskloom.models.preparation import Preparation
-from riskloom.runtime import materialize
+from riskloom.runtime import RollingCheckpoint, materialize, with_brief_shuffles
 from riskloom.schema import COHORT, KEY, LABEL, OUTCOME, PROB, TRAIN_A, VECTOR, WEIGHT
 
 # One more task costs a pass about as much as this many more rows in every task.
@@ -56,7 +57,8 @@ def fit_model(table: DataFrame, learner: Estimator, preparation: Preparation = (
     examples = _examples(prepared.transform(rows), needs_classes=isinstance(learner, Classifier))
     columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT}
     settings = {learner.getParam(name): column for name, column in columns.items() if learner.hasParam(name)}
-    fitted = learner.fit(_laid_out(examples, n_rows, learner), settings)
+    with _laid_out(examples, n_rows, learner) as stored:
+        fitted = learner.fit(stored, settings)
     return PipelineModel([*prepared.stages, fitted, ScoreColumn()])
 
 
@@ -64,8 +66,8 @@ def fit_models_jointly(vectors: DataFrame, learner: JointLearner, parts: Sequenc
     """Do as `fit_model` for the rows that meet each of `parts`, with every scan of `vectors` serving all models."""
     rows = labelled(vectors)
     weights = F.array(*(F.when(part, _weight(rows)).otherwise(0.0) for part in parts)).alias(WEIGHTS)
-    examples = _laid_out(rows.select(KEY, VECTOR, LABEL, weights), rows.count(), learner)
-    return [PipelineModel([fitted, ScoreColumn()]) for fitted in learner.fit_jointly(examples, len(parts))]
+    with _laid_out(rows.select(KEY, VECTOR, LABEL, weights), rows.count(), learner) as examples:
+        return [PipelineModel([fitted, ScoreColumn()]) for fitted in learner.fit_jointly(examples, len(parts))]
 
 
 def fitted_learner(model: PipelineModel) -> Model:
@@ -91,14 +93,18 @@ def _examples(rows: DataFrame, needs_classes: bool) -> DataFrame:
     return rows.select(KEY, VECTOR, F.inline(F.array(*sides))).where(F.col(WEIGHT) > 0)
 
 
-def _laid_out(examples: DataFrame, n_rows: int, learner: Estimator) -> DataFrame:
+@contextmanager
+def _laid_out(examples: DataFrame, n_rows: int, learner: Estimator) -> Iterator[DataFrame]:
     """Store examples in evenly sized partitions, in an order that depends only on their keys.
 
     A learner passes over them many times, and may sample by position. The number of partitions follows from the
     number of rows alone, so a fit repeats exactly on any cluster, whatever the layout of the input. A `JointLearner`
-    does so in any layout, and gets the one that suits the cluster.
+    does so in any layout, and gets the one that suits the cluster. Its models never look back at their examples, so
+    that copy is freed when the fit ends, and the files of each of its shuffles as soon as they have been read.
     """
     if isinstance(learner, JointLearner):
-        return materialize(examples.repartition(task_count(examples.sparkSession, n_rows), KEY))
-    n_partitions = math.ceil(max(2, math.sqrt(n_rows / TASK_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
-    return materialize(examples.repartition(n_partitions, KEY).sortWithinPartitions(KEY, LABEL))
+        with with_brief_shuffles(examples) as lent, closing(RollingCheckpoint()) as checkpoint:
+            yield checkpoint.store(lent.repartition(task_count(lent.sparkSession, n_rows), KEY))
+    else:
+        n_partitions = math.ceil(max(2, math.sqrt(n_rows / TASK_COST_IN_ROWS), n_rows / MAX_ROWS_PER_TASK))
+        yield materialize(examples.repartition(n_partitions, KEY).sortWithinPartitions(KEY, LABEL))

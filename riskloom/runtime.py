@@ -18,11 +18,12 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.filesystem import create_file, list_names
+from riskloom.sources.filesystem import create_file, hadoop_path, list_names
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
 
 _has_package: WeakSet[SparkContext] = WeakSet()
@@ -79,6 +80,27 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+class RollingCheckpoint:
+    """Holds the latest version of a working table. It removes only the checkpoints that it has written itself."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """`materialize` a new version. Once that is complete, the one before can no longer be read."""
+        stored = materialize(table)
+        self.close()
+        folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._written.append((stored.sparkSession, folder))
+        return stored
+
+    def close(self) -> None:
+        """Give up the latest version."""
+        while self._written:
+            file_system, folder = hadoop_path(*self._written.pop())
+            file_system.delete(folder, True)
+
+
 def stored_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Return the table that an earlier call finished writing to `folder`, or else compute and write it first."""
     if not list_names(spark, f"{folder}/finished"):
@@ -104,6 +126,17 @@ def in_own_session(table: DataFrame) -> Iterator[DataFrame]:
         spark.catalog.dropGlobalTempView(name)
 
 
+@contextmanager
+def with_brief_shuffles(table: DataFrame) -> Iterator[DataFrame]:
+    """Lend `table` to a session in which Spark frees each query's shuffle files as soon as that query ends.
+
+    Otherwise they stay until the driver happens to collect garbage, and those of an iteration's steps pile up.
+    """
+    with in_own_session(table) as lent:
+        lent.sparkSession.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        yield lent
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, through an archive in the shared folder."""
     with _shipping:

@@ -1,13 +1,18 @@
 """What a pass of the booster stores, shuffles and collects."""
 
+import time
+from pathlib import Path
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from riskloom.models import passes
+from riskloom.models import boosting, passes
 from riskloom.models.learners import Boosting
 from riskloom.models.passes import Blocks, task_count, unpacked
 from riskloom.models.training import fit_model, fitted_learner
+from riskloom.runtime import materialize
+from riskloom.sources.filesystem import list_names
 
 
 def _examples(spark, n_rows):
@@ -45,3 +50,37 @@ def test_only_splits_are_collected_and_they_do_not_depend_on_the_tasks(spark, mo
     monkeypatch.setattr(passes, "MIN_TASK_ROWS", 1000)
     assert fitted_learner(fit_model(examples, learner)).arrays == in_one_task.arrays
     assert len(sizes) == 4 and max(sizes) < 3000
+
+
+def test_a_fit_holds_one_version_of_its_blocks_and_leaves_no_copy_behind(spark, monkeypatch):
+    examples, total, n_held = materialize(_examples(spark, 500)), Blocks.total, []
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(list_names(spark, folder))
+
+    def noting_checkpoints(blocks, sums_of):
+        n_held.append(len(set(list_names(spark, folder)) - before))
+        return total(blocks, sums_of)
+
+    monkeypatch.setattr(boosting, "CARRY_EVERY", 1)
+    monkeypatch.setattr(Blocks, "total", noting_checkpoints)
+    model = fit_model(examples, Boosting(4, 1, 0.1, trees_per_pass=1).learner())
+    assert n_held == [2] * 5 and set(list_names(spark, folder)) == before
+    assert model.transform(examples).where("prob > 0").count() == 500
+
+
+def test_the_shuffle_files_of_a_pass_do_not_wait_for_garbage_collection(spark, monkeypatch):
+    roots = [Path(root.getPath()) for root in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+    examples, still_referenced = _examples(spark, 3000), []
+    collect = type(examples).toArrow
+
+    def shuffle_files():
+        return {path for root in roots for path in root.rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(type(examples), "toArrow", lambda table: still_referenced.append(table) or collect(table))
+    monkeypatch.setattr(passes, "MIN_TASK_ROWS", 1000)
+    before = shuffle_files()
+    fit_model(examples, Boosting(2, 2, 0.1, trees_per_pass=2).learner())
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(still_referenced) == 3 and not shuffle_files() - before
