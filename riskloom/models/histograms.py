@@ -16,7 +16,10 @@ from riskloom.models.binning import Binning
 # A class costs about as much as this many rows, and with more classes the sums outgrow the processor's cache.
 ROWS_PER_CLASS, MAX_CLASSES = 128, 256
 # A sweep covers as many features as have about this many values in the block.
-SWEEP_VALUES = 65_536
+SWEEP_VALUES = 16_384
+# With more of its rows outside the usual bin, summing a whole feature costs less than picking those rows out.
+# Picking them out pays less the fewer bundles share the work, so for a single bundle half of this is enough.
+DENSE_SHARE = 0.6
 
 
 class Placement(NamedTuple):
@@ -76,24 +79,40 @@ def _bundles(placements: Sequence[Placement], max_classes: int) -> Iterator[_Bun
     yield _Bundle.of(bundled, classes)
 
 
+def _entries(
+    binning: Binning, bins: np.ndarray, features: slice, class_starts: np.ndarray, addends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """List the values of `features` that have to be summed: their cells in each bundle's sums, and their addends."""
+    columns, n_bundles = bins[features], len(class_starts)
+    is_unusual = columns != binning.usual[features, None]
+    if len(columns) == 1 and np.count_nonzero(is_unusual) > len(addends) * DENSE_SHARE * n_bundles / (n_bundles + 1):
+        return class_starts + columns.astype(class_starts.dtype), addends
+    listed = list(map(np.flatnonzero, is_unusual))
+    shifts = (binning.offsets[features] - binning.offsets[features.start]).astype(class_starts.dtype)
+    rows = np.concatenate(listed)
+    cells = class_starts.take(rows, axis=1)
+    cells += np.concatenate([column.take(own) + shift for column, own, shift in zip(columns, listed, shifts)])
+    return cells, addends.take(rows)
+
+
 def _sweep(binning: Binning, bins: np.ndarray, addends: np.ndarray, bundles: Sequence[_Bundle]) -> np.ndarray:
     """Sum by node and bin. Each feature's usual bin, which has most of the rows, is found by subtraction."""
     offsets, n_rows = binning.offsets, len(addends)
     cuts = [*range(0, len(bins), max(1, SWEEP_VALUES // max(n_rows, 1))), len(bins)]
-    width = np.diff(offsets[cuts]).max()
-    class_starts = np.stack([classes * width for classes, _ in bundles], axis=1).astype(np.int32)
+    width, n_classes = np.diff(offsets[cuts]).max(), max(holdings.shape[1] for _, holdings in bundles)
+    # Narrow numbers, bundle by bundle, keep all that a sweep reads in the processor's cache.
+    class_starts = np.array([classes * width for classes, _ in bundles], np.min_scalar_type((n_classes + 1) * width))
     sums = np.empty((sum(len(holdings) for _, holdings in bundles), offsets[-1]), complex)
     shares = np.split(sums, np.cumsum([len(holdings) for _, holdings in bundles[:-1]], dtype=int))
     for first, last in pairwise(cuts):
-        listed = [np.flatnonzero(bins[feature] != binning.usual[feature]) for feature in range(first, last)]
-        start, end, rows = offsets[first], offsets[last], np.concatenate(listed)
-        places = np.concatenate([bins[at].take(own) + (offsets[at] - start) for at, own in enumerate(listed, first)])
-        listed_addends, listed_starts = addends.take(rows), class_starts.take(rows, axis=0)
-        for (_, holdings), starts, share in zip(bundles, listed_starts.T, shares, strict=True):
+        start, end = offsets[first], offsets[last]
+        cells, listed_addends = _entries(binning, bins, slice(first, last), class_starts, addends)
+        for (_, holdings), own_cells, share in zip(bundles, cells, shares, strict=True):
             by_class = np.zeros((holdings.shape[1], width), complex)
-            np.add.at(by_class.ravel(), starts + places, listed_addends)
+            np.add.at(by_class.ravel(), own_cells.astype(np.intp), listed_addends)
             np.matmul(holdings, by_class[:, : end - start].view(float), out=share[:, start:end].view(float))
 
+    sums[:, offsets[:-1] + binning.usual] = 0
     for (classes, holdings), share in zip(bundles, shares, strict=True):
         by_class = np.zeros(holdings.shape[1], complex)
         np.add.at(by_class, classes, addends)
