@@ -6,7 +6,7 @@ from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.runtime import materialize
@@ -83,7 +83,8 @@ def _survey_in_ranges(values: DataFrame, n_rows: int) -> list[tuple[int, list[fl
     places = [share * (n_rows - 1) for share in _SHARES]
     wanted = sorted({rounded(place) for place in places for rounded in (math.floor, math.ceil)})
     held = F.filter(F.lit(wanted), lambda rank: (F.col("end") - F.col("count") <= rank) & (rank < F.col("end")))
-    hits = ranges.withColumn("end", end).select("feature", F.explode(held), "value").collect()
+    candidates = ranges.withColumn("end", end).where(_is_near_a_quantile(n_rows))
+    hits = candidates.select("feature", F.explode(held), "value").collect()
     ranked = {(feature, rank): value for feature, rank, value in hits}
 
     def at(feature: int, place: float) -> float:
@@ -92,3 +93,9 @@ def _survey_in_ranges(values: DataFrame, n_rows: int) -> list[tuple[int, list[fl
 
     features = {feature for feature, _ in ranked}
     return [(feature, [at(feature, place) for place in places], levels.get(feature)) for feature in features]
+
+
+def _is_near_a_quantile(n_rows: int) -> Column:
+    """Tell cheaply whether the `count` ranks before `end` come within two of a quantile's place. Few tallies do."""
+    spacing = max(n_rows - 1, 1) / N_BINS
+    return F.floor((F.col("end") + 1) / spacing) > F.floor((F.col("end") - F.col("count") - 2) / spacing)
