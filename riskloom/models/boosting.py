@@ -66,7 +66,7 @@ class PipelinedBooster(JointLearner):
         binning = Binning.of(rows, n_rows)
 
         lines, n_carried = [_AssemblyLine(self, binning) for _ in bases], 0
-        with closing(Blocks.of(rows, partial(_Block.of, binning, bases))) as blocks:
+        with closing(Blocks.of(rows, partial(_Block.of, binning, bases), _Block.joined)) as blocks:
             while (n_finished := lines[0].n_finished) < self.n_trees:
                 if n_finished - n_carried >= CARRY_EVERY:
                     blocks, n_carried = blocks.changed(partial(_caught_up, lines)), n_finished
@@ -133,6 +133,13 @@ class _Block(NamedTuple):
         bins, draws = binning.bins(as_matrix(rows[VECTOR])), rows["draw"].to_numpy().view(np.uint64)
         return cls(bins, rows[LABEL].to_numpy(), draws, as_matrix(rows[WEIGHTS]).T, np.outer(bases, np.ones(len(rows))))
 
+    @classmethod
+    def joined(cls, blocks: Sequence["_Block"]) -> "_Block":
+        """Much of a pass's work is the same for a block of any size, so a larger one costs less per row."""
+        parts = zip(*((each.bins.T, each.labels, each.draws, each.weights, each.margins) for each in blocks))
+        bins, *others = (np.concatenate(arrays, axis=-1) for arrays in parts)
+        return cls(bins.T, *others)
+
 
 class _Slopes(NamedTuple):
     """The rows of a block that one model learns from, with the derivatives of its loss in steps of the grid."""

@@ -7,6 +7,7 @@ from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from riskloom.schema import LABEL, WEIGHT
 WEIGHTS = "weights"
 PAYLOAD = "payload"
 BLOCK_ROWS = 32_768
+# Blocks that are far smaller than the rows they were made of can be joined, so many at a time.
+JOINED_BLOCKS = 4
 # Every task sends as many sums however few rows it has, so small tasks are not worth their while.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 16_384, 1_000_000
 # A task that adds up sums receives about as much as this many tasks send.
@@ -71,11 +74,15 @@ class Blocks:
     conclude: Callable[[int, np.ndarray], Any] | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Any]) -> "Blocks":
-        """Pack each partition of `rows` into blocks of at most `BLOCK_ROWS`."""
+    def of(
+        cls, rows: DataFrame, to_block: Callable[[pa.RecordBatch], Any], join: Callable[[list], Any] | None = None
+    ) -> "Blocks":
+        """Pack each partition of `rows` into blocks of at most `BLOCK_ROWS`. `join` makes one block of a few."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_packed, map(to_block, _regrouped(batches)))
+            blocks = map(to_block, _regrouped(batches))
+            for block in blocks:
+                yield _packed(join([block, *islice(blocks, JOINED_BLOCKS - 1)]) if join else block)
 
         ship_package(rows.sparkSession)
         checkpoint = RollingCheckpoint()

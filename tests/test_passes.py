@@ -84,3 +84,16 @@ def test_the_shuffle_files_of_a_pass_do_not_wait_for_garbage_collection(spark, m
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert len(still_referenced) == 3 and not shuffle_files() - before
+
+
+def test_a_fit_joins_its_blocks_and_grows_the_same_trees(spark, monkeypatch):
+    examples, learner = _examples(spark, 70_000), Boosting(2, 2, 0.1, 0.8, trees_per_pass=2).learner()
+    close, n_blocks = Blocks.close, []
+    monkeypatch.setattr(Blocks, "close", lambda blocks: n_blocks.append(blocks.table.count()) or close(blocks))
+    monkeypatch.setattr("riskloom.models.training.task_count", lambda *_: 3)
+    apart = fitted_learner(fit_model(examples, learner))
+    assert n_blocks[-1] == 3
+
+    monkeypatch.setattr("riskloom.models.training.task_count", lambda *_: 1)
+    assert fitted_learner(fit_model(examples, learner)).arrays == apart.arrays
+    assert n_blocks[-1] == 1
