@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 
-from riskloom.models.binning import N_BINS, _is_near_a_quantile
+from riskloom.models import binning
+from riskloom.models.binning import N_BINS, Binning, _is_near_a_quantile
+from riskloom.runtime import materialize
 
 
 @pytest.mark.parametrize("n_rows", [20_001, 33_333])
@@ -14,3 +17,18 @@ def test_few_tallies_are_searched_and_they_hold_every_rank_of_a_quantile(spark,
     places = [step / N_BINS * (n_rows - 1) for step in range(N_BINS + 1)]
     assert searched >= {rounded(place) for place in places for rounded in (math.floor, math.ceil)}
     assert len(searched) <= 4 * len(places)
+
+
+def test_few_values_are_ranked_and_the_bins_are_those_of_ranking_all(spark, monkeypatch):
+    n_rows, ranked = 40_003, []
+    features = ["sqrt(id)", "hash(id)", "id % 32", "id % 33", "IF(id % 999 = 0, -id, 0)", "IF(id % 2 = 0, 0D, -0D)"]
+    rows = spark.range(0, 50_000, numPartitions=7).where(f"id < {n_rows}")
+    rows = rows.selectExpr(f"array({', '.join(features)}) AS features")
+    monkeypatch.setattr(binning, "materialize", lambda table: ranked.append(materialize(table)) or ranked[-1])
+    found = Binning.of(rows, n_rows)
+    assert ranked[0].count() < n_rows / 4
+
+    monkeypatch.setattr(binning, "ONE_TASK_ROWS", n_rows)
+    expected = Binning.of(rows, n_rows)
+    assert list(map(list, found.borders)) == list(map(list, expected.borders))
+    assert np.array_equal(found.usual, expected.usual)
