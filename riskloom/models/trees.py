@@ -1,6 +1,7 @@
 """Decision trees as arrays, and the arithmetic by which boosting grows them from sums over rows."""
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -37,25 +38,34 @@ class Forest:
 
     def descend(self, rows: np.ndarray, trees: np.ndarray, level: int) -> np.ndarray:
         """Return for each of `trees` and each row which node of `level` it reaches, counted from the left."""
-        columns = np.ascontiguousarray(rows.T)
-        nodes = np.zeros((len(trees), len(rows)), np.min_scalar_type(2**level - 1))
-        # Comparing a whole column for each split is much faster than looking up one value for each row.
-        for tree, own in zip(trees, nodes, strict=True):
-            features, limits = self.features[tree].tolist(), self.limits[tree].tolist()
-            for first in (2**above - 1 for above in range(level)):
-                goes_right = np.zeros(len(rows), bool)
-                for node, limit in enumerate(limits[first : 2 * first + 1]):
-                    if limit < np.inf:
-                        # A fraction would widen a column of bins to floats.
-                        limit = int(limit) if columns.dtype == np.uint8 else limit
-                        goes_right |= (own == node) & (columns[features[first + node]] > limit)
-                own += own + goes_right
-        return nodes.astype(np.int64)
+        return self._nodes(rows, trees, level).astype(np.int64)
 
     def steps(self, rows: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
         """Return what each of `trees`, by default all, adds for each row."""
         trees = np.arange(len(self.values)) if trees is None else trees
-        return self.values.take(self.descend(rows, trees, self.depth) + trees[:, None] * self.values.shape[1])
+        steps = np.empty((len(trees), len(rows)))
+        for tree, leaves, own in zip(trees, self._nodes(rows, trees, self.depth), steps, strict=True):
+            self.values[tree].take(leaves, out=own, mode="clip")
+        return steps
+
+    def _nodes(self, rows: np.ndarray, trees: np.ndarray, level: int) -> np.ndarray:
+        """Do as `descend`, on one bit for each row. A test is made once, for a whole column, however many trees ask."""
+        columns = np.ascontiguousarray(rows.T)
+
+        @cache
+        def is_above(feature: int, limit: float) -> np.ndarray:
+            # A fraction would widen a column of bins to floats.
+            return np.packbits(columns[feature] > (int(min(limit, 255)) if columns.dtype == np.uint8 else limit))
+
+        nodes = np.zeros((len(trees), len(rows)), np.min_scalar_type(2**level - 1))
+        for tree, own in zip(trees, nodes, strict=True):
+            tests = list(zip(self.features[tree].tolist(), self.limits[tree].tolist(), strict=True))
+            reaches = np.packbits(np.ones((1, len(rows)), bool), axis=1)
+            for width in (2**above for above in range(level)):
+                goes_right = reaches & [is_above(*test) for test in tests[width - 1 : 2 * width - 1]]
+                own += own + np.unpackbits(np.bitwise_or.reduce(goes_right), count=len(rows))
+                reaches = np.hstack([reaches ^ goes_right, goes_right]).reshape(2 * width, reaches.shape[1])
+        return nodes
 
 
 def split_gains(histograms: np.ndarray, bin_offsets: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
