@@ -11,7 +11,7 @@ from riskloom.models import boosting, passes
 from riskloom.models.learners import Boosting
 from riskloom.models.passes import Blocks, task_count, unpacked
 from riskloom.models.training import fit_model, fitted_learner
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, run_concurrently, run_sharing_cores
 from riskloom.sources.filesystem import list_names
 
 
@@ -97,3 +97,13 @@ def test_a_fit_joins_its_blocks_and_grows_the_same_trees(spark, monkeypatch):
     monkeypatch.setattr("riskloom.models.training.task_count", lambda *_: 1)
     assert fitted_learner(fit_model(examples, learner)).arrays == apart.arrays
     assert n_blocks[-1] == 1
+
+
+def test_fits_that_share_the_cores_take_fewer_tasks_each(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+
+    def n_tasks():
+        return run_concurrently(spark, [lambda: task_count(spark, n_cores * 20_000)])[0]
+
+    assert run_sharing_cores(spark, [n_tasks] * 2) == [(n_cores + 1) // 2] * 2
+    assert n_tasks() == n_cores
