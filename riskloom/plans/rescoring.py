@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.columns import checksum
 from riskloom.models.preparation import missing_aware
-from riskloom.models.training import fit_model, with_true_labels
+from riskloom.models.training import fit_model, labelled, with_true_labels
 from riskloom.operators.aggregation import Aggregate, Feature, complete_features, raw_aggregates
 from riskloom.operators.cohorts import union_all
 from riskloom.operators.event_time import DAY_AGE, MONTH_AGE
@@ -41,8 +41,8 @@ class RfmModel:
     def fit(cls, tables: Tables, settings: Settings = DEFAULTS) -> "RfmModel":
         """Learn the frequencies, and fit the classifier on scene A's labelled persons."""
         frequencies = rfm.learn_frequencies(tables)
-        table = materialize(with_true_labels(rfm.rfm_features_of_everyone(tables, frequencies, settings.as_of)))
-        return cls(frequencies, fit_model(table, settings.shallow.learner(), missing_aware()))
+        table = with_true_labels(rfm.rfm_features_of_everyone(tables, frequencies, settings.as_of))
+        return cls(frequencies, fit_model(materialize(labelled(table)), settings.shallow.learner(), missing_aware()))
 
     @classmethod
     def load(cls, folder: str) -> "RfmModel":
