@@ -8,3 +8,8 @@ def test_no_block_of_a_feature_table_is_broadcast(tables, monkeypatch):
     monkeypatch.setattr(feature_tables, "materialize", lambda table: table)
     plan = plan_of(feature_tables.full_features(tables))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_no_bucketed_block_is_broadcast_or_shuffled(tables):
+    plan = plan_of(feature_tables.base_feature_table(tables))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
