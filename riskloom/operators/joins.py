@@ -37,7 +37,7 @@ def attach_labels(persons: DataFrame, targets: DataFrame, how: str = "left", key
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Have a per-person table joined by merging, so that it never passes through the driver.
+    """Have a table that grows with the data joined by merging, so that it never passes through the driver.
 
     Spark would judge a stored one by its compressed size, and broadcast many times its threshold.
     """
@@ -93,7 +93,7 @@ def join_lookups(rows: DataFrame, lookups: Sequence[Lookup], how: str = "left")
         elif hot_hashes.get(lookup.key):
             rows = _salted_join(rows, lookup, hot_hashes[lookup.key], how)
         else:
-            rows = rows.join(lookup.table, lookup.key, how)
+            rows = rows.join(never_broadcast(lookup.table), lookup.key, how)
     return rows
 
 
@@ -160,4 +160,4 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_hashes: Sequence[int], how
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     repeated = lookup.table.withColumn(_SALT, F.explode(salts))
-    return rows.withColumn(_SALT, salt).join(repeated, [lookup.key, _SALT], how).drop(_SALT)
+    return rows.withColumn(_SALT, salt).join(never_broadcast(repeated), [lookup.key, _SALT], how).drop(_SALT)
