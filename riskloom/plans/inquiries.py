@@ -11,6 +11,7 @@ from riskloom.encoders.frequency import frequency_columns
 from riskloom.operators.aggregation import Aggregate, Feature, aggregate_features, names_of
 from riskloom.operators.categories import Category, CategoryCounts, categories_in, category_counts, find_categories
 from riskloom.operators.event_time import with_ages, with_event_time
+from riskloom.operators.joins import never_broadcast
 from riskloom.operators.pruning import ZERO_MEASURES, materialize_pruned, mostly_zero, named
 from riskloom.operators.statistics import count_where, means, recency_stats
 from riskloom.operators.trailing import Horizons, sliding_month_counts
@@ -79,7 +80,8 @@ def inquiry_block_for(
     inquiries: DataFrame, persons: DataFrame, categories: Sequence[Category], as_of: date = ANCHOR_DATE
 ) -> DataFrame:
     """Return the unpruned `inquiry_block` for the given categories, learning nothing from the log."""
-    return aggregate_features(aged(inquiries, as_of), _block_features(categories), spine=persons.select(KEY))
+    spine = never_broadcast(persons.select(KEY))
+    return aggregate_features(aged(inquiries, as_of), _block_features(categories), spine=spine)
 
 
 def inquiry_columns(layout: StructType) -> list[str]:
