@@ -74,8 +74,9 @@ class MissingFlagger(Encoder):
     """Learns which feature columns have gaps, so that a tree can split on "missing" however rare it is."""
 
     def _fit(self, dataset: DataFrame) -> "MissingFlags":
-        with_gaps = {row[COLUMN_NAME] for row in column_stats(dataset).where("n_null > 0").collect()}
-        return MissingFlags([name for name in dataset.columns if name in with_gaps])
+        features = feature_columns(dataset)
+        n_rows, *n_filled = dataset.selectExpr("count(*)", *(f"count({quote(name)})" for name in features)).first()
+        return MissingFlags([name for name, count in zip(features, n_filled, strict=True) if count < n_rows])
 
 
 @dataclass(eq=False)
