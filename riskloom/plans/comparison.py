@@ -15,7 +15,7 @@ from riskloom.models.learners import factorization_machine
 from riskloom.models.preparation import Preparation, coded, missing_aware, scaled, sparse_indicators
 from riskloom.models.training import fit_model, labelled, with_true_labels
 from riskloom.operators.cohorts import union_all
-from riskloom.operators.joins import attach_blocks, attach_labels
+from riskloom.operators.joins import attach_blocks, attach_labels, never_broadcast
 from riskloom.plans.augmentation import SELF_TRAINING_POOL, fit_augmented_model
 from riskloom.plans.feature_tables import features_like, full_features, outcomes, shared_features
 from riskloom.plans.inquiries import inquiry_columns
@@ -29,9 +29,9 @@ from riskloom.sources.tables import Tables
 
 def held_out_persons(tables: Tables, members: DataFrame, fold: int = 1) -> DataFrame:
     """Return the keys of the labelled persons on the test side of a ready-made fold."""
-    persons = labelled(with_true_labels(attach_labels(tables.profiles, outcomes(tables), "inner")))
+    persons = labelled(with_true_labels(attach_labels(tables.profiles, never_broadcast(outcomes(tables)), "inner")))
     test_side = members.where((F.col(FOLD) == fold) & (F.col(SIDE) == "test"))
-    return materialize(persons.join(test_side, KEY, "left_semi").select(KEY))
+    return materialize(persons.join(never_broadcast(test_side), KEY, "left_semi").select(KEY))
 
 
 def score_with_holdout(tables: Tables, held_out: DataFrame, score: Callable[[Tables], DataFrame]) -> DataFrame:
@@ -39,10 +39,10 @@ def score_with_holdout(tables: Tables, held_out: DataFrame, score: Callable[[Tab
 
     Their label rows stay, with a null outcome, because some features depend on who has such a row.
     """
-    flags = held_out.withColumn(HELD_OUT, F.lit(True))
+    flags, labels = never_broadcast(held_out.withColumn(HELD_OUT, F.lit(True))), never_broadcast(outcomes(tables))
     visible = F.when(F.col(HELD_OUT).isNull(), F.col(OUTCOME)).alias(OUTCOME)
     scores = score(replace(tables, targets=attach_blocks(outcomes(tables), flags).select(KEY, visible)))
-    flagged = attach_labels(attach_blocks(scores, flags), outcomes(tables)).fillna(False, [HELD_OUT])
+    flagged = attach_labels(attach_blocks(scores, flags), labels).fillna(False, [HELD_OUT])
     return flagged.select(KEY, HELD_OUT, OUTCOME, *scores.drop(KEY).columns)
 
 
