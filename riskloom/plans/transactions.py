@@ -15,6 +15,7 @@ from riskloom.operators.aggregation import Aggregate, Derived, Feature, added_up
 from riskloom.operators.categories import Category, CategoryCounts, category_counts, listed_categories
 from riskloom.operators.dedup import dedup_ignoring
 from riskloom.operators.event_time import EVENT_TIME, with_ages, with_event_time
+from riskloom.operators.joins import never_broadcast
 from riskloom.operators.pruning import ZERO_MEASURES, materialize_pruned, mostly_zero
 from riskloom.operators.reshape import COLUMN_NAME
 from riskloom.operators.statistics import count_where, means, recency_stats, summary_stats
@@ -220,4 +221,4 @@ def _totals(categories: Sequence[Category]) -> list[Aggregate]:
 
 def _block(rows: DataFrame, totals: Sequence[Aggregate], shoppers: DataFrame) -> DataFrame:
     features = [*totals[: len(COST_TOTALS)], COST_PER_OCCASION, *totals[len(COST_TOTALS) :]]
-    return aggregate_features(rows, features, spine=shoppers).drop(OCCASIONS.name, DATED_COST.name)
+    return aggregate_features(rows, features, spine=never_broadcast(shoppers)).drop(OCCASIONS.name, DATED_COST.name)
