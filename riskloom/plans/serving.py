@@ -13,7 +13,7 @@ from riskloom.encoders.columns import ColumnPruner, DenseVectors
 from riskloom.models.boosting import BoostedTrees
 from riskloom.models.preparation import coded
 from riskloom.models.training import fit_model, fitted_learner, labelled, with_true_labels
-from riskloom.operators.joins import attach_labels
+from riskloom.operators.joins import attach_labels, never_broadcast
 from riskloom.operators.pruning import uninformative
 from riskloom.operators.reshape import display_names
 from riskloom.plans.feature_tables import features_like, full_features, outcomes
@@ -36,7 +36,7 @@ class FeatureLayout(Stage):
 def fit_profile_model(tables: Tables, settings: Settings = DEFAULTS) -> PipelineModel:
     """Fit the main classifier on the profile alone. The model takes raw profiles, so it can score a stream."""
     pruning = ColumnPruner(uninformative()).fit(tables.profiles)
-    training = labelled(with_true_labels(attach_labels(tables.profiles, outcomes(tables), "inner")))
+    training = labelled(with_true_labels(attach_labels(tables.profiles, never_broadcast(outcomes(tables)), "inner")))
     return fit_model(materialize(pruning.transform(training)), settings.main.learner(), [pruning, *coded()])
 
 
