@@ -27,10 +27,19 @@ def dedup_ignoring(rows: DataFrame, ignored: Iterable[str]) -> DataFrame:
     return rows.drop(*ignored).distinct()
 
 
-def dedup_stream_ignoring(rows: DataFrame, ignored: Iterable[str] = ()) -> DataFrame:
-    """`dedup_ignoring` for a stream, which has to remember every row: it keeps a SHA-256 digest of each."""
+def dedup_stream_ignoring(rows: DataFrame, ignored: Iterable[str] = (), filed_by: Iterable[str] = ()) -> DataFrame:
+    """`dedup_ignoring` for a stream, which has to remember every row: it keeps a SHA-256 digest of each.
+
+    The state is sorted, and bare digests fall all over it. They are filed under the text columns `filed_by`, such as
+    a time, so that rows which arrive together are looked up in the same place. This changes no result.
+    """
     compared = _without_nearby_copies(rows.drop(*ignored))
-    return compared.withColumn("_digest", row_digest(compared)).dropDuplicates(["_digest"]).drop("_digest")
+    return compared.withColumn("_digest", row_digest(compared)).dropDuplicates([*filed_by, "_digest"]).drop("_digest")
+
+
+def dedup_stream_by(rows: DataFrame, text_column: str) -> DataFrame:
+    """Keep one row of a stream for each value of a column that is short enough to be remembered as it is."""
+    return _without_nearby_copies(rows).dropDuplicates([text_column])
 
 
 def row_digest(rows: DataFrame) -> Column:

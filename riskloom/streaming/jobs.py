@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.aggregation import Aggregate, aggregate_features
 from riskloom.operators.cohorts import union_all
-from riskloom.operators.dedup import dedup_stream_ignoring
+from riskloom.operators.dedup import dedup_stream_by, dedup_stream_ignoring
 from riskloom.operators.event_time import EVENT_TIME, with_event_time
 from riskloom.operators.trailing import count_by_month_span
 from riskloom.plans import transactions
@@ -54,14 +54,16 @@ def profile_scoring_job(model_folder: str) -> StreamingJob:
 
 
 def _unseen_transactions(rows: DataFrame) -> DataFrame:
-    return dedup_stream_ignoring(rows, [RECORDING_TIME])
+    return dedup_stream_ignoring(rows, [RECORDING_TIME], filed_by=[TRANSACTION_TIME])
 
 
 def _cost_features(rows: DataFrame) -> DataFrame:
     """A stream cannot count distinct values, so each new occasion joins the purchases as a marker row."""
     purchases = with_event_time(_unseen_transactions(rows), TRANSACTION_TIME)
-    instants = with_event_time(rows, TRANSACTION_TIME).select(KEY, F.col(EVENT_TIME).alias("new_occasion"))
+    # The time leads, as it does for purchases. An undated row has no marker to count.
+    marker = F.concat(F.col(EVENT_TIME).cast("string"), F.concat_ws("", F.lit("/"), F.col(KEY).cast("string")))
+    instants = with_event_time(rows, TRANSACTION_TIME).select(KEY, marker.alias("new_occasion"))
     occasions = Aggregate(transactions.OCCASIONS.name, "count(new_occasion)")
     features = [*transactions.COST_TOTALS, transactions.COST_PER_OCCASION, transactions.DATED_COST, occasions]
-    totals = aggregate_features(union_all([purchases, dedup_stream_ignoring(instants)]), features)
+    totals = aggregate_features(union_all([purchases, dedup_stream_by(instants, "new_occasion")]), features)
     return totals.drop(transactions.DATED_COST.name, occasions.name)
